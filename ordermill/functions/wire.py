@@ -13,11 +13,11 @@ def _scientific(value: str) -> str:
     """The fewest digits that read back as the same double, spelled like 2.5E7.
 
     Before Java 19 a cast to string sometimes gives more: 2e23 comes out as 1.9999999999999998E23.
+    The writer in Jackson, which ships with Spark, does not, except that it prefers 4.9E-324 to 5.0E-324.
     """
-    spellings = f"transform(sequence(0, 16), digits -> format_string('%.' || digits || 'e', {value}))"
-    shortest = f"get(filter({spellings}, spelling -> double(spelling) = {value}), 0)"
-    with_fraction = f"regexp_replace({shortest}, '^(-?[0-9])e', '$1.0e')"
-    return f"regexp_replace({with_fraction}, 'e[+]?(-?)0*', 'E$1')"
+    one_digit = f"replace(format_string('%.0e', {value}), 'e', '.0E')"
+    shortest = f"java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {value}, true)"
+    return f"if(abs({value}) < 1e-300 AND double({one_digit}) = {value}, {one_digit}, {shortest})"
 
 
 def _number(value: str) -> str:

@@ -26,8 +26,8 @@ def with_date_and_cents(events: DataFrame) -> DataFrame:
 def normalize_orders(events: DataFrame) -> DataFrame:
     """Round the amounts of valid events to cents and add their time, UTC date and basket summary.
 
-    The summaries are derived ahead of any shuffle, so that a report which needs only ``units`` or
-    ``product_ids`` does not move whole item lists. Spark drops the columns that go unused.
+    The summaries are derived ahead of any shuffle, so that a report which needs only ``units``,
+    ``product_ids`` or ``quantities`` neither rounds nor moves item prices. Spark drops unused columns.
     """
     rounded_item = f"struct(item.product_id, item.quantity, try_cast(item.unit_price AS {AMOUNT}) AS unit_price)"
     return with_date_and_cents(events).withColumns(
@@ -36,6 +36,7 @@ def normalize_orders(events: DataFrame) -> DataFrame:
             "item_count": F.array_size("items"),
             "units": F.expr("aggregate(items.quantity, 0L, (units, quantity) -> units + quantity)"),
             "product_ids": F.array_distinct("items.product_id"),
+            "quantities": F.expr("transform(items, item -> struct(item.product_id, item.quantity))"),
         }
     )
 

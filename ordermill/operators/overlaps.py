@@ -17,9 +17,9 @@ WIDE_BASKET = 500
 PAIR = ("product_a", "product_b")
 
 
-def order_baskets(orders: DataFrame) -> DataFrame:
+def order_baskets(orders: DataFrame, *columns: str) -> DataFrame:
     """Each order as a basket: ``basket_id`` and its distinct ``product_ids``, sorted. Stored for reuse."""
-    return materialize(orders.selectExpr("order_id AS basket_id", "sort_array(product_ids) AS product_ids"))
+    return materialize(orders.selectExpr("order_id AS basket_id", "sort_array(product_ids) AS product_ids", *columns))
 
 
 def basket_counts(baskets: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def load_topic_facts(topic: Topic, warehouse: Warehouse) -> None:
 
 def account_for_requests(warehouse: Warehouse) -> DataFrame:
     """Per day of arrival, what became of the requests; each outcome is counted in its own stored table."""
-    receipts = warehouse.versioned(RECEIPTS).read().withColumn("order_date", utc_date("received_at"))
+    receipts = warehouse.read(RECEIPTS).withColumn("order_date", utc_date("received_at"))
     quarantined = parse_events(warehouse.read(QUARANTINED_RECORDS))
     outcomes = (
         receipts.select("order_date", "status")
@@ -93,7 +93,7 @@ def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the captured requests and return each published record with the request it came from."""
     topic, warehouse = _scratch_outputs(spark, "ingest")
     ingest_requests(read_table(spark, data_dir, "order_requests"), topic, warehouse)
-    receipts = warehouse.versioned(RECEIPTS).read().selectExpr("request_id", "order_id AS record_key")
+    receipts = warehouse.read(RECEIPTS).selectExpr("request_id", "order_id AS record_key")
     return (
         _published_events(topic)
         .join(receipts, "record_key")

@@ -107,7 +107,7 @@ def heavy_products(orders: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     most_possible = math.ceil(2 / share)
     counters = max(_SKETCH_COUNTERS, 10 * most_possible)
     return (
-        orders.selectExpr("explode(items.product_id) AS product_id")
+        orders.selectExpr("explode(quantities.product_id) AS product_id")
         .selectExpr(f"approx_top_k(product_id, {most_possible}, {counters}) AS leaders", "count(*) AS total_items")
         .selectExpr("inline(leaders) AS (product_id, estimated_items)", "total_items")
         .where(f"estimated_items >= total_items * {share}")

@@ -21,6 +21,7 @@ RECEIPTS = Table(
     "receipts",
     "request_id bigint, received_at timestamp, status int, message string, order_id string, "
     "correlation_id string, error string",
+    versioned=True,
 )
 REQUEST_TRACES = Table(
     "request_traces",
@@ -42,13 +43,14 @@ QUARANTINED_ROWS = Table(
 )
 
 # Incremental topic loads
-STAGED_EVENTS = Table("staged_events", VALID_EVENTS.schema)
-STAGED_QUARANTINE = Table("staged_quarantine", QUARANTINED_RECORDS.schema)
+STAGED_EVENTS = Table("staged_events", VALID_EVENTS.schema, versioned=True)
+STAGED_QUARANTINE = Table("staged_quarantine", QUARANTINED_RECORDS.schema, versioned=True)
 READER_POSITIONS = Table(
     "reader_positions",
     "partition_id bigint, start_offset bigint, records_read bigint, valid_records bigint, "
     "rejected_records bigint, next_offset bigint",
     key=("partition_id",),
+    versioned=True,
 )
 
 # Orders and the star schema
@@ -57,6 +59,7 @@ MERGED_ORDERS = Table(
     "merged_orders",
     "order_id string, customer_id string, event_time timestamp, price decimal(18,2), item_count int",
     key=("order_id",),
+    versioned=True,
 )
 FACT_ORDERS = Table("fact_orders", _ORDER, key=("order_id",), date_column="order_date")
 FACT_ORDER_ITEMS = Table("fact_order_items", _ORDER_LINE, key=("order_id", "line_no"), date_column="order_date")
@@ -97,6 +100,7 @@ FAILED_DAY_ALERTS = Table(
     "failed_day_alerts",
     "stored_date date, records bigint, clean_records bigint, raised_at timestamp",
     key=("stored_date",),
+    versioned=True,
 )
 RULE_REPORT = Table(
     "rule_report",
@@ -107,61 +111,88 @@ RULE_ALERTS = Table(
     "rule_alerts", "rule_code string, violating_records bigint, share double, max_share double", key=("rule_code",)
 )
 
+
+def _live(name: str, schema: str, *key: str) -> Table:
+    return Table(name, schema, key, versioned=True)
+
+
+def _ledger(name: str, schema: str) -> Table:
+    """The leading copy of each order, with the columns that one stream needs to take it back."""
+    return _live(name, f"{schema}, arrived_ms bigint", "order_id")
+
+
 # Kept current by streams
-LIVE_ORDERS = Table("live_orders", f"{_ORDER}, {_ITEMS}, arrived_ms bigint", key=("order_id",))
-LIVE_ORDER_ITEMS = Table("live_order_items", _ORDER_LINE, key=("order_id", "line_no"))
-LIVE_QUARANTINE = Table("live_quarantine", QUARANTINED_RECORDS.schema)
-DISTINCT_ORDERS = Table("distinct_orders", VALID_EVENTS.schema)
-LIVE_DAILY_REVENUE = Table("live_daily_revenue", _DAILY_REVENUE, key=("order_date",))
-CLOSED_DAYS = Table(
+LIVE_RECEIPTS = _live("live_receipts", RECEIPTS.schema)
+LIVE_QUARANTINE = _live("live_quarantine", QUARANTINED_RECORDS.schema)
+DISTINCT_ORDERS = _live("distinct_orders", VALID_EVENTS.schema)
+LIVE_ORDERS = _ledger("live_orders", f"{_ORDER}, {_ITEMS}")
+LIVE_ORDER_ITEMS = _live("live_order_items", _ORDER_LINE, "order_id", "line_no")
+
+REVENUE_LEDGER = _ledger("revenue_ledger", "order_id string, order_date date, price decimal(18,2)")
+LIVE_DAILY_REVENUE = _live("live_daily_revenue", _DAILY_REVENUE, "order_date")
+
+LATE_ORDERS = _live(
+    "late_orders",
+    f"order_id string, order_date date, price decimal(18,2), record_time timestamp, {_POSITION}",
+    "order_id",
+)
+CLOSING_LEDGER = _ledger("closing_ledger", f"{LATE_ORDERS.schema}, is_late boolean")
+CLOSED_DAYS = _live(
     "closed_days",
     "order_date date, on_time_orders bigint, on_time_revenue decimal(38,2), late_orders bigint, "
     "late_revenue decimal(38,2)",
-    key=("order_date",),
-)
-LATE_ORDERS = Table(
-    "late_orders",
-    f"order_id string, order_date date, price decimal(18,2), record_time timestamp, {_POSITION}",
-    key=("order_id",),
+    "order_date",
 )
+
 HISTORY_ORDERS = Table(
     "history_orders", "order_id string, customer_id string, event_time timestamp, price decimal(18,2)"
 )
-LIVE_CUSTOMERS = Table(
-    "live_customers", f"customer_id string, {_SEEN}, order_count bigint, revenue decimal(38,2)", key=("customer_id",)
+CUSTOMER_LEDGER = _ledger("customer_ledger", HISTORY_ORDERS.schema)
+LIVE_CUSTOMERS = _live(
+    "live_customers", f"customer_id string, {_SEEN}, order_count bigint, revenue decimal(38,2)", "customer_id"
 )
-WINDOW_UNITS = Table(
-    "window_units", "window_ms bigint, product_id string, units bigint", key=("window_ms", "product_id")
+
+TRENDING_LEDGER = _ledger(
+    "trending_ledger",
+    "order_id string, event_time timestamp, quantities array<struct<product_id: string, quantity: bigint>>",
 )
-TRENDING_PRODUCTS = Table(
+WINDOW_UNITS = _live("window_units", "window_ms bigint, product_id string, units bigint", "window_ms", "product_id")
+TRENDING_PRODUCTS = _live(
     "trending_products",
     "window_start timestamp, product_rank int, product_id string, units bigint",
-    key=("window_start", "product_rank"),
+    "window_start",
+    "product_rank",
 )
-RESUBMISSION_FLAGS = Table(
-    "resubmission_flags",
-    "order_id string, previous_order_id string, gap_ms bigint, customer_id string, order_date date, "
-    "content binary, slot bigint",
-    key=("order_id",),
+
+_ALIKE_SLOT = "customer_id string, order_date date, content binary, slot bigint"
+RESUBMISSION_LEDGER = _ledger("resubmission_ledger", f"order_id string, timestamp_ms bigint, {_ALIKE_SLOT}")
+RESUBMISSION_FLAGS = _live(
+    "resubmission_flags", f"order_id string, previous_order_id string, gap_ms bigint, {_ALIKE_SLOT}", "order_id"
 )
-DAILY_RULE_ALERTS = Table(
+
+DAILY_RULE_ALERTS = _live(
     "daily_rule_alerts",
     "record_date date, rule_code string, violating_records bigint, records bigint, share double, max_share double",
-    key=("record_date", "rule_code"),
+    "record_date",
+    "rule_code",
 )
-UNCONFIRMED_ORDERS = Table(
+UNCONFIRMED_ORDERS = _live(
     "unconfirmed_orders",
     "correlation_id string, order_id string, accepted_at timestamp, final_state string",
-    key=("correlation_id",),
+    "correlation_id",
 )
-DELIVERY_MATCHES = Table(
+DELIVERY_MATCHES = _live(
     "delivery_matches",
     "instance_id bigint, line_no bigint, order_id string, matched boolean, ack_delay_ms bigint",
-    key=("instance_id", "line_no"),
+    "instance_id",
+    "line_no",
 )
-SEND_HEALTH = Table(
+SEND_HEALTH = _live(
     "send_health",
     "instance_id bigint, window_start timestamp, sends bigint, failures bigint, failure_share double, "
     "mean_sent_ms double, max_sent_ms bigint, alert boolean",
-    key=("instance_id", "window_start"),
+    "instance_id",
+    "window_start",
 )
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

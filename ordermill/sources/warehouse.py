@@ -17,12 +17,16 @@ from ordermill.sources.tables import no_rows
 
 @dataclass(frozen=True)
 class Table:
-    """An output table: its name, its columns as DDL, and its key or date partitioning, if any."""
+    """An output table: its name, its columns as DDL, its key if it has one, and how it is stored.
+
+    A table is either replaced as a whole, or partitioned by a ``date_column``, or ``versioned``.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     date_column: str | None = None
+    versioned: bool = False
 
     @cached_property
     def columns(self) -> dict[str, str]:
@@ -46,7 +50,9 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table.name}"
 
     def read(self, table: Table) -> DataFrame:
-        """The table as stored."""
+        """The table's current content."""
+        if table.versioned:
+            return self.versioned(table).read()
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

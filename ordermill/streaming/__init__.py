@@ -4,7 +4,6 @@ No job uses a watermark. Events come days late or are stamped weeks ahead, and a
 drop good orders in both cases. The price is state that grows with the number of orders, which is
 why it is kept in RocksDB rather than on the heap.
 
-Each ``start_*`` function starts a job that resumes from its checkpoint and needs a warehouse folder
-of its own. Beside it stands a query of ``(spark, data_dir)`` that streams a data folder's tables
-through the job and returns the final output.
+Each ``start_*`` function starts a job that resumes from its checkpoint. Beside it stands a query of
+``(spark, data_dir)`` that streams a data folder's tables through the job and returns the final output.
 """

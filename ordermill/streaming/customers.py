@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import total
+from ordermill.operators.orders import archive_orders
 from ordermill.session import cached
-from ordermill.sources.catalog import HISTORY_ORDERS, LIVE_CUSTOMERS
-from ordermill.sources.datasets import read_orders
+from ordermill.sources.catalog import CUSTOMER_LEDGER, HISTORY_ORDERS, LIVE_CUSTOMERS
+from ordermill.sources.tables import read_table
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import VersionedTable, Warehouse
-from ordermill.streaming.changes import OrderLedger, leading_orders
+from ordermill.streaming.changes import leading_orders, record_leaders
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 
@@ -29,13 +30,13 @@ def _combine(partial_totals: DataFrame) -> DataFrame:
     )
 
 
-def _update_customers(customers: VersionedTable, ledger: OrderLedger, version: int) -> None:
+def _update_customers(customers: VersionedTable, ledger: VersionedTable, version: int) -> None:
     """Upsert the customers whom one version of the ledger touches.
 
     New orders are added to the stored totals. A first or last time cannot be taken back like a sum,
     so the few customers who lost an order are recounted from their history and the ledger.
     """
-    changes = ledger.orders.changes(version)
+    changes = ledger.changes(version)
     stored = customers.read(before=version, matching=changes.select("customer_id").distinct())
     parts = stored.unionByName(_as_totals(changes))
     losers = changes.where("deleted").select("customer_id").distinct()
@@ -43,32 +44,34 @@ def _update_customers(customers: VersionedTable, ledger: OrderLedger, version: i
         parts = (
             parts.join(losers, "customer_id", "left_anti")
             .unionByName(customers.read(before=1, matching=losers))
-            .unionByName(_as_totals(ledger.orders.read(matching=losers)))
+            .unionByName(_as_totals(ledger.read(matching=losers)))
             .unionByName(losers, allowMissingColumns=True)
         )
     customers.write(_combine(parts), version, deleted=F.isnull("order_count"))
 
 
-def start_customer_totals(history: DataFrame, topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Load the customers of the orders in ``history`` once, then add the topic's orders that it lacks."""
+def start_customer_totals(archive: DataFrame, topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
+    """Load the archive's customers once, then add the topic's orders that it lacks."""
     customers = warehouse.versioned(LIVE_CUSTOMERS)
     if not customers.versions():
-        customers.write(_combine(_as_totals(warehouse.replace(HISTORY_ORDERS, history))), 0)
-    leaders = leading_orders(topic.stream(), "customer_id", "event_time", "price")
-    ledger = OrderLedger.of(leaders, warehouse)
+        history = warehouse.replace(HISTORY_ORDERS, archive_orders(archive))
+        customers.write(_combine(_as_totals(history)), 0)
+    leaders = leading_orders(topic.stream(), CUSTOMER_LEDGER)
+    ledger = warehouse.versioned(CUSTOMER_LEDGER)
 
     def store(batch: DataFrame, version: int) -> None:
         with cached(batch):
             # This way round the history is only scanned, not shuffled, while the batch is small enough.
             counted_before = warehouse.read(HISTORY_ORDERS).join(batch, "order_id", "left_semi")
-            ledger.record(batch.join(counted_before, "order_id", "left_anti"), version)
+            record_leaders(ledger, batch.join(counted_before, "order_id", "left_anti"), version)
         _update_customers(customers, ledger, version)
 
-    return run.start(leaders, store, ledger.orders)
+    return run.start(leaders, store, ledger)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the archive, stream the topic, and return every customer's final totals."""
     warehouse, run = scratch_run(spark, "customer-totals")
-    start_customer_totals(read_orders(spark, data_dir), stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    return warehouse.versioned(LIVE_CUSTOMERS).read()
+    archive = read_table(spark, data_dir, "order_archive")
+    start_customer_totals(archive, stored_topic(spark, data_dir), warehouse, run).awaitTermination()
+    return warehouse.read(LIVE_CUSTOMERS)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.operators.events import key_order_records, parse_events
 from ordermill.operators.requests import CREATED, answer_requests
 from ordermill.session import cached
-from ordermill.sources.catalog import RECEIPTS
+from ordermill.sources.catalog import LIVE_RECEIPTS
 from ordermill.sources.tables import read_table, stream_input
 from ordermill.sources.topic import FolderTopic, Topic, published_records
 from ordermill.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def start_intake(requests: DataFrame, topic: Topic, warehouse: Warehouse, run: S
     If a micro-batch is repeated, a folder topic recognises it by its label. A broker gets its records
     again, under the same order ids, and readers drop them as they do any redelivery.
     """
-    receipts = warehouse.versioned(RECEIPTS)
+    receipts = warehouse.versioned(LIVE_RECEIPTS)
     stream_label = hashlib.sha256(run.checkpoint.encode()).hexdigest()[:16]
 
     def store(new_requests: DataFrame, version: int) -> None:
@@ -49,7 +49,7 @@ def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("records"), F.expr("min(struct(customer_id, item_count, price, timestamp_ms)) AS event"))
     )
-    receipts = warehouse.versioned(RECEIPTS).read()
+    receipts = warehouse.read(LIVE_RECEIPTS)
     # Refused requests have no order id; joining them under their own keeps them out of a single task.
     answered = receipts.join(published, F.coalesce(receipts.order_id, F.expr("string(request_id)")) == published.order_id, "left")
     return answered.select(

@@ -119,14 +119,14 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run = scratch_run(spark, "live-rule-alerts")
     thresholds = read_table(spark, data_dir, "alert_thresholds")
     start_rule_alerts(stored_topic(spark, data_dir), thresholds, warehouse, run).awaitTermination()
-    return warehouse.versioned(DAILY_RULE_ALERTS).read()
+    return warehouse.read(DAILY_RULE_ALERTS)
 
 
 def stream_unconfirmed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs and return the accepted requests that were not confirmed in time."""
     warehouse, run = scratch_run(spark, "unconfirmed")
     start_unconfirmed_alerts(stream_table(spark, data_dir, "intake_logs"), warehouse, run).awaitTermination()
-    return warehouse.versioned(UNCONFIRMED_ORDERS).read()
+    return warehouse.read(UNCONFIRMED_ORDERS)
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +134,11 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run = scratch_run(spark, "delivery-match")
     lines = stream_table(spark, data_dir, "intake_logs")
     start_delivery_matching(lines, stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    return warehouse.versioned(DELIVERY_MATCHES).read()
+    return warehouse.read(DELIVERY_MATCHES)
 
 
 def stream_send_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs and return each instance's hourly send health."""
     warehouse, run = scratch_run(spark, "send-health")
     start_send_health(stream_table(spark, data_dir, "intake_logs"), warehouse, run).awaitTermination()
-    return warehouse.versioned(SEND_HEALTH).read()
+    return warehouse.read(SEND_HEALTH)

@@ -12,7 +12,7 @@ from ordermill.sources.catalog import DISTINCT_ORDERS, LIVE_ORDER_ITEMS, LIVE_OR
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import FolderTopic, Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import OrderLedger, leading_copies
+from ordermill.streaming.changes import leading_copies, record_leaders
 from ordermill.streaming.runner import StreamRun, run_with_restart, scratch_run
 
 
@@ -29,7 +29,7 @@ def start_fact_upserts(topic: Topic, warehouse: Warehouse, run: StreamRun) -> St
     A copy with an earlier event time replaces the stored order and all its items. Bad records pass
     through the same stream, each under a key of its own, so the topic is read and parsed only once.
     """
-    ledger = OrderLedger(warehouse.versioned(LIVE_ORDERS))
+    ledger = warehouse.versioned(LIVE_ORDERS)
     items, quarantine = warehouse.versioned(LIVE_ORDER_ITEMS), warehouse.versioned(LIVE_QUARANTINE)
     checked = check_events(topic.stream()).selectExpr(
         "if(reasons IS NULL, order_id, concat(partition_id, ':', record_offset)) AS identity",
@@ -44,7 +44,7 @@ def start_fact_upserts(topic: Topic, warehouse: Warehouse, run: StreamRun) -> St
         with cached(leaders):
             valid, rejected = split_checked(leaders)
             quarantine.write(rejected, version)
-            changes = ledger.record(normalize_orders(valid), version)
+            changes = record_leaders(ledger, normalize_orders(valid), version)
         items.write(explode_order_items(changes), version, deleted=F.col("deleted"))
 
     return run.start(leading_copies(checked, ["identity"], TOPIC_PRECEDENCE), store, quarantine)
@@ -54,7 +54,7 @@ def stream_deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the one record passed on for each order."""
     warehouse, run = scratch_run(spark, "deduplication")
     start_deduplication(stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    passed_on = warehouse.versioned(DISTINCT_ORDERS).read()
+    passed_on = warehouse.read(DISTINCT_ORDERS)
     return passed_on.select("order_id", "partition_id", "record_offset", "customer_id", "event_time", "price")
 
 
@@ -71,7 +71,7 @@ def stream_orders_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_item_totals(warehouse: Warehouse) -> DataFrame:
     """The live order fact, with each order's number of rows in the item fact and their total."""
-    lines = warehouse.versioned(LIVE_ORDER_ITEMS).read()
+    lines = warehouse.read(LIVE_ORDER_ITEMS)
     totals = lines.groupBy("order_id").agg(F.count("*").alias("item_count"), total("line_total").alias("item_total"))
-    orders = warehouse.versioned(LIVE_ORDERS).read().select("order_id", "customer_id", "event_time", "order_date", "price")
+    orders = warehouse.read(LIVE_ORDERS).select("order_id", "customer_id", "event_time", "order_date", "price")
     return orders.join(totals, "order_id", "left")

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.dates import utc_date
 from ordermill.operators.resubmissions import RESUBMISSION_MILLIS, content_digest, with_predecessor
-from ordermill.sources.catalog import RESUBMISSION_FLAGS
+from ordermill.sources.catalog import RESUBMISSION_FLAGS, RESUBMISSION_LEDGER
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import VersionedTable, Warehouse
-from ordermill.streaming.changes import OrderLedger, leading_orders
+from ordermill.streaming.changes import leading_orders, record_leaders
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 
@@ -17,38 +17,38 @@ def _slots_around(changes: DataFrame, first: int, last: int) -> DataFrame:
     return changes.selectExpr("content", f"explode(sequence(slot + {first}, slot + {last})) AS slot")
 
 
-def _update_flags(flags: VersionedTable, ledger: OrderLedger, version: int) -> None:
+def _update_flags(flags: VersionedTable, ledger: VersionedTable, version: int) -> None:
     """Judge anew the orders that one version of the ledger can affect.
 
     Time is cut into slots as long as the resubmission limit. A change affects alike orders in its own
     slot and the next, whose predecessors lie at most one slot further back.
     """
-    changes = ledger.orders.changes(version)
+    changes = ledger.changes(version)
     affected, context = _slots_around(changes, 0, 1).distinct(), _slots_around(changes, -1, 1)
     slot_dates = context.select(utc_date(f"timestamp_millis(slot * {RESUBMISSION_MILLIS})")).distinct()
     on_those_days = F.col("order_date").isin([day for (day,) in slot_dates.collect()])
 
-    neighbours = ledger.orders.read(where=on_those_days, matching=context.distinct())
+    neighbours = ledger.read(where=on_those_days, matching=context.distinct())
     flagged = with_predecessor(neighbours).where("gap_ms IS NOT NULL").join(affected, affected.columns, "left_semi")
     flags.swap(flags.read(before=version, where=on_those_days, matching=affected), flagged, version)
 
 
 def start_resubmission_flags(topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep a flag on each order that closely follows an identical one, correcting flags as late orders come."""
-    slot = F.expr(f"timestamp_ms DIV {RESUBMISSION_MILLIS} AS slot")
-    leaders = leading_orders(topic.stream(), "customer_id", "order_date", content_digest().alias("content"), slot)
-    ledger, flags = OrderLedger.of(leaders, warehouse), warehouse.versioned(RESUBMISSION_FLAGS)
+    slot = F.expr(f"timestamp_ms DIV {RESUBMISSION_MILLIS}")
+    leaders = leading_orders(topic.stream(), RESUBMISSION_LEDGER, content=content_digest(), slot=slot)
+    ledger, flags = warehouse.versioned(RESUBMISSION_LEDGER), warehouse.versioned(RESUBMISSION_FLAGS)
 
     def store(batch: DataFrame, version: int) -> None:
-        ledger.record(batch, version)
+        record_leaders(ledger, batch, version)
         _update_flags(flags, ledger, version)
 
-    return run.start(leaders, store, ledger.orders)
+    return run.start(leaders, store, ledger)
 
 
 def current_flags(warehouse: Warehouse) -> DataFrame:
     """The orders flagged now, each with the order that it repeats."""
-    return warehouse.versioned(RESUBMISSION_FLAGS).read().select("order_id", "previous_order_id", "gap_ms", "customer_id")
+    return warehouse.read(RESUBMISSION_FLAGS).select("order_id", "previous_order_id", "gap_ms", "customer_id")
 
 
 def stream_resubmitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:

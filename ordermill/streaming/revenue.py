@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.dates import DAY_SECONDS
-from ordermill.sources.catalog import CLOSED_DAYS, LATE_ORDERS, LIVE_DAILY_REVENUE
+from ordermill.sources.catalog import CLOSED_DAYS, CLOSING_LEDGER, LATE_ORDERS, LIVE_DAILY_REVENUE, REVENUE_LEDGER
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import OrderLedger, leading_orders, update_totals
+from ordermill.streaming.changes import leading_orders, record_leaders, update_totals
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 CLOSING_DELAY_SECONDS = 600
@@ -17,13 +17,13 @@ SENDING_ORDER = ("record_time", "partition_id", "record_offset")
 
 def start_daily_revenue(topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep orders and revenue per event day equal to what the batch job would give for the records so far."""
-    leaders = leading_orders(topic.stream(), "order_date", "price")
-    ledger, daily = OrderLedger.of(leaders, warehouse), warehouse.versioned(LIVE_DAILY_REVENUE)
+    leaders = leading_orders(topic.stream(), REVENUE_LEDGER)
+    ledger, daily = warehouse.versioned(REVENUE_LEDGER), warehouse.versioned(LIVE_DAILY_REVENUE)
 
     def store(batch: DataFrame, version: int) -> None:
-        update_totals(daily, ledger.record(batch, version), version, {"order_count": "1", "revenue": "price"})
+        update_totals(daily, record_leaders(ledger, batch, version), version, {"order_count": "1", "revenue": "price"})
 
-    return run.start(leaders, store, ledger.orders)
+    return run.start(leaders, store, ledger)
 
 
 def start_day_closing(
@@ -35,9 +35,9 @@ def start_day_closing(
     record's own time, not by when the job sees it, gives the same answer on a replay.
     """
     closing = f"(bigint(unix_date(order_date)) + 1) * {DAY_SECONDS} + {delay_seconds}"
-    is_late = F.expr(f"unix_seconds(record_time) >= {closing} AS is_late")
-    leaders = leading_orders(topic.stream(), "order_date", "price", is_late, precedence=SENDING_ORDER)
-    ledger = OrderLedger.of(leaders, warehouse)
+    is_late = F.expr(f"unix_seconds(record_time) >= {closing}")
+    leaders = leading_orders(topic.stream(), CLOSING_LEDGER, SENDING_ORDER, is_late=is_late)
+    ledger = warehouse.versioned(CLOSING_LEDGER)
     days, late_orders = warehouse.versioned(CLOSED_DAYS), warehouse.versioned(LATE_ORDERS)
     measures = {
         "on_time_orders": "if(is_late, 0, 1)",
@@ -47,22 +47,22 @@ def start_day_closing(
     }
 
     def store(batch: DataFrame, version: int) -> None:
-        changes = ledger.record(batch, version)
+        changes = record_leaders(ledger, batch, version)
         update_totals(days, changes, version, measures)
         late_orders.write(changes.where("is_late"), version, deleted=F.col("deleted"))
 
-    return run.start(leaders, store, ledger.orders)
+    return run.start(leaders, store, ledger)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the final orders and revenue per day."""
     warehouse, run = scratch_run(spark, "live-revenue")
     start_daily_revenue(stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    return warehouse.versioned(LIVE_DAILY_REVENUE).read()
+    return warehouse.read(LIVE_DAILY_REVENUE)
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return each day's orders and revenue from before and after its closing."""
     warehouse, run = scratch_run(spark, "day-closing")
     start_day_closing(stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    return warehouse.versioned(CLOSED_DAYS).read()
+    return warehouse.read(CLOSED_DAYS)

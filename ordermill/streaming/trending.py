@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.dedup import top_per_key
-from ordermill.sources.catalog import TRENDING_PRODUCTS, WINDOW_UNITS
+from ordermill.sources.catalog import TRENDING_LEDGER, TRENDING_PRODUCTS, WINDOW_UNITS
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import OrderLedger, leading_orders, update_totals
+from ordermill.streaming.changes import leading_orders, record_leaders, update_totals
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 
@@ -16,14 +16,13 @@ def start_trending_products(
     topic: Topic, warehouse: Warehouse, run: StreamRun, top: int = 5, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
     """Keep each product's units per sliding window, and rank anew the windows that a micro-batch touches."""
-    quantities = F.expr("transform(items, item -> struct(item.product_id, item.quantity)) AS quantities")
-    leaders = leading_orders(topic.stream(), "event_time", quantities)
-    ledger = OrderLedger.of(leaders, warehouse)
+    leaders = leading_orders(topic.stream(), TRENDING_LEDGER)
+    ledger = warehouse.versioned(TRENDING_LEDGER)
     units, ranking = warehouse.versioned(WINDOW_UNITS), warehouse.versioned(TRENDING_PRODUCTS)
 
     def store(batch: DataFrame, version: int) -> None:
         changes = (
-            ledger.record(batch, version)
+            record_leaders(ledger, batch, version)
             .withColumn("window", F.window("event_time", length, slide))
             .withColumn("window_ms", F.unix_millis("window.start"))
         )
@@ -38,11 +37,11 @@ def start_trending_products(
         outdated = ranking.read(before=version, where=F.unix_millis("window_start").isin(windows))
         ranking.swap(outdated, ranks, version)
 
-    return run.start(leaders, store, ledger.orders)
+    return run.start(leaders, store, ledger)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the five most ordered products of every window."""
     warehouse, run = scratch_run(spark, "trending")
     start_trending_products(stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    return warehouse.versioned(TRENDING_PRODUCTS).read()
+    return warehouse.read(TRENDING_PRODUCTS)
