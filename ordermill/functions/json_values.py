@@ -7,9 +7,6 @@ its JSON type. The helpers take and return SQL text so that they nest inside lam
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 ANY_NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*"
 UNSIGNED_INTEGER_TOKEN = r"[0-9]+"
@@ -49,22 +46,27 @@ def as_text(value: str) -> str:
 
 
 def as_number(value: str) -> str:
-    """A JSON number as a double; null for anything else."""
-    return f"if({json_type(value)} = 'number', {cast_to(value, 'DOUBLE')}, NULL)"
+    """A JSON number as a double; null for anything else.
+
+    Going through the value's JSON text is quicker than a variant cast, and only a number's text casts.
+    The exception is a number too large for a double, which is written as the string "Infinity".
+    """
+    too_large = f"if(schema_of_variant({value}) = 'DOUBLE', {cast_to(value, 'DOUBLE')}, NULL)"
+    return f"coalesce(try_cast(to_json({value}) AS DOUBLE), {too_large})"
 
 
 def is_whole(value: str) -> str:
     """True for a JSON number without a fraction, such as 2 or 2.0, however large."""
-    exact = cast_to(value, "DECIMAL(38,18)")
-    return f"(rint({as_number(value)}) = {cast_to(value, 'DOUBLE')} AND coalesce({exact} % 1 = 0, true))"
+    return rf"""if(
+        schema_of_variant({value}) = 'DOUBLE',
+        rint({cast_to(value, "DOUBLE")}) = {cast_to(value, "DOUBLE")},
+        to_json({value}) RLIKE r'\A-?[0-9]+\z')"""
 
 
 def as_whole(value: str) -> str:
     """A whole JSON number within 64 bits, exactly; null for anything else."""
-    return f"""CASE
-        WHEN schema_of_variant({value}) = 'BIGINT' THEN {cast_to(value, "BIGINT")}
-        WHEN {is_whole(value)} THEN try_cast({cast_to(value, "DECIMAL(38,0)")} AS BIGINT)
-    END"""
+    from_exponent_form = f"try_cast({cast_to(value, 'DECIMAL(38,0)')} AS BIGINT)"
+    return f"if({is_whole(value)}, coalesce(try_cast(to_json({value}) AS BIGINT), {from_exponent_form}), NULL)"
 
 
 def quoted_decimal(value: str) -> str:
@@ -72,10 +74,10 @@ def quoted_decimal(value: str) -> str:
     return f"if({as_text(value)} RLIKE r'{PLAIN_DECIMAL}', {cast_to(value, 'STRING')}, NULL)"
 
 
-def quote_numbers(text: Column | str, keys: Iterable[str], token: str) -> Column:
+def quote_numbers(text: str, keys: Iterable[str], token: str) -> str:
     """JSON text with quotes put around the numbers under ``keys`` that are spelled like ``token``.
 
     This works on the text because parsing forgets whether a number was written 7, 7.0 or 7.00.
     """
     pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)({token})(?=\s*[,}}])'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+    return f"""regexp_replace({text}, r'{pattern}', '$1"$2"')"""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.ids import hash_first
 from ordermill.models import HOLDOUT_START
 from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import join_per_key, lookup_table
@@ -21,12 +22,13 @@ _CONFIDENCE_PRIOR = 10
 
 
 def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Association rules: how often an order with ``product_id`` also holds ``partner``."""
+    """Association rules: how often an order with the product in ``place`` also holds that in ``partner_place``."""
     return (
         shared_baskets(baskets, MIN_RULE_ORDERS)
         .selectExpr("stack(2, product_a, product_b, product_b, product_a) AS (product_id, partner)", "shared")
         .join(popularity, "product_id")
-        .selectExpr("product_id", "partner", f"shared / (baskets + {_CONFIDENCE_PRIOR}) AS confidence")
+        .join(popularity.selectExpr("product_id AS partner", "place AS partner_place"), "partner")
+        .selectExpr("place", "partner_place", f"shared / (baskets + {_CONFIDENCE_PRIOR}) AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
@@ -40,38 +42,38 @@ def recommendations(orders: DataFrame, count: int = 10) -> DataFrame:
     result equals that of scoring every product for every customer, at a cost linear in purchases.
     """
     baskets = order_baskets(orders, "customer_id")
+    popularity = lookup_table(with_rank(basket_counts(baskets), [F.desc("baskets"), "product_id"], "place"))
+    all_purchases = popularity.agg(F.sum("baskets")).first()[0] or 1
+    # From here on a product goes by its place in the popularity ranking, which is cheaper to shuffle.
     purchases = materialize(
         baskets.selectExpr("customer_id", "explode(product_ids) AS product_id")
-        .groupBy("customer_id", "product_id")
+        .join(popularity, "product_id")
+        .groupBy("customer_id", "place")
         .agg(F.count("*").alias("times"))
     )
-    popularity = lookup_table(with_rank(basket_counts(baskets), [], [F.desc("baskets"), "product_id"], "place"))
-    all_purchases = popularity.agg(F.sum("baskets")).first()[0] or 1
-    customers = purchases.groupBy("customer_id").agg(
-        F.sum("times").alias("all_times"), (F.count("*") + count).alias("depth")
+    customers = lookup_table(
+        purchases.groupBy("customer_id").agg(F.sum("times").alias("all_times"), (F.count("*") + count).alias("depth"))
     )
 
     implied = (
-        join_per_key(purchases, customers, ["customer_id"])
-        .join(lookup_table(_rules(baskets, popularity)), "product_id")
-        .selectExpr("customer_id", "partner AS product_id", "confidence * times / all_times AS affinity")
+        purchases.join(customers, "customer_id")
+        .join(lookup_table(_rules(baskets, popularity)), "place")
+        .selectExpr("customer_id", "partner_place AS place", "confidence * times / all_times AS affinity")
     )
-    popular = (
-        customers.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_WIDTH}L)) AS first_place")
-        .selectExpr("customer_id", f"explode(sequence(first_place, least(depth, first_place + {BLOCK_WIDTH - 1}))) AS place")
-        .join(popularity, "place")
-        .select("customer_id", "product_id")
+    popular = customers.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_WIDTH}L)) AS first_place").selectExpr(
+        "customer_id", f"explode(sequence(first_place, least(depth, first_place + {BLOCK_WIDTH - 1}))) AS place"
     )
     unbought = (
         implied.unionByName(popular, allowMissingColumns=True)
         .unionByName(purchases, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        .groupBy("customer_id", "place")
         .agg(F.sum("affinity").alias("affinity"), F.max("times").alias("times"))
         .where("times IS NULL")
-        .join(popularity, "product_id")
-        .withColumn("score", F.expr(f"round(coalesce(affinity, 0), 12) + baskets / {all_purchases}"))
+        .join(popularity, "place")
+        # Cutting off the last digits keeps the ranking independent of the order in which sums were added.
+        .withColumn("score", F.expr(f"rint(coalesce(affinity, 0) * 1e12) / 1e12 + baskets / {all_purchases}"))
     )
-    best = top_per_key(unbought, ["customer_id"], [F.desc("score"), "product_id"], count, "product_rank")
+    best = top_per_key(unbought, hash_first("customer_id"), [F.desc("score"), "product_id"], count, "product_rank")
     return best.select("customer_id", "product_rank", "product_id", "score")
 
 

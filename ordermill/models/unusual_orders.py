@@ -27,18 +27,19 @@ _MIN_VARIANCE_SHARE = 0.25
 
 def _order_traits(orders: DataFrame) -> DataFrame:
     """Each order's traits. Novelty is the share of its products that are in no other order of the customer."""
-    orders = materialize(orders.select("order_id", "customer_id", "timestamp_ms", "price", "units", "product_ids"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    orders = materialize(orders.select(serial, "order_id", "customer_id", "timestamp_ms", "price", "units", "product_ids"))
     one_offs = (
-        orders.selectExpr("customer_id", "order_id", "explode(product_ids) AS product_id")
+        orders.selectExpr("customer_id", "serial", "explode(product_ids) AS product_id")
         .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("times"), F.min("order_id").alias("order_id"))
+        .agg(F.count("*").alias("times"), F.min("serial").alias("serial"))
         .where("times = 1")
-        .groupBy("order_id")
+        .groupBy("serial")
         .agg(F.count("*").alias("one_off_products"))
     )
     return (
         orders.withColumn("products", F.size("product_ids"))
-        .join(one_offs, "order_id", "left")
+        .join(one_offs, "serial", "left")
         .selectExpr(
             "order_id",
             "customer_id",
@@ -98,7 +99,7 @@ def unusual_orders(orders: DataFrame) -> DataFrame:
             f"round(sqrt({' + '.join(f'pow({name}_deviation, 2)' for name in deviations)}), 6) AS score",
         )
     )
-    return with_rank(scored, [], [F.desc("score"), "order_id"], "review_rank")
+    return with_rank(scored, [F.desc("score"), "order_id"], "review_rank")
 
 
 def score_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:

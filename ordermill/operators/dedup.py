@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark plans a limit on ``row_number`` as a partial top-k ahead of the shuffle, so each input task
@@ -16,6 +18,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, keys, order, 1, "copy_no").drop("copy_no")

@@ -4,51 +4,77 @@ A typed event has ``order_id``, ``correlation_id``, ``customer_id``, ``items``,
 ``timestamp_ms``. Nothing here shuffles, so it all works on streams too.
 """
 
-from pyspark.sql import Column, DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import event_rules, wire
+from ordermill.functions import event_rules, usual_form, wire
 from ordermill.functions import json_values as js
 from ordermill.operators.payloads import with_costly_column, with_json_object
 
 EVENT_COLUMNS = ("order_id", "correlation_id", "customer_id", "items", "price", "timestamp_ms")
+PAYLOAD_ITEMS = js.cast_to("payload.items", event_rules.JSON_ITEMS_TYPE)
 
 _PAYLOAD_TYPE = js.object_type([*event_rules.EVENT_FIELDS, "correlation_id"])
-PAYLOAD_ITEMS = js.cast_to("payload.items", event_rules.JSON_ITEMS_TYPE)
 
 
-def _typed_items(quantity: str, unit_price: str) -> Column:
+def _typed_items(quantity: str, unit_price: str) -> str:
     fields = f"'product_id', {js.as_text('item.product_id')}, 'quantity', {quantity}, 'unit_price', {unit_price}"
-    return F.expr(f"transform({PAYLOAD_ITEMS}, item -> if(item IS NULL, NULL, named_struct({fields})))")
+    return f"transform({PAYLOAD_ITEMS}, item -> if(item IS NULL, NULL, named_struct({fields})))"
+
+
+_PAYLOAD_FIELDS = {
+    "order_id": js.as_text("payload.order_id"),
+    "correlation_id": js.as_text("payload.correlation_id"),
+    "customer_id": js.as_text("payload.customer_id"),
+    "items": _typed_items(js.as_whole("item.quantity"), js.as_number("item.unit_price")),
+    "item_count": f"array_size({js.cast_to('payload.items', 'ARRAY<VARIANT>')})",
+    "price": js.as_number("payload.price"),
+    "timestamp_ms": js.as_whole("payload.timestamp"),
+}
+
+
+def _parse_unusual(rows: DataFrame, value: str) -> DataFrame:
+    """Add ``is_usual``, and for the other rows the untyped ``payload`` and the typed event columns."""
+    texts = rows.withColumn("event_text", wire.utf8_text(value))
+    marked = with_costly_column(texts, "is_usual", F.expr(usual_form.is_usual_event("event_text")))
+    parsed = with_json_object(marked, "payload", F.expr("if(is_usual, NULL, event_text)"), _PAYLOAD_TYPE)
+    return parsed.selectExpr("*", *(f"{field} AS {name}" for name, field in _PAYLOAD_FIELDS.items()))
+
+
+def _fill_in_usual(parsed: DataFrame) -> DataFrame:
+    fields = usual_form.event_fields("event_text")
+    filled = parsed.withColumns({name: F.expr(f"if(is_usual, {field}, {name})") for name, field in fields.items()})
+    return filled.drop("event_text")
 
 
 def parse_events(rows: DataFrame, value: str = "record_value") -> DataFrame:
-    """Add the typed event columns, ``item_count`` and the untyped ``payload`` from a column of JSON text or bytes.
+    """Add the typed event columns, ``item_count`` and ``is_object`` from a column of JSON text or bytes.
 
-    No row is lost and nothing is coerced: a field that is absent or of another type is null.
+    No row is lost and nothing is coerced: a field that is absent or of another type is null. Rows that
+    are not marked ``is_usual`` also have their untyped ``payload``.
     """
-    return with_json_object(rows, "payload", wire.utf8_text(value), _PAYLOAD_TYPE).withColumns(
-        {
-            "order_id": F.expr(js.as_text("payload.order_id")),
-            "correlation_id": F.expr(js.as_text("payload.correlation_id")),
-            "customer_id": F.expr(js.as_text("payload.customer_id")),
-            "items": _typed_items(js.as_whole("item.quantity"), js.as_number("item.unit_price")),
-            "item_count": F.expr(f"array_size({js.cast_to('payload.items', 'ARRAY<VARIANT>')})"),
-            "price": F.expr(js.as_number("payload.price")),
-            "timestamp_ms": F.expr(js.as_whole("payload.timestamp")),
-        }
-    )
+    return _fill_in_usual(_parse_unusual(rows, value)).selectExpr("*", "is_usual OR payload IS NOT NULL AS is_object")
 
 
 def check_events(rows: DataFrame, value: str = "record_value") -> DataFrame:
     """Parse JSON events and add ``reasons``: the rule codes that apply, null for a valid event."""
-    return with_costly_column(parse_events(rows, value), "reasons", event_rules.payload_reasons()).drop("payload")
+    reasons = F.when(~F.col("is_usual"), event_rules.payload_reasons())
+    judged = with_costly_column(_parse_unusual(rows, value), "reasons", reasons)
+    return _fill_in_usual(judged).drop("is_usual", "payload")
+
+
+def judge_events(rows: DataFrame, value: str = "record_value") -> DataFrame:
+    """Parse JSON events and add ``is_valid``, without working out the reasons."""
+    is_valid = F.col("is_usual") | event_rules.is_valid().eqNullSafe(True)
+    judged = with_costly_column(_parse_unusual(rows, value), "is_valid", is_valid)
+    return _fill_in_usual(judged).drop("is_usual", "payload")
 
 
 def valid_events(rows: DataFrame, value: str = "record_value") -> DataFrame:
     """Parse JSON events and keep the valid ones."""
-    judged = with_costly_column(parse_events(rows, value), "is_valid", event_rules.is_valid())
-    return judged.where("is_valid").drop("payload", "is_valid")
+    return judge_events(rows, value).where("is_valid").drop("is_valid")
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,19 +109,20 @@ def repair_events(rejected: DataFrame, value: str = "record_value") -> DataFrame
         return f"coalesce({js.as_number(field)}, double({js.quoted_decimal(field)}))"
 
     quoted_whole = rf"try_cast(regexp_replace({js.quoted_decimal('item.quantity')}, r'\.0+\z', '') AS BIGINT)"
-    ids_quoted = js.quote_numbers(wire.utf8_text(value), ["customer_id", "product_id"], js.UNSIGNED_INTEGER_TOKEN)
-    is_object = F.col("reasons") != event_rules.NOT_OBJECT
-    alphabet = "abcdefghijklmnopqrstuvwxyz"
-    repaired = parse_events(rejected.withColumn("requoted", F.when(is_object, ids_quoted)), "requoted").withColumns(
-        {
-            "order_id": F.translate(F.btrim("order_id", F.lit(" \t\r\n")), alphabet, alphabet.upper()),
-            "items": _typed_items(
-                f"coalesce({js.as_whole('item.quantity')}, {quoted_whole})", forgiving_number("item.unit_price")
-            ),
-            "price": F.expr(forgiving_number("payload.price")),
-        }
+    quantity = f"coalesce({js.as_whole('item.quantity')}, {quoted_whole})"
+    ids_quoted = js.quote_numbers(f"string({value})", ["customer_id", "product_id"], js.UNSIGNED_INTEGER_TOKEN)
+    requoted = F.when(F.col("reasons") != event_rules.NOT_OBJECT, F.expr(ids_quoted))
+    trimmed_id = rf"btrim({_PAYLOAD_FIELDS['order_id']}, ' \t\r\n')"
+    fields = _PAYLOAD_FIELDS | {
+        "order_id": f"translate({trimmed_id}, '{ascii_lowercase}', '{ascii_uppercase}')",
+        "items": _typed_items(quantity, forgiving_number("item.unit_price")),
+        "price": forgiving_number("payload.price"),
+    }
+    return (
+        with_json_object(rejected, "payload", requoted, _PAYLOAD_TYPE)
+        .selectExpr(*rejected.columns, *(f"{field} AS {name}" for name, field in fields.items()))
+        .withColumn("recovered", event_rules.is_valid().eqNullSafe(True))
     )
-    return repaired.withColumn("recovered", event_rules.is_valid().eqNullSafe(True)).drop("payload", "requoted")
 
 
 def serialize_events(events: DataFrame) -> DataFrame:

@@ -3,13 +3,10 @@
 Intermediate results go to the shared folder, so the loss of an executor costs one step at most.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import join_per_key
+from ordermill.operators.joins import join_per_key, lookup_table
 from ordermill.session import materialize
 
 _STEPS_BETWEEN_CHECKS = 6
@@ -54,51 +51,50 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     It stops once every single score is provably within the relative ``tolerance`` of its limit.
     """
     arcs = materialize(edges.selectExpr("stack(2, one, other, other, one) AS (node, target)", "weight"))
-    nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
+    nodes = arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    nodes = lookup_table(nodes.withColumn("id", F.monotonically_increasing_id()))
     count, all_strength = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(strength), 1)").first()
     teleport = (1 - damping) / count
-    # A loop without weight hands each node its own values, so a step reads the scores only once.
-    arcs = arcs.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True)
-
-    scores = nodes.selectExpr("*", f"{teleport}D + {damping / all_strength}D * strength AS guess", "0D AS last_guess")
-    boosts = _chebyshev_boosts(damping)
+    # The steps work on numbers instead of names. A loop without weight hands each node its own values,
+    # so that a step refers to the previous one only once.
+    arcs = materialize(
+        arcs.join(nodes, "node")
+        .join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
+        .select("id", "target_id", "weight")
+        .union(nodes.selectExpr("id", "id", "0L"))
+    )
+
+    first_guess = f"{teleport}D + {damping / all_strength}D * strength"
+    scores = nodes.selectExpr("id", "strength", f"{first_guess} AS guess", "0D AS last_guess", "1D AS boost")
     for _ in range(_MAX_CHECKS):
-        for boost in islice(boosts, _STEPS_BETWEEN_CHECKS):
-            scores = _spread(arcs, scores, damping, teleport, boost)
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            scores = _step(arcs, scores, damping, teleport)
         scores = materialize(scores)
         if _has_converged(scores, damping, teleport, tolerance):
-            return scores.select("node", "neighbours", "score")
+            return nodes.join(scores, "id").select("node", "neighbours", "score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """Over-relaxation factors (Golub and Varga, 1961) that need about a third of the plain steps.
+def _step(arcs: DataFrame, scores: DataFrame, damping: float, teleport: float) -> DataFrame:
+    """``score`` is what the current guess implies, and the next guess overshoots it by ``boost``.
 
-    They apply because the walk on an undirected graph has only real eigenvalues.
+    The boosts are those of Chebyshev iteration (Golub and Varga, 1961), which needs about a third of the
+    plain steps. It applies because the walk on an undirected graph has only real eigenvalues.
     """
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
-
-
-def _spread(arcs: DataFrame, scores: DataFrame, damping: float, teleport: float, boost: float) -> DataFrame:
-    """One step: ``score`` is what the current guess implies, and the next guess overshoots it by ``boost``."""
-
-    def own(column: str) -> str:
-        return f"max(if(weight IS NULL, {column}, NULL))"
-
-    score = f"{teleport}D + {damping}D * sum(guess * weight / strength)"
-    step = f"""struct(
-        {own("neighbours")} AS neighbours,
-        {own("strength")} AS strength,
-        {own("guess")} AS last_guess,
-        {score} AS score,
-        {boost}D * ({score}) + {1 - boost}D * {own("last_guess")} AS guess
-    )"""
-    received = join_per_key(arcs, scores, ["node"]).groupBy("target").agg(F.expr(f"{step} AS step"))
-    return received.selectExpr("target AS node", "step.*")
+    own = (f"max(if(id = target_id, {name}, NULL)) AS own_{name}" for name in ("strength", "guess", "last_guess", "boost"))
+    return (
+        join_per_key(arcs, scores, ["id"])
+        .groupBy("target_id")
+        .agg(F.expr(f"{teleport}D + {damping}D * sum(guess * weight / strength) AS score"), *map(F.expr, own))
+        .selectExpr(
+            "target_id AS id",
+            "own_strength AS strength",
+            "score",
+            "own_last_guess + own_boost * (score - own_last_guess) AS guess",
+            "own_guess AS last_guess",
+            f"1 / (1 - {damping**2}D * if(own_boost = 1, 2, own_boost) / 4) AS boost",
+        )
+    )
 
 
 def _has_converged(scores: DataFrame, damping: float, teleport: float, tolerance: float) -> bool:

@@ -8,7 +8,6 @@ per-key tables usually come from. Both helpers here put the join into the shape
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.session import materialize
 
@@ -31,5 +30,5 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join without storing anything. Also matching on the keys' hash gives each side a shuffle of its own."""
     _allow_splitting(rows)
-    left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, per_key))
-    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+    left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS key_hash") for side in (rows, per_key))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")

@@ -61,10 +61,12 @@ def with_preceding(
     return local.join(carried, [*keys, "block"]).withColumns(combined).drop(*(f"{name}_carried" for name in running))
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows of each group from 1; without ``keys``, all rows of the table."""
-    counted = with_preceding(range_blocks(rows, [*keys, *order]), keys, order, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop("block")
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1, in one shuffle. What is broadcast is one offset per partition."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS serial"))
+    offsets = blocks.groupBy("block").agg(F.expr("sum(count(*)) OVER (ORDER BY block) - max(serial) AS serial_to_rank"))
+    return blocks.join(F.broadcast(offsets), "block").selectExpr(*rows.columns, f"serial + serial_to_rank AS {name}")
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:

@@ -14,6 +14,11 @@ from ordermill.operators.events import valid_events, valid_stored_events
 ARCHIVE_PRECEDENCE = ("timestamp_ms", "record_id")
 TOPIC_PRECEDENCE = ("timestamp_ms", "partition_id", "record_offset")
 
+# Grouping or joining deduplicated orders on this key needs no further shuffle; see ``hash_first``.
+ORDER_KEY = ("order_hash", "order_id")
+
+ROUNDED_ITEMS_TYPE = f"array<struct<product_id: string, quantity: bigint, unit_price: {AMOUNT}>>"
+
 
 def with_date_and_cents(events: DataFrame) -> DataFrame:
     """Round the ``price`` of valid events to cents, and add ``event_time`` and its UTC ``order_date``."""
@@ -29,21 +34,20 @@ def normalize_orders(events: DataFrame) -> DataFrame:
     The summaries are derived ahead of any shuffle, so that a report which needs only ``units``,
     ``product_ids`` or ``quantities`` neither rounds nor moves item prices. Spark drops unused columns.
     """
-    rounded_item = f"struct(item.product_id, item.quantity, try_cast(item.unit_price AS {AMOUNT}) AS unit_price)"
     return with_date_and_cents(events).withColumns(
         {
-            "items": F.expr(f"transform(items, item -> {rounded_item})"),
+            "items": F.expr(f"try_cast(items AS {ROUNDED_ITEMS_TYPE})"),
             "item_count": F.array_size("items"),
             "units": F.expr("aggregate(items.quantity, 0L, (units, quantity) -> units + quantity)"),
             "product_ids": F.array_distinct("items.product_id"),
-            "quantities": F.expr("transform(items, item -> struct(item.product_id, item.quantity))"),
+            "quantities": F.expr("arrays_zip(items.product_id, items.quantity)"),
         }
     )
 
 
 def deduplicate_orders(orders: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
-    """One row per order id: the first by ``precedence``."""
-    return first_per_key(orders, ["order_id"], precedence)
+    """One row per order id: the first by ``precedence``. The result is partitioned by ``ORDER_KEY``."""
+    return first_per_key(orders.selectExpr("*", "hash(order_id) AS order_hash"), ORDER_KEY, precedence)
 
 
 def archive_orders(archive: DataFrame) -> DataFrame:
@@ -67,12 +71,11 @@ def explode_order_items(orders: DataFrame) -> DataFrame:
 def order_products(orders: DataFrame, *order_columns: str) -> DataFrame:
     """One row per order and product, with its ``units`` and ``revenue`` over all its lines.
 
-    Orders arrive partitioned by order id, so this needs no shuffle, and counting its rows counts
-    distinct orders.
+    This needs no shuffle, and counting its rows counts distinct orders.
     """
     return (
         explode_order_items(orders)
-        .groupBy("order_id", "product_id", *order_columns)
+        .groupBy(*ORDER_KEY, "product_id", *order_columns)
         .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
     )
 

@@ -89,12 +89,13 @@ def _count_pairs(
         candidates.selectExpr(*PAIR, "stack(2, product_a, product_b, product_b, product_a) AS (owner, product_id)")
         .join(set_aside.selectExpr("product_id AS owner", "basket_id"), "owner")
         .join(wide_members, member, "left_semi")
-        .select(*PAIR, "basket_id")
+        .select(*PAIR, "basket_id", F.lit(1).alias("shared"))
+        .distinct()
     )
     return (
-        candidates.unionByName(confirmed, allowMissingColumns=True)
+        candidates.unionByName(confirmed.drop("basket_id"))
         .groupBy(*PAIR)
-        .agg((F.sum("shared") + F.size(F.collect_set("basket_id"))).alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_values as js
+from ordermill.functions import usual_form
 from ordermill.functions.ids import ORDER_ID_PREFIX, name_uuid
 from ordermill.functions.wire import utf8_text
 from ordermill.operators.events import serialize_events
@@ -18,6 +19,8 @@ CREATED, CREATED_MESSAGE = 201, "Order created successfully"
 UNREADABLE, UNREADABLE_ERROR = 400, "Request body is not a readable order"
 FAILED, FAILED_ERROR = 500, "Failed to process order"
 
+_BODY_TYPE = js.object_type(["customer_id", "items", "price"])
+
 
 def bind_bodies(requests: DataFrame) -> DataFrame:
     """Add ``readable`` and the body's ``customer_id``, ``price``, ``item_count`` and ``items_json``.
@@ -32,29 +35,31 @@ def bind_bodies(requests: DataFrame) -> DataFrame:
     price = f"coalesce({js.as_number('body.price')}, double({js.quoted_decimal('body.price')}))"
     elements = js.cast_to("body.items", "ARRAY<VARIANT>")
     is_item = f"is_variant_null(item) OR {js.cast_to('item', 'STRUCT<>')} IS NOT NULL"
-    readable = f"""(
+    readable = f"""is_usual OR (
         body IS NOT NULL
         AND {absent_or("customer_id", f"{js.json_type('body.customer_id')} IN ('string', 'number', 'boolean')")}
         AND {absent_or("price", f"{price} IS NOT NULL")}
         AND {absent_or("items", f"forall({elements}, item -> {is_item})")}
     ) IS TRUE"""
-    numeric_id = F.from_json(js.quote_numbers("request_body", ["customer_id"], js.ANY_NUMBER_TOKEN), "customer_id string")
-    fields = {
-        "customer_id": F.when(
-            F.expr(f"{js.json_type('body.customer_id')} = 'number'"), numeric_id["customer_id"]
-        ).otherwise(F.expr(js.cast_to("body.customer_id", "STRING"))),
-        "price": F.expr(price),
-        "item_count": F.expr(f"array_size({elements})"),
+    requoted = js.quote_numbers("body_text", ["customer_id"], js.ANY_NUMBER_TOKEN)
+    parsed_fields = {
+        "customer_id": f"""if(
+            {js.json_type("body.customer_id")} = 'number',
+            from_json({requoted}, 'customer_id string').customer_id,
+            {js.cast_to("body.customer_id", "STRING")})""",
+        "price": price,
+        "item_count": f"array_size({elements})",
         # Taken from the text, because a variant would sort the keys and write 2.0 as 2.
-        "items_json": F.expr("from_json(request_body, 'items string').items"),
+        "items_json": "from_json(body_text, 'items string').items",
     }
-    body_type = js.object_type(["customer_id", "items", "price"])
-    parsed = with_json_object(requests, "body", utf8_text("request_body"), body_type)
-    return (
-        with_costly_column(parsed, "readable", F.expr(readable))
-        .withColumns({name: F.when(F.col("readable"), value) for name, value in fields.items()})
-        .drop("body")
+    fields = (
+        f"CASE WHEN is_usual THEN {field} WHEN readable THEN {parsed_fields[name]} END AS {name}"
+        for name, field in usual_form.request_fields("body_text").items()
     )
+    texts = requests.withColumn("body_text", utf8_text("request_body"))
+    marked = with_costly_column(texts, "is_usual", F.expr(usual_form.is_usual_request("body_text")))
+    parsed = with_json_object(marked, "body", F.expr("if(is_usual, NULL, body_text)"), _BODY_TYPE)
+    return with_costly_column(parsed, "readable", F.expr(readable)).selectExpr(*requests.columns, "readable", *fields)
 
 
 def assign_order_id(requests: DataFrame, key: str = "request_id") -> DataFrame:

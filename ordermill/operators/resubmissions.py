@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import DAY_MILLIS
+from ordermill.operators.joins import lookup_table
 from ordermill.operators.ordered import range_blocks, with_preceding
 
 # A caller who hears nothing gives up and retries within the topic's delivery timeout.
@@ -35,6 +37,14 @@ def with_predecessor(orders: DataFrame, within_millis: int = RESUBMISSION_MILLIS
     )
 
 
+def possible_resubmissions(orders: DataFrame, within_millis: int = RESUBMISSION_MILLIS) -> DataFrame:
+    """The few stored orders that are worth sorting: those with a look-alike on their day, or close to midnight."""
+    near_midnight = f"pmod(timestamp_ms + {within_millis}, {DAY_MILLIS}) <= {2 * within_millis}"
+    marked = orders.withColumn("content_day", F.expr(f"xxhash64(content, timestamp_ms DIV {DAY_MILLIS})"))
+    suspects = marked.groupBy("content_day").agg(F.expr(f"count(*) > 1 OR bool_or({near_midnight}) AS suspect"))
+    return marked.join(lookup_table(suspects.where("suspect")), "content_day", "left_semi").drop("content_day")
+
+
 def resubmission_chains(orders: DataFrame, within_millis: int = RESUBMISSION_MILLIS) -> DataFrame:
     """The orders that have a predecessor, each with the ``first_order_id`` of its unbroken chain."""
     chain_start = F.when(F.col("gap_ms").isNull(), F.struct(*_SEQUENCE))

@@ -36,28 +36,37 @@ def rebuild_dates(archive: DataFrame, dates: Collection[date], warehouse: Wareho
 def order_versions(archive: DataFrame) -> DataFrame:
     """Each row that ever was its order's leading copy: from ``stored_at`` until ``outranked_at``, if ever.
 
-    A copy is outranked from the moment the first better one is stored. In a scan of all rows by
-    order id and rank, that is the earliest ``stored_at`` among the order's preceding rows.
+    Nearly every order's best copy is also its first to be stored, and so its only version. The other
+    orders' copies are scanned by order id and rank: a copy is outranked from the earliest ``stored_at``
+    among those before it.
     """
     order = ["order_id", *ARCHIVE_PRECEDENCE]
-    copies = normalize_orders(valid_stored_events(archive)).select(*FACT_ORDERS.columns, *ARCHIVE_PRECEDENCE, "stored_at")
+    version = [*FACT_ORDERS.columns, "stored_at"]
+    copies = normalize_orders(valid_stored_events(archive)).select(*ARCHIVE_PRECEDENCE, *version)
+    best = materialize(
+        copies.groupBy("order_id")
+        .agg(F.min(F.struct(*copies.drop("order_id").columns)).alias("best"), F.min("stored_at").alias("first_stored_at"))
+        .select("order_id", "best.*", "first_stored_at")
+    )
+    contested = lookup_table(best.where("stored_at > first_stored_at").select("order_id"))
+    rivals = range_blocks(copies.join(contested, "order_id", "left_semi"), order)
     earliest = F.expr("struct(order_id, -unix_micros(stored_at) AS earliness, stored_at)")
-    return (
-        with_preceding(range_blocks(copies, order), [], order, maxima={"better": earliest})
-        .withColumn("outranked_at", F.expr("if(better.order_id = order_id, better.stored_at, NULL)"))
-        .where("outranked_at IS NULL OR outranked_at > stored_at")
-        .select(*FACT_ORDERS.columns, "stored_at", "outranked_at")
+    outranked = (
+        with_preceding(rivals, [], order, maxima={"better": earliest})
+        .where("better.order_id = order_id AND better.stored_at > stored_at")
+        .selectExpr(*version, "better.stored_at AS outranked_at")
     )
+    return best.select(*version).unionByName(materialize(outranked), allowMissingColumns=True)
 
 
 def run_loads(archive: DataFrame, runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Carry out a schedule of daily loads, each on the rows stored when it started; return the run log.
 
-    All runs are answered from one pass over the archive instead of one pass each. The order fact ends
-    up with each date's latest run. Dates whose rows have changed since, or that have orders but never
+    All runs are answered together instead of by a pass over the archive each. The order fact ends up
+    with each date's latest run. Dates whose rows have changed since, or that have orders but never
     ran, get an alert.
     """
-    versions = materialize(order_versions(archive))
+    versions = order_versions(archive)
     latest_first = Window.partitionBy("order_date").orderBy(F.desc("started_at"), F.desc("run_id"))
     runs = lookup_table(runs.withColumn("is_current", F.row_number().over(latest_first) == 1))
     loaded = versions.join(runs, "order_date").where(

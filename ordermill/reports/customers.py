@@ -7,6 +7,7 @@ more rows than the calendar has periods, even for the guest account.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.ids import hash_first
 from ordermill.functions.money import ratio, total
 from ordermill.operators.ordered import nearest_rank, ranked_values
 from ordermill.session import materialize
@@ -31,7 +32,7 @@ def _customer_periods(orders: DataFrame, unit: str, name: str) -> DataFrame:
 
 def weekly_customer_mix(orders: DataFrame) -> DataFrame:
     """Each week's customers, orders and revenue, split into new, continuing and won back."""
-    previous_week = F.lag("week_start").over(Window.partitionBy("customer_id").orderBy("week_start"))
+    previous_week = F.lag("week_start").over(Window.partitionBy(*hash_first("customer_id")).orderBy("week_start"))
     days_away = F.datediff("week_start", previous_week)
     customer_type = F.when(days_away.isNull(), "new").when(days_away == 7, "continuing").otherwise("won_back")
     return (
@@ -46,7 +47,7 @@ def monthly_cohorts(orders: DataFrame) -> DataFrame:
     """For the customers won in each month: how many order, and for how much, in every month since."""
     active = (
         _customer_periods(orders, "month", "month")
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(*hash_first("customer_id"))))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
     )

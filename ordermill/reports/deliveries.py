@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import utc_date
-from ordermill.functions.event_rules import is_valid
-from ordermill.operators.events import parse_events
+from ordermill.operators.events import judge_events, parse_events
 from ordermill.operators.logs import trace_events
 from ordermill.sources.tables import read_table
 
@@ -47,7 +46,7 @@ def delivery_discrepancies(lines: DataFrame, records: DataFrame) -> DataFrame:
 def request_funnel(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per day, how many requests were accepted, then acknowledged, then found on the topic, then valid."""
     logged = trace_events(lines).select("correlation_id", "kind", "logged_at")
-    carried = parse_events(records).select("correlation_id", F.lit("record").alias("kind"), is_valid().alias("valid"))
+    carried = judge_events(records).select("correlation_id", F.lit("record").alias("kind"), "is_valid")
     requests = (
         logged.unionByName(carried, allowMissingColumns=True)
         .groupBy("correlation_id")
@@ -56,7 +55,7 @@ def request_funnel(lines: DataFrame, records: DataFrame) -> DataFrame:
             F.expr("bool_or(kind = 'created') AS accepted"),
             F.expr("bool_or(kind = 'sent') AS acknowledged"),
             F.expr("bool_or(kind = 'record') AS on_topic"),
-            F.bool_or("valid").alias("valid_on_topic"),
+            F.bool_or("is_valid").alias("valid_on_topic"),
         )
         .where("started_at IS NOT NULL")
     )

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.ids import hash_first
 from ordermill.operators.joins import lookup_table
 from ordermill.operators.ordered import nearest_rank, ranked_values
 from ordermill.operators.orders import explode_order_items
@@ -25,7 +26,7 @@ def daily_prices(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("product_id", "order_date", "unit_price")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-        .groupBy("product_id", "order_date")
+        .groupBy(*hash_first("product_id", "order_date"))
         .agg(F.expr("min(struct(-lines, unit_price)).unit_price AS unit_price"), F.sum("units").alias("units"))
     )
 
@@ -83,19 +84,23 @@ def outlying_prices(orders: DataFrame, factor: int = OUTLIER_FACTOR, min_lines:
 def reorder_gaps(orders: DataFrame) -> DataFrame:
     """Per product: its buyers, those who came back for it, and the days between their purchases."""
     purchases = orders.selectExpr("customer_id", "explode(product_ids) AS product_id", "order_date").distinct()
-    history = Window.partitionBy("customer_id", "product_id").orderBy("order_date")
+    history = Window.partitionBy(*hash_first("customer_id", "product_id")).orderBy("order_date")
     gaps = purchases.select(
         "product_id",
         F.row_number().over(history).alias("purchase_no"),
         F.datediff("order_date", F.lag("order_date").over(history)).alias("gap_days"),
     )
+    histogram = gaps.groupBy("product_id", "gap_days").agg(
+        F.count("*").alias("purchases"), F.expr("count_if(purchase_no = 2) AS second_purchases")
+    )
     # The median keeps one counter per distinct gap, and the calendar bounds those.
-    return gaps.groupBy("product_id").agg(
-        F.expr("count_if(purchase_no = 1) AS buyers"),
-        F.expr("count_if(purchase_no = 2) AS repeat_buyers"),
-        F.count("gap_days").alias("reorders"),
-        F.avg("gap_days").alias("mean_gap_days"),
-        F.median("gap_days").alias("median_gap_days"),
+    reorders = "sum(if(gap_days IS NULL, 0, purchases))"
+    return histogram.groupBy("product_id").agg(
+        F.expr(f"sum(purchases) - {reorders} AS buyers"),
+        F.sum("second_purchases").alias("repeat_buyers"),
+        F.expr(f"{reorders} AS reorders"),
+        F.expr(f"try_divide(sum(gap_days * purchases), {reorders}) AS mean_gap_days"),
+        F.expr("percentile(gap_days, 0.5, purchases) AS median_gap_days"),
     )
 
 

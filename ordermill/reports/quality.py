@@ -7,8 +7,14 @@ from ordermill.functions.dates import utc_date
 from ordermill.functions.event_rules import ITEM_FIELDS, amount_in_range, is_valid
 from ordermill.functions.money import TOTAL, cents, ratio, total
 from ordermill.operators.events import stored_events
-from ordermill.operators.orders import archive_orders, item_total, topic_orders
-from ordermill.operators.resubmissions import content_digest, resubmission_chains, with_predecessor
+from ordermill.operators.orders import ORDER_KEY, archive_orders, item_total, topic_orders
+from ordermill.operators.resubmissions import (
+    content_digest,
+    possible_resubmissions,
+    resubmission_chains,
+    with_predecessor,
+)
+from ordermill.session import materialize
 from ordermill.sources.datasets import read_orders
 from ordermill.sources.tables import read_table
 
@@ -33,7 +39,7 @@ def null_counts(archive: DataFrame) -> DataFrame:
 def resubmissions(orders: DataFrame) -> DataFrame:
     """Orders that repeat an identical one shortly after it. They are flagged, never dropped."""
     digests = orders.select("order_id", "timestamp_ms", "customer_id", "price", content_digest().alias("content"))
-    chains = resubmission_chains(digests)
+    chains = resubmission_chains(possible_resubmissions(materialize(digests)))
     return chains.select("order_id", "previous_order_id", "first_order_id", "gap_ms", "customer_id", "price")
 
 
@@ -49,9 +55,13 @@ def mismatched_prices(orders: DataFrame, tolerance: str = PRICE_TOLERANCE) -> Da
 def revenue_categories(archive: DataFrame) -> DataFrame:
     """Each month's stored rows and their money, split into invalid, repeated id, resubmitted and clean.
 
-    Repeats are what is left of the valid rows once the kept ones are taken away. Numbering the copies
-    of each order instead would put all copies of a much-repeated one in a single task.
+    Every valid row starts as a repeat; the kept ones are then moved to clean, and some of those on to
+    resubmitted. Numbering each order's copies instead would put a much-repeated one in a single task.
     """
+
+    def moved(rows: DataFrame, source: str, target: str) -> DataFrame:
+        return rows.selectExpr("stored_month", f"stack(2, '{source}', -1, -price, '{target}', 1, price)")
+
     stored_month = F.trunc(utc_date("stored_at"), "month").alias("stored_month")
     all_rows = stored_events(archive).select(
         stored_month,
@@ -59,14 +69,12 @@ def revenue_categories(archive: DataFrame) -> DataFrame:
         F.lit(1).alias("records"),
         F.when(F.expr(amount_in_range("price")), cents("price")).alias("amount"),
     )
-    orders = archive_orders(archive).select(
-        "order_id", "timestamp_ms", "price", stored_month, content_digest().alias("content")
-    )
-    kept_rows = with_predecessor(orders).selectExpr(
-        "stored_month", "stack(2, if(gap_ms IS NULL, 'clean', 'resubmitted'), 1, price, 'repeated_id', -1, -price)"
-    )
+    content = content_digest().alias("content")
+    kept = materialize(archive_orders(archive).select("order_id", "timestamp_ms", "price", stored_month, content))
+    resubmitted = with_predecessor(possible_resubmissions(kept)).where("gap_ms IS NOT NULL")
     return (
-        all_rows.union(kept_rows)
+        all_rows.union(moved(kept, "repeated_id", "clean"))
+        .union(moved(resubmitted, "clean", "resubmitted"))
         .groupBy("stored_month", "category")
         .agg(F.sum("records").alias("records"), total("amount").alias("amount"))
         .where("records > 0")
@@ -77,7 +85,7 @@ def compare_orders(on_topic: DataFrame, archived: DataFrame) -> DataFrame:
     """Per day, the orders that only one side has and those that both have, equal or different."""
 
     def side(orders: DataFrame, name: str) -> DataFrame:
-        return orders.selectExpr("order_id", f"struct(order_date, timestamp_ms, price, customer_id, items) AS {name}")
+        return orders.selectExpr(*ORDER_KEY, f"struct(order_date, timestamp_ms, price, customer_id, items) AS {name}")
 
     status = """CASE
         WHEN archived IS NULL THEN 'only_topic'
@@ -87,7 +95,7 @@ def compare_orders(on_topic: DataFrame, archived: DataFrame) -> DataFrame:
     END"""
     return (
         side(on_topic, "on_topic")
-        .join(side(archived, "archived"), "order_id", "full")
+        .join(side(archived, "archived"), list(ORDER_KEY), "full")
         .groupBy(F.coalesce("on_topic.order_date", "archived.order_date").alias("order_date"), F.expr(status).alias("status"))
         .agg(
             F.count("*").alias("order_count"),

@@ -48,12 +48,12 @@ def parse_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_events(read_table(spark, data_dir, "order_topic")).selectExpr(
         "partition_id",
         "record_offset",
-        "payload IS NOT NULL AS is_object",
+        "is_object",
         "order_id",
         "correlation_id",
         "customer_id",
         "item_count",
-        f"array_size(filter({PAYLOAD_ITEMS}, item -> {well_typed})) AS typed_items",
+        f"if(is_usual, item_count, array_size(filter({PAYLOAD_ITEMS}, item -> {well_typed}))) AS typed_items",
         "price",
         "timestamp_ms",
     )

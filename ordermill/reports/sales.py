@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.ids import hash_first
 from ordermill.functions.money import ratio, total
+from ordermill.operators.dedup import top_per_key
+from ordermill.operators.joins import lookup_table
 from ordermill.operators.ordered import nearest_rank, range_blocks, ranked_values, with_preceding, with_rank
 from ordermill.operators.orders import order_products
+from ordermill.session import materialize
 from ordermill.sources.datasets import read_orders
 
 GRAINS = ("day", "week", "month", "quarter", "year")
@@ -29,7 +33,7 @@ def customer_sales(orders: DataFrame) -> DataFrame:
             total(F.when(is_first, F.col("price"))).alias("revenue"),
         )
     )
-    return with_rank(totals, [], [F.desc("revenue"), "customer_id"], "revenue_rank")
+    return with_rank(totals, [F.desc("revenue"), "customer_id"], "revenue_rank")
 
 
 def product_sales(orders: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def period_sales(orders: DataFrame) -> DataFrame:
     customer_days = orders.groupBy("customer_id", "order_date").agg(
         F.count("*").alias("order_count"), F.sum("units").alias("units"), F.sum("price").alias("revenue")
     )
-    previous_date = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    previous_date = F.lag("order_date").over(Window.partitionBy(*hash_first("customer_id")).orderBy("order_date"))
     periods = ", ".join(f"'{g}', order_date" if g == "day" else f"'{g}', trunc(order_date, '{g}')" for g in GRAINS)
     return (
         customer_days.withColumn("previous_date", previous_date)
@@ -83,18 +87,31 @@ def period_sales(orders: DataFrame) -> DataFrame:
 
 
 def monthly_best_sellers(orders: DataFrame, top: int = 10) -> DataFrame:
-    """Each month's ``top`` products by revenue, with their rank among all products the month before."""
-    monthly = (
+    """Each month's ``top`` products by revenue, with their rank among all products the month before.
+
+    That rank is the number of products that did at least as well, so no month is sorted as a whole.
+    """
+    monthly = materialize(
         order_products(orders, "order_date")
         .groupBy(F.trunc("order_date", "month").alias("month_start"), "product_id")
         .agg(F.count("*").alias("order_count"), F.sum("units").alias("units"), total("revenue").alias("revenue"))
     )
-    ranked = with_rank(monthly, ["month_start"], [F.desc("revenue"), "product_id"], "revenue_rank")
-    product_months = Window.partitionBy("product_id").orderBy("month_start")
-    sold_last_month = F.lag("month_start").over(product_months) == F.add_months("month_start", -1)
+    product_month = ["month_start", "product_id"]
+    leaders = top_per_key(monthly, ["month_start"], [F.desc("revenue"), "product_id"], top, "revenue_rank")
+    month_before = leaders.select(F.add_months("month_start", -1).alias("month_start"), "product_id")
+    former_selves = monthly.join(month_before, product_month).selectExpr(
+        "month_start", "product_id AS leader", "revenue AS leader_revenue"
+    )
+    previous_ranks = (
+        monthly.join(lookup_table(former_selves), "month_start")
+        .where("revenue > leader_revenue OR revenue = leader_revenue AND product_id <= leader")
+        .groupBy(F.add_months("month_start", 1), "leader")
+        .count()
+        .toDF(*product_month, "previous_rank")
+    )
     return (
-        ranked.withColumn("previous_rank", F.when(sold_last_month, F.lag("revenue_rank").over(product_months)))
-        .where(F.col("revenue_rank") <= top)
+        leaders.join(previous_ranks, product_month, "left")
+        .withColumn("revenue_rank", F.col("revenue_rank").cast("bigint"))
         .select("month_start", "revenue_rank", "product_id", "order_count", "units", "revenue", "previous_rank")
     )
 

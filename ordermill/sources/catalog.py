@@ -1,6 +1,8 @@
 """Every table that the jobs write."""
 
-from ordermill.sources.tables import INPUT_SCHEMAS, ITEMS_TYPE
+from ordermill.functions.event_rules import ITEMS_TYPE
+from ordermill.operators.orders import ROUNDED_ITEMS_TYPE
+from ordermill.sources.tables import INPUT_SCHEMAS
 from ordermill.sources.warehouse import Table
 
 _POSITION = "partition_id bigint, record_offset bigint"
@@ -8,7 +10,7 @@ _ORDER = (
     "order_id string, correlation_id string, customer_id string, event_time timestamp, order_date date, "
     "price decimal(18,2), item_count int, units bigint"
 )
-_ITEMS = "items array<struct<product_id: string, quantity: bigint, unit_price: decimal(18,2)>>"
+_ITEMS = f"items {ROUNDED_ITEMS_TYPE}"
 _ORDER_LINE = (
     "order_id string, line_no int, order_date date, customer_id string, product_id string, quantity bigint, "
     "unit_price decimal(18,2), line_total decimal(38,2)"

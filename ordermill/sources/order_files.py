@@ -32,7 +32,7 @@ def scan_order_files(spark: SparkSession, path: str, file_format: str) -> DataFr
     null, as is an amount that JSON could not hold.
     """
     if file_format == "json":
-        events = parse_events(read_json_lines(spark, path), "line_text").withColumn("is_corrupt", F.isnull("payload"))
+        events = parse_events(read_json_lines(spark, path), "line_text").withColumn("is_corrupt", ~F.col("is_object"))
     elif file_format == "parquet":
 
         def finite(amount):

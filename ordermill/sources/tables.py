@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-ITEMS_TYPE = "array<struct<product_id: string, quantity: bigint, unit_price: double>>"
+from ordermill.functions.event_rules import ITEMS_TYPE
 
 INPUT_SCHEMAS = {
     "order_requests": "request_id bigint, request_body string, received_at timestamp",

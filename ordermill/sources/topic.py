@@ -32,7 +32,7 @@ PRODUCER_SETTINGS = {
 }
 
 _EARLIEST_OFFSET = -2
-_BATCH_RECORDS_PER_CORE = 1_000_000
+_RECORDS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            # Without this, a topic of three partitions would be read and parsed by three tasks.
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
             **self.options,
         }
 
@@ -76,7 +78,7 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """All records, past and future."""
-        batch_records = _BATCH_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        batch_records = _RECORDS_PER_TASK * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_records)
         return from_kafka(reader.options(**self.reader_options()).load())
 

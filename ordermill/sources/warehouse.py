@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.functions.ids import hash_first
 from ordermill.operators.dedup import first_per_key
 from ordermill.session import cached, scratch_folder
 from ordermill.sources import folders
@@ -146,7 +147,7 @@ class VersionedTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if self.table.key and len(names) > 1:
-            rows = first_per_key(rows, self.table.key, [F.desc("changed_in"), "deleted"])
+            rows = first_per_key(rows, hash_first(*self.table.key), [F.desc("changed_in"), "deleted"])
         return rows.where("NOT deleted").selectExpr(*self.table.columns)
 
     def compact(self) -> None:

@@ -10,8 +10,8 @@ from datetime import UTC, datetime, timedelta
 from tests.support import ABSENT, archived, captured, event, item, log_line, millis, record
 
 # Ids that differ only in case, padding or Unicode form, and two whose UTF-16 order is not their code point order.
-CUSTOMERS = ["GUEST"] * 5 + ["", "c1", "C1", " C1", "é", "é", "～", "\U0001f6d2"]
-PRODUCTS = ["P1", "P1", "P2", "P2", "P3", "p3", "", "～", "\U0001f6d2"]
+CUSTOMERS = ["GUEST"] * 5 + ["", "c1", "C1", " C1", "\u00e9", "e\u0301", "\uff5e", "\U0001f6d2"]
+PRODUCTS = ["P1", "P1", "P2", "P2", "P3", "p3", "", "\uff5e", "\U0001f6d2"]
 PRICES = [0.0, 0.004, 0.005, 1.005, 1.01, 2.675, 8.0, 8.0, 8.0, 8.02, 30.0, 999_999_999.999]
 DAYS = [
     datetime(*day, tzinfo=UTC)

@@ -138,12 +138,20 @@ def values_of(result: DataFrame, *columns: str) -> list:
     return sorted(found)
 
 
-def stated_rows(name: str, data_dir: str) -> list[dict]:
+def stated_table(name: str, data_dir: str) -> pa.Table:
     """What the SQL statement of that name returns for the data folder."""
     with duckdb.connect() as connection:
         for table in _COLUMNS:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-        return rows_of(connection.sql(sql_statement(name)).to_arrow_table())
+        return connection.sql(sql_statement(name)).to_arrow_table()
+
+
+def stated_rows(name: str, data_dir: str) -> list[dict]:
+    return rows_of(stated_table(name, data_dir))
+
+
+def column_types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(column.name, _INSTANT if pa.types.is_timestamp(column.type) else column.type) for column in table.schema]
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

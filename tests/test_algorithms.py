@@ -51,7 +51,7 @@ def test_running_aggregates_carry_across_blocks(spark, cut):
 
 def test_ranks_have_no_gaps_when_most_values_tie(spark):
     rows = [(number % 10 == 0, f"{number * 37 % 200:03}") for number in range(200)]
-    ranked = with_rank(table(spark, "wins name", rows), [], [F.desc("wins"), "name"], "rank")
+    ranked = with_rank(table(spark, "wins name", rows), [F.desc("wins"), "name"], "rank")
     expected = sorted(rows, key=lambda row: (not row[0], row[1]))
     assert values_of(ranked, "rank", "name") == [(rank, name) for rank, (_, name) in enumerate(expected, start=1)]
 

@@ -1,18 +1,21 @@
 """Parsing, validating and repairing JSON events. All corrupt payloads here are made up for the tests."""
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.functions.event_rules import RULE_CODES
-from ordermill.operators.events import check_events, rejected_stored_events
+from ordermill.operators.events import EVENT_COLUMNS, check_events, parse_events, rejected_stored_events
+from ordermill.operators.requests import bind_bodies
 from ordermill.plans.quarantine import replay_quarantined_orders
 from ordermill.reports.records import parse_order_events, payload_size
 from ordermill.reports.star import fact_orders
 from ordermill.reports.topic import schema_drift
 from ordermill.sources.tables import read_table
-from tests.support import ABSENT, archived, event, item, record, rows_of, values_of, write_tables
+from tests.support import ABSENT, archived, captured, event, item, record, rows_of, values_of, write_tables
 
 VALID = json.dumps(event())
 
@@ -37,7 +40,7 @@ CASES = [
     *((text, "not_object") for text in [None, "", "null", "7", '"x"', f"[{VALID}]", VALID[:-1], b'{"a": "\xff"}']),
     *((VALID + tail, "not_object") for tail in [" x", VALID, ",", ",1", "]", ", 0]", "}", "\x0c", "\x00", " // c"]),
     *((spelled("a", text), "not_object") for text in ["NaN", "Infinity", "01", "1.", ".5", "+1", "'x'", '"\t"', "1,"]),
-    ("﻿" + VALID, "not_object"),
+    ("\ufeff" + VALID, "not_object"),
     (VALID.encode().replace(b"C1", b"\xed\xa0\x80"), "not_object"),
     ({}, "missing:customer_id,missing:items,missing:order_id,missing:price,missing:timestamp"),
     (event(price=ABSENT, Price=1), "missing:price"),
@@ -47,7 +50,7 @@ CASES = [
     (event(price=True, timestamp=1_709_294_400_000.5), "type:price,type:timestamp"),
     (spelled("timestamp", "1709294400000.000001"), "type:timestamp"),
     (spelled("price", '"last"'), "type:price"),
-    *((event(order_id=text), "order_id_pattern") for text in ["", "ord-1", "ORD-1\n", "ORD_1", "ORD-É", "ORD-١"]),
+    *((event(order_id=text), "order_id_pattern") for text in ["", "ord-1", "ORD-1\n", "ORD_1", "ORD-\u00c9", "ORD-\u0661"]),
     (event(items=[]), "items_empty"),
     *((event(items=[item(), element]), "item_not_object") for element in [None, 1, "P1", [item()]]),
     (event(items=[{}]), "item_missing:product_id,item_missing:quantity,item_missing:unit_price"),
@@ -127,7 +130,7 @@ def test_amounts_round_half_up_from_their_spelling(spark, tmp_path):
 
 
 def test_logged_size_counts_utf16_units(spark, tmp_path):
-    sizes = payload_size(spark, topic_of(tmp_path, ["a\U0001f600é", "", None, b"\xff\xfe", "﻿\x00"]))
+    sizes = payload_size(spark, topic_of(tmp_path, ["a\U0001f600\u00e9", "", None, b"\xff\xfe", "\ufeff\x00"]))
     assert in_offset_order(sizes, "size_bytes") == [7, 0, None, 2, 4]
     assert in_offset_order(sizes, "logged_size") == [4, 0, None, None, 2]
 
@@ -147,7 +150,7 @@ def test_repairs_forgive_only_spelling_and_quoting(spark, tmp_path):
         (event(order_id="\t ord-2\r\n"), True),
         (event(price="007.505", items=[item(quantity="2.00", unit_price="-0")]), True),
         (event(customer_id=10**45, items=[item(product_id=0)]), True),
-        *((event(order_id=text), False) for text in ["ord-ß", "ord-ı", "\x0bORD-1", " "]),
+        *((event(order_id=text), False) for text in ["ord-\u00df", "ord-\u0131", "\x0bORD-1", " "]),
         *((event(price=text), False) for text in ["1e3", " 1", "1.", ".5", "+1", "1\n", "-1", "1000000000"]),
         *((spelled("customer_id", text), False) for text in ["-0", "-7", "7.0", "7e0", "true"]),
         (event(items=[item(quantity="2.5")]), False),
@@ -161,3 +164,46 @@ def test_repairs_forgive_only_spelling_and_quoting(spark, tmp_path):
         ("ORD-2", Decimal("21.00"), True),
         ("ORD-1", Decimal("7.51"), False),
     ]
+
+
+def mutations(text: str, count: int) -> list[str]:
+    """Copies of a text, each with one or two small edits in random places."""
+    chance = random.Random(1)
+    pieces = [*'"\\{}[]:,.-+ \t\n019eaA\U0001f6d2 ', "", "00000", "null", '\\"', ',"quantity":true', ',"price":"x"']
+    copies = []
+    for _ in range(count):
+        copy = text
+        for _ in range(chance.choice([1, 1, 2])):
+            at = chance.randrange(len(copy) + 1)
+            copy = copy[:at] + chance.choice(pieces) + copy[at + chance.choice([0, 0, 1]) :]
+        copies.append(copy)
+    return copies
+
+
+def compact(value: dict) -> str:
+    return json.dumps(value, separators=(",", ":"))
+
+
+def test_shortcut_for_usual_events_agrees_with_parsing_them(spark, tmp_path):
+    ids = {"order_id": "A", "correlation_id": "c"}
+    texts = mutations(compact(ids | event(items=[item(note="items"), item(gift=True)], price=9999.5)), 8_000)
+    texts.append(compact(ids | event(items=[item()] * 20_000)))
+    records = read_table(spark, topic_of(tmp_path, texts), "order_topic")
+    padded = records.withColumn("record_value", F.concat(F.lit(b" "), "record_value"))
+
+    assert parse_events(records).where("is_usual").count() > 500 and parse_events(padded).where("is_usual").isEmpty()
+    as_they_are, all_parsed = (values_of(check_events(rows), "record_offset", *EVENT_COLUMNS, "item_count", "reasons") for rows in (records, padded))
+    assert [pair for pair in zip(as_they_are, all_parsed) if pair[0] != pair[1]] == []
+
+
+def test_shortcut_for_usual_requests_agrees_with_parsing_them(spark, tmp_path):
+    texts = mutations(compact({"customer_id": "items", "items": [item(price="x"), item()], "price": 9999.5}), 5_000)
+    rows = [captured(number, text) for number, text in enumerate(texts)]
+    requests = read_table(spark, write_tables(tmp_path, order_requests=rows), "order_requests")
+    padded = requests.withColumn("request_body", F.concat(F.lit(" "), "request_body"))
+
+    def bound(rows):
+        found = sorted(bind_bodies(rows).drop("request_body").collect())
+        return [row.asDict() | {"items_json": json.loads(row.items_json or "null")} for row in found]
+
+    assert [pair for pair in zip(bound(requests), bound(padded)) if repr(pair[0]) != repr(pair[1])] == []

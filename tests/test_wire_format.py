@@ -54,8 +54,8 @@ def test_numbers_take_the_fewest_digits(spark, tmp_path):
 
 
 def test_only_quotes_backslashes_and_control_characters_are_escaped(spark, tmp_path):
-    row = archived(1, customer_id='["\\/\n\x1f\x7f \U0001f6d2]', items=[None, item(quantity=None)], timestamp=5)
+    row = archived(1, customer_id='["\\/\n\x1f\x7f\u2028\U0001f6d2]', items=[None, item(quantity=None)], timestamp=5)
     assert values_of(serialize_orders(spark, write_tables(tmp_path, order_archive=[row])), "payload") == [
-        '{"order_id":"ORD-1","correlation_id":null,"customer_id":"[\\"\\\\/\\n\\u001F\x7f \U0001f6d2]",'
+        '{"order_id":"ORD-1","correlation_id":null,"customer_id":"[\\"\\\\/\\n\\u001F\x7f\u2028\U0001f6d2]",'
         '"items":[null,{"product_id":"P1","quantity":null,"unit_price":10.5}],"price":21.0,"timestamp":5}'
     ]
