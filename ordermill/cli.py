@@ -23,6 +23,7 @@ from ordermill.plans.star_schema import build_star_schema
 from ordermill.plans.steps import LoadCounts
 from ordermill.plans.tracing import load_request_traces
 from ordermill.queries import all_queries
+from ordermill.reports.cube import ATTRIBUTES, warehouse_sales
 from ordermill.session import build_session
 from ordermill.sources.catalog import MERGED_ORDERS, TABLES
 from ordermill.sources.relational import Database
@@ -55,6 +56,7 @@ JOBS = {
     "check-days": check_stored_days,
     "check-rules": check_topic_rules,
     "trace": load_request_traces,
+    "sales-report": warehouse_sales,
     "export": write_warehouse,
     "compact": compact_tables,
     "stream-intake": start_intake,
@@ -102,14 +104,24 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(flag, required=True, choices=[name for name, table in TABLES.items() if table.key])
         case "dates":
             command.add_argument(flag, required=True, nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+        case "by":
+            command.add_argument(flag, required=True, nargs="+", choices=ATTRIBUTES)
+        case "top":
+            command.add_argument(flag, type=int, default=parameter.default, help="default: %(default)s")
         case "run":
             command.add_argument("--checkpoint", required=True, metavar="FOLDER")
-            command.add_argument("--interval", help="such as '1 minute'; without it the job stops when it has caught up")
+            command.add_argument(
+                "--interval", help="such as '1 minute'; without it the job stops when it has caught up"
+            )
         case _:
             default = parameter.default
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", metavar="FOLDER", help="a new folder for the result; else its start is shown")
+
+
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
     if name == "run":
         return StreamRun(options.checkpoint, options.interval)
@@ -150,11 +162,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job).replace("``", ""))
         for parameter in inspect.signature(job).parameters.values():
             _add_options(command, parameter)
+        if inspect.signature(job).return_annotation is DataFrame:
+            _add_output(command)
     commands.add_parser("queries", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a data folder.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER", help="holds each input table as <name>.parquet")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result; else its start is shown")
+    _add_output(query)
     return parser
 
 
@@ -169,15 +183,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"ordermill {options.command}")
     if options.command == "query":
         result = all_queries()[options.name](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-            return
     else:
         job = JOBS[options.command]
         result = job(**{name: _argument(spark, name, options) for name in inspect.signature(job).parameters})
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
     elif isinstance(result, LoadCounts):

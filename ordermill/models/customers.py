@@ -87,7 +87,9 @@ def customer_segments(activity: DataFrame, segments: int = 5, seed: int = 1) ->
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = F.lit(sorted(range(len(spends)), key=spends.__getitem__))
     assigned = model.transform(activity.withColumn("features", array_to_vector(F.array(*point))))
-    return assigned.select(*activity.columns, (F.array_position(by_spend, F.col("prediction")) - 1).cast("int").alias("segment"))
+    return assigned.select(
+        *activity.columns, (F.array_position(by_spend, F.col("prediction")) - 1).cast("int").alias("segment")
+    )
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str, start: date = HOLDOUT_START) -> DataFrame:

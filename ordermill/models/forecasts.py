@@ -43,7 +43,9 @@ def daily_forecast(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
                 sum(regr_sxy(order_count, day)) OVER (), sum(regr_sxx(order_count, day) * avg(order_count)) OVER ()
             ) AS growth"""
         ),
-        F.expr("try_divide(sum(sum(recency * revenue)) OVER (), sum(sum(recency * order_count)) OVER ()) AS order_value"),
+        F.expr(
+            "try_divide(sum(sum(recency * revenue)) OVER (), sum(sum(recency * order_count)) OVER ()) AS order_value"
+        ),
     )
     horizon = orders.sparkSession.range(0, days, numPartitions=1).selectExpr("int(id) AS day", "int(id % 7) AS weekday")
     return (

@@ -28,7 +28,9 @@ _MIN_VARIANCE_SHARE = 0.25
 def _order_traits(orders: DataFrame) -> DataFrame:
     """Each order's traits. Novelty is the share of its products that are in no other order of the customer."""
     serial = F.monotonically_increasing_id().alias("serial")
-    orders = materialize(orders.select(serial, "order_id", "customer_id", "timestamp_ms", "price", "units", "product_ids"))
+    orders = materialize(
+        orders.select(serial, "order_id", "customer_id", "timestamp_ms", "price", "units", "product_ids")
+    )
     one_offs = (
         orders.selectExpr("customer_id", "serial", "explode(product_ids) AS product_id")
         .groupBy("customer_id", "product_id")

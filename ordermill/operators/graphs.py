@@ -81,7 +81,9 @@ def _step(arcs: DataFrame, scores: DataFrame, damping: float, teleport: float) -
     The boosts are those of Chebyshev iteration (Golub and Varga, 1961), which needs about a third of the
     plain steps. It applies because the walk on an undirected graph has only real eigenvalues.
     """
-    own = (f"max(if(id = target_id, {name}, NULL)) AS own_{name}" for name in ("strength", "guess", "last_guess", "boost"))
+    own = (
+        f"max(if(id = target_id, {name}, NULL)) AS own_{name}" for name in ("strength", "guess", "last_guess", "boost")
+    )
     return (
         join_per_key(arcs, scores, ["id"])
         .groupBy("target_id")

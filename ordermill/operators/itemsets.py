@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_per_key, lookup_table
-from ordermill.operators.overlaps import basket_counts, list_pairs, shared_baskets
+from ordermill.operators.overlaps import WIDE_BASKET, basket_counts, list_pairs, shared_baskets
 from ordermill.session import materialize
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted list of two or more ``products`` that at least ``min_baskets`` ``baskets`` contain."""
     common = lookup_table(basket_counts(baskets).where(F.col("baskets") >= min_baskets))
+    baskets = _trim_wide_baskets(baskets, common)
     pairs = shared_baskets(baskets, min_baskets, among=common)
     levels = [materialize(pairs.selectExpr("array(product_a, product_b) AS products", "shared AS baskets"))]
     projections = baskets.selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "product_ids", "1L AS baskets")
@@ -31,6 +32,19 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def _trim_wide_baskets(baskets: DataFrame, common: DataFrame) -> DataFrame:
+    """Take the products that cannot be in any frequent set out of the baskets where they would be costly."""
+    is_wide = F.size("product_ids") > WIDE_BASKET
+    trimmed = (
+        baskets.where(is_wide)
+        .selectExpr("basket_id", "explode(product_ids) AS product_id")
+        .join(common, "product_id", "left_semi")
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("product_ids"))
+    )
+    return baskets.where(~is_wide).select(*trimmed.columns).union(trimmed)
+
+
 def _lengthen_prefixes(projections: DataFrame, frequent: DataFrame) -> DataFrame:
     """Move each product in turn to the prefix, and keep the later ones that make a ``frequent`` set with it.
 

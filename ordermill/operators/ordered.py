@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.session import checkpoint
 
-BLOCK_WIDTH = 100_000
+BLOCK_WIDTH = 20_000
 
 
 def position_blocks(rows: DataFrame, position: str, width: int = BLOCK_WIDTH) -> DataFrame:
@@ -64,7 +64,9 @@ def with_preceding(
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, in one shuffle. What is broadcast is one offset per partition."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS serial"))
+    blocks = checkpoint(
+        ranges.selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS serial")
+    )
     offsets = blocks.groupBy("block").agg(F.expr("sum(count(*)) OVER (ORDER BY block) - max(serial) AS serial_to_rank"))
     return blocks.join(F.broadcast(offsets), "block").selectExpr(*rows.columns, f"serial + serial_to_rank AS {name}")
 

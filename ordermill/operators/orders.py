@@ -13,6 +13,8 @@ from ordermill.operators.events import valid_events, valid_stored_events
 # Which copy of an order id counts: the earliest event, and among equals the first stored.
 ARCHIVE_PRECEDENCE = ("timestamp_ms", "record_id")
 TOPIC_PRECEDENCE = ("timestamp_ms", "partition_id", "record_offset")
+# Exported files have no order of their own, so their copies are ranked by content alone.
+FILE_PRECEDENCE = ("timestamp_ms", "price", "customer_id", "item_count")
 
 # Grouping or joining deduplicated orders on this key needs no further shuffle; see ``hash_first``.
 ORDER_KEY = ("order_hash", "order_id")

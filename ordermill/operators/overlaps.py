@@ -24,7 +24,8 @@ def order_baskets(orders: DataFrame, *columns: str) -> DataFrame:
 
 def basket_counts(baskets: DataFrame) -> DataFrame:
     """For each product, the number of ``baskets`` that hold it."""
-    return baskets.selectExpr("explode(product_ids) AS product_id").groupBy("product_id").agg(F.count("*").alias("baskets"))
+    products = baskets.selectExpr("explode(product_ids) AS product_id")
+    return products.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 
 def with_both_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -50,39 +51,42 @@ def shared_baskets(
 
     ``among`` restricts the pairs to the products in a stored table, ahead of the shuffle.
     """
-    is_wide = F.size("product_ids") > wide
-    wide_members = baskets.where(is_wide).selectExpr(
-        "basket_id", "size(product_ids) AS width", "explode(product_ids) AS product_id"
+    pairs = list_pairs(baskets.where(f"size(product_ids) <= {wide}")).select(*PAIR)
+    wide_members = baskets.where(f"size(product_ids) > {wide}").selectExpr(
+        "basket_id", "size(product_ids) AS width", "explode(product_ids) AS product_id", f"{min_shared} AS needed"
     )
-    return _count_pairs(baskets.where(~is_wide), wide_members, min_shared, among, wide)
+    if among is not None:
+        wide_members = wide_members.join(among, "product_id", "left_semi")
+        for product in PAIR:
+            pairs = pairs.join(among.selectExpr(f"product_id AS {product}"), product, "left_semi")
+    return _count_pairs(pairs, wide_members, wide).where(f"shared >= {min_shared}")
 
 
-def shared_memberships(members: DataFrame, min_shared: int, wide: int = WIDE_BASKET) -> DataFrame:
-    """Like ``shared_baskets``, for baskets given as stored, distinct ``(basket_id, product_id)`` rows."""
-    widths = lookup_table(members.groupBy("basket_id").agg(F.count("*").alias("width")).where(F.col("width") > wide))
+def shared_memberships(members: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
+    """Like ``shared_baskets``, for baskets given as stored, distinct ``(basket_id, product_id)`` rows.
+
+    Here each product states in ``needed`` how many baskets its pairs must share. Every pair that meets
+    the need of both its products is returned, and some that do not.
+    """
+    widths = lookup_table(members.groupBy("basket_id").agg(F.count("*").alias("width")).where(f"width > {wide}"))
     narrow = (
         members.join(widths, "basket_id", "left_anti")
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("product_ids"))
     )
-    return _count_pairs(narrow, members.join(widths, "basket_id"), min_shared, None, wide)
+    return _count_pairs(list_pairs(narrow).select(*PAIR), members.join(widths, "basket_id"), wide)
 
 
-def _count_pairs(
-    narrow: DataFrame, wide_members: DataFrame, min_shared: int, among: DataFrame | None, wide: int
-) -> DataFrame:
-    pairs = list_pairs(narrow).select(*PAIR)
-    if among is not None:
-        wide_members = wide_members.join(among, "product_id", "left_semi")
-        for product in PAIR:
-            pairs = pairs.join(among.select(F.col("product_id").alias(product)), product, "left_semi")
-    if wide_members.isEmpty():
-        return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared)
+def _count_pairs(pairs: DataFrame, wide_members: DataFrame, wide: int) -> DataFrame:
+    """Count the narrow baskets' ``pairs`` together with those of the wide baskets."""
+    most_needed = wide_members.agg(F.max("needed")).first()[0]
+    if most_needed is None:
+        return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
 
     member = ["basket_id", "product_id"]
     wide_members = lookup_table(wide_members)
-    widest_first = [F.desc("width"), "basket_id"]
-    set_aside = lookup_table(top_per_key(wide_members, ["product_id"], widest_first, min_shared - 1, "place"))
+    widest = top_per_key(wide_members, ["product_id"], [F.desc("width"), "basket_id"], most_needed - 1, "place")
+    set_aside = lookup_table(widest.where("place < needed"))
     pairs = pairs.unionByName(_tiled_pairs(wide_members.join(set_aside, member, "left_anti"), wide))
     candidates = materialize(pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")))
     confirmed = (
@@ -92,12 +96,7 @@ def _count_pairs(
         .select(*PAIR, "basket_id", F.lit(1).alias("shared"))
         .distinct()
     )
-    return (
-        candidates.unionByName(confirmed.drop("basket_id"))
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    return candidates.unionByName(confirmed.drop("basket_id")).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _tiled_pairs(members: DataFrame, wide: int) -> DataFrame:

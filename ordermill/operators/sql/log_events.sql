@@ -8,7 +8,8 @@ log_kinds AS (
         WHEN regexp_full_match(line_text, 'DEBUG +Preparing to send event - correlationId: [^,[:space:]]+, '
             || 'orderId: [^,[:space:]]+, size: [0-9]{1,18} bytes') THEN 'prepared'
         WHEN regexp_full_match(line_text, 'INFO +Event sent to Kafka - correlationId: [^,[:space:]]+, '
-            || 'orderId: [^,[:space:]]+, partition: [0-9]{1,18}, offset: [0-9]{1,18}, durationMs: [0-9]{1,18}') THEN 'sent'
+            || 'orderId: [^,[:space:]]+, partition: [0-9]{1,18}, offset: [0-9]{1,18}, durationMs: [0-9]{1,18}')
+                THEN 'sent'
         WHEN regexp_full_match(line_text, '(?s)ERROR +Failed to send event - correlationId: [^,[:space:]]+, '
             || 'orderId: [^,[:space:]]+, durationMs: [0-9]{1,18}, error: .*') THEN 'send_failed'
         WHEN regexp_full_match(line_text, 'INFO +Order created successfully - correlationId: [^,[:space:]]+, '
@@ -24,7 +25,8 @@ log_events AS MATERIALIZED (
     SELECT instance_id, line_no, logged_at, kind, log_level,
         if(kind != 'other', words[1][-1], NULL) AS correlation_id,
         if(kind IN ('prepared', 'sent', 'send_failed', 'created'), words[2][-1], NULL) AS order_id,
-        if(kind = 'received', nullif(regexp_extract(line_text, '(?s), customerId: (.*)', 1), 'null'), NULL) AS customer_id,
+        if(kind = 'received', nullif(regexp_extract(line_text, '(?s), customerId: (.*)', 1), 'null'), NULL)
+            AS customer_id,
         if(kind = 'prepared', words[3][-2], NULL)::BIGINT AS payload_size,
         if(kind = 'sent', words[3][-1], NULL)::BIGINT AS partition_id,
         if(kind = 'sent', words[4][-1], NULL)::BIGINT AS record_offset,

@@ -45,7 +45,9 @@ def order_versions(archive: DataFrame) -> DataFrame:
     copies = normalize_orders(valid_stored_events(archive)).select(*ARCHIVE_PRECEDENCE, *version)
     best = materialize(
         copies.groupBy("order_id")
-        .agg(F.min(F.struct(*copies.drop("order_id").columns)).alias("best"), F.min("stored_at").alias("first_stored_at"))
+        .agg(
+            F.min(F.struct(*copies.drop("order_id").columns)).alias("best"), F.min("stored_at").alias("first_stored_at")
+        )
         .select("order_id", "best.*", "first_stored_at")
     )
     contested = lookup_table(best.where("stored_at > first_stored_at").select("order_id"))

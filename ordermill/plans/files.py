@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.events import split_checked
-from ordermill.operators.orders import deduplicate_orders, normalize_orders
+from ordermill.operators.orders import FILE_PRECEDENCE, deduplicate_orders, normalize_orders
 from ordermill.plans.steps import LoadCounts, checked_once, count_load
 from ordermill.session import scratch_folder
 from ordermill.sources.catalog import CURATED_ORDERS, QUARANTINED_LINES
@@ -11,17 +11,15 @@ from ordermill.sources.order_files import read_json_lines, scan_order_files, wri
 from ordermill.sources.tables import read_table, table_path
 from ordermill.sources.warehouse import Warehouse, scratch_warehouse
 
-# Files have no order of their own, so the copies of an order are ranked by content alone.
-FILE_PRECEDENCE = ("timestamp_ms", "price", "customer_id", "item_count", "items", "correlation_id")
-
 
 def curate_files(input_folder: str, warehouse: Warehouse) -> LoadCounts:
     """Rebuild the curated orders, by date and with their items, and set the invalid lines aside."""
     with checked_once(read_json_lines(warehouse.spark, input_folder), "line_text") as checked:
         valid, rejected = split_checked(checked)
         warehouse.replace(QUARANTINED_LINES, rejected)
-        curated = warehouse.replace(CURATED_ORDERS, deduplicate_orders(normalize_orders(valid), FILE_PRECEDENCE))
-        return count_load(checked, curated.count())
+        # The further columns settle the last ties, so that every run stores the same copy.
+        orders = deduplicate_orders(normalize_orders(valid), [*FILE_PRECEDENCE, "items", "correlation_id"])
+        return count_load(checked, warehouse.replace(CURATED_ORDERS, orders).count())
 
 
 def _unpack_files(spark: SparkSession, data_dir: str) -> str:

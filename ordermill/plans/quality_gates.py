@@ -28,7 +28,9 @@ def _findings(checked: DataFrame) -> DataFrame:
     return rejected.withColumn("finding", F.expr("if(has_null, 'null', 'invalid')")).unionByName(duplicates)
 
 
-def check_stored_days(archive: DataFrame, warehouse: Warehouse, min_clean_percent: int = MIN_CLEAN_PERCENT) -> DataFrame:
+def check_stored_days(
+    archive: DataFrame, warehouse: Warehouse, min_clean_percent: int = MIN_CLEAN_PERCENT
+) -> DataFrame:
     """Store each offending row's finding and a report per day of storage, and return the report.
 
     Duplicates are judged in order of storage, so later rows never change an earlier day. A failed

@@ -90,7 +90,7 @@ def shared_audiences(orders: DataFrame, min_similarity: float = 0.25, min_buyers
     purchases = orders.selectExpr("customer_id AS basket_id", "explode(product_ids) AS product_id").distinct()
     purchases = materialize(purchases)
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_buyers)
-    candidates = lookup_table(_sketch_matches(purchases, lookup_table(buyers), min_similarity, min_buyers))
+    candidates = lookup_table(_sketch_matches(purchases, lookup_table(buyers), min_similarity))
 
     uncounted = candidates.where("NOT is_complete").selectExpr(
         "if(baskets_a <= baskets_b, product_a, product_b) AS rarer",
@@ -111,7 +111,7 @@ def shared_audiences(orders: DataFrame, min_similarity: float = 0.25, min_buyers
     )
 
 
-def _sketch_matches(purchases: DataFrame, buyers: DataFrame, min_similarity: float, min_buyers: int) -> DataFrame:
+def _sketch_matches(purchases: DataFrame, buyers: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose min-hash sketches overlap about as much as a similar pair's must.
 
     A product's sketch holds those of its buyers whose hash is lowest: about a fixed number however well
@@ -120,8 +120,13 @@ def _sketch_matches(purchases: DataFrame, buyers: DataFrame, min_similarity: flo
     """
     sketch_size = _EXPECTED_SKETCH_OVERLAP / min_similarity
     unit_hash = "shiftrightunsigned(xxhash64(basket_id), 11) / pow(2, 53)"
-    sketches = purchases.join(buyers, "product_id").where(f"{unit_hash} * baskets < {sketch_size}").drop("baskets")
-    overlaps = shared_memberships(materialize(sketches), min(2, math.ceil(min_similarity * min_buyers)))
+    least_sampled = int(_EXPECTED_SKETCH_OVERLAP - _OVERLAP_DEVIATIONS * math.sqrt(_EXPECTED_SKETCH_OVERLAP))
+    sketches = (
+        purchases.join(buyers, "product_id")
+        .where(f"{unit_hash} * baskets < {sketch_size}")
+        .selectExpr(*purchases.columns, f"int(least(ceil(baskets * {min_similarity}), {least_sampled})) AS needed")
+    )
+    overlaps = shared_memberships(materialize(sketches))
 
     needed = f"((baskets_a + baskets_b) * {min_similarity / (1 + min_similarity)}D - 1e-6)"
     rate = f"least(1, {sketch_size}D / greatest(baskets_a, baskets_b))"

@@ -39,7 +39,11 @@ def weekly_customer_mix(orders: DataFrame) -> DataFrame:
         _customer_periods(orders, "week", "week_start")
         .withColumn("customer_type", customer_type)
         .groupBy("week_start", "customer_type")
-        .agg(F.count("*").alias("customers"), F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("order_count").alias("order_count"),
+            total("revenue").alias("revenue"),
+        )
     )
 
 

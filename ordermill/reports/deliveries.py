@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import utc_date
+from ordermill.functions.wire import utf8_text, utf16_length
 from ordermill.operators.events import judge_events, parse_events
+from ordermill.operators.joins import join_per_key
 from ordermill.operators.logs import trace_events
 from ordermill.sources.tables import read_table
 
@@ -38,20 +40,25 @@ def delivery_discrepancies(lines: DataFrame, records: DataFrame) -> DataFrame:
     END"""
     return (
         places.groupBy("order_id")
-        .agg(F.expr(finding).alias("finding"), F.bool_or("accepted").alias("accepted"), F.sum("records").alias("topic_records"))
+        .agg(
+            F.expr(finding).alias("finding"),
+            F.bool_or("accepted").alias("accepted"),
+            F.sum("records").alias("topic_records"),
+        )
         .where("finding IS NOT NULL")
     )
 
 
-def request_funnel(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Per day, how many requests were accepted, then acknowledged, then found on the topic, then valid."""
-    logged = trace_events(lines).select("correlation_id", "kind", "logged_at")
+def _request_fates(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """For each logged request, its start, its customer and which of the funnel's conditions it meets."""
+    logged = trace_events(lines).select("correlation_id", "kind", "logged_at", "customer_id")
     carried = judge_events(records).select("correlation_id", F.lit("record").alias("kind"), "is_valid")
-    requests = (
+    return (
         logged.unionByName(carried, allowMissingColumns=True)
         .groupBy("correlation_id")
         .agg(
             F.min("logged_at").alias("started_at"),
+            F.min("customer_id").alias("customer_id"),
             F.expr("bool_or(kind = 'created') AS accepted"),
             F.expr("bool_or(kind = 'sent') AS acknowledged"),
             F.expr("bool_or(kind = 'record') AS on_topic"),
@@ -59,18 +66,82 @@ def request_funnel(lines: DataFrame, records: DataFrame) -> DataFrame:
         )
         .where("started_at IS NOT NULL")
     )
+
+
+def request_funnel(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per day, how many requests were accepted, then acknowledged, then found on the topic, then valid."""
     reached = [
         F.expr(f"count_if({' AND '.join(_FUNNEL_STAGES[:depth])}) AS {stage}")
         for depth, stage in enumerate(_FUNNEL_STAGES, start=1)
     ]
-    return requests.groupBy(utc_date("started_at").alias("request_date")).agg(F.count("*").alias("requests"), *reached)
+    days = _request_fates(lines, records).groupBy(utc_date("started_at").alias("request_date"))
+    return days.agg(F.count("*").alias("requests"), *reached)
+
+
+def stranded_customers(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per customer, the requests that were told 201 but left no valid event, so nobody will fulfil them.
+
+    Requests whose customer the logs do not name are counted under null.
+    """
+    stranded = _request_fates(lines, records).where("accepted AND valid_on_topic IS NOT TRUE")
+    return stranded.groupBy("customer_id").agg(
+        F.expr("count_if(NOT on_topic) AS lost_orders"),
+        F.count_if("on_topic").alias("invalid_orders"),
+        F.min("started_at").alias("first_at"),
+        F.max("started_at").alias("last_at"),
+    )
+
+
+def size_discrepancies(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per day, whether the record at each request's acknowledged position has the size that was logged.
+
+    Unlike a search by id, this finds values that were cut short or replaced after the service wrote them.
+    """
+    position = ["partition_id", "record_offset"]
+    sends = (
+        trace_events(lines, ["prepared", "sent"])
+        .groupBy("correlation_id")
+        .agg(
+            F.min("logged_at").alias("started_at"),
+            F.min("payload_size").alias("logged_size"),
+            F.expr("min(if(kind = 'sent', struct(partition_id, record_offset), NULL)) AS position"),
+        )
+        .where("logged_size IS NOT NULL AND position IS NOT NULL")
+        .select("started_at", "logged_size", "position.*")
+    )
+    stored = records.select(*position, "record_time", utf16_length(utf8_text("record_value")).alias("stored_size"))
+    return (
+        join_per_key(sends, stored, position, "left")
+        .groupBy(utc_date("started_at").alias("send_date"))
+        .agg(
+            F.count("*").alias("sends"),
+            F.expr("count_if(stored_size = logged_size) AS intact"),
+            F.expr("count_if(stored_size != logged_size) AS resized"),
+            F.expr("count_if(stored_size IS NULL AND record_time IS NOT NULL) AS unreadable"),
+            F.expr("count_if(record_time IS NULL) AS missing"),
+        )
+    )
+
+
+def _logs_and_topic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "intake_logs"), read_table(spark, data_dir, "order_topic")
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were accepted but lost, or that arrived without confirmation."""
-    return delivery_discrepancies(read_table(spark, data_dir, "intake_logs"), read_table(spark, data_dir, "order_topic"))
+    return delivery_discrepancies(*_logs_and_topic(spark, data_dir))
 
 
 def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's requests drop out between receipt and a valid event on the topic."""
-    return request_funnel(read_table(spark, data_dir, "intake_logs"), read_table(spark, data_dir, "order_topic"))
+    return request_funnel(*_logs_and_topic(spark, data_dir))
+
+
+def customers_with_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers to contact because an order that they were promised does not exist."""
+    return stranded_customers(*_logs_and_topic(spark, data_dir))
+
+
+def payload_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many acknowledged payloads are still on the topic at their logged size."""
+    return size_discrepancies(*_logs_and_topic(spark, data_dir))

@@ -61,7 +61,9 @@ def demand_curves(orders: DataFrame, min_days: int = MIN_DAYS_FOR_ELASTICITY) ->
     )
 
 
-def outlying_prices(orders: DataFrame, factor: int = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN) -> DataFrame:
+def outlying_prices(
+    orders: DataFrame, factor: int = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN
+) -> DataFrame:
     """Order lines priced more than ``factor`` times above or below their product's exact median."""
     lines = materialize(explode_order_items(orders).select("order_id", "line_no", "product_id", "unit_price"))
     medians = (

@@ -96,7 +96,9 @@ def compare_orders(on_topic: DataFrame, archived: DataFrame) -> DataFrame:
     return (
         side(on_topic, "on_topic")
         .join(side(archived, "archived"), list(ORDER_KEY), "full")
-        .groupBy(F.coalesce("on_topic.order_date", "archived.order_date").alias("order_date"), F.expr(status).alias("status"))
+        .groupBy(
+            F.coalesce("on_topic.order_date", "archived.order_date").alias("order_date"), F.expr(status).alias("status")
+        )
         .agg(
             F.count("*").alias("order_count"),
             total("on_topic.price").alias("topic_revenue"),

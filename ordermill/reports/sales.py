@@ -49,7 +49,9 @@ def product_sales(orders: DataFrame) -> DataFrame:
         )
     )
     order = [F.desc("revenue"), "product_id"]
-    ranked = with_preceding(range_blocks(totals, order), [], order, sums={"ahead": "revenue"}, totals={"whole": "revenue"})
+    ranked = with_preceding(
+        range_blocks(totals, order), [], order, sums={"ahead": "revenue"}, totals={"whole": "revenue"}
+    )
     abc_class = f"""CASE
         WHEN ahead * 100 < whole * {CLASS_A_PERCENT} THEN 'A'
         WHEN ahead * 100 < whole * {CLASS_B_PERCENT} THEN 'B'

@@ -118,7 +118,9 @@ def root_causes(lines: DataFrame) -> DataFrame:
         .agg(
             F.max("failure").alias("failure"),
             F.expr("min_by(trace_line, line_no) FILTER (WHERE trace_line IS NOT NULL) AS first_line"),
-            F.expr(f"max_by(substr(trace_line, {len(_CAUSE_PREFIX) + 1}), line_no) FILTER (WHERE {names_cause}) AS last_cause"),
+            F.expr(
+                f"max_by(substr(trace_line, {len(_CAUSE_PREFIX) + 1}), line_no) FILTER (WHERE {names_cause}) AS last_cause",
+            ),
         )
     )
     cause = """CASE failure.kind

@@ -1,7 +1,8 @@
 -- uses: archive_lines
 WITH days AS (
     SELECT product_id, order_date, first(unit_price ORDER BY lines DESC, unit_price) AS unit_price, sum(units) AS units
-    FROM (SELECT product_id, order_date, unit_price, count(*) AS lines, sum(quantity) AS units FROM archive_lines GROUP BY ALL)
+    FROM (SELECT product_id, order_date, unit_price, count(*) AS lines, sum(quantity) AS units
+        FROM archive_lines GROUP BY ALL)
     GROUP BY product_id, order_date
 ),
 versions AS (

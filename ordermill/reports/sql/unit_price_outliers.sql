@@ -1,5 +1,6 @@
 -- uses: archive_lines
-SELECT order_id, line_no, product_id, unit_price, median_price, if(unit_price > median_price, 'high', 'low') AS direction
+SELECT order_id, line_no, product_id, unit_price, median_price, if(unit_price > median_price, 'high', 'low')
+    AS direction
 FROM archive_lines
 JOIN (
     SELECT product_id, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_values as js
+from ordermill.functions.dates import utc_date
 from ordermill.functions.event_rules import EVENT_FIELDS, ITEM_FIELDS
 from ordermill.functions.wire import utf8_text
 from ordermill.operators.events import parse_events, valid_events
@@ -56,7 +57,11 @@ def observed_keys(records: DataFrame) -> DataFrame:
         with_json_object(records, "event", utf8_text("record_value"), any_object)
         .selectExpr("record_time", f"inline(array_union({keys_of('event', 'event')}, coalesce({item_keys}, array())))")
         .groupBy("key_level", "key_name", "json_type")
-        .agg(F.count("*").alias("records"), F.min("record_time").alias("first_time"), F.max("record_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("record_time").alias("first_time"),
+            F.max("record_time").alias("last_time"),
+        )
         .withColumn("in_schema", in_schema)
     )
 
@@ -95,7 +100,9 @@ def lateness_profile(records: DataFrame, delays_seconds: Sequence[int] = CANDIDA
     Events stamped later than they were sent are left out, as one of them would make all others late.
     """
     events = valid_events(records).where("timestamp_ms <= unix_millis(record_time)")
-    blocks = position_blocks(materialize(events.select("partition_id", "record_offset", "timestamp_ms")), "record_offset")
+    blocks = position_blocks(
+        materialize(events.select("partition_id", "record_offset", "timestamp_ms")), "record_offset"
+    )
     late_counts = ", ".join(f"{delay}, count_if(newest - timestamp_ms > {delay * 1000})" for delay in delays_seconds)
     return (
         with_preceding(blocks, ["partition_id"], ["record_offset"], maxima={"newest": "timestamp_ms"})
@@ -167,6 +174,34 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_waits(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per reader and day, how long the first record that each commit newly covered had been waiting.
+
+    That record is the first at or above the reader's furthest earlier position. It is found by an as-of
+    join: commits and records are scanned together from the highest offset down.
+    """
+    pair = ["group_name", "partition_id"]
+    advances = (
+        with_preceding(position_blocks(commits, "commit_id"), pair, ["commit_id"], maxima={"offset": "next_offset"})
+        .where("next_offset > offset")
+        .select(*pair, "offset", "next_offset", "committed_at")
+    )
+    stops = records.selectExpr("partition_id", "record_offset AS offset", "record_time").unionByName(
+        materialize(advances), allowMissingColumns=True
+    )
+    downwards = [F.desc("offset"), F.desc_nulls_last("record_time")]
+    nearest = F.expr("if(record_time IS NULL, NULL, struct(-offset AS nearness, offset, record_time))")
+    return (
+        with_preceding(position_blocks(stops, "-offset"), ["partition_id"], downwards, maxima={"record": nearest})
+        .where("record.offset < next_offset")
+        .withColumn("wait_ms", F.expr("unix_millis(committed_at) - unix_millis(record.record_time)"))
+        .groupBy("group_name", utc_date("committed_at").alias("commit_date"))
+        .agg(
+            F.count("*").alias("commits"), F.avg("wait_ms").alias("mean_wait_ms"), F.max("wait_ms").alias("max_wait_ms")
+        )
+    )
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids that are on the topic more than once."""
     return repeated_order_ids(read_table(spark, data_dir, "order_topic"))
@@ -190,3 +225,8 @@ def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader is behind in each partition."""
     return reader_lag(read_table(spark, data_dir, "order_topic"), read_table(spark, data_dir, "offset_commits"))
+
+
+def consumer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind each reader has run, day by day and in time rather than in records."""
+    return commit_waits(read_table(spark, data_dir, "order_topic"), read_table(spark, data_dir, "offset_commits"))

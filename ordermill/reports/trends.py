@@ -1,12 +1,17 @@
 """Orders over time. The windows here run over daily totals, whose number the calendar bounds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import MINUTE_SECONDS, iso_weekday, slot_start, utc_date, utc_hour
 from ordermill.functions.money import TOTAL, ratio, total
 from ordermill.operators.calendar import daily_totals, fill_calendar
+from ordermill.operators.events import valid_events
+from ordermill.operators.orders import FILE_PRECEDENCE, deduplicate_orders, normalize_orders, topic_orders
 from ordermill.sources.datasets import read_orders
+from ordermill.sources.tables import read_table
 
 VOLUME_FACTOR = 2
 _BASELINE_LAGS = (7, 14, 21, 28)
@@ -86,6 +91,36 @@ def weekly_rhythm(orders: DataFrame) -> DataFrame:
     )
 
 
+def combined_history(**sources: DataFrame) -> DataFrame:
+    """Daily orders and revenue over several sources of orders, and how many orders each contributed.
+
+    An order that is in several sources counts once, as the first of them has it.
+    """
+    labelled = (
+        orders.selectExpr("order_id", "order_date", "price", f"{rank} AS source_rank")
+        for rank, orders in enumerate(sources.values())
+    )
+    return (
+        deduplicate_orders(reduce(DataFrame.union, labelled), ["source_rank"])
+        .groupBy("order_date")
+        .agg(
+            F.count("*").alias("order_count"),
+            total("price").alias("revenue"),
+            *(F.expr(f"count_if(source_rank = {rank}) AS from_{name}") for rank, name in enumerate(sources)),
+        )
+    )
+
+
+def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's whole history by day, from the topic, the archive and the exported files together."""
+    exported = normalize_orders(valid_events(read_table(spark, data_dir, "order_files"), "line_text"))
+    return combined_history(
+        topic=topic_orders(read_table(spark, data_dir, "order_topic")),
+        archive=read_orders(spark, data_dir),
+        files=deduplicate_orders(exported, FILE_PRECEDENCE),
+    )
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with its moving average and running totals."""
     return daily_trend(read_orders(spark, data_dir))

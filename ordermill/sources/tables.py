@@ -34,7 +34,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet at ``path`` under the declared schema of the input ``name``."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
+    # A topic folder has a subfolder for each append.
+    return spark.read.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", name == "order_topic").parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,10 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Like ``read_input``, but as a stream that also picks up files added later."""
+    """Like ``read_input``, but as a stream that also picks up files added later, however old they are."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A warehouse of Parquet tables in one folder. Every way of writing to it can safely be repeated."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +8,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.functions.ids import hash_first
 from ordermill.operators.dedup import first_per_key
@@ -31,8 +31,8 @@ class Table:
 
     @cached_property
     def columns(self) -> dict[str, str]:
-        """SQL type by column name, in order."""
-        return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
+        """SQL type by column name, in order. Nested fields are told apart by the colon after their name."""
+        return dict(column.split(" ", 1) for column in re.split(r", (?=\w+ )", self.schema))
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The declared columns of ``rows`` in their declared types, followed by ``extra`` ones."""

@@ -47,11 +47,13 @@ def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_events(published_records(topic))
         .where("record_key = binary(order_id)")
         .groupBy("order_id")
-        .agg(F.count("*").alias("records"), F.expr("min(struct(customer_id, item_count, price, timestamp_ms)) AS event"))
+        .agg(
+            F.count("*").alias("records"), F.expr("min(struct(customer_id, item_count, price, timestamp_ms)) AS event")
+        )
     )
     receipts = warehouse.read(LIVE_RECEIPTS)
-    # Refused requests have no order id; joining them under their own keeps them out of a single task.
-    answered = receipts.join(published, F.coalesce(receipts.order_id, F.expr("string(request_id)")) == published.order_id, "left")
-    return answered.select(
+    # Refused requests have no order id, and would all go to one task under null.
+    join_key = F.coalesce(receipts.order_id, F.expr("string(request_id)"))
+    return receipts.join(published, join_key == published.order_id, "left").select(
         "request_id", "status", F.expr("coalesce(records, 0) AS published_records"), receipts.order_id, "event.*"
     )

@@ -109,7 +109,9 @@ def start_send_health(lines: DataFrame, warehouse: Warehouse, run: StreamRun) ->
             F.avg("sent_ms").alias("mean_sent_ms"),
             F.max("sent_ms").alias("max_sent_ms"),
         )
-        .selectExpr("*", "failures / sends AS failure_share", f"failures * 100 > sends * {MAX_FAILURE_PERCENT} AS alert")
+        .selectExpr(
+            "*", "failures / sends AS failure_share", f"failures * 100 > sends * {MAX_FAILURE_PERCENT} AS alert"
+        )
     )
     return run.start(hours, health.write, health)
 

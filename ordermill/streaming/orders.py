@@ -36,7 +36,10 @@ def start_fact_upserts(topic: Topic, warehouse: Warehouse, run: StreamRun) -> St
         "partition_id",
         "record_offset",
         *(f"if(reasons IS NULL, {name}, NULL) AS {name}" for name in EVENT_COLUMNS),
-        *(f"if(reasons IS NULL, NULL, {name}) AS {name}" for name in ("topic", "record_key", "record_value", "record_time")),
+        *(
+            f"if(reasons IS NULL, NULL, {name}) AS {name}"
+            for name in ("topic", "record_key", "record_value", "record_time")
+        ),
         "reasons",
     )
 

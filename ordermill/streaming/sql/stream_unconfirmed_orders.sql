@@ -10,4 +10,5 @@ SELECT *,
 FROM accepted a
 WHERE NOT EXISTS (
     FROM log_events s
-    WHERE s.kind = 'sent' AND s.correlation_id = a.correlation_id AND s.logged_at <= a.accepted_at + INTERVAL 120 SECOND)
+    WHERE s.kind = 'sent' AND s.correlation_id = a.correlation_id
+        AND s.logged_at <= a.accepted_at + INTERVAL 120 SECOND)

@@ -78,7 +78,9 @@ def _events(chance: random.Random, count: int, faults: list[dict]) -> list[tuple
         if content is None or chance.random() < 0.7:
             at = _instant(chance)
             items = [
-                item(product_id=chance.choice(PRODUCTS), quantity=chance.randint(1, 3), unit_price=chance.choice(PRICES))
+                item(
+                    product_id=chance.choice(PRODUCTS), quantity=chance.randint(1, 3), unit_price=chance.choice(PRICES)
+                )
                 for _ in range(chance.randint(1, 5))
             ]
             customer = chance.choice(CUSTOMERS) if chance.random() < 0.7 else f"RARE-{chance.randrange(40)}"
@@ -136,7 +138,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     records = _topic(chance)
     stored = _events(chance, 600, TYPED_FAULTS)
-    texts = [json.dumps(event(**fields), indent=chance.choice([None, 1])) for fields, _ in _events(chance, 200, JSON_FAULTS)]
+    texts = [
+        json.dumps(event(**fields), indent=chance.choice([None, 1])) for fields, _ in _events(chance, 200, JSON_FAULTS)
+    ]
     requests = [
         captured(number, body, _instant(chance) + chance.choice(DELAYS))
         for number, body in enumerate([*texts, *BROKEN_TEXTS, None])
@@ -158,7 +162,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     limits = {"not_object": 0.0, "type:price": 0.02, "out_of_range": 0.05, "price_min": None, "missing:currency": 0.1}
     return {
         "order_archive": [
-            archived(record_id, at, **fields) for record_id, (fields, at) in zip(chance.sample(range(9_999), 600), stored)
+            archived(record_id, at, **fields) for record_id, (fields, at) in zip(
+                chance.sample(range(9_999), 600), stored
+            )
         ],
         "order_topic": records,
         "order_files": [

@@ -64,7 +64,12 @@ def test_quantiles_are_exact(spark):
     quantiles = (
         ranked_values(frame, ["size"], "value")
         .groupBy("size")
-        .agg(*(F.array(*(quantile("value", percent) for percent in percents)) for quantile in (nearest_rank, interpolated)))
+        .agg(
+            *(
+                F.array(*(quantile("value", percent) for percent in percents))
+                for quantile in (nearest_rank, interpolated)
+            ),
+        )
     )
     for size, nearest, between in quantiles.collect():
         assert nearest == list(np.percentile(groups[size], percents, method="inverted_cdf"))
@@ -92,9 +97,19 @@ def test_pair_counts_are_exact_with_wide_baskets(spark, min_shared):
     expected = sorted((*pair, shared) for pair, shared in counts.items() if shared >= min_shared)
 
     baskets = table(spark, "basket_id product_ids", rows)
-    members = baskets.selectExpr("basket_id", "explode(product_ids) AS product_id")
-    for pairs in (shared_baskets(baskets, min_shared, wide=4), shared_memberships(members, min_shared, wide=4)):
-        assert values_of(pairs, "product_a", "product_b", "shared") == expected
+    assert values_of(shared_baskets(baskets, min_shared, wide=4), "product_a", "product_b", "shared") == expected
+
+
+def test_pair_counts_honour_each_products_own_need(spark):
+    rows = random_baskets(9, [1, 2, 3, 4] * 15 + [5, 9, 17, 17, 25, 30], products=30)
+    counts = Counter(pair for _, products in rows for pair in combinations(products, 2))
+    needs = {product: 1 + number % 6 for number, product in enumerate(rows[-1][1])}
+    members = [(basket, product, needs[product]) for basket, products in rows for product in products]
+
+    pairs = shared_memberships(table(spark, "basket_id product_id needed", members), wide=4)
+    found = {(one, other): shared for one, other, shared in pairs.collect()}
+    assert found.items() <= counts.items()
+    assert found.keys() >= {pair for pair, shared in counts.items() if shared >= max(map(needs.get, pair))}
 
 
 def test_basket_of_the_whole_catalogue_is_counted_without_listing_its_billions_of_pairs(spark):
@@ -103,11 +118,12 @@ def test_basket_of_the_whole_catalogue_is_counted_without_listing_its_billions_o
     assert values_of(shared_baskets(baskets, 3), "product_a", "product_b", "shared") == [("P1", "P7", 3)]
 
 
-def test_frequent_sets_of_every_size_are_found(spark):
+def test_frequent_sets_of_every_size_are_found_also_in_a_huge_basket(spark):
     rows = random_baskets(4, [1, 2, 3, 5, 7] * 8 + [9, 10], products=10)
     counts = Counter(subset for _, held in rows for size in range(2, 11) for subset in combinations(held, size))
     expected = sorted((list(subset), baskets) for subset, baskets in counts.items() if baskets >= 4)
     assert max(len(subset) for subset, _ in expected) >= 6
+    rows[-1][1].extend(sorted(f"RARE{number}" for number in range(50_000)))
     assert values_of(frequent_sets(table(spark, "basket_id product_ids", rows), 4), "products", "baskets") == expected
 
 
@@ -116,7 +132,9 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     random.Random(5).shuffle(names)
     bounds = list(accumulate([0, 200, 60, 38, 2]))
     chain, star, cycle, couple = (names[start:end] for start, end in zip(bounds, bounds[1:]))
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *zip(cycle, cycle[1:] + cycle[:1]), couple]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *zip(cycle, cycle[1:] + cycle[:1]), couple
+    ]
     expected = sorted((node, min(group)) for group in (chain, star, cycle, couple) for node in sorted(group)[1:])
     assert values_of(connected_components(table(spark, "one other", edges)), "node", "root") == expected
 
@@ -135,7 +153,9 @@ def exact_pagerank(edges) -> dict[str, tuple[int, float]]:
 def assert_pagerank(ranks, edges) -> None:
     expected = exact_pagerank(edges)
     found = {node: (neighbours, score) for node, neighbours, score in ranks.collect()}
-    assert found == {node: (neighbours, pytest.approx(score, rel=1e-3)) for node, (neighbours, score) in expected.items()}
+    assert found == {
+        node: (neighbours, pytest.approx(score, rel=1e-3)) for node, (neighbours, score) in expected.items()
+    }
 
 
 def test_pagerank_converges_on_the_graphs_where_it_is_slowest(spark):

@@ -21,7 +21,19 @@ from ordermill.sources.order_files import scan_order_files
 from ordermill.sources.tables import read_table, table_path
 from ordermill.sources.topic import stored_topic
 from tests.faults import SimulatedCrash, crash_on_write
-from tests.support import NOON, add_rows, archived, event, item, millis, record, rows_of, stored_rows, values_of, write_tables
+from tests.support import (
+    NOON,
+    add_rows,
+    archived,
+    event,
+    item,
+    millis,
+    record,
+    rows_of,
+    stored_rows,
+    values_of,
+    write_tables,
+)
 
 DAY = timedelta(days=1)
 
@@ -77,14 +89,22 @@ def test_both_file_formats_give_the_same_typed_events(spark, tmp_path):
 
 def test_interrupted_topic_load_is_redone_without_loss_or_repeats(spark, tmp_path, warehouse):
     commits = [
-        {"commit_id": number, "group_name": "warehouse-batch", "partition_id": 0, "next_offset": offset, "committed_at": NOON}
+        {
+            "commit_id": number,
+            "group_name": "warehouse-batch",
+            "partition_id": 0,
+            "next_offset": offset,
+            "committed_at": NOON,
+        }
         for number, offset in [(1, 9), (2, 2)]
     ]
     records = [record(1, event()), record(3, event()), record(4, None), record(7, event(), partition=1)]
     data_dir = write_tables(tmp_path / "in", order_topic=records, offset_commits=commits)
 
     def load():
-        progress = load_unread_records(stored_topic(spark, data_dir), read_table(spark, data_dir, "offset_commits"), warehouse)
+        progress = load_unread_records(
+            stored_topic(spark, data_dir), read_table(spark, data_dir, "offset_commits"), warehouse
+        )
         return values_of(progress, "partition_id", "start_offset", "records_read", "next_offset")
 
     with crash_on_write(catalog.READER_POSITIONS), pytest.raises(SimulatedCrash):
@@ -104,7 +124,9 @@ def test_star_schema_is_repeatable_and_notices_a_missing_dimension_row(spark, aw
     assert first == second
     assert all(values_of(warehouse.read(catalog.QUARANTINED_ROWS), "reasons"))
 
-    tables = [catalog.FACT_ORDERS, catalog.FACT_ORDER_ITEMS, catalog.DIM_CUSTOMER, catalog.DIM_PRODUCT, catalog.DIM_DATE]
+    tables = [
+        catalog.FACT_ORDERS, catalog.FACT_ORDER_ITEMS, catalog.DIM_CUSTOMER, catalog.DIM_PRODUCT, catalog.DIM_DATE
+    ]
     star = {table: warehouse.read(table) for table in tables}
     with pytest.raises(ReconciliationError, match="product_id 'p3'"):
         check_references(star | {catalog.DIM_PRODUCT: star[catalog.DIM_PRODUCT].where("product_id != 'p3'")})
@@ -164,5 +186,7 @@ def test_quality_check_names_each_offender_and_alerts_once(spark, tmp_path, ware
 
 def test_each_breached_rule_gets_one_alert(spark, awkward_dir, warehouse):
     thresholds = read_table(spark, awkward_dir, "alert_thresholds")
-    breached = values_of(check_topic_rules(stored_topic(spark, awkward_dir), thresholds, warehouse).where("breached"), "rule_code")
+    breached = values_of(
+        check_topic_rules(stored_topic(spark, awkward_dir), thresholds, warehouse).where("breached"), "rule_code"
+    )
     assert breached and Counter(values_of(warehouse.read(catalog.RULE_ALERTS), "rule_code")) == Counter(set(breached))

@@ -33,10 +33,29 @@ def test_requests_reach_the_database_through_separate_commands(spark, awkward_di
 
 def test_dates_to_rebuild_are_given_as_options(awkward_dir, warehouse):
     dates = ["2024-02-11", "2024-02-18"]
-    main(["rebuild-dates", "--archive", f"{awkward_dir}/order_archive.parquet", "--warehouse", warehouse.root, "--dates", *dates])
+    main(
+        [
+            "rebuild-dates",
+            "--archive",
+            f"{awkward_dir}/order_archive.parquet",
+            "--warehouse",
+            warehouse.root,
+            "--dates",
+            *dates,
+        ],
+    )
     assert {str(day) for day in values_of(warehouse.read(catalog.FACT_ORDERS), "order_date")} == set(dates)
 
 
+def test_stored_star_schema_answers_a_top_report(spark, awkward_dir, warehouse, tmp_path):
+    main(["build-warehouse", "--archive", f"{awkward_dir}/order_archive.parquet", "--warehouse", warehouse.root])
+    output = str(tmp_path / "top")
+    main(["sales-report", "--warehouse", warehouse.root, "--by", "product_id", "--top", "3", "--output", output])
+    columns = ["revenue", "product_id", "order_count", "units"]
+    expected = sorted(tuple(row[name] for name in columns) for row in stated_rows("sales_by_product", awkward_dir))
+    assert values_of(spark.read.parquet(output), *columns) == expected[-3:]
+
+
 def test_query_can_be_listed_and_stored(spark, awkward_dir, tmp_path, capsys):
     main(["queries"])
     assert "null_profile" in capsys.readouterr().out

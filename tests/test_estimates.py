@@ -19,7 +19,18 @@ from ordermill.reports.baskets import product_centrality, similar_products
 from ordermill.reports.customers import approx_active_customers
 from ordermill.reports.products import approx_heavy_products
 from ordermill.reports.service import approx_delivery_latency
-from tests.support import NOON, archived, item, log_line, millis, rows_of, stated_rows, stored_rows, values_of, write_tables
+from tests.support import (
+    NOON,
+    archived,
+    item,
+    log_line,
+    millis,
+    rows_of,
+    stated_rows,
+    stored_rows,
+    values_of,
+    write_tables,
+)
 from tests.test_algorithms import assert_pagerank
 
 DAY = timedelta(days=1)
@@ -74,7 +85,8 @@ def assert_heavy_products(spark, data_dir):
     found = values_of(approx_heavy_products(spark, data_dir), "product_id", "estimated_items", "total_items")
     assert set(counts.index[counts >= 0.002 * lines]) <= {product for product, _, _ in found}
     for product, estimate, total in found:
-        assert total == lines and counts[product] >= 0.0015 * lines and abs(estimate - counts[product]) <= 0.0005 * lines
+        assert total == lines and counts[product] >= 0.0015 * lines
+        assert abs(estimate - counts[product]) <= 0.0005 * lines
 
 
 def test_heavy_products_are_all_found(spark, data_dir):
@@ -119,7 +131,9 @@ def test_similar_products_right_at_the_threshold_are_found_at_any_popularity(spa
 
 def test_centrality_solves_the_pagerank_equations(spark, data_dir):
     pairs = pair_counts(stated("fact_order_items", data_dir), "order_id")
-    assert_pagerank(product_centrality(spark, data_dir), [(*pair, shared) for pair, shared in pairs.items() if shared >= 2])
+    assert_pagerank(
+        product_centrality(spark, data_dir), [(*pair, shared) for pair, shared in pairs.items() if shared >= 2]
+    )
 
 
 def test_daily_forecast_beats_the_recent_mean(spark, shop_dir):
@@ -129,7 +143,9 @@ def test_daily_forecast_beats_the_recent_mean(spark, shop_dir):
     assert forecast[["actual_orders", "actual_revenue"]].values.tolist() == actual.values.tolist()
 
     recent = between(orders, HOLDOUT_START - 28 * DAY, HOLDOUT_START)
-    for measure, baseline, allowed in [("orders", len(recent) / 28, 0.7), ("revenue", float(recent.price.sum()) / 28, 1.2)]:
+    for measure, baseline, allowed in [
+        ("orders", len(recent) / 28, 0.7), ("revenue", float(recent.price.sum()) / 28, 1.2)
+    ]:
         truth = forecast[f"actual_{measure}"].astype(float)
         assert (forecast[f"predicted_{measure}"] - truth).abs().mean() <= allowed * (baseline - truth).abs().mean()
 
@@ -142,7 +158,8 @@ def test_demand_forecast_beats_repeating_last_week(spark, shop_dir):
         sold = between(lines, start, start + 7 * DAY).groupby("product_id").quantity.sum()
         return forecast.product_id.map(sold).fillna(0)
 
-    assert dict(forecast.product_id.value_counts()) == dict.fromkeys(lines[lines.order_date < HOLDOUT_START].product_id, 4)
+    known = lines[lines.order_date < HOLDOUT_START]
+    assert dict(forecast.product_id.value_counts()) == dict.fromkeys(known.product_id, 4)
     for start in set(forecast.period_start):
         assert (forecast.actual_units == units(start))[forecast.period_start == start].all()
     errors = [guess - forecast.actual_units for guess in (forecast.predicted_units, units(HOLDOUT_START - 7 * DAY))]
@@ -185,7 +202,8 @@ def test_later_orders_do_not_affect_predictions(spark, awkward_dir, tmp_path, qu
 def test_segments_are_compact(spark, shop_dir):
     customers = pd.DataFrame(rows_of(segment_customers(spark, shop_dir)))
     measures = ["customer_id", "recency_days", "order_count", "revenue"]
-    assert sorted(customers[measures].values.tolist()) == sorted(stated("customer_rfm", shop_dir)[measures].values.tolist())
+    exact = stated("customer_rfm", shop_dir)
+    assert sorted(customers[measures].values.tolist()) == sorted(exact[measures].values.tolist())
     points = np.log1p(customers[measures[1:]].values.astype(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(customers.segment) == set(range(5))
@@ -209,7 +227,9 @@ def test_models_cope_with_hardly_any_customers(spark, tmp_path, customers):
 
 def recommended_lists(spark, data_dir) -> dict[str, list[tuple[str, float]]]:
     lists = defaultdict(list)
-    for customer, rank, *entry in values_of(recommend_products(spark, data_dir), "customer_id", "product_rank", "product_id", "score"):
+    for customer, rank, *entry in values_of(
+        recommend_products(spark, data_dir), "customer_id", "product_rank", "product_id", "score"
+    ):
         lists[customer].append(tuple(entry))
         assert rank == len(lists[customer])
     return lists
@@ -240,7 +260,9 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, shop_dir):
     lists = recommended_lists(spark, shop_dir)
 
     def hits(suggest):
-        return sum(not wanted[customer].isdisjoint(suggest(customer)) for customer in bought.index.intersection(wanted.index))
+        return sum(
+            not wanted[customer].isdisjoint(suggest(customer)) for customer in bought.index.intersection(wanted.index)
+        )
 
     best_sellers = hits(lambda customer: [product for product in popular if product not in bought[customer]][:10])
     assert hits(lambda customer: dict(lists[customer])) > 1.1 * best_sellers
@@ -255,7 +277,12 @@ def test_unusual_orders_are_judged_by_their_own_customer(spark, tmp_path):
     usual += [order(f"LARGE-{number}", "large", 900 + number, 2 + number % 2) for number in range(40)]
     odd = [order("DEAR", "small", 900, 12), order("NIGHT", "small", 11, 2), order("BULK", "large", 900, 2, quantity=50)]
     rows = [archived(number, **fields) for number, fields in enumerate(usual + odd)]
-    ranked = values_of(score_unusual_orders(spark, write_tables(tmp_path, order_archive=rows)), "review_rank", "order_id", "main_reason")
+    ranked = values_of(
+        score_unusual_orders(spark, write_tables(tmp_path, order_archive=rows)),
+        "review_rank",
+        "order_id",
+        "main_reason",
+    )
     assert [rank for rank, _, _ in ranked] == list(range(1, len(rows) + 1))
     assert {entry[1:] for entry in ranked[:3]} == {("DEAR", "amount"), ("NIGHT", "hour"), ("BULK", "quantity")}
 
@@ -263,7 +290,11 @@ def test_unusual_orders_are_judged_by_their_own_customer(spark, tmp_path):
 def test_log_patterns_generalise_parameters_and_mark_the_new(spark, tmp_path):
     # These log lines, the cut-off ones included, are made up for the test.
     old = [f"WARN  Lease of {name} ran out after {len(name)}.5 s" for name in ("ash", "birch", "cedar")]
-    old += ["INFO  Event sent to Kafka - corr", "INFO  Event se", "INFO  Order request received - correlationId: c, customerId: x"]
+    old += [
+        "INFO  Event sent to Kafka - corr",
+        "INFO  Event se",
+        "INFO  Order request received - correlationId: c, customerId: x",
+    ]
     new = [f"ERROR Disk {number} is full" for number in range(3)]
     lines = [log_line(number, text, at=NOON + 30 * DAY * (text in new)) for number, text in enumerate(old + new)]
     patterns = learn_log_patterns(spark, write_tables(tmp_path, intake_logs=lines + lines[:2]))

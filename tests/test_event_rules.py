@@ -50,7 +50,10 @@ CASES = [
     (event(price=True, timestamp=1_709_294_400_000.5), "type:price,type:timestamp"),
     (spelled("timestamp", "1709294400000.000001"), "type:timestamp"),
     (spelled("price", '"last"'), "type:price"),
-    *((event(order_id=text), "order_id_pattern") for text in ["", "ord-1", "ORD-1\n", "ORD_1", "ORD-\u00c9", "ORD-\u0661"]),
+    *(
+        (event(order_id=text), "order_id_pattern")
+        for text in ["", "ord-1", "ORD-1\n", "ORD_1", "ORD-\u00c9", "ORD-\u0661"]
+    ),
     (event(items=[]), "items_empty"),
     *((event(items=[item(), element]), "item_not_object") for element in [None, 1, "P1", [item()]]),
     (event(items=[{}]), "item_missing:product_id,item_missing:quantity,item_missing:unit_price"),
@@ -136,7 +139,9 @@ def test_logged_size_counts_utf16_units(spark, tmp_path):
 
 
 def test_schema_drift_sees_only_the_last_of_a_repeated_key(spark, tmp_path):
-    drift = schema_drift(spark, topic_of(tmp_path, ['{"a": 1, "a": "x", "A": [{"deep": 1}], "items": [{"": null}, 3]}']))
+    drift = schema_drift(
+        spark, topic_of(tmp_path, ['{"a": 1, "a": "x", "A": [{"deep": 1}], "items": [{"": null}, 3]}'])
+    )
     assert values_of(drift, "key_level", "key_name", "json_type") == [
         ("event", "A", "array"),
         ("event", "a", "string"),
@@ -192,7 +197,10 @@ def test_shortcut_for_usual_events_agrees_with_parsing_them(spark, tmp_path):
     padded = records.withColumn("record_value", F.concat(F.lit(b" "), "record_value"))
 
     assert parse_events(records).where("is_usual").count() > 500 and parse_events(padded).where("is_usual").isEmpty()
-    as_they_are, all_parsed = (values_of(check_events(rows), "record_offset", *EVENT_COLUMNS, "item_count", "reasons") for rows in (records, padded))
+    as_they_are, all_parsed = (
+        values_of(check_events(rows), "record_offset", *EVENT_COLUMNS, "item_count", "reasons")
+        for rows in (records, padded)
+    )
     assert [pair for pair in zip(as_they_are, all_parsed) if pair[0] != pair[1]] == []
 
 

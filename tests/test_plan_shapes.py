@@ -29,7 +29,10 @@ def plan_of(rows, capsys, mode="simple") -> str:
 
 
 def test_copies_of_an_order_are_dropped_ahead_of_the_shuffle_and_unused_columns_are_not_read(spark, shop_dir, capsys):
-    operators = re.findall(r"Exchange hashpartitioning\(order_hash|WindowGroupLimit.*(?:Partial|Final)", plan_of(dim_date(spark, shop_dir), capsys))
+    operators = re.findall(
+        r"Exchange hashpartitioning\(order_hash|WindowGroupLimit.*(?:Partial|Final)",
+        plan_of(dim_date(spark, shop_dir), capsys),
+    )
     assert [operator.split()[-1] for operator in operators] == ["Final", "hashpartitioning(order_hash", "Partial"]
 
     details = plan_of(dim_date(spark, shop_dir), capsys, "formatted")
@@ -51,7 +54,9 @@ def test_start_offsets_reach_the_scan(spark, shop_dir, capsys):
 
 @pytest.mark.parametrize("stored", [True, False])
 def test_hot_key_is_split_when_the_per_key_side_is_too_large_to_broadcast(spark, capsys, stored):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value"
+    )
     per_key = rows.groupBy("key").count()
     with settings(spark, LIKE_A_LARGE_JOIN):
         joined = rows.join(lookup_table(per_key), "key") if stored else join_per_key(rows, per_key, ["key"])

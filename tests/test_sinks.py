@@ -48,7 +48,9 @@ def test_upserts_replace_by_key(spark, open_table):
 def test_failed_upsert_leaves_the_table_as_it_was(spark, open_table):
     table = open_table(STOCK)
     table.write(stock(spark, (1, 10)))
-    failing = spark.range(0, 40, numPartitions=4).selectExpr("id AS sku", "if(id = 39, raise_error('lost'), 0) AS units")
+    failing = spark.range(0, 40, numPartitions=4).selectExpr(
+        "id AS sku", "if(id = 39, raise_error('lost'), 0) AS units"
+    )
     with pytest.raises(Exception, match="lost"):
         table.write(failing)
     assert values_of(table.read(), "sku", "units") == [(1, 10)]
@@ -80,10 +82,14 @@ def test_rows_staged_twice_by_a_retried_task_are_merged_once(spark, database):
 
 
 def test_exporting_twice_adds_no_rows(spark, warehouse, database):
-    warehouse.replace(DAILY_REVENUE, spark.sql("SELECT DATE '2024-03-01' AS order_date, 2 AS order_count, 1.05 AS revenue"))
+    warehouse.replace(
+        DAILY_REVENUE, spark.sql("SELECT DATE '2024-03-01' AS order_date, 2 AS order_count, 1.05 AS revenue")
+    )
     for _ in range(2):
         write_warehouse(warehouse, DAILY_REVENUE, database)
-    assert [tuple(day) for day in database.table(DAILY_REVENUE).read().collect()] == [(date(2024, 3, 1), 2, Decimal("1.05"))]
+    assert [tuple(day) for day in database.table(DAILY_REVENUE).read().collect()] == [
+        (date(2024, 3, 1), 2, Decimal("1.05"))
+    ]
 
 
 def test_versions_can_be_rewritten_read_as_of_and_compacted(spark, warehouse):
@@ -127,7 +133,9 @@ def test_broker_gets_the_delivery_settings_and_the_start_offsets(spark):
         "kafka.security.protocol": "SSL",
     }
     assert topic.reader_options()["startingOffsets"] == "earliest"
-    assert json.loads(topic.reader_options({1: 42})["startingOffsets"]) == {"order-created": {"0": -2, "1": 42, "2": -2}}
+    assert json.loads(topic.reader_options({1: 42})["startingOffsets"]) == {
+        "order-created": {"0": -2, "1": 42, "2": -2}
+    }
 
 
 def test_broker_rows_map_to_topic_records_and_back(spark):

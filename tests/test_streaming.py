@@ -71,12 +71,20 @@ class Job:
 
 
 JOBS = [
-    Job("stream-facts", "stream_orders_to_warehouse", ("order_topic",), catalog.LIVE_ORDER_ITEMS, orders_with_item_totals),
+    Job(
+        "stream-facts",
+        "stream_orders_to_warehouse",
+        ("order_topic",),
+        catalog.LIVE_ORDER_ITEMS,
+        orders_with_item_totals,
+    ),
     Job("stream-revenue", "daily_revenue", ("order_topic",), catalog.LIVE_DAILY_REVENUE),
     Job("stream-day-closing", "stream_closed_days", ("order_topic",), catalog.CLOSED_DAYS),
     Job("stream-customers", "stream_customer_totals", ("order_archive", "order_topic"), catalog.LIVE_CUSTOMERS),
     Job("stream-trending", "stream_trending_products", ("order_topic",), catalog.TRENDING_PRODUCTS),
-    Job("stream-resubmissions", "stream_resubmitted_orders", ("order_topic",), catalog.RESUBMISSION_FLAGS, current_flags),
+    Job(
+        "stream-resubmissions", "stream_resubmitted_orders", ("order_topic",), catalog.RESUBMISSION_FLAGS, current_flags
+    ),
     Job("stream-rule-alerts", "stream_quality_alerts", ("order_topic", "alert_thresholds"), catalog.DAILY_RULE_ALERTS),
     Job("stream-unconfirmed", "stream_unconfirmed_orders", ("intake_logs",), catalog.UNCONFIRMED_ORDERS),
     Job("stream-delivery-match", "stream_delivery_match", ("intake_logs", "order_topic"), catalog.DELIVERY_MATCHES),
@@ -94,7 +102,8 @@ def test_result_survives_shuffled_arrival_restarts_a_crash_and_compaction(wareho
     drill = Drill(warehouse, tmp_path, job.command, job.inputs, **stored)
 
     drill.deliver(**first)
-    with crash_on_write(job.last_written, after_writing=True), pytest.raises(StreamingQueryException, match="Simulated"):
+    crash = crash_on_write(job.last_written, after_writing=True)
+    with crash, pytest.raises(StreamingQueryException, match="Simulated"):
         drill.deliver(**second)
     main(["compact", "--warehouse", warehouse.root])
     drill.deliver(**third)
@@ -110,7 +119,9 @@ def day_before(**changes):
 def test_better_copy_replaces_all_items_and_bad_records_are_kept_once(warehouse, tmp_path):
     drill = Drill(warehouse, tmp_path, "stream-facts", ["order_topic"])
     # The second value is made-up binary junk.
-    drill.deliver(order_topic=[record(1, event(items=[item(), item(), item()])), record(2, b"\xff\x00"), record(3, None)])
+    drill.deliver(
+        order_topic=[record(1, event(items=[item(), item(), item()])), record(2, b"\xff\x00"), record(3, None)]
+    )
     with crash_on_write(catalog.LIVE_ORDERS), pytest.raises(StreamingQueryException):
         drill.deliver(order_topic=[record(4, day_before(items=[item(product_id="P9")])), record(5, "{")])
     drill.deliver()
@@ -170,7 +181,9 @@ def test_deduplication_never_rewrites_and_never_forgets(warehouse, tmp_path):
     drill = Drill(warehouse, tmp_path, "stream-deduplicate", ["order_topic"])
     far_ahead = event(order_id="AHEAD", timestamp=millis(NOON + timedelta(days=900)))
     drill.deliver(order_topic=[record(1, event()), record(2, far_ahead), record(3, event(order_id="ORD-2", price=-1))])
-    drill.deliver(order_topic=[record(4, day_before(), at=NOON + timedelta(days=30)), record(5, day_before(order_id="ORD-2"))])
+    drill.deliver(
+        order_topic=[record(4, day_before(), at=NOON + timedelta(days=30)), record(5, day_before(order_id="ORD-2"))]
+    )
     passed_on = warehouse.read(catalog.DISTINCT_ORDERS)
     assert values_of(passed_on, "record_offset", "order_id") == [(1, "ORD-1"), (2, "AHEAD"), (5, "ORD-2")]
 
