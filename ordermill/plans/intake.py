@@ -14,7 +14,7 @@ from ordermill.operators.events import (
 )
 from ordermill.operators.orders import TOPIC_PRECEDENCE, deduplicate_orders, normalize_orders
 from ordermill.operators.requests import CREATED, UNREADABLE, answer_requests
-from ordermill.plans.steps import build_facts, checked_once
+from ordermill.plans.steps import build_facts, checked_once, replace_tables
 from ordermill.session import cached, materialize
 from ordermill.sources.catalog import FACT_ORDERS, QUARANTINED_RECORDS, RECEIPTS
 from ordermill.sources.tables import read_table
@@ -48,7 +48,7 @@ def load_topic_facts(topic: Topic, warehouse: Warehouse) -> None:
         valid, rejected = split_checked(checked)
         warehouse.replace(QUARANTINED_RECORDS, rejected)
         with cached(deduplicate_orders(normalize_orders(valid), TOPIC_PRECEDENCE)) as orders:
-            build_facts(orders, warehouse)
+            replace_tables(warehouse, build_facts(orders))
 
 
 def account_for_requests(warehouse: Warehouse) -> DataFrame:

@@ -118,14 +118,12 @@ def root_causes(lines: DataFrame) -> DataFrame:
         .agg(
             F.max("failure").alias("failure"),
             F.expr("min_by(trace_line, line_no) FILTER (WHERE trace_line IS NOT NULL) AS first_line"),
-            F.expr(
-                f"max_by(substr(trace_line, {len(_CAUSE_PREFIX) + 1}), line_no) FILTER (WHERE {names_cause}) AS last_cause",
-            ),
+            F.expr(f"max_by(trace_line, line_no) FILTER (WHERE {names_cause}) AS last_cause"),
         )
     )
-    cause = """CASE failure.kind
+    cause = f"""CASE failure.kind
         WHEN 'send_failed' THEN regexp_replace(failure.error, '[0-9]+', '#')
-        ELSE substring_index(coalesce(last_cause, first_line), ':', 1)
+        ELSE substring_index(coalesce(substr(last_cause, {len(_CAUSE_PREFIX) + 1}), first_line), ':', 1)
     END"""
     return failures.groupBy("failure.kind", F.expr(f"coalesce({cause}, 'unknown')").alias("cause")).agg(
         F.count("*").alias("failures"),

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96, this encoding has statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A shuffle of a megabyte is often followed by seconds of parsing or pairing, which is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64kb",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,6 +27,19 @@ def build_session(app_name: str = "ordermill", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use ``defaults`` for the settings that the session leaves open."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 

@@ -14,10 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the visible folders in ``parent`` that a Spark job has written completely."""
-    file_system, markers = _locate(spark, f"{parent}/[^_]*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has finished writing the folder."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -5,6 +5,7 @@ Both kinds give records with the columns of the ``order_topic`` table, and accep
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -117,7 +118,7 @@ class FolderTopic:
     def append(self, records: DataFrame, label: str | None = None) -> None:
         """Publish the records, unless an append with the same ``label`` has already succeeded."""
         label = label or uuid.uuid4().hex
-        appends = folders.finished_outputs(self.spark, self.path)
+        appends = [name for name in folders.entries(self.spark, self.path) if re.match(r"\d{20}-", name)]
         if any(name.partition("-")[2] == label for name in appends):
             return
         first_offset = self._end_offset(appends)
@@ -188,10 +189,11 @@ def to_kafka(records: DataFrame) -> DataFrame:
 def _unread(start_offsets: Mapping[int, int]) -> Column:
     """Plain comparisons, so that Parquet statistics skip the files that were read before."""
 
-    def all_of(conditions: list[str]) -> str:
+    def any_of(conditions: list[str]) -> str:
+        """Nested in halves, since a chain of thousands would be too deep for the optimizer."""
         middle = len(conditions) // 2
-        return f"({all_of(conditions[:middle])} AND {all_of(conditions[middle:])})" if middle else conditions[0]
+        return f"({any_of(conditions[:middle])} OR {any_of(conditions[middle:])})" if middle else conditions[0]
 
-    return F.expr(
-        all_of([f"(partition_id != {part:d} OR record_offset >= {start:d})" for part, start in start_offsets.items()])
-    )
+    never_read = f"partition_id NOT IN ({', '.join(f'{part:d}' for part in start_offsets)})"
+    further_on = [f"(partition_id = {part:d} AND record_offset >= {start:d})" for part, start in start_offsets.items()]
+    return F.expr(any_of([never_read, *further_on]))

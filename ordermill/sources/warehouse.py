@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.ids import hash_first
 from ordermill.operators.dedup import first_per_key
-from ordermill.session import cached, scratch_folder
+from ordermill.session import cached, scratch_folder, unless_configured
 from ordermill.sources import folders
 from ordermill.sources.tables import no_rows
 
@@ -58,13 +58,13 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return it as stored."""
-        self._writer(table, rows, "static").parquet(self.path(table))
+        self._write(table, rows, "static")
         return self.read(table)
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Collection[date]) -> None:
         """Make each of ``dates`` hold exactly its share of ``rows``. Other dates' files are not touched."""
         with cached(table.conform(rows).where(F.col(table.date_column).isin(list(dates)))) as chosen:
-            self._writer(table, chosen, "dynamic").parquet(self.path(table))
+            self._write(table, chosen, "dynamic")
             filled = {day for (day,) in chosen.select(table.date_column).distinct().collect()}
         # A dynamic overwrite passes over dates that have no rows, and would leave their old ones.
         for day in set(dates) - filled:
@@ -76,14 +76,16 @@ class Warehouse:
         """A table that changes through appends or upserts."""
         return VersionedTable(self.spark, self.path(table), table)
 
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame, overwrite: str) -> DataFrameWriter:
+    def _write(self, table: Table, rows: DataFrame, overwrite: str) -> None:
         rows = table.conform(rows)
         if table.date_column is None:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives each date few files and still spreads a huge date over many tasks.
-        writer = rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+            rows.write.parquet(self.path(table), mode="overwrite")
+            return
+        # Rebalancing gives each date few files and still spreads a huge date over many tasks. Small dates
+        # are spread too, since creating a file takes time however little is in it.
+        writer = rows.hint("rebalance", table.date_column).write.option("partitionOverwriteMode", overwrite)
+        with unless_configured(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}):
+            writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Numbers of the complete versions, ascending."""
-        return sorted(number for kind, number in self._parts() if kind == "version")
+        return self._numbers("version")
 
     def next_version(self) -> int:
         """The number after the latest complete version."""
@@ -136,11 +138,22 @@ class VersionedTable:
         ``where`` and a semi-join with ``matching`` narrow the stored changes ahead of merging them,
         so each must treat a row and the change that ends it alike.
         """
-        parts = [(kind, number) for kind, number in self._parts() if before is None or number < before]
-        base = max((number for kind, number in parts if kind == "snapshot"), default=-1)
-        names = [f"{kind}-{number}" for kind, number in parts if number > base or (kind, number) == ("snapshot", base)]
-        if not names:
-            return no_rows(self.spark, self.table.schema)
+        return self._merge(before, where, matching).selectExpr(*self.table.columns)
+
+    def compact(self) -> None:
+        """Store the current content as a snapshot, so that readers can skip all versions up to it.
+
+        Rows stay clustered by the time of their last change, so filters on recent rows still skip files.
+        """
+        versions = self.versions()
+        if versions and self._numbers("snapshot")[-1:] != versions[-1:]:
+            content = self._merge(versions[-1] + 1).repartitionByRange("changed_in", F.hash(*self.table.columns))
+            content.write.parquet(f"{self.path}/snapshot-{versions[-1]}", mode="overwrite")
+
+    def _merge(self, before: int | None, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+        snapshots = self._numbers("snapshot", before)[-1:]
+        later = [number for number in self._numbers("version", before) if not snapshots or number > snapshots[0]]
+        names = [f"snapshot-{number}" for number in snapshots] + [f"version-{number}" for number in later]
         rows = self._load(names)
         if where is not None:
             rows = rows.where(where)
@@ -148,22 +161,22 @@ class VersionedTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         if self.table.key and len(names) > 1:
             rows = first_per_key(rows, hash_first(*self.table.key), [F.desc("changed_in"), "deleted"])
-        return rows.where("NOT deleted").selectExpr(*self.table.columns)
-
-    def compact(self) -> None:
-        """Store the current content as a snapshot, so that readers can skip all versions up to it."""
-        latest = max(self.versions(), default=None)
-        if latest is not None and ("snapshot", latest) not in self._parts():
-            content = self.table.conform(self.read(before=latest + 1), "false AS deleted", f"{latest}L AS changed_in")
-            content.write.parquet(f"{self.path}/snapshot-{latest}", mode="overwrite")
+        return rows.where("NOT deleted")
 
-    def _parts(self) -> list[tuple[str, int]]:
-        names = (name.partition("-") for name in folders.finished_outputs(self.spark, self.path))
-        return [(kind, int(number)) for kind, _, number in names]
+    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
+        """Numbers of the versions or snapshots, ascending, up to the last one that is complete."""
+        named = (name.partition("-") for name in folders.entries(self.spark, self.path))
+        numbers = sorted(int(number) for prefix, _, number in named if prefix == kind)
+        numbers = [number for number in numbers if before is None or number < before]
+        while numbers and not folders.is_complete(self.spark, f"{self.path}/{kind}-{numbers[-1]}"):
+            numbers.pop()
+        return numbers
 
     def _load(self, names: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.table.schema}, deleted boolean, changed_in bigint")
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+        schema = f"{self.table.schema}, deleted boolean, changed_in bigint"
+        if not names:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
 
 def scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:

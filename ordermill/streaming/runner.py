@@ -1,14 +1,13 @@
 """Starting streaming jobs, and running them over stored tables."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import scratch_folder
+from ordermill.session import scratch_folder, unless_configured
 from ordermill.sources import folders
 from ordermill.sources.warehouse import VersionedTable, Warehouse
 
@@ -53,23 +52,10 @@ class StreamRun:
         )
         # Nothing merges state partitions at run time, so there is one per core instead of Spark's 200.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _session_defaults(spark, STATE_DEFAULTS | partitions):
+        with unless_configured(spark, STATE_DEFAULTS | partitions):
             return writer.start()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Set what is unset, just long enough for a starting stream to take its copy of the settings."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def scratch_run(spark: SparkSession, purpose: str) -> tuple[Warehouse, StreamRun]:
     """A new warehouse and checkpoint in the shared scratch folder."""
     folder = scratch_folder(spark, purpose)
