@@ -7,10 +7,15 @@ fraction of the cost of parsing it and checking every type. Any other text, vali
 
 from ordermill.functions.event_rules import ITEM_FIELDS, ITEMS_TYPE
 
+BARE_EVENT = (
+    '{"order_id":"A","correlation_id":"","customer_id":"",'
+    '"items":[{"product_id":"","quantity":1,"unit_price":0}],"price":0,"timestamp":1000000000000}'
+)
+
 _TEXT = r'"[^"\\\x00-\x1f]*+"'
 _AMOUNT = r"(?:0|[1-9]\d{0,7}+)(?:\.\d{1,20}+)?+"
-_EXTRA_KEY = rf',(?!"(?:{"|".join(ITEM_FIELDS)})"){_TEXT}:(?:true|false|{_TEXT})'
-_ITEM = rf'\{{"product_id":{_TEXT},"quantity":[1-9]\d{{0,7}}+,"unit_price":{_AMOUNT}(?:{_EXTRA_KEY})*+\}}'
+_EXTRA_KEYS = rf'(?:,(?!"(?:{"|".join(ITEM_FIELDS)})"){_TEXT}:(?:true|false|{_TEXT}))*+'
+_ITEM = rf'\{{"product_id":{_TEXT},"quantity":[1-9]\d{{0,7}}+,"unit_price":{_AMOUNT}{_EXTRA_KEYS}\}}'
 _ORDER = rf'"customer_id":{_TEXT},"items":\[{_ITEM}(?:,{_ITEM})*+\],"price":{_AMOUNT}'
 
 _REQUEST = rf"\A\{{{_ORDER}\}}\z"
@@ -27,6 +32,12 @@ def _number(text: str, place: int) -> str:
     return f"btrim(substring_index(substring_index({text}, ':', -{place}), ',', 1), '}}')"
 
 
+def _items(text: str) -> str:
+    products = f"""regexp_extract_all({text}, '"product_id":"([^"]*)')"""
+    quantities, prices = (f"""regexp_extract_all({text}, '"{key}":([0-9.]+)')""" for key in ("quantity", "unit_price"))
+    return f"try_cast(arrays_zip({products}, {quantities}, {prices}) AS {ITEMS_TYPE})"
+
+
 def _item_count(text: str) -> str:
     return f"""regexp_count({text}, '"product_id":')"""
 
@@ -36,13 +47,18 @@ def is_usual_event(text: str) -> str:
     return f"({text} RLIKE r'{_EVENT}') IS TRUE"
 
 
+def is_bare_event(text: str) -> str:
+    """SQL condition: the text is in the usual form and has no extra keys, so the same keys as ``BARE_EVENT``."""
+    return f"({text} RLIKE r'{_EVENT.replace(_EXTRA_KEYS, '')}') IS TRUE"
+
+
 def event_fields(text: str) -> dict[str, str]:
     """SQL for each typed column of an event in the usual form."""
     return {
         "order_id": _string(text, 1),
         "correlation_id": _string(text, 2),
         "customer_id": _string(text, 3),
-        "items": f"from_json({text}, 'items {ITEMS_TYPE}').items",
+        "items": _items(text),
         "item_count": _item_count(text),
         "price": f"try_cast({_number(text, 2)} AS DOUBLE)",
         "timestamp_ms": f"try_cast({_number(text, 1)} AS BIGINT)",

@@ -20,9 +20,14 @@ def _scientific(value: str) -> str:
     return f"if(abs({value}) < 1e-300 AND double({one_digit}) = {value}, {one_digit}, {shortest})"
 
 
+def _is_plain(value: str) -> str:
+    """The number is written without an exponent."""
+    return f"abs({value}) >= 1e-3 AND abs({value}) < 1e7 OR {value} = 0"
+
+
 def _number(value: str) -> str:
     return f"""CASE
-        WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 OR {value} = 0 THEN string({value})
+        WHEN {_is_plain(value)} THEN string({value})
         WHEN abs({value}) < double('Infinity') THEN {_scientific(value)}
         ELSE '"' || string({value}) || '"'
     END"""
@@ -35,7 +40,7 @@ def _object(members: dict[str, str]) -> str:
 
 
 def items_json(items: str) -> Column:
-    """A typed item list as JSON text; null for a null list."""
+    """A typed item list as JSON text; null for a null list. Spark's own writer does for plain numbers."""
     item = _object(
         {
             "product_id": _scalar("item.product_id"),
@@ -43,7 +48,12 @@ def items_json(items: str) -> Column:
             "unit_price": _number("item.unit_price"),
         }
     )
-    return F.expr(f"'[' || array_join(transform({items}, item -> if(item IS NULL, 'null', {item})), ',') || ']'")
+    return F.expr(
+        f"""if(
+            forall({items}.unit_price, amount -> {_is_plain("amount")}),
+            to_json({items}, map('ignoreNullFields', 'false')),
+            '[' || array_join(transform({items}, item -> if(item IS NULL, 'null', {item})), ',') || ']')"""
+    )
 
 
 def event_json() -> Column:

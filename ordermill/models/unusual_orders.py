@@ -101,9 +101,9 @@ def unusual_orders(orders: DataFrame) -> DataFrame:
             f"round(sqrt({' + '.join(f'pow({name}_deviation, 2)' for name in deviations)}), 6) AS score",
         )
     )
-    return with_rank(scored, [F.desc("score"), "order_id"], "review_rank")
+    return with_rank(scored, [F.desc("score"), "order_id"], "anomaly_rank")
 
 
 def score_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All archived orders, the most unusual for their customer first in ``review_rank``."""
+    """All archived orders, the most unusual for their customer first in ``anomaly_rank``."""
     return unusual_orders(read_orders(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import json_values as js
 from ordermill.functions.dates import utc_date
 from ordermill.functions.event_rules import EVENT_FIELDS, ITEM_FIELDS
+from ordermill.functions.usual_form import BARE_EVENT, is_bare_event
 from ordermill.functions.wire import utf8_text
 from ordermill.operators.events import parse_events, valid_events
 from ordermill.operators.joins import lookup_table
@@ -53,15 +54,25 @@ def observed_keys(records: DataFrame) -> DataFrame:
     in_schema = F.when(F.col("key_level") == "event", F.col("key_name").isin(*EVENT_FIELDS)).otherwise(
         F.col("key_name").isin(*ITEM_FIELDS)
     )
-    return (
-        with_json_object(records, "event", utf8_text("record_value"), any_object)
-        .selectExpr("record_time", f"inline(array_union({keys_of('event', 'event')}, coalesce({item_keys}, array())))")
-        .groupBy("key_level", "key_name", "json_type")
+    # Most events have exactly the same keys. They are counted together, and only one of them is parsed.
+    texts = (
+        records.withColumn("text", utf8_text("record_value"))
+        .groupBy(F.expr(f"if({is_bare_event('text')}, '{BARE_EVENT}', text) AS text"))
         .agg(
             F.count("*").alias("records"),
             F.min("record_time").alias("first_time"),
             F.max("record_time").alias("last_time"),
         )
+    )
+    return (
+        with_json_object(texts, "event", F.col("text"), any_object)
+        .selectExpr("*", f"inline(array_union({keys_of('event', 'event')}, coalesce({item_keys}, array())))")
+        .groupBy("key_level", "key_name", "json_type")
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+        )
         .withColumn("in_schema", in_schema)
     )
 

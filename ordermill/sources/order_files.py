@@ -1,6 +1,6 @@
 """Order events in files: JSON lines as exported, and Parquet as archived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import EVENT_COLUMNS, parse_events, stored_events
@@ -29,22 +29,21 @@ def scan_order_files(spark: SparkSession, path: str, file_format: str) -> DataFr
     """Typed events from 'json' lines or archived 'parquet', unvalidated and under one schema.
 
     A line that is not one JSON object stays, with ``is_corrupt`` set. A field of the wrong type is
-    null, as is an amount that JSON could not hold.
+    null, as is an amount that is not finite.
     """
     if file_format == "json":
         events = parse_events(read_json_lines(spark, path), "line_text").withColumn("is_corrupt", ~F.col("is_object"))
     elif file_format == "parquet":
-
-        def finite(amount):
-            return F.when(F.abs(amount) < float("inf"), amount)
-
-        events = stored_events(read_input(spark, path, "order_archive")).withColumns(
-            {
-                "is_corrupt": F.lit(False),
-                "price": finite(F.col("price")),
-                "items": F.transform("items", lambda item: item.withField("unit_price", finite(item["unit_price"]))),
-            }
-        )
+        events = stored_events(read_input(spark, path, "order_archive")).withColumn("is_corrupt", F.lit(False))
     else:
         raise ValueError(f"file_format must be 'json' or 'parquet', not {file_format!r}")
-    return events.select(F.lit(file_format).alias("source_format"), "is_corrupt", *EVENT_COLUMNS)
+    finite_amounts = {
+        "price": _finite(F.col("price")),
+        "items": F.transform("items", lambda item: item.withField("unit_price", _finite(item["unit_price"]))),
+    }
+    source = F.lit(file_format).alias("source_format")
+    return events.withColumns(finite_amounts).select(source, "is_corrupt", *EVENT_COLUMNS)
+
+
+def _finite(amount: Column) -> Column:
+    return F.when(F.abs(amount) < float("inf"), amount)

@@ -34,6 +34,8 @@ PRODUCER_SETTINGS = {
 
 _EARLIEST_OFFSET = -2
 _RECORDS_PER_TASK = 250_000
+# Plain comparisons let Parquet skip the files that were read before, but thousands take too long to plan.
+_MAX_PUSHED_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -187,13 +189,10 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def _unread(start_offsets: Mapping[int, int]) -> Column:
-    """Plain comparisons, so that Parquet statistics skip the files that were read before."""
-
-    def any_of(conditions: list[str]) -> str:
-        """Nested in halves, since a chain of thousands would be too deep for the optimizer."""
-        middle = len(conditions) // 2
-        return f"({any_of(conditions[:middle])} OR {any_of(conditions[middle:])})" if middle else conditions[0]
-
-    never_read = f"partition_id NOT IN ({', '.join(f'{part:d}' for part in start_offsets)})"
-    further_on = [f"(partition_id = {part:d} AND record_offset >= {start:d})" for part, start in start_offsets.items()]
-    return F.expr(any_of([never_read, *further_on]))
+    """The record is at or above its partition's start offset, or in a partition that has none."""
+    if len(start_offsets) > _MAX_PUSHED_PARTITIONS:
+        starts = ", ".join(f"{part:d}L, {start:d}L" for part, start in start_offsets.items())
+        return F.expr(f"(record_offset < map({starts})[partition_id]) IS NOT TRUE")
+    return F.expr(
+        " AND ".join(f"(partition_id != {part:d} OR record_offset >= {at:d})" for part, at in start_offsets.items())
+    )

@@ -14,7 +14,7 @@ from ordermill.plans.incremental import load_unread_records
 from ordermill.plans.quality_gates import check_stored_days, check_topic_rules
 from ordermill.plans.quarantine import replay_quarantine, split_topic
 from ordermill.plans.revenue import load_daily_revenue
-from ordermill.plans.star_schema import build_star_schema, check_references
+from ordermill.plans.star_schema import build_star_schema, check_foreign_keys
 from ordermill.plans.steps import LoadCounts, ReconciliationError
 from ordermill.sources import catalog
 from ordermill.sources.order_files import scan_order_files
@@ -129,7 +129,7 @@ def test_star_schema_is_repeatable_and_notices_a_missing_dimension_row(spark, aw
     ]
     star = {table: warehouse.read(table) for table in tables}
     with pytest.raises(ReconciliationError, match="product_id 'p3'"):
-        check_references(star | {catalog.DIM_PRODUCT: star[catalog.DIM_PRODUCT].where("product_id != 'p3'")})
+        check_foreign_keys(star | {catalog.DIM_PRODUCT: star[catalog.DIM_PRODUCT].where("product_id != 'p3'")})
 
 
 def test_rebuild_empties_a_date_whose_order_moved_and_leaves_other_files_alone(spark, tmp_path, warehouse):

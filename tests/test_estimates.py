@@ -279,7 +279,7 @@ def test_unusual_orders_are_judged_by_their_own_customer(spark, tmp_path):
     rows = [archived(number, **fields) for number, fields in enumerate(usual + odd)]
     ranked = values_of(
         score_unusual_orders(spark, write_tables(tmp_path, order_archive=rows)),
-        "review_rank",
+        "anomaly_rank",
         "order_id",
         "main_reason",
     )
