@@ -183,16 +183,18 @@ UNCONFIRMED_ORDERS = _live(
     "correlation_id string, order_id string, accepted_at timestamp, final_state string",
     "correlation_id",
 )
+SEEN_RECORDS = _live("seen_records", f"{_POSITION}, record_key binary, sent_us bigint")
 DELIVERY_MATCHES = _live(
     "delivery_matches",
-    "instance_id bigint, line_no bigint, order_id string, matched boolean, ack_delay_ms bigint",
+    "instance_id bigint, line_no bigint, order_id string, matched boolean, ack_delay_ms bigint, "
+    f"{_POSITION}, record_key binary, logged_us bigint",
     "instance_id",
     "line_no",
 )
 SEND_HEALTH = _live(
     "send_health",
     "instance_id bigint, window_start timestamp, sends bigint, failures bigint, failure_share double, "
-    "mean_sent_ms double, max_sent_ms bigint, alert boolean",
+    "mean_sent_ms double, max_sent_ms bigint, alert boolean, total_sent_ms double",
     "instance_id",
     "window_start",
 )

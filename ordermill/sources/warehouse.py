@@ -1,4 +1,4 @@
-"""A warehouse of Parquet tables in one folder. Every way of writing to it can safely be repeated."""
+"""A warehouse of Parquet tables in one folder."""
 
 import re
 from collections.abc import Collection
@@ -113,9 +113,7 @@ class VersionedTable:
         """Store ``rows`` as one version, by default the next. Rows that are ``deleted`` remove their key."""
         version = self.next_version() if version is None else version
         marked = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
-        self.table.conform(marked, "deleted", f"{version}L AS changed_in").write.parquet(
-            f"{self.path}/version-{version}", mode="overwrite"
-        )
+        self._store(self.table.conform(marked, "deleted", f"{version}L AS changed_in"), f"version-{version}")
 
     def swap(self, old: DataFrame, new: DataFrame, version: int) -> None:
         """Remove the rows ``old`` and store the rows ``new`` in one version; a key in both gets its new row."""
@@ -148,7 +146,7 @@ class VersionedTable:
         versions = self.versions()
         if versions and self._numbers("snapshot")[-1:] != versions[-1:]:
             content = self._merge(versions[-1] + 1).repartitionByRange("changed_in", F.hash(*self.table.columns))
-            content.write.parquet(f"{self.path}/snapshot-{versions[-1]}", mode="overwrite")
+            self._store(content, f"snapshot-{versions[-1]}")
 
     def _merge(self, before: int | None, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
         snapshots = self._numbers("snapshot", before)[-1:]
@@ -172,6 +170,11 @@ class VersionedTable:
             numbers.pop()
         return numbers
 
+    def _store(self, rows: DataFrame, name: str) -> None:
+        # Some clusters turn off the marker by which readers know that a folder is complete.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{name}", mode="overwrite")
+
     def _load(self, names: list[str]) -> DataFrame:
         schema = f"{self.table.schema}, deleted boolean, changed_in bigint"
         if not names:

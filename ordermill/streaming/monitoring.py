@@ -1,23 +1,25 @@
 """Live monitoring of the topic's quality and of the service's deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.dates import HOUR_SECONDS, slot_start, utc_date
 from ordermill.functions.log_lines import SEND_KINDS
 from ordermill.operators.events import check_events
+from ordermill.operators.joins import join_per_key
 from ordermill.operators.logs import LINE_KEY, trace_events
 from ordermill.operators.violations import violation_shares, with_breach
 from ordermill.session import cached
-from ordermill.sources.catalog import DAILY_RULE_ALERTS, DELIVERY_MATCHES, SEND_HEALTH, UNCONFIRMED_ORDERS
+from ordermill.sources.catalog import DAILY_RULE_ALERTS, DELIVERY_MATCHES, SEEN_RECORDS, SEND_HEALTH, UNCONFIRMED_ORDERS
 from ordermill.sources.tables import read_table, stream_table
 from ordermill.sources.topic import PRODUCER_SETTINGS, Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.changes import first_sightings
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 DELIVERY_TIMEOUT_MILLIS = int(PRODUCER_SETTINGS["delivery.timeout.ms"])
-CLOCK_TOLERANCE_MILLIS = 600_000
+CLOCK_TOLERANCE_MICROS = 600_000_000
 MAX_FAILURE_PERCENT = 5
 
 
@@ -74,46 +76,81 @@ def start_unconfirmed_alerts(lines: DataFrame, warehouse: Warehouse, run: Stream
 def start_delivery_matching(lines: DataFrame, topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Check that each acknowledged send is on the topic: at its position, under its key, at about its time.
 
-    A send is stored as unmatched when it is logged, and replaced when the join of the two streams finds
-    its record, whichever comes first.
+    Either side may come first, by any delay. A join of the two streams would have to hold both in its
+    state for ever; instead each is stored, and what is new is matched with the other's rows of that time.
     """
-    results = warehouse.versioned(DELIVERY_MATCHES)
+    results, seen_records = warehouse.versioned(DELIVERY_MATCHES), warehouse.versioned(SEEN_RECORDS)
     place = ["partition_id", "record_offset", "record_key"]
-    sends = trace_events(lines, ["sent"]).withColumn("record_key", F.col("order_id").cast("binary"))
-    matches = (
-        sends.select(*place, *LINE_KEY, "order_id", "logged_at")
-        .join(topic.stream().select(*place, "record_time"), place)
-        .where(f"abs(unix_micros(logged_at) - unix_micros(record_time)) <= {CLOCK_TOLERANCE_MILLIS * 1000}")
-        .selectExpr(*LINE_KEY, "order_id", "unix_millis(logged_at) - unix_millis(record_time) AS ack_delay_ms")
+    sends = trace_events(lines, ["sent"]).selectExpr(
+        *LINE_KEY, "order_id", *place[:2], "binary(order_id) AS record_key", "unix_micros(logged_at) AS logged_us"
     )
+    records = topic.stream().selectExpr(*place, "unix_micros(record_time) AS sent_us")
 
     def store(news: DataFrame, version: int) -> None:
-        outcomes = news.groupBy(*LINE_KEY, "order_id").agg(F.max("ack_delay_ms").alias("ack_delay_ms"))
-        results.write(outcomes.withColumn("matched", F.isnotnull("ack_delay_ms")), version)
+        with cached(news):
+            new_records = news.where("sent_us IS NOT NULL")
+            seen_records.write(new_records, version)
+            waiting = results.read(before=version, where=_around("logged_us", new_records, "sent_us"))
+            new_sends = news.where("logged_us IS NOT NULL").select(*sends.columns)
+            to_match = new_sends.union(waiting.where("NOT matched").select(*sends.columns))
+            candidates = seen_records.read(where=_around("sent_us", to_match, "logged_us"))
+            outcomes = join_per_key(to_match.distinct(), candidates, place, "left").selectExpr(
+                "*",
+                f"(abs(logged_us - sent_us) <= {CLOCK_TOLERANCE_MICROS}) IS TRUE AS matched",
+                "if(matched, floor(logged_us / 1000.0) - floor(sent_us / 1000.0), NULL) AS ack_delay_ms",
+            )
+            results.write(outcomes, version)
 
-    news = sends.select(*LINE_KEY, "order_id").unionByName(matches, allowMissingColumns=True)
-    return run.start(news, store, results, mode="append")
+    return run.start(sends.unionByName(records, allowMissingColumns=True), store, seen_records)
+
+
+def _around(column: str, rows: DataFrame, their_time: str) -> Column:
+    """``column`` is within the clock tolerance of the span of ``rows``; Parquet skips the files that are not."""
+    first, last = rows.agg(F.min(their_time), F.max(their_time)).first()
+    if first is None:
+        return F.lit(False)
+    return F.col(column).between(first - CLOCK_TOLERANCE_MICROS, last + CLOCK_TOLERANCE_MICROS)
+
+
+def current_matches(warehouse: Warehouse) -> DataFrame:
+    """Each acknowledged send, with whether its record has been found and how much later it was logged."""
+    return warehouse.read(DELIVERY_MATCHES).select(*LINE_KEY, "order_id", "matched", "ack_delay_ms")
 
 
 def start_send_health(lines: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep each instance's sends, failures and latency per hour, with an alert on too many failures."""
     health = warehouse.versioned(SEND_HEALTH)
-    hours = (
-        trace_events(lines, SEND_KINDS)
-        .selectExpr(*LINE_KEY, "logged_at", "if(kind = 'sent', duration_ms, NULL) AS sent_ms")
-        .dropDuplicates(list(LINE_KEY))
-        .groupBy("instance_id", slot_start("logged_at", HOUR_SECONDS).alias("window_start"))
-        .agg(
+    sends = trace_events(lines, SEND_KINDS).select(
+        *LINE_KEY,
+        slot_start("logged_at", HOUR_SECONDS).alias("window_start"),
+        F.expr("if(kind = 'sent', duration_ms, NULL) AS sent_ms"),
+    )
+
+    def store(new_sends: DataFrame, version: int) -> None:
+        hours = new_sends.groupBy(*SEND_HEALTH.key).agg(
             F.count("*").alias("sends"),
             F.expr("count_if(sent_ms IS NULL) AS failures"),
-            F.avg("sent_ms").alias("mean_sent_ms"),
+            F.expr("sum(double(sent_ms)) AS total_sent_ms"),
             F.max("sent_ms").alias("max_sent_ms"),
         )
-        .selectExpr(
-            "*", "failures / sends AS failure_share", f"failures * 100 > sends * {MAX_FAILURE_PERCENT} AS alert"
-        )
-    )
-    return run.start(hours, health.write, health)
+        with cached(hours):
+            stored = health.read(before=version, matching=hours.select(*SEND_HEALTH.key)).select(*hours.columns)
+            sums = (F.sum(name).alias(name) for name in ("sends", "failures", "total_sent_ms"))
+            totals = hours.union(stored).groupBy(*SEND_HEALTH.key).agg(*sums, F.max("max_sent_ms").alias("max_sent_ms"))
+            rated = totals.selectExpr(
+                "*",
+                "failures / sends AS failure_share",
+                "try_divide(total_sent_ms, sends - failures) AS mean_sent_ms",
+                f"failures * 100 > sends * {MAX_FAILURE_PERCENT} AS alert",
+            )
+            health.write(rated, version)
+
+    return run.start(first_sightings(sends), store, health)
+
+
+def current_health(warehouse: Warehouse) -> DataFrame:
+    """Each instance's hours so far."""
+    return warehouse.read(SEND_HEALTH).drop("total_sent_ms")
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +173,11 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run = scratch_run(spark, "delivery-match")
     lines = stream_table(spark, data_dir, "intake_logs")
     start_delivery_matching(lines, stored_topic(spark, data_dir), warehouse, run).awaitTermination()
-    return warehouse.read(DELIVERY_MATCHES)
+    return current_matches(warehouse)
 
 
 def stream_send_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs and return each instance's hourly send health."""
     warehouse, run = scratch_run(spark, "send-health")
     start_send_health(stream_table(spark, data_dir, "intake_logs"), warehouse, run).awaitTermination()
-    return warehouse.read(SEND_HEALTH)
+    return current_health(warehouse)

@@ -32,7 +32,7 @@ class StreamRun:
     interval: str | None = None
 
     def start(
-        self, changes: DataFrame, store: Callable[[DataFrame, int], None], output: VersionedTable, mode: str = "update"
+        self, changes: DataFrame, store: Callable[[DataFrame, int], None], output: VersionedTable
     ) -> StreamingQuery:
         """Hand each micro-batch of ``changes`` to ``store``, with the table version that it must write.
 
@@ -45,7 +45,7 @@ class StreamRun:
             raise RuntimeError(f"{output.path} was not written from the checkpoint {self.checkpoint}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
-            changes.writeStream.outputMode(mode)
+            changes.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))

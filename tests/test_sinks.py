@@ -16,6 +16,7 @@ from ordermill.sources.relational import Database, RelationalTable
 from ordermill.sources.tables import INPUT_SCHEMAS, no_rows, read_table
 from ordermill.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, stored_topic, to_kafka
 from ordermill.sources.warehouse import Table
+from tests.faults import settings
 from tests.support import assert_same_rows, record, rows_of, stated_rows, values_of, write_tables
 
 STOCK = Table("stock", "sku int, units int", key=("sku",), versioned=True)
@@ -107,6 +108,12 @@ def test_versions_can_be_rewritten_read_as_of_and_compacted(spark, warehouse):
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-2", "version-3"}
 
 
+def test_versions_count_on_a_cluster_that_writes_no_success_markers(spark, warehouse):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        warehouse.versioned(STOCK).write(stock(spark, (1, 10)))
+    assert values_of(warehouse.read(STOCK), "units") == [10]
+
+
 def test_reading_from_offsets_copes_with_thousands_of_partitions(spark, tmp_path):
     rows = [record(offset, "{}", partition) for partition in (0, 2_999, 5_000) for offset in (4, 5)]
     unread = stored_topic(spark, write_tables(tmp_path, order_topic=rows)).read(dict.fromkeys(range(3_000), 5))

@@ -13,6 +13,7 @@ from ordermill.cli import main
 from ordermill.sources import catalog
 from ordermill.sources.topic import stored_topic
 from ordermill.sources.warehouse import Table
+from ordermill.streaming.monitoring import current_health, current_matches
 from ordermill.streaming.orders import orders_with_item_totals, stream_deduplicate_orders
 from ordermill.streaming.resubmissions import current_flags
 from ordermill.streaming.revenue import start_daily_revenue
@@ -87,8 +88,14 @@ JOBS = [
     ),
     Job("stream-rule-alerts", "stream_quality_alerts", ("order_topic", "alert_thresholds"), catalog.DAILY_RULE_ALERTS),
     Job("stream-unconfirmed", "stream_unconfirmed_orders", ("intake_logs",), catalog.UNCONFIRMED_ORDERS),
-    Job("stream-delivery-match", "stream_delivery_match", ("intake_logs", "order_topic"), catalog.DELIVERY_MATCHES),
-    Job("stream-send-health", "stream_send_health", ("intake_logs",), catalog.SEND_HEALTH),
+    Job(
+        "stream-delivery-match",
+        "stream_delivery_match",
+        ("intake_logs", "order_topic"),
+        catalog.DELIVERY_MATCHES,
+        current_matches,
+    ),
+    Job("stream-send-health", "stream_send_health", ("intake_logs",), catalog.SEND_HEALTH, current_health),
 ]
 
 
@@ -226,6 +233,15 @@ def test_running_stream_updates_its_table_as_records_arrive(spark, warehouse, tm
         query.stop()
 
 
+def test_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    start_daily_revenue(stored_topic(spark, awkward_dir), warehouse, run).awaitTermination()
+    daily = warehouse.versioned(catalog.LIVE_DAILY_REVENUE)
+    assert daily.versions() == [1, 2]
+    assert_same_rows(rows_of(daily.read()), stated_rows("daily_revenue", awkward_dir))
+
+
 def test_new_checkpoint_is_refused_for_a_table_that_is_further_on(spark, warehouse, tmp_path):
     topic = stored_topic(spark, write_tables(tmp_path / "in", order_topic=[record(1, event())]))
     start_daily_revenue(topic, warehouse, StreamRun(str(tmp_path / "first"))).awaitTermination()
