@@ -2,15 +2,18 @@
 
 Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
 from a shuffle. It cannot while one side comes from an aggregation on the join key, which is where
-per-key tables usually come from. Both helpers here put the join into the shape that can be split.
+per-key tables usually come from. The helpers here put the join into the shape that can be split.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.session import materialize
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def _allow_splitting(rows: DataFrame) -> None:
     """By default a hot key stays whole if splitting it would cost a later step another shuffle."""
@@ -27,6 +30,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark keys for broadcast if they measure small enough; for rows whose size Spark cannot know."""
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join without storing anything. Also matching on the keys' hash gives each side a shuffle of its own."""
     _allow_splitting(rows)

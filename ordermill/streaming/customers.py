@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import total
+from ordermill.operators.joins import broadcast_if_small
 from ordermill.operators.orders import archive_orders
-from ordermill.session import cached
+from ordermill.session import checkpoint
 from ordermill.sources.catalog import CUSTOMER_LEDGER, HISTORY_ORDERS, LIVE_CUSTOMERS
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import Topic, stored_topic
@@ -60,10 +61,11 @@ def start_customer_totals(archive: DataFrame, topic: Topic, warehouse: Warehouse
     ledger = warehouse.versioned(CUSTOMER_LEDGER)
 
     def store(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            # This way round the history is only scanned, not shuffled, while the batch is small enough.
-            counted_before = warehouse.read(HISTORY_ORDERS).join(batch, "order_id", "left_semi")
-            record_leaders(ledger, batch.join(counted_before, "order_id", "left_anti"), version)
+        batch = checkpoint(batch)
+        # This way round the history is only scanned, not shuffled, while the batch is small enough.
+        order_ids = broadcast_if_small(batch.select("order_id"))
+        counted_before = warehouse.read(HISTORY_ORDERS).join(order_ids, "order_id", "left_semi")
+        record_leaders(ledger, batch.join(counted_before, "order_id", "left_anti"), version)
         _update_customers(customers, ledger, version)
 
     return run.start(leaders, store, ledger)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.events import key_order_records, parse_events
 from ordermill.operators.requests import CREATED, answer_requests
-from ordermill.session import cached
+from ordermill.session import checkpoint
 from ordermill.sources.catalog import LIVE_RECEIPTS
 from ordermill.sources.tables import read_table, stream_input
 from ordermill.sources.topic import FolderTopic, Topic, published_records
@@ -27,9 +27,9 @@ def start_intake(requests: DataFrame, topic: Topic, warehouse: Warehouse, run: S
     stream_label = hashlib.sha256(run.checkpoint.encode()).hexdigest()[:16]
 
     def store(new_requests: DataFrame, version: int) -> None:
-        with cached(answer_requests(new_requests)) as answers:
-            topic.append(key_order_records(answers.where(f"status = {CREATED}")), f"{stream_label}-{version}")
-            receipts.write(answers, version)
+        answers = checkpoint(answer_requests(new_requests))
+        topic.append(key_order_records(answers.where(f"status = {CREATED}")), f"{stream_label}-{version}")
+        receipts.write(answers, version)
 
     return run.start(leading_copies(requests, ["request_id"]), store, receipts)
 

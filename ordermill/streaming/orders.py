@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.money import total
 from ordermill.operators.events import EVENT_COLUMNS, check_events, split_checked, valid_events
 from ordermill.operators.orders import TOPIC_PRECEDENCE, explode_order_items, normalize_orders
-from ordermill.session import cached
+from ordermill.session import checkpoint
 from ordermill.sources.catalog import DISTINCT_ORDERS, LIVE_ORDER_ITEMS, LIVE_ORDERS, LIVE_QUARANTINE
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import FolderTopic, Topic, stored_topic
@@ -44,10 +44,10 @@ def start_fact_upserts(topic: Topic, warehouse: Warehouse, run: StreamRun) -> St
     )
 
     def store(leaders: DataFrame, version: int) -> None:
-        with cached(leaders):
-            valid, rejected = split_checked(leaders)
-            quarantine.write(rejected, version)
-            changes = record_leaders(ledger, normalize_orders(valid), version)
+        leaders = checkpoint(leaders)
+        valid, rejected = split_checked(leaders)
+        quarantine.write(rejected, version)
+        changes = record_leaders(ledger, normalize_orders(valid), version)
         items.write(explode_order_items(changes), version, deleted=F.col("deleted"))
 
     return run.start(leading_copies(checked, ["identity"], TOPIC_PRECEDENCE), store, quarantine)

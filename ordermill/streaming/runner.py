@@ -39,6 +39,9 @@ class StreamRun:
         Spark repeats an interrupted micro-batch with the same rows and number, so writing versions by
         that number stores everything exactly once. Version 0 is left for initial content. A new
         checkpoint would count from the start again, and is refused if ``output`` is further on.
+
+        Every use of a micro-batch runs its state update again, and caching does not prevent that within
+        a self-join. A ``store`` that needs the rows more than once must ``checkpoint`` them first.
         """
         spark = changes.sparkSession
         if output.next_version() > 1 and not folders.exists(spark, f"{self.checkpoint}/offsets"):

@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill.cli import main
 from ordermill.sources import catalog
+from ordermill.sources.tables import read_table
 from ordermill.sources.topic import stored_topic
 from ordermill.sources.warehouse import Table
+from ordermill.streaming.customers import start_customer_totals
 from ordermill.streaming.monitoring import current_health, current_matches
 from ordermill.streaming.orders import orders_with_item_totals, stream_deduplicate_orders
 from ordermill.streaming.resubmissions import current_flags
@@ -242,6 +244,16 @@ def test_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, warehouse,
     assert_same_rows(rows_of(daily.read()), stated_rows("daily_revenue", awkward_dir))
 
 
+def test_state_is_updated_once_per_batch_however_often_the_batch_is_used(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "in", order_archive=[archived(1, order_id="OLD")])
+    archive, topic = read_table(spark, data_dir, "order_archive"), stored_topic(spark, data_dir)
+    for offset, value in enumerate([event(), day_before()]):
+        add_rows(data_dir, "order_topic", [record(offset, value)])
+        query = start_customer_totals(archive, topic, warehouse, StreamRun(str(tmp_path / "checkpoint")))
+        query.awaitTermination()
+        assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+
+
 def test_new_checkpoint_is_refused_for_a_table_that_is_further_on(spark, warehouse, tmp_path):
     topic = stored_topic(spark, write_tables(tmp_path / "in", order_topic=[record(1, event())]))
     start_daily_revenue(topic, warehouse, StreamRun(str(tmp_path / "first"))).awaitTermination()
