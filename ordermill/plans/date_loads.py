@@ -25,12 +25,17 @@ BACKFILL_DATES = tuple(date(2024, 2, 12) + timedelta(days) for days in range(7))
 def rebuild_dates(archive: DataFrame, dates: Collection[date], warehouse: Warehouse) -> None:
     """Replace these dates of the order fact with what the archive holds for them now.
 
-    A copy on an earlier date can outrank one on a chosen date, so earlier rows are read too. A later
-    copy never can, and the scan skips those.
+    Only the span of those dates is deduplicated. A later copy never outranks one within it, so the scan
+    skips later rows. Any earlier copy does, so of earlier rows just the order ids are needed.
     """
-    if dates:
-        relevant = archive.where(F.col("timestamp_ms") < midnight_millis(max(dates)) + DAY_MILLIS)
-        warehouse.replace_dates(FACT_ORDERS, archive_orders(relevant), dates)
+    if not dates:
+        return
+    start, end = midnight_millis(min(dates)), midnight_millis(max(dates)) + DAY_MILLIS
+    in_span = archive.where(F.col("timestamp_ms").between(start, end - 1))
+    within = lookup_table(FACT_ORDERS.conform(archive_orders(in_span)))
+    earlier = valid_stored_events(archive).where(F.col("timestamp_ms") < start).select("order_id")
+    outranked = earlier.join(within, "order_id", "left_semi").distinct()
+    warehouse.replace_dates(FACT_ORDERS, within.join(outranked, "order_id", "left_anti"), dates)
 
 
 def order_versions(archive: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def order_versions(archive: DataFrame) -> DataFrame:
         .select("order_id", "best.*", "first_stored_at")
     )
     contested = lookup_table(best.where("stored_at > first_stored_at").select("order_id"))
-    rivals = range_blocks(copies.join(contested, "order_id", "left_semi"), order)
+    rivals = range_blocks(materialize(copies.join(contested, "order_id", "left_semi")), order)
     earliest = F.expr("struct(order_id, -unix_micros(stored_at) AS earliness, stored_at)")
     outranked = (
         with_preceding(rivals, [], order, maxima={"better": earliest})

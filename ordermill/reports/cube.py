@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import utc_date
 from ordermill.functions.money import total
-from ordermill.operators.joins import join_per_key
+from ordermill.operators.joins import lookup_table
 from ordermill.operators.star import customer_dimension, date_dimension, item_fact, product_dimension
 from ordermill.session import materialize
 from ordermill.sources.catalog import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER_ITEMS
@@ -24,11 +24,11 @@ def slice_sales(read: Callable[[Table], DataFrame], by: Sequence[str], top: int
         raise ValueError(f"unknown attributes: {sorted(unknown)}")
     lines = read(FACT_ORDER_ITEMS).withColumnRenamed("order_date", "calendar_date")
     if set(by) & DIM_DATE.columns.keys():
-        lines = join_per_key(lines, read(DIM_DATE), DIM_DATE.key)
+        lines = lines.join(lookup_table(read(DIM_DATE)), "calendar_date")
     for attribute, dimension in {"customer_since": DIM_CUSTOMER, "product_since": DIM_PRODUCT}.items():
         if attribute in by:
             first_month = F.trunc(utc_date("first_seen"), "month").alias(attribute)
-            lines = join_per_key(lines, read(dimension).select(*dimension.key, first_month), dimension.key)
+            lines = lines.join(lookup_table(read(dimension).select(*dimension.key, first_month)), list(dimension.key))
     report = lines.groupBy(*by).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units"),

@@ -62,7 +62,7 @@ def start_customer_totals(archive: DataFrame, topic: Topic, warehouse: Warehouse
 
     def store(batch: DataFrame, version: int) -> None:
         batch = checkpoint(batch)
-        # This way round the history is only scanned, not shuffled, while the batch is small enough.
+        # Looking the batch up in the history only scans it, where a direct anti-join would shuffle it.
         order_ids = broadcast_if_small(batch.select("order_id"))
         counted_before = warehouse.read(HISTORY_ORDERS).join(order_ids, "order_id", "left_semi")
         record_leaders(ledger, batch.join(counted_before, "order_id", "left_anti"), version)
