@@ -23,7 +23,7 @@ def _start_offsets(commits: DataFrame, group: str, saved: DataFrame) -> DataFram
         .groupBy("partition_id")
         .agg(F.max_by("next_offset", "commit_id").alias("committed_offset"))
     )
-    return committed.join(saved, "partition_id", "full").select(
+    return committed.join(saved.where("next_offset IS NOT NULL"), "partition_id", "full").select(
         "partition_id", F.coalesce("next_offset", "committed_offset").alias("start_offset")
     )
 

@@ -19,7 +19,7 @@ from ordermill.plans.steps import LoadCounts, ReconciliationError
 from ordermill.sources import catalog
 from ordermill.sources.order_files import scan_order_files
 from ordermill.sources.tables import read_table, table_path
-from ordermill.sources.topic import stored_topic
+from ordermill.sources.topic import FolderTopic, KafkaTopic, stored_topic
 from tests.faults import SimulatedCrash, crash_on_write
 from tests.support import (
     NOON,
@@ -118,6 +118,17 @@ def test_interrupted_topic_load_is_redone_without_loss_or_repeats(spark, tmp_pat
     assert values_of(warehouse.read(catalog.STAGED_QUARANTINE), "record_offset") == [4]
 
 
+def test_partition_that_was_empty_is_later_read_from_its_beginning(spark, tmp_path, warehouse, monkeypatch):
+    # Like a broker, this topic also lists partitions that hold no record yet.
+    monkeypatch.setattr(FolderTopic, "partition_ids", KafkaTopic.partition_ids)
+    data_dir = write_tables(tmp_path / "in", order_topic=[record(1, event())])
+    topic, commits = stored_topic(spark, data_dir), read_table(spark, data_dir, "offset_commits")
+    load_unread_records(topic, commits, warehouse)
+    add_rows(data_dir, "order_topic", [record(5, event(), partition=2)])
+    progress = load_unread_records(topic, commits, warehouse)
+    assert values_of(progress, "partition_id", "records_read", "next_offset") == [(0, 0, 2), (1, 0, None), (2, 1, 6)]
+
+
 def test_star_schema_is_repeatable_and_notices_a_missing_dimension_row(spark, awkward_dir, warehouse):
     archive = read_table(spark, awkward_dir, "order_archive")
     first, second = (sorted(build_star_schema(archive, warehouse).collect()) for _ in range(2))
