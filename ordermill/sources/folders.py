@@ -1,5 +1,7 @@
 """The few file-system calls that sinks need, on any storage that Hadoop can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,33 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return full_uri(spark, path)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that does not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return full_uri(spark, path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name that is not yet taken."""
     file_system, old = _locate(spark, source)
