@@ -61,6 +61,8 @@ class ChunkEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = unpack(texts)
         starts = chunk_starts(data)
+        # A text's last byte is followed by its end, not by the first byte of the next text.
+        starts[bounds - 1] = False
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         chunks = pack(data, cuts).view(pa.string()).dictionary_encode()
