@@ -1,11 +1,13 @@
 """Language identification by compression.
 
 Each language has a raw-content Zstandard dictionary, which is simply a sample of its text. A document
-is compressed with each of them, and the smallest result names its language. No document is shuffled.
+is compressed with each of them, in lower case, and the smallest result names its language. No document
+is shuffled.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
-_LEVEL = 3
+# With a target length, the fast strategy leaves unmatched bytes uncoded. The size then shows how much of a text
+# the dictionary explains, and not how evenly its letters are spread, which is the same under every dictionary.
+_PARAMETERS = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 17}
 # A long text would soon find its matches in itself, so it is compressed in windows and their sizes are added.
 _WINDOW_BYTES = 4096
 # The odds between two languages change by a factor of e with this many bytes of difference.
@@ -26,7 +30,7 @@ _SCHEMA = "doc_id bigint, language string, closest string, score double, margin
 
 
 def learn_dictionaries(labelled: DataFrame, passages: int = 256, passage_chars: int = 512) -> dict[str, bytes]:
-    """A dictionary for each non-null ``lang`` that has a text with a letter.
+    """A dictionary for each non-null ``lang`` that has a text with a letter, the most common language first.
 
     The sample is bounded: for each language, up to ``passages`` documents are chosen by hash, and each gives
     ``passage_chars`` characters from its middle. Sizes are then evened out, because a larger dictionary
@@ -50,7 +54,8 @@ def learn_dictionaries(labelled: DataFrame, passages: int = 256, passage_chars:
     joined = F.expr("array_join(array_sort(collect_list(struct(place, passage))).passage, ' ')")
     texts = sample.where(F.col("place") <= passages).groupBy("lang").agg(joined).collect()
 
-    contents = {lang: text.encode() for lang, text in sorted(texts)}
+    texts.sort(key=lambda row: (-counts[row.lang], row.lang))
+    contents = {lang: pc.utf8_lower(text).as_py().encode() for lang, text in texts}
     size = max(min(map(len, contents.values()), default=0), passages * passage_chars // 8)
     return {lang: content[:size] for lang, content in contents.items()}
 
@@ -58,14 +63,14 @@ def learn_dictionaries(labelled: DataFrame, passages: int = 256, passage_chars:
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Classify each row's whole text, from the text alone.
 
-    - ``closest``: the language that compresses it best, of tied ones the first by name.
+    - ``closest``: the language that compresses it best, of tied ones the first in ``dictionaries``.
     - ``margin``: the share of the runner-up's size that it saves; 1 if there is no other language.
     - ``language``: ``closest``, or ``und`` if the margin is below ``min_margin``.
     - ``score``: the confidence in ``closest``, from 0 to 1, by the differences in size.
 
     A text that is null or has no letter is ``und`` with score and margin 0; without dictionaries all are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
+    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def classify(batches: Batches) -> Batches:
         compressors = [_compressor(content) for content in shared.value.values()]
@@ -74,7 +79,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
             judged = np.flatnonzero(part["has_letter"].to_numpy(zero_copy_only=False) & bool(compressors))
             closest, score, margin = np.full(len(part), -1), np.zeros(len(part)), np.zeros(len(part))
             if len(judged):
-                texts = part["text"].take(judged).cast(pa.binary()).to_pylist()
+                texts = pc.utf8_lower(part["text"].take(judged)).cast(pa.binary()).to_pylist()
                 sizes = np.array([[_compressed_size(one, text) for text in texts] for one in compressors])
                 closest[judged], score[judged], margin[judged] = _choose(sizes)
             yield pa.record_batch(
@@ -93,8 +98,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, dict_size=len(content), **_PARAMETERS)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
