@@ -11,12 +11,13 @@ from functools import lru_cache
 from itertools import pairwise
 from os.path import commonprefix
 
-import regex
+from tokenizers import Regex, pre_tokenizers
 
 # Contractions, letters, digits, other signs and white space; a piece takes one leading space along.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES = regex.compile(SPLIT_PATTERN)
+# Which characters are letters depends on the Unicode version. This engine agrees with tiktoken on all of them.
+_SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 _NEVER = 2**62
 _REMEMBERED_PAIRS = 2**17
 
@@ -41,7 +42,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text. Pieces are taken in sorted order, so that neighbours share table entries."""
-        split = [_PIECES.findall(text) for text in texts]
+        split = [[piece for piece, _ in _SPLITTER.pre_tokenize_str(text)] for text in texts]
         table, encoded = PrefixTable(self), {}
         for piece in sorted({piece for pieces in split for piece in pieces}):
             table.rewrite(piece.encode())
