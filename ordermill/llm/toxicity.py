@@ -1,10 +1,10 @@
 """Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-The models predict each byte from the four before it, so they need no word list, work in any script and
-recognise a stem under new endings. An n-gram has counts of its own in each class only if the labels prove
-that it leans to one. All others, and so all rare expressions, use the counts of both classes together,
-and so do the continuation counts that they pass down to the backoff levels. Sampling noise thereby
-cancels out of the likelihood ratio instead of drowning the few words that matter.
+The models spell out each word, predicting every byte from the six before it in that word. So they need no
+word list, work in any script and recognise a stem under new endings. An expression has counts of its own in
+each class only if the labels prove that some part of it leans toxic. All others, and so all rare ones, use the
+counts of both classes together, as do the continuation counts that they pass down to the backoff levels.
+Sampling noise thereby cancels out of the likelihood ratio instead of drowning the few words that matter.
 """
 
 import math
@@ -19,19 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import WHITE_SPACE, bounds_of, byte_class, count_per_row, unpack
+from ordermill.llm.arrays import Words, bounds_of, byte_class, pack, split_words, unpack
 from ordermill.llm.documents import id_and_text
+from ordermill.llm.shingles import shingle_sets
 from ordermill.llm.tasks import map_slices, store
-from ordermill.operators.joins import broadcast_if_small
+from ordermill.operators.joins import broadcast_if_small, join_per_key
 
-ORDER = 5
+ORDER = 7
 DISCOUNT = 0.75
 
 _CLASSES = ("ordinary", "toxic")
 _SPACE = ord(" ")
-_FOLDED = np.where(byte_class(WHITE_SPACE + string.punctuation.encode()), _SPACE, np.arange(256)).astype(np.uint8)
-_STANDARD_ERRORS = 2
-_BINS_PER_NAT = 10_000
+_FOLDED = np.where(byte_class(string.punctuation.encode()), _SPACE, np.arange(256)).astype(np.uint8)
+# Counting is done in these parts of a document, so that copies can share one vote and sums stay exact.
+_VOTE = 2**16
+_STANDARD_ERRORS = 1.5
+# Even a leaning expression keeps this much of its shared count, which bounds what one word can prove.
+_SHARED_PART = 0.1
 
 
 class Level(NamedTuple):
@@ -45,10 +49,11 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``levels`` from single bytes upwards, and the log-likelihood ratio per byte from which a text is toxic."""
+    """The ``levels`` from single bytes upwards, and the mean log ratio of ordinary and of toxic training texts."""
 
     levels: tuple[Level, ...]
-    threshold: float = 1 / _BINS_PER_NAT
+    ordinary_mean: float = 0.0
+    toxic_mean: float = 0.0
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The ordinary and the toxic probability of each n-gram's last byte after its other bytes."""
@@ -60,86 +65,133 @@ class ToxicityModel:
             found += _look_up(level.grams, level.discounted, distinct, 0.0).take(places, axis=0)
         return found
 
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic minus its ordinary log-likelihood, per byte; 0 without any."""
-        grams, lengths = _ngrams(texts)
-        encoded = pa.array(grams).dictionary_encode()
+    def log_ratios(self, texts: pa.Array) -> pa.Array:
+        """Each text's toxic minus its ordinary log-likelihood, per word; null without any."""
+        words = _words(texts)
+        grams = _spell(words.vocabulary)
+        encoded = grams.values.dictionary_encode()
         ordinary, toxic = self.probabilities(encoded.dictionary.to_numpy()).T
-        ratios = np.log(toxic / ordinary).take(encoded.indices.to_numpy())
-        sums = np.zeros(len(texts))
-        sums[lengths > 0] = np.add.reduceat(ratios, bounds_of(lengths[lengths > 0])[:-1])
-        return sums / np.maximum(lengths, 1)
+        per_byte = np.log(toxic / ordinary).take(encoded.indices.to_numpy())
+        per_word = np.add.reduceat(per_byte, grams.offsets.to_numpy()[:-1])
+        lengths = np.bincount(words.owners, minlength=len(texts))
+        sums = np.bincount(words.owners, per_word[words.ids], len(texts))
+        return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, min_lean: float = 4.0, max_ngrams: int = 500_000
+    docs: DataFrame, labels: DataFrame, min_lean: float = 8.0, max_ngrams: int = 500_000
 ) -> ToxicityModel:
     """Fit both models on the whole texts of all documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
-    An n-gram leans to a class if its rate there is ``min_lean`` times that in the other, by two standard errors.
-    Counts cover all these texts. ``max_ngrams`` bounds only the finished model, whose rarest n-grams hand
-    their probability to the backoff. Of conflicting labels 1 counts, and null labels and ids are ignored.
-    Unless both classes have text, the two models are equal and nothing is toxic.
+    A word counts once for each document that has it. An n-gram leans toxic if the lower confidence bound
+    of its rate in toxic documents is ``min_lean`` times that in ordinary ones. Counts cover all labelled texts;
+    ``max_ngrams`` bounds only the finished model, whose rarest n-grams hand their probability to the backoff.
+
+    Of conflicting labels 1 counts, and null labels and ids are ignored. Unless both classes have text, the
+    two models are equal and nothing is toxic.
     """
-    marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    labelled = id_and_text(docs).join(broadcast_if_small(store(marks)), "doc_id").select("toxic", "text")
-    counts = map_slices(labelled, _count_ngrams, "gram bigint, ordinary bigint, toxic bigint")
-    counts = store(counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _CLASSES)))
-    entries = _most_frequent(store(_kneser_ney(_share_counts(counts, min_lean))), max_ngrams)
+    texts = id_and_text(docs)
+    marks = store(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
+    votes = broadcast_if_small(_votes(texts.join(broadcast_if_small(marks), "doc_id")))
+    labelled = texts.join(votes, "doc_id")
+    counts = store(_class_counts(store(_spelled_words(labelled)), min_lean))
+    entries = _most_frequent(store(_kneser_ney(counts)), max_ngrams)
     model = ToxicityModel(tuple(_level(entries.filter(pc.field("n") == order)) for order in range(1, ORDER + 1)))
-    return replace(model, threshold=_best_threshold(_with_log_ratio(labelled, "toxic boolean", model)))
+
+    ratios = score_toxicity(labelled, model).join(votes, "doc_id").where("log_ratio IS NOT NULL")
+    means = dict(ratios.groupBy("toxic").agg(F.round(F.avg("log_ratio"), 6)).collect())
+    return replace(model, ordinary_mean=means.get(False, 0.0), toxic_mean=means.get(True, 0.0))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, min_strength: float = 0.125) -> DataFrame:
     """Each row's ``doc_id``, the ``log_ratio`` of its whole text, and a ``score`` from 0 to 1.
 
-    The score rises with the ratio and is 0.5 at the model's threshold. A null or empty text has ratio 0,
-    which scores about 0.02. Nothing is shuffled.
+    The score rises with the ratio. It passes 0.5 at ``min_strength`` of the way from the mean ordinary text to
+    the mean toxic one. A text that is null or has no word has no ratio and scores 0. Nothing is shuffled.
     """
-    log_odds = 4 * (F.col("log_ratio") / model.threshold - 1)
-    return _with_log_ratio(id_and_text(docs), "doc_id bigint", model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ratios = map_slices(
+        id_and_text(docs),
+        lambda part: {"doc_id": part["doc_id"], "log_ratio": shared.value.log_ratios(part["text"])},
+        "doc_id bigint, log_ratio double",
+    )
+    strength = (F.col("log_ratio") - model.ordinary_mean) / max(model.toxic_mean - model.ordinary_mean, 1e-3)
+    log_odds = 4 * (strength / min_strength - 1)
+    return ratios.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, as a number, and how many each text has.
+def _votes(labelled: DataFrame) -> DataFrame:
+    """Each labelled document's ``vote``. Copies and most near copies have the same min-hash, and share one."""
 
-    Texts are lower-cased, and each run of white space and ASCII punctuation becomes one space.
-    """
+    def min_hashes(part: pa.RecordBatch) -> dict:
+        hashes, bounds = shingle_sets(part["text"], width=5)
+        least = np.where(np.diff(bounds) > 0, np.append(hashes, 0)[bounds[:-1]], 0)
+        return {"doc_id": part["doc_id"], "toxic": part["toxic"], "min_hash": least}
+
+    hashed = store(map_slices(labelled, min_hashes, "doc_id bigint, toxic boolean, min_hash bigint"))
+    shares = hashed.groupBy("toxic", "min_hash").agg(F.ceil(_VOTE / F.count("*")).alias("vote"))
+    voters = join_per_key(hashed, shares, ["toxic", "min_hash"])
+    return store(voters.groupBy("doc_id", "toxic").agg(F.min("vote").alias("vote")))
+
+
+def _words(texts: pa.Array) -> Words:
+    """The lower-cased runs of characters other than ASCII white space and punctuation."""
     data, bounds = unpack(pc.utf8_lower(texts))
-    folded = _FOLDED.take(data)
-    follows_space = np.concatenate([[True], folded == _SPACE])
-    follows_space[bounds] = True
-    is_surplus = follows_space[:-1] & (folded == _SPACE)
-    lengths = np.diff(bounds) - count_per_row(is_surplus, bounds)
-
-    # With eight spaces before each text, every byte has a whole 64-bit word that ends in it.
-    margins = np.repeat(bounds_of(lengths)[:-1], 8)
-    padded = np.insert(folded[~is_surplus], margins, _SPACE)
-    is_text = np.insert(np.ones(lengths.sum(), bool), margins, False)
-    last_eight = np.ndarray(len(padded) - 7, ">i8", padded, strides=1).astype(np.int64)
-    return last_eight[is_text[7:]] & (256**ORDER - 1), lengths
-
-
-def _count_ngrams(part: pa.RecordBatch) -> dict:
-    grams, lengths = _ngrams(part["text"])
-    encoded = pa.array(grams).dictionary_encode()
-    is_toxic = np.repeat(part["toxic"].to_numpy(zero_copy_only=False), lengths)
-    counts = np.bincount(2 * encoded.indices.to_numpy() + is_toxic, minlength=2 * len(encoded.dictionary))
-    return {"gram": encoded.dictionary, "ordinary": counts[::2], "toxic": counts[1::2]}
-
-
-def _share_counts(counts: DataFrame, min_lean: float) -> DataFrame:
-    """Give both classes the joint count, or for leaning n-grams their own, scaled to the size of both."""
-    ordinary, toxic = (total or 0 for total in counts.agg(*map(F.sum, _CLASSES)).first())
-    counts = counts.withColumn("support", F.col("ordinary") + F.col("toxic"))
-    if not (ordinary and toxic):
-        return counts.withColumns(dict.fromkeys(_CLASSES, F.col("support")))
-    shares = {"ordinary": ordinary / (ordinary + toxic), "toxic": toxic / (ordinary + toxic)}
-    lean = F.abs(F.expr("ln((toxic + 0.5D) / (ordinary + 0.5D))") - math.log(toxic / ordinary))
-    error = F.expr("sqrt(1 / (toxic + 0.5D) + 1 / (ordinary + 0.5D))")
-    leans = lean - _STANDARD_ERRORS * error > math.log(min_lean)
-    own = (F.when(leans, F.col(name) / shares[name]).otherwise(F.col("support")).alias(name) for name in _CLASSES)
-    return counts.select("gram", *own, "support")
+    return split_words(pack(_FOLDED.take(data), bounds).view(pa.string()))
+
+
+def _spell(words: pa.Array) -> pa.ListArray:
+    """For each word, the n-grams that end at its bytes and at the space after it, as numbers."""
+    # With seven spaces before each word, every byte has a whole 64-bit number that ends in it.
+    data, bounds = unpack(pc.binary_join_element_wise(" " * 7, words, " ", ""))
+    last_eight = np.ndarray(len(data) - 7, ">i8", data, strides=1).astype(np.int64)
+    lengths = np.diff(bounds) - 7
+    places = np.arange(lengths.sum()) + 7 * np.repeat(np.arange(len(words)), lengths)
+    return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), last_eight[places] & (256**ORDER - 1))
+
+
+def _spelled_words(labelled: DataFrame) -> DataFrame:
+    """Each distinct word's ``grams`` and its votes in both classes."""
+
+    def count(part: pa.RecordBatch) -> dict:
+        words = _words(part["text"])
+        sightings = np.sort(words.owners << 32 | words.ids)
+        owners, ids = np.divmod(sightings[np.diff(sightings, prepend=-1) > 0], 2**32)
+        cells = 2 * ids + part["toxic"].to_numpy(zero_copy_only=False)[owners]
+        votes = np.bincount(cells, part["vote"].to_numpy()[owners], 2 * len(words.vocabulary)).astype(np.int64)
+        return {"word": words.vocabulary, "ordinary": votes[::2], "toxic": votes[1::2]}
+
+    def spell(part: pa.RecordBatch) -> dict:
+        return {"grams": _spell(part["word"]), "ordinary": part["ordinary"], "toxic": part["toxic"]}
+
+    counted = map_slices(labelled, count, "word string, ordinary bigint, toxic bigint").where("word != ''")
+    words = store(counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in _CLASSES)))
+    spelled = map_slices(words, spell, "grams array<bigint>, ordinary bigint, toxic bigint", sized_by="word")
+    return spelled.withColumn("word_id", F.monotonically_increasing_id())
+
+
+def _class_counts(words: DataFrame, min_lean: float) -> DataFrame:
+    """Each n-gram's count in both models, and its ``support`` in all texts.
+
+    A word gives both models its shared count. If it has a leaning n-gram, it gives each the count of its own
+    class instead, scaled to the size of both.
+    """
+    sums = [F.sum(name).alias(name) for name in _CLASSES]
+    totals = words.agg(*sums).first()
+    words = words.withColumn("support", F.col("ordinary") + F.col("toxic"))
+    counts = dict.fromkeys(_CLASSES, F.col("support"))
+    if totals.ordinary and totals.toxic:
+        parts = words.withColumn("gram", F.explode("grams"))
+        ordinary, toxic = (F.col(name) / _VOTE + 0.5 for name in _CLASSES)
+        lean = F.log(toxic / ordinary) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / ordinary)
+        leaning = parts.groupBy("gram").agg(*sums).where(lean > math.log(min_lean * totals.toxic / totals.ordinary))
+        marked = parts.join(store(leaning), "gram", "left_semi").select("word_id", F.lit(True).alias("leans"))
+        words = words.join(store(marked.distinct()), "word_id", "left")
+        for name in _CLASSES:
+            own = F.col(name) * (sum(totals) / totals[name]) + _SHARED_PART * F.col("support")
+            counts[name] = F.when(F.col("leans"), F.ceil(own)).otherwise(F.col("support"))
+    grams = words.withColumns(counts).withColumn("gram", F.explode("grams")).groupBy("gram")
+    return grams.agg(*((F.sum(name) / _VOTE).alias(name) for name in (*_CLASSES, "support")))
 
 
 def _kneser_ney(counts: DataFrame) -> DataFrame:
@@ -151,16 +203,16 @@ def _kneser_ney(counts: DataFrame) -> DataFrame:
     levels = []
     for order in range(ORDER, 0, -1):
         levels.append(counts.selectExpr(f"{order} AS n", "gram", "support", *discounted))
-        # Below the top, an n-gram counts once for each byte that it has been seen to continue.
+        # Below the top, an n-gram counts once for each byte that it has been seen to continue, in either class.
         counts = counts.groupBy((F.col("gram") % 256 ** (order - 1)).alias("gram")).agg(
-            *(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES), F.sum("support").alias("support")
+            *(F.count("*").alias(name) for name in _CLASSES), F.sum("support").alias("support")
         )
     return reduce(DataFrame.union, levels)
 
 
 def _most_frequent(entries: DataFrame, limit: int) -> pa.Table:
     """The entries from the lowest count cutoff, in steps of a quarter doubling, that leaves at most ``limit``."""
-    entries = entries.withColumn("step", F.floor(4 * F.log2("support")))
+    entries = entries.withColumn("step", F.floor(4 * F.log2(F.col("support") + 1.5)))
     cutoff, room = -1, limit
     for step, count in sorted(entries.groupBy("step").count().collect(), reverse=True):
         room -= count
@@ -183,23 +235,3 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
         return np.full((len(wanted), len(_CLASSES)), default)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where((keys[places] == wanted)[:, None], values.take(places, axis=0), default)
-
-
-def _with_log_ratio(rows: DataFrame, key_field: str, model: ToxicityModel) -> DataFrame:
-    shared, key = rows.sparkSession.sparkContext.broadcast(model), key_field.split()[0]
-    return map_slices(
-        rows,
-        lambda part: {key: part[key], "log_ratio": shared.value.log_ratios(part["text"])},
-        f"{key_field}, log_ratio double",
-    )
-
-
-def _best_threshold(scored: DataFrame) -> float:
-    """The median of the positive ratios that misjudge the fewest training texts, from a bounded histogram."""
-    place = F.expr(f"least(greatest(floor(log_ratio * {_BINS_PER_NAT}), 0), {_BINS_PER_NAT}) AS place")
-    excess = np.zeros(_BINS_PER_NAT + 1)
-    for row in scored.groupBy(place).agg(F.expr("sum(if(toxic, 1, -1)) AS excess")).collect():
-        excess[row.place] = row.excess
-    errors = np.cumsum(excess)
-    best = np.flatnonzero(errors == errors.min())
-    return float(best[len(best) // 2] + 1) / _BINS_PER_NAT
