@@ -8,9 +8,11 @@ its JSON type. The helpers take and return SQL text so that they nest inside lam
 from collections.abc import Iterable
 
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-ANY_NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*"
 UNSIGNED_INTEGER_TOKEN = r"[0-9]+"
 
+# From where the last match ended: everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 # JSON type by the first three letters of Spark's name for a variant's type.
 _JSON_TYPES = {
     "STR": "string",
@@ -78,6 +80,20 @@ def quote_numbers(text: str, keys: Iterable[str], token: str) -> str:
     """JSON text with quotes put around the numbers under ``keys`` that are spelled like ``token``.
 
     This works on the text because parsing forgets whether a number was written 7, 7.0 or 7.00.
+    A key is recognised however its letters are escaped.
     """
-    pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)({token})(?=\s*[,}}])'
+    names = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys)
+    pattern = rf'("(?:{names})"\s*:\s*)({token})(?=\s*[,}}])'
     return f"""regexp_replace({text}, r'{pattern}', '$1"$2"')"""
+
+
+def member_as_sent(text: str, key: str) -> str:
+    """The JSON of a number or list under ``key`` in a valid object, with every number spelled as it was sent.
+
+    Spark's parser would pass numbers through a double. So they cross it as strings, between marks that the
+    text cannot hold because they are its own hash.
+    """
+    mark = f"md5({text})"
+    guarded = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}', concat('$1"', {mark}, '<$2>', {mark}, '"'))"""
+    member = f"from_json({guarded}, '{key} string').{key}"
+    return f"""regexp_replace({member}, concat('"?', {mark}, '<|>', {mark}, '"?'), '')"""

@@ -41,16 +41,15 @@ def bind_bodies(requests: DataFrame) -> DataFrame:
         AND {absent_or("price", f"{price} IS NOT NULL")}
         AND {absent_or("items", f"forall({elements}, item -> {is_item})")}
     ) IS TRUE"""
-    requoted = js.quote_numbers("body_text", ["customer_id"], js.ANY_NUMBER_TOKEN)
     parsed_fields = {
         "customer_id": f"""if(
             {js.json_type("body.customer_id")} = 'number',
-            from_json({requoted}, 'customer_id string').customer_id,
+            {js.member_as_sent("body_text", "customer_id")},
             {js.cast_to("body.customer_id", "STRING")})""",
         "price": price,
         "item_count": f"array_size({elements})",
         # Taken from the text, because a variant would sort the keys and write 2.0 as 2.
-        "items_json": "from_json(body_text, 'items string').items",
+        "items_json": js.member_as_sent("body_text", "items"),
     }
     fields = (
         f"CASE WHEN is_usual THEN {field} WHEN readable THEN {parsed_fields[name]} END AS {name}"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.events import EVENT_COLUMNS, parse_events, stored_events
 from ordermill.sources.tables import read_input
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path`` as ``line_text``, with its ``source_file``.
@@ -20,9 +22,13 @@ def write_json_lines(lines: DataFrame, path: str) -> None:
     """Export ``line_text`` as JSON-lines files in a new folder.
 
     A line feed inside a payload is written as a carriage return. JSON treats the two alike, and
-    each payload stays on one line.
+    each payload stays on one line. Readers skip one byte-order mark at the start of a file, so a
+    line that begins with one gets a second if it comes first.
     """
-    lines.select(F.translate("line_text", "\n", "\r")).write.text(path, lineSep="\n")
+    line = F.translate("line_text", "\n", "\r")
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    guard = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(guard, line)).write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
 def scan_order_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
