@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_per_key, lookup_table
-from ordermill.operators.overlaps import WIDE_BASKET, basket_counts, list_pairs, shared_baskets
+from ordermill.operators.overlaps import basket_counts, shared_baskets, spread_pairs
 from ordermill.session import materialize
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted list of two or more ``products`` that at least ``min_baskets`` ``baskets`` contain."""
     common = lookup_table(basket_counts(baskets).where(F.col("baskets") >= min_baskets))
-    baskets = _trim_wide_baskets(baskets, common)
-    pairs = shared_baskets(baskets, min_baskets, among=common)
+    baskets = materialize(trim_baskets(baskets, common))
+    pairs = shared_baskets(baskets, min_baskets)
     levels = [materialize(pairs.selectExpr("array(product_a, product_b) AS products", "shared AS baskets"))]
     projections = baskets.selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "product_ids", "1L AS baskets")
     while not levels[-1].isEmpty():
         projections = materialize(_lengthen_prefixes(projections, levels[-1]))
         longer = (
-            list_pairs(projections)
+            spread_pairs(projections)
             .groupBy(F.expr("concat(prefix, array(product_a, product_b)) AS products"))
             .agg(F.sum("baskets").alias("baskets"))
         )
@@ -32,17 +32,16 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def _trim_wide_baskets(baskets: DataFrame, common: DataFrame) -> DataFrame:
-    """Take the products that cannot be in any frequent set out of the baskets where they would be costly."""
-    is_wide = F.size("product_ids") > WIDE_BASKET
-    trimmed = (
-        baskets.where(is_wide)
+def trim_baskets(baskets: DataFrame, common: DataFrame) -> DataFrame:
+    """Only the ``common`` products of each basket, and only the baskets that have two of them."""
+    return (
+        baskets.where("size(product_ids) > 1")
         .selectExpr("basket_id", "explode(product_ids) AS product_id")
         .join(common, "product_id", "left_semi")
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("product_ids"))
+        .where("size(product_ids) > 1")
     )
-    return baskets.where(~is_wide).select(*trimmed.columns).union(trimmed)
 
 
 def _lengthen_prefixes(projections: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -56,8 +55,12 @@ def _lengthen_prefixes(projections: DataFrame, frequent: DataFrame) -> DataFrame
     )
     lengthened = (
         projections.where("size(product_ids) > 2")
-        .selectExpr("*", "explode(slice(product_ids, 1, size(product_ids) - 2)) AS product_id")
-        .withColumn("prefix", F.expr("array_append(prefix, product_id)"))
+        .selectExpr("*", "posexplode(slice(product_ids, 1, size(product_ids) - 2)) AS (position, product_id)")
+        .selectExpr(
+            "array_append(prefix, product_id) AS prefix",
+            "slice(product_ids, position + 2, size(product_ids)) AS product_ids",
+            "baskets",
+        )
     )
     return (
         join_per_key(lengthened, extensions, ["prefix"])

@@ -6,16 +6,21 @@ its products sets its ``t - 1`` widest baskets aside. Those are never expanded,
 pairs found elsewhere, so a basket that holds the whole catalogue does not cost its square.
 """
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import top_per_key
-from ordermill.operators.joins import lookup_table
+from ordermill.operators.joins import join_per_key, lookup_table
+from ordermill.operators.ordered import range_blocks, with_preceding, with_rank
 from ordermill.session import materialize
 
 WIDE_BASKET = 500
 PAIR = ("product_a", "product_b")
 
+_MEMBER = ["basket_id", "product_id"]
+
 
 def order_baskets(orders: DataFrame, *columns: str) -> DataFrame:
     """Each order as a basket: ``basket_id`` and its distinct ``product_ids``, sorted. Stored for reuse."""
@@ -44,55 +49,86 @@ def list_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def shared_baskets(
-    baskets: DataFrame, min_shared: int, among: DataFrame | None = None, wide: int = WIDE_BASKET
-) -> DataFrame:
-    """The pairs, ``product_a`` before ``product_b``, with at least ``min_shared`` baskets ``shared``.
+def spread_pairs(baskets: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
+    """Like ``list_pairs``, for lists of any length: a wide one is dealt out over the tasks in strips."""
+    strips = baskets.where(f"size(product_ids) > {wide}").selectExpr(
+        "*", f"explode(sequence(0, size(product_ids) - 1, {wide})) AS strip"
+    )
+    strips = strips.repartition(baskets.sparkSession.sparkContext.defaultParallelism, *strips.columns)
+    return list_pairs(baskets.where(f"size(product_ids) <= {wide}")).unionByName(
+        strips.selectExpr("*", f"posexplode(slice(product_ids, strip + 1, {wide})) AS (position, product_b)")
+        .selectExpr("*", "explode(slice(product_ids, 1, strip + position)) AS product_a")
+        .drop("product_ids", "position", "strip")
+    )
 
-    ``among`` restricts the pairs to the products in a stored table, ahead of the shuffle.
-    """
+
+def shared_baskets(baskets: DataFrame, min_shared: int, wide: int = WIDE_BASKET) -> DataFrame:
+    """The pairs, ``product_a`` before ``product_b``, with at least ``min_shared`` baskets ``shared``."""
     pairs = list_pairs(baskets.where(f"size(product_ids) <= {wide}")).select(*PAIR)
     wide_members = baskets.where(f"size(product_ids) > {wide}").selectExpr(
-        "basket_id", "size(product_ids) AS width", "explode(product_ids) AS product_id", f"{min_shared} AS needed"
+        "basket_id", "size(product_ids) AS width", "explode(product_ids) AS product_id"
     )
-    if among is not None:
-        wide_members = wide_members.join(among, "product_id", "left_semi")
-        for product in PAIR:
-            pairs = pairs.join(among.selectExpr(f"product_id AS {product}"), product, "left_semi")
-    return _count_pairs(pairs, wide_members, wide).where(f"shared >= {min_shared}")
+    if wide_members.isEmpty():
+        return _count(pairs).where(f"shared >= {min_shared}")
+
+    wide_members = lookup_table(wide_members)
+    set_aside = lookup_table(top_per_key(wide_members, ["product_id"], _widest_first(), min_shared - 1, "place"))
+    pairs = pairs.unionByName(_tiled_pairs(wide_members.join(set_aside, _MEMBER, "left_anti"), wide))
+    return _add_set_aside(materialize(_count(pairs)), set_aside, wide_members).where(f"shared >= {min_shared}")
 
 
-def shared_memberships(members: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
-    """Like ``shared_baskets``, for baskets given as stored, distinct ``(basket_id, product_id)`` rows.
+def similar_pairs(members: DataFrame, min_similarity: float, min_baskets: int = 1, wide: int = WIDE_BASKET) -> DataFrame:
+    """All pairs whose baskets have that Jaccard ``similarity``, from stored, distinct ``(basket_id, product_id)`` rows.
 
-    Here each product states in ``needed`` how many baskets its pairs must share. Every pair that meets
-    the need of both its products is returned, and some that do not.
+    A product with n baskets must share ``min_similarity`` times n of them with any partner, so it sets aside
+    one fewer than that, widest first. Pairs of too different sizes are dropped as they are listed, and those that
+    cannot reach the similarity even with all that was set aside are dropped before they are counted in full.
     """
-    widths = lookup_table(members.groupBy("basket_id").agg(F.count("*").alias("width")).where(f"width > {wide}"))
-    narrow = (
-        members.join(widths, "basket_id", "left_anti")
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("product_ids"))
+    part, whole = Fraction(min_similarity).limit_denominator(10**6).as_integer_ratio()
+
+    def size(product: str) -> str:
+        return f"shiftright({product}, 32)"
+
+    def spare(product: str) -> str:
+        return f"({size(product)} * {part} - 1) DIV {whole}"
+
+    # From here on a product goes by a number that starts with its count of baskets.
+    counts = members.groupBy(F.col("product_id").alias("name")).count().where(F.col("count") >= min_baskets)
+    codes = lookup_table(with_rank(counts, ["name"], "serial").selectExpr("name", "shiftleft(count, 32) + serial AS code"))
+    coded = members.join(codes, members.product_id == codes["name"]).selectExpr("basket_id", "code AS product_id")
+    coded = materialize(join_per_key(coded, coded.groupBy("basket_id").agg(F.count("*").alias("width")), ["basket_id"]))
+    blocks = range_blocks(coded, ["product_id", *_widest_first()])
+    placed = materialize(with_preceding(blocks, ["product_id"], _widest_first(), sums={"wider": F.lit(1)}))
+    set_aside, prefixes = placed.where(f"wider < {spare('product_id')}"), placed.where(f"wider >= {spare('product_id')}")
+
+    sizes = f"({size('product_a')} + {size('product_b')})"
+    pairs = _tiled_pairs(prefixes, wide).where(f"{size('product_a')} * {whole} >= {size('product_b')} * {part}")
+    # Both products order their baskets alike, so all uncounted ones were set aside by the same product.
+    candidates = _count(pairs).where(f"(shared + {spare('product_b')}) * {part + whole} >= {sizes} * {part}")
+    return (
+        _add_set_aside(materialize(candidates), set_aside, placed)
+        .where(f"shared * {part + whole} >= {sizes} * {part}")
+        .join(codes.toDF("one", "product_a"), "product_a")
+        .join(codes.toDF("other", "product_b"), "product_b")
+        .selectExpr("least(one, other)", "greatest(one, other)", "shared", f"shared / ({sizes} - shared)")
+        .toDF(*PAIR, "shared", "similarity")
     )
-    return _count_pairs(list_pairs(narrow).select(*PAIR), members.join(widths, "basket_id"), wide)
 
 
-def _count_pairs(pairs: DataFrame, wide_members: DataFrame, wide: int) -> DataFrame:
-    """Count the narrow baskets' ``pairs`` together with those of the wide baskets."""
-    most_needed = wide_members.agg(F.max("needed")).first()[0]
-    if most_needed is None:
-        return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+def _widest_first() -> list[Column | str]:
+    return [F.desc("width"), "basket_id"]
 
-    member = ["basket_id", "product_id"]
-    wide_members = lookup_table(wide_members)
-    widest = top_per_key(wide_members, ["product_id"], [F.desc("width"), "basket_id"], most_needed - 1, "place")
-    set_aside = lookup_table(widest.where("place < needed"))
-    pairs = pairs.unionByName(_tiled_pairs(wide_members.join(set_aside, member, "left_anti"), wide))
-    candidates = materialize(pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")))
+
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+
+
+def _add_set_aside(candidates: DataFrame, set_aside: DataFrame, members: DataFrame) -> DataFrame:
+    """Complete each candidate's count by the baskets that either product set aside and the other is in."""
     confirmed = (
         candidates.selectExpr(*PAIR, "stack(2, product_a, product_b, product_b, product_a) AS (owner, product_id)")
         .join(set_aside.selectExpr("product_id AS owner", "basket_id"), "owner")
-        .join(wide_members, member, "left_semi")
+        .join(members, _MEMBER, "left_semi")
         .select(*PAIR, "basket_id", F.lit(1).alias("shared"))
         .distinct()
     )
@@ -100,7 +136,7 @@ def _count_pairs(pairs: DataFrame, wide_members: DataFrame, wide: int) -> DataFr
 
 
 def _tiled_pairs(members: DataFrame, wide: int) -> DataFrame:
-    """The pairs of what must be expanded of wide baskets, cut into tiles that spread over all tasks."""
+    """The pairs among the members of each basket; a wide one is cut into tiles that spread over all tasks."""
     chunks = (
         members.withColumn("chunk", F.expr(f"pmod(hash(product_id), ceil(width / {wide}))"))
         .groupBy("basket_id", "chunk")

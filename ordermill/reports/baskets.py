@@ -13,16 +13,12 @@ from ordermill.operators.overlaps import (
     basket_counts,
     order_baskets,
     shared_baskets,
-    shared_memberships,
+    similar_pairs,
     with_both_counts,
 )
 from ordermill.session import materialize
 from ordermill.sources.datasets import read_orders
 
-# A product's sketch is sized to hold about this many of the buyers it shares with a similar product.
-_EXPECTED_SKETCH_OVERLAP = 24
-_OVERLAP_DEVIATIONS = 3
-
 
 def association_rules(orders: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with both confidences and the lift."""
@@ -82,60 +78,10 @@ def anchor_products(orders: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def shared_audiences(orders: DataFrame, min_similarity: float = 0.25, min_buyers: int = 5) -> DataFrame:
-    """Pairs of products whose sets of buyers have at least that Jaccard similarity, with exact figures.
-
-    Pairs are found through sketches and then counted in full. A pair of rarely sold products is never
-    missed; one of popular products that is right at the threshold is missed about once in a thousand.
-    """
+    """All pairs of products whose sets of buyers have at least that Jaccard similarity."""
     purchases = orders.selectExpr("customer_id AS basket_id", "explode(product_ids) AS product_id").distinct()
-    purchases = materialize(purchases)
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_buyers)
-    candidates = lookup_table(_sketch_matches(purchases, lookup_table(buyers), min_similarity))
-
-    uncounted = candidates.where("NOT is_complete").selectExpr(
-        "if(baskets_a <= baskets_b, product_a, product_b) AS rarer",
-        "if(baskets_a <= baskets_b, product_b, product_a) AS product_id",
-    )
-    probes = purchases.withColumnRenamed("product_id", "rarer").join(uncounted, "rarer")
-    counted = (
-        join_per_key(probes, purchases.join(uncounted, "product_id", "left_semi"), purchases.columns, "left_semi")
-        .groupBy(F.least("rarer", "product_id"), F.greatest("rarer", "product_id"))
-        .count()
-        .toDF(*PAIR, "counted")
-    )
-    return (
-        candidates.join(counted, list(PAIR), "left")
-        .withColumn("shared_buyers", F.coalesce("counted", "shared"))
-        .selectExpr(*PAIR, "shared_buyers", "shared_buyers / (baskets_a + baskets_b - shared_buyers) AS similarity")
-        .where(F.col("similarity") >= min_similarity)
-    )
-
-
-def _sketch_matches(purchases: DataFrame, buyers: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs whose min-hash sketches overlap about as much as a similar pair's must.
-
-    A product's sketch holds those of its buyers whose hash is lowest: about a fixed number however well
-    it sells, so the work of pairing follows the catalogue and not the orders. A pair ``is_complete`` if
-    both sketches hold all their buyers.
-    """
-    sketch_size = _EXPECTED_SKETCH_OVERLAP / min_similarity
-    unit_hash = "shiftrightunsigned(xxhash64(basket_id), 11) / pow(2, 53)"
-    least_sampled = int(_EXPECTED_SKETCH_OVERLAP - _OVERLAP_DEVIATIONS * math.sqrt(_EXPECTED_SKETCH_OVERLAP))
-    sketches = (
-        purchases.join(buyers, "product_id")
-        .where(f"{unit_hash} * baskets < {sketch_size}")
-        .selectExpr(*purchases.columns, f"int(least(ceil(baskets * {min_similarity}), {least_sampled})) AS needed")
-    )
-    overlaps = shared_memberships(materialize(sketches))
-
-    needed = f"((baskets_a + baskets_b) * {min_similarity / (1 + min_similarity)}D - 1e-6)"
-    rate = f"least(1, {sketch_size}D / greatest(baskets_a, baskets_b))"
-    return (
-        with_both_counts(overlaps, buyers)
-        .where(f"least(baskets_a, baskets_b) >= {needed}")
-        .where(f"shared >= {needed} * {rate} - {_OVERLAP_DEVIATIONS} * sqrt({needed} * {rate} * (1 - {rate}))")
-        .withColumn("is_complete", F.expr(f"{rate} = 1"))
-    )
+    pairs = similar_pairs(materialize(purchases), min_similarity, min_buyers)
+    return pairs.withColumnRenamed("shared", "shared_buyers")
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

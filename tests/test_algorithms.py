@@ -20,7 +20,7 @@ from ordermill.operators.ordered import (
     with_preceding,
     with_rank,
 )
-from ordermill.operators.overlaps import shared_baskets, shared_memberships
+from ordermill.operators.overlaps import shared_baskets, similar_pairs, spread_pairs
 from ordermill.reports.quality import resubmitted_orders
 from tests.support import archived, values_of, write_tables
 
@@ -100,16 +100,25 @@ def test_pair_counts_are_exact_with_wide_baskets(spark, min_shared):
     assert values_of(shared_baskets(baskets, min_shared, wide=4), "product_a", "product_b", "shared") == expected
 
 
-def test_pair_counts_honour_each_products_own_need(spark):
+@pytest.mark.parametrize("least", [0.25, 0.5])
+def test_similar_pairs_are_complete_and_exact_with_wide_baskets(spark, least):
     rows = random_baskets(9, [1, 2, 3, 4] * 15 + [5, 9, 17, 17, 25, 30], products=30)
+    members = [(basket, product) for basket, products in rows for product in products]
+    sizes = Counter(product for _, product in members)
     counts = Counter(pair for _, products in rows for pair in combinations(products, 2))
-    needs = {product: 1 + number % 6 for number, product in enumerate(rows[-1][1])}
-    members = [(basket, product, needs[product]) for basket, products in rows for product in products]
+    scored = ((a, b, shared, shared / (sizes[a] + sizes[b] - shared)) for (a, b), shared in counts.items())
+    expected = sorted(pair for pair in scored if pair[-1] >= least)
 
-    pairs = shared_memberships(table(spark, "basket_id product_id needed", members), wide=4)
-    found = {(one, other): shared for one, other, shared in pairs.collect()}
-    assert found.items() <= counts.items()
-    assert found.keys() >= {pair for pair, shared in counts.items() if shared >= max(map(needs.get, pair))}
+    found = similar_pairs(table(spark, "basket_id product_id", members), least, wide=4)
+    assert expected and sorted(map(tuple, found.collect())) == expected
+
+
+def test_wide_list_is_paired_in_strips_by_several_tasks(spark):
+    rows = random_baskets(1, [3, 4, 41], products=50)
+    pairs = spread_pairs(table(spark, "basket_id product_ids", rows), wide=4).withColumn("task", F.spark_partition_id())
+    expected = sorted((basket, *pair) for basket, products in rows for pair in combinations(products, 2))
+    assert values_of(pairs, "basket_id", "product_a", "product_b") == expected
+    assert len(set(values_of(pairs.where("basket_id = 'B2'"), "task"))) > 1
 
 
 def test_basket_of_the_whole_catalogue_is_counted_without_listing_its_billions_of_pairs(spark):
