@@ -1,5 +1,6 @@
 """Who will order again, and what kinds of customers there are."""
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -22,8 +23,8 @@ _REPEAT_FEATURES = (
     "log1p(recency * order_days / (tenure - recency + 28))",
 )
 _SEGMENT_FEATURES = ("recency_days", "order_count", "revenue")
-# In standard deviations.
-_CELL_WIDTH = 0.05
+# Fitting stops when the centres move by less than this share of the typical distance from a point to its own.
+_SETTLED = 5e-3
 
 
 def _snapshots(orders: DataFrame, start: date, days: int) -> DataFrame:
@@ -68,25 +69,26 @@ def repeat_probabilities(orders: DataFrame, start: date, days: int = 28) -> Data
 def customer_segments(activity: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a k-means ``segment`` over the standardised logarithms of recency, frequency and spend.
 
-    Segments are numbered from the lowest spenders up. For training, all customers are merged into
-    the cells of a fine grid, so the iterations cost the same for a billion customers as for a million.
+    Segments are numbered from the lowest spenders up. Customers with equal figures are one weighted point, and
+    only if there are fewer such points than ``segments`` are there fewer segments.
     """
     logs = [F.log1p(name) for name in _SEGMENT_FEATURES]
     moments = activity.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     point = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
-    cell = [F.floor(coordinate / _CELL_WIDTH).alias(f"cell_{axis}") for axis, coordinate in enumerate(point)]
-    grid = activity.groupBy(*cell).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers")
-    )
-    cells = checkpoint(grid.sortWithinPartitions(*grid.columns[: len(cell)]))
-    segments = min(segments, cells.count())
-    if segments < 2:
+    features = array_to_vector(F.array(*point))
+    distinct = activity.groupBy(*_SEGMENT_FEATURES).count().sortWithinPartitions(*_SEGMENT_FEATURES)
+    points = checkpoint(distinct.select(features.alias("features"), "count"))
+    different, customers = points.agg(F.count("*"), F.sum("count")).first()
+    if min(segments, different) < 2:
         return activity.withColumn("segment", F.lit(0))
 
-    model = KMeans(k=segments, weightCol="customers", initMode="random", seed=seed, tol=5e-3, maxIter=200).fit(cells)
+    # A far outlier uses up a whole step of the k-means|| seeding, so there is a step for every segment.
+    k_means = KMeans(k=min(segments, different), weightCol="count", initSteps=segments, seed=seed, maxIter=1)
+    spread = math.sqrt(k_means.fit(points).summary.trainingCost / customers)
+    model = k_means.setParams(maxIter=200, tol=_SETTLED * spread).fit(points)
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = F.lit(sorted(range(len(spends)), key=spends.__getitem__))
-    assigned = model.transform(activity.withColumn("features", array_to_vector(F.array(*point))))
+    assigned = model.transform(activity.withColumn("features", features))
     return assigned.select(
         *activity.columns, (F.array_position(by_spend, F.col("prediction")) - 1).cast("int").alias("segment")
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import TOTAL
@@ -13,34 +13,41 @@ from ordermill.sources.datasets import read_orders
 
 HALF_LIFE_DAYS = 28
 
-_TREND_DAYS = 26 * 7
 # A day further than this from its weekday's median is taken for a sale or an outage.
 _ORDINARY_DEVIATION = 0.3
 # A product first sold only days ago is rated as if it had been on offer for this long.
 _MIN_DAYS_ON_OFFER = 14
 
 
-def daily_forecast(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Orders and revenue for each of ``days`` from ``start``, learned only from the orders before it.
+def daily_forecast(orders: DataFrame, start: date, days: int = 28, trend_half_life_days: int = 91) -> DataFrame:
+    """Orders and revenue for each of ``days`` from ``start``, learned from all orders before it and no others.
 
-    Each weekday has its own level and all share one growth rate, fitted by least squares on ordinary
-    days. Revenue is the order forecast times the recent mean order value.
+    Each weekday has its own level and all share one growth rate, fitted by least squares on ordinary days.
+    A day's weight halves with every ``trend_half_life_days`` that it lies before the last one with orders.
+    Revenue is the order forecast times the recent mean order value.
     """
     daily = checkpoint(daily_totals(orders))
     day = F.datediff("order_date", F.lit(start))
+    weekday, age = Window.partitionBy("weekday"), F.expr("max(day) OVER () - day")
+    past_half = F.sum("weight").over(weekday.orderBy("order_count")) >= F.sum("weight").over(weekday) / 2
+
+    def weekday_mean(column: str) -> Column:
+        return F.sum(F.col("weight") * F.col(column)).over(weekday) / F.sum("weight").over(weekday)
+
     ordinary = (
-        fill_calendar(daily.where(day.between(-_TREND_DAYS, -1)))
+        fill_calendar(daily.where(day < 0))
         .withColumns({"day": day, "weekday": F.pmod(day, F.lit(7))})
-        .withColumn("median", F.percentile_approx("order_count", 0.5).over(Window.partitionBy("weekday")))
+        .withColumns({"weight": F.pow(0.5, age / trend_half_life_days), "recency": F.pow(0.5, age / HALF_LIFE_DAYS)})
+        .withColumn("past_half", past_half)
+        .withColumn("median", F.min(F.when(F.col("past_half"), F.col("order_count"))).over(weekday))
         .where(f"abs(order_count - median) <= median * {_ORDINARY_DEVIATION}")
-        .withColumn("recency", F.expr(f"pow(2, day / {HALF_LIFE_DAYS})"))
+        .withColumns({"level": weekday_mean("order_count"), "level_day": weekday_mean("day")})
     )
-    weekdays = ordinary.groupBy("weekday").agg(
-        F.avg("order_count").alias("level"),
-        F.avg("day").alias("level_day"),
+    weekdays = ordinary.groupBy("weekday", "level", "level_day").agg(
         F.expr(
             """try_divide(
-                sum(regr_sxy(order_count, day)) OVER (), sum(regr_sxx(order_count, day) * avg(order_count)) OVER ()
+                sum(sum(weight * (day - level_day) * (order_count - level))) OVER (),
+                round(sum(sum(weight * pow(day - level_day, 2) * level)) OVER (), 9)
             ) AS growth"""
         ),
         F.expr(
@@ -61,13 +68,15 @@ def daily_forecast(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
-def weekly_demand_forecast(orders: DataFrame, start: date, weeks: int = 4) -> DataFrame:
+def weekly_demand_forecast(
+    orders: DataFrame, start: date, weeks: int = 4, half_life_days: int = HALF_LIFE_DAYS
+) -> DataFrame:
     """Units per product for each of ``weeks`` from ``start``, for the products sold before it.
 
     The forecast is the exponentially weighted rate of sale since the product's first order. That is a
     single aggregation, so all products are fitted at once and a best seller is no bottleneck.
     """
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
+    decay = 0.5 ** (1 / half_life_days)
     actuals = ", ".join(f"sum(if(floor(day / 7) = {week}, quantity, 0))" for week in range(weeks))
     weighted_days = f"(1 - pow({decay}D, greatest(-first_day, {_MIN_DAYS_ON_OFFER}))) / {1 - decay}D"
     return (

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.log_lines import OTHER, TEMPLATES, line_kind, line_level
 from ordermill.operators.joins import join_per_key
+from ordermill.operators.payloads import with_costly_column
 from ordermill.session import materialize
 from ordermill.sources.tables import read_table
 
 WILDCARD = "<*>"
 MIN_LINES = 3
+MIN_VARIANTS = 3
 NEW_WITHIN_DAYS = 7
 
 # UUIDs, long hexadecimal ids and numbers, which are parameters however often they repeat.
@@ -37,18 +39,29 @@ def _with_shape(lines: DataFrame) -> DataFrame:
     return spaced.withColumn("category", category).withColumn("shape", shape)
 
 
-def _patterns_of_shapes(shapes: DataFrame, min_lines: int) -> DataFrame:
-    """Frequent-word clustering (Vaarandi, 2003): a word that is rare in its place is a parameter."""
+def _patterns_of_shapes(shapes: DataFrame) -> DataFrame:
+    """Turn the parameters of each distinct shape into wildcards. How often a shape was logged plays no part.
+
+    A word is a parameter if ``MIN_VARIANTS`` shapes agree in everything but that word. Where several parameters
+    change together, it is one if the shape's typical word stands in its place in that many times more shapes.
+    """
     place = ["length", "position", "word"]
-    words = shapes.withColumn("words", F.split("shape", " ")).selectExpr(
-        "shape_id", "category", "lines", "size(words) AS length", "posexplode(words) AS (position, word)"
+    words = (
+        shapes.withColumn("words", F.split("shape", " "))
+        .withColumn("whole", F.expr("reduce(transform(words, (word, at) -> xxhash64(word, at)), 0L, (a, b) -> a ^ b)"))
+        .selectExpr("shape_id", "category", "whole", "size(words) AS length", "posexplode(words) AS (position, word)")
+        .withColumn("other_words", F.expr("whole ^ xxhash64(word, position)"))
     )
-    support = words.groupBy(*place).agg(F.sum("lines").alias("support"))
-    kept_word = f"struct(position, if(support >= {min_lines} OR category = 'damaged', word, '{WILDCARD}') AS word)"
+    support = words.groupBy(*place).agg(F.count("*").alias("support"))
+    variants = words.groupBy("other_words").agg(F.count("*").alias("variants"))
+    is_parameter = f"(one.variants >= {MIN_VARIANTS} OR one.support * {MIN_VARIANTS} <= typical)"
+    generalised = f"transform(words, one -> if({is_parameter} AND category != 'damaged', '{WILDCARD}', one.word))"
     return (
-        join_per_key(words, support, place)
-        .groupBy("shape_id")
-        .agg(F.expr(f"array_join(sort_array(collect_list({kept_word})).word, ' ') AS pattern"))
+        join_per_key(join_per_key(words, support, place), variants, ["other_words"])
+        .groupBy("shape_id", "category")
+        .agg(F.expr("sort_array(collect_list(struct(position, word, support, variants))) AS words"))
+        .transform(with_costly_column, "typical", F.expr("sort_array(words.support)[int((size(words) - 1) / 2)]"))
+        .selectExpr("shape_id", f"array_join({generalised}, ' ') AS pattern")
     )
 
 
@@ -72,7 +85,7 @@ def log_patterns(lines: DataFrame, min_lines: int = MIN_LINES, new_within_days:
     )
     log_end = lines.agg(F.max("logged_at")).scalar()
     return (
-        shapes.join(_patterns_of_shapes(shapes, min_lines), "shape_id")
+        shapes.join(_patterns_of_shapes(shapes), "shape_id")
         .groupBy("category", "pattern")
         .agg(
             F.sum("lines").alias("lines"),

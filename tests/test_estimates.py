@@ -111,11 +111,10 @@ def assert_similar_products(spark, data_dir):
         if min(buyers[one], buyers[other]) >= 5 and 5 * shared >= buyers[one] + buyers[other]
     }
     found = [tuple(row) for row in similar_products(spark, data_dir).collect()]
-    assert len(found) == len(set(found)) >= 0.99 * len(exact) > 0
-    assert set(found) <= exact
+    assert exact and sorted(found) == sorted(exact)
 
 
-def test_similar_products_are_exact_and_nearly_complete(spark, data_dir):
+def test_similar_products_are_exact_and_complete(spark, data_dir):
     assert_similar_products(spark, data_dir)
 
 
@@ -150,6 +149,13 @@ def test_daily_forecast_beats_the_recent_mean(spark, shop_dir):
         assert (forecast[f"predicted_{measure}"] - truth).abs().mean() <= allowed * (baseline - truth).abs().mean()
 
 
+def test_daily_forecast_learns_from_orders_of_long_ago(spark, tmp_path):
+    times = [millis(NOON - days * DAY) for days in range(300, 370) for _ in range(3)]
+    rows = [archived(number, order_id=f"ORD-{number}", timestamp=time) for number, time in enumerate(times)]
+    forecast = forecast_daily_revenue(spark, write_tables(tmp_path, order_archive=rows))
+    assert values_of(forecast, "predicted_orders", "predicted_revenue") == [pytest.approx((3, 63))] * 28
+
+
 def test_demand_forecast_beats_repeating_last_week(spark, shop_dir):
     lines = stated("fact_order_items", shop_dir)
     forecast = pd.DataFrame(rows_of(forecast_product_demand(spark, shop_dir)))
@@ -204,8 +210,21 @@ def test_segments_are_compact(spark, shop_dir):
     measures = ["customer_id", "recency_days", "order_count", "revenue"]
     exact = stated("customer_rfm", shop_dir)
     assert sorted(customers[measures].values.tolist()) == sorted(exact[measures].values.tolist())
-    points = np.log1p(customers[measures[1:]].values.astype(float))
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    assert_compact_segments(customers)
+
+
+def test_one_big_spender_does_not_use_up_the_segments_of_close_customers(spark, tmp_path):
+    prices = [100 + cents / 100 for cents in range(60)] + [900_000_000]
+    rows = [
+        archived(number, order_id=f"ORD-{number}", customer_id=f"C{number}", price=price)
+        for number, price in enumerate(prices)
+    ]
+    assert_compact_segments(pd.DataFrame(rows_of(segment_customers(spark, write_tables(tmp_path, order_archive=rows)))))
+
+
+def assert_compact_segments(customers: pd.DataFrame) -> None:
+    points = np.log1p(customers[["recency_days", "order_count", "revenue"]].values.astype(float))
+    points = (points - points.mean(axis=0)) / np.maximum(points.std(axis=0), 1e-6)
     assert set(customers.segment) == set(range(5))
     means = np.array([points[customers.segment == segment].mean(axis=0) for segment in range(5)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == customers.segment).mean() >= 0.95
@@ -305,6 +324,20 @@ def test_log_patterns_generalise_parameters_and_mark_the_new(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("times", [1, 3, 100])
+def test_log_patterns_do_not_depend_on_how_often_lines_are_logged(spark, tmp_path, times):
+    # These log lines are made up for the test.
+    names = ["ash", "birch", "cedar", "elm", "fir"]
+    texts = [f"WARN Lease of {name} ran out" for name in names] + ["WARN Cache is nearly full now"]
+    texts += [f"INFO User {name}ley signed in from {name}wood" for name in names]
+    lines = [log_line(number, text) for number, text in enumerate(texts * times)]
+    assert values_of(learn_log_patterns(spark, write_tables(tmp_path, intake_logs=lines)), "pattern", "lines") == [
+        ("INFO User <*> signed in from <*>", 5 * times),
+        ("WARN Cache is nearly full now", times),
+        ("WARN Lease of <*> ran out", 5 * times),
+    ]
+
+
 def test_log_patterns_cover_every_unknown_line(spark, data_dir):
     unknown = (stated("parse_trace_logs", data_dir).kind == "other").sum()
     assert sum(values_of(learn_log_patterns(spark, data_dir), "lines")) == unknown
