@@ -7,9 +7,17 @@ fraction of the cost of parsing it and checking every type. Any other text, vali
 
 from ordermill.functions.event_rules import ITEM_FIELDS, ITEMS_TYPE
 
-BARE_EVENT = (
-    '{"order_id":"A","correlation_id":"","customer_id":"",'
-    '"items":[{"product_id":"","quantity":1,"unit_price":0}],"price":0,"timestamp":1000000000000}'
+# The level, name and JSON type of each key of an event in the usual form that has no extra ones.
+BARE_KEYS = (
+    ("event", "order_id", "string"),
+    ("event", "correlation_id", "string"),
+    ("event", "customer_id", "string"),
+    ("event", "items", "array"),
+    ("event", "price", "number"),
+    ("event", "timestamp", "number"),
+    ("item", "product_id", "string"),
+    ("item", "quantity", "number"),
+    ("item", "unit_price", "number"),
 )
 
 _TEXT = r'"[^"\\\x00-\x1f]*+"'
@@ -48,7 +56,7 @@ def is_usual_event(text: str) -> str:
 
 
 def is_bare_event(text: str) -> str:
-    """SQL condition: the text is in the usual form and has no extra keys, so the same keys as ``BARE_EVENT``."""
+    """SQL condition: the text is in the usual form and has no extra keys, so exactly the ``BARE_KEYS``."""
     return f"({text} RLIKE r'{_EVENT.replace(_EXTRA_KEYS, '')}') IS TRUE"
 
 

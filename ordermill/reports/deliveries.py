@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import utc_date
+from ordermill.functions.event_rules import is_valid
 from ordermill.functions.wire import utf8_text, utf16_length
-from ordermill.operators.events import judge_events, parse_events
+from ordermill.operators.events import judge_events, parse_events, stored_events
 from ordermill.operators.joins import join_per_key
 from ordermill.operators.logs import trace_events
+from ordermill.session import materialize
 from ordermill.sources.tables import read_table
 
 _FUNNEL_STAGES = ("accepted", "acknowledged", "on_topic", "valid_on_topic")
@@ -50,15 +52,14 @@ def delivery_discrepancies(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _request_fates(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """For each logged request, its start, its customer and which of the funnel's conditions it meets."""
-    logged = trace_events(lines).select("correlation_id", "kind", "logged_at", "customer_id")
+    """For each logged request, its start and which of the funnel's conditions it meets."""
+    logged = trace_events(lines).select("correlation_id", "kind", "logged_at")
     carried = judge_events(records).select("correlation_id", F.lit("record").alias("kind"), "is_valid")
     return (
         logged.unionByName(carried, allowMissingColumns=True)
         .groupBy("correlation_id")
         .agg(
             F.min("logged_at").alias("started_at"),
-            F.min("customer_id").alias("customer_id"),
             F.expr("bool_or(kind = 'created') AS accepted"),
             F.expr("bool_or(kind = 'sent') AS acknowledged"),
             F.expr("bool_or(kind = 'record') AS on_topic"),
@@ -78,45 +79,59 @@ def request_funnel(lines: DataFrame, records: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("requests"), *reached)
 
 
-def stranded_customers(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Per customer, the requests that were told 201 but left no valid event, so nobody will fulfil them.
+def stranded_customers(lines: DataFrame, records: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per customer, the orders that were answered with 201 but are valid neither on the topic nor in the archive.
 
-    Requests whose customer the logs do not name are counted under null.
+    Orders are matched by their id. ``invalid_orders`` have only invalid events, and ``lost_orders`` none at all.
+    Orders whose customer the logs do not name are counted under null.
     """
-    stranded = _request_fates(lines, records).where("accepted AND valid_on_topic IS NOT TRUE")
+    events = materialize(trace_events(lines).select("correlation_id", "kind", "logged_at", "customer_id", "order_id"))
+    requests = events.groupBy("correlation_id").agg(
+        F.min("logged_at").alias("started_at"), F.min("customer_id").alias("customer_id")
+    )
+    created = events.where("kind = 'created'").select("correlation_id", "order_id")
+    carried = judge_events(records).select("order_id", "is_valid")
+    stored = stored_events(archive).select("order_id", is_valid().eqNullSafe(True))
+    stranded = (
+        join_per_key(created, requests, ["correlation_id"])
+        .unionByName(carried.union(stored), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.min("customer_id").alias("customer_id"),
+            F.bool_or("is_valid").alias("is_valid"),
+        )
+        .where("started_at IS NOT NULL AND is_valid IS NOT TRUE")
+    )
     return stranded.groupBy("customer_id").agg(
-        F.expr("count_if(NOT on_topic) AS lost_orders"),
-        F.count_if("on_topic").alias("invalid_orders"),
+        F.expr("count_if(is_valid IS NULL) AS lost_orders"),
+        F.count("is_valid").alias("invalid_orders"),
         F.min("started_at").alias("first_at"),
         F.max("started_at").alias("last_at"),
     )
 
 
 def size_discrepancies(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Per day, whether the record at each request's acknowledged position has the size that was logged.
+    """Per day, whether the record at each acknowledged position has the size that was logged for it.
 
     Unlike a search by id, this finds values that were cut short or replaced after the service wrote them.
+    Every position counts once, for the request that was first to report it, and in exactly one outcome.
     """
     position = ["partition_id", "record_offset"]
-    sends = (
-        trace_events(lines, ["prepared", "sent"])
-        .groupBy("correlation_id")
-        .agg(
-            F.min("logged_at").alias("started_at"),
-            F.min("payload_size").alias("logged_size"),
-            F.expr("min(if(kind = 'sent', struct(partition_id, record_offset), NULL)) AS position"),
-        )
-        .where("logged_size IS NOT NULL AND position IS NOT NULL")
-        .select("started_at", "logged_size", "position.*")
-    )
+    logged = trace_events(lines, ["prepared", "sent"])
+    events = materialize(logged.select("correlation_id", "kind", "logged_at", "payload_size", *position))
+    sizes = events.where("kind = 'prepared'").groupBy("correlation_id").agg(F.min("payload_size").alias("logged_size"))
+    firsts = events.where("kind = 'sent'").groupBy(*position).agg(F.expr("min((logged_at, correlation_id)) AS first"))
+    sends = join_per_key(firsts.select(*position, "first.*"), sizes, ["correlation_id"], "left")
     stored = records.select(*position, "record_time", utf16_length(utf8_text("record_value")).alias("stored_size"))
     return (
         join_per_key(sends, stored, position, "left")
-        .groupBy(utc_date("started_at").alias("send_date"))
+        .groupBy(utc_date("logged_at").alias("send_date"))
         .agg(
             F.count("*").alias("sends"),
             F.expr("count_if(stored_size = logged_size) AS intact"),
             F.expr("count_if(stored_size != logged_size) AS resized"),
+            F.expr("count_if(stored_size IS NOT NULL AND logged_size IS NULL) AS size_unknown"),
             F.expr("count_if(stored_size IS NULL AND record_time IS NOT NULL) AS unreadable"),
             F.expr("count_if(record_time IS NULL) AS missing"),
         )
@@ -139,7 +154,7 @@ def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_with_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers to contact because an order that they were promised does not exist."""
-    return stranded_customers(*_logs_and_topic(spark, data_dir))
+    return stranded_customers(*_logs_and_topic(spark, data_dir), read_table(spark, data_dir, "order_archive"))
 
 
 def payload_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,11 @@
-WITH advances AS (
-    SELECT *, max(next_offset) OVER (
-        PARTITION BY group_name, partition_id ORDER BY commit_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS read_before
-    FROM offset_commits
-),
-waits AS (
-    SELECT group_name, make_timestamp(epoch_us(committed_at))::DATE AS commit_date,
-        epoch_us(committed_at) // 1000 - arg_min(epoch_us(record_time), record_offset) // 1000 AS wait_ms
-    FROM advances JOIN order_topic USING (partition_id)
-    WHERE record_offset >= read_before AND record_offset < next_offset
-    GROUP BY commit_id, group_name, committed_at
+WITH waits AS (
+    SELECT group_name, min(commit_id) AS commit_id, arg_min(epoch_us(committed_at), commit_id) AS committed_us,
+        committed_us // 1000 - epoch_us(record_time) // 1000 AS wait_ms
+    FROM order_topic JOIN offset_commits USING (partition_id)
+    WHERE record_offset < next_offset
+    GROUP BY group_name, partition_id, record_offset, record_time
 )
-SELECT group_name, commit_date, count(*) AS commits, avg(wait_ms) AS mean_wait_ms, max(wait_ms) AS max_wait_ms
+SELECT group_name, make_timestamp(committed_us)::DATE AS commit_date, count(DISTINCT commit_id) AS commits,
+    count(*) AS records, avg(wait_ms) AS mean_wait_ms, max(wait_ms) AS max_wait_ms
 FROM waits
 GROUP BY ALL

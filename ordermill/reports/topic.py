@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ordermill.functions import json_values as js
 from ordermill.functions.dates import utc_date
 from ordermill.functions.event_rules import EVENT_FIELDS, ITEM_FIELDS
-from ordermill.functions.usual_form import BARE_EVENT, is_bare_event
+from ordermill.functions.usual_form import BARE_KEYS, is_bare_event
 from ordermill.functions.wire import utf8_text
 from ordermill.operators.events import parse_events, valid_events
 from ordermill.operators.joins import lookup_table
-from ordermill.operators.ordered import BLOCK_WIDTH, position_blocks, with_preceding
-from ordermill.operators.payloads import with_json_object
+from ordermill.operators.ordered import BLOCK_WIDTH, position_blocks, range_blocks, with_preceding
+from ordermill.operators.payloads import with_costly_column, with_json_object
 from ordermill.session import materialize
 from ordermill.sources.tables import read_table
 
@@ -54,25 +54,20 @@ def observed_keys(records: DataFrame) -> DataFrame:
     in_schema = F.when(F.col("key_level") == "event", F.col("key_name").isin(*EVENT_FIELDS)).otherwise(
         F.col("key_name").isin(*ITEM_FIELDS)
     )
-    # Most events have exactly the same keys. They are counted together, and only one of them is parsed.
-    texts = (
-        records.withColumn("text", utf8_text("record_value"))
-        .groupBy(F.expr(f"if({is_bare_event('text')}, '{BARE_EVENT}', text) AS text"))
+    # Most events have exactly the same keys, which a pattern proves. Only the others are parsed.
+    bare_keys = ", ".join("('{}' AS key_level, '{}' AS key_name, '{}' AS json_type)".format(*key) for key in BARE_KEYS)
+    parsed_keys = f"array_union({keys_of('event', 'event')}, coalesce({item_keys}, array()))"
+    texts = records.withColumn("text", utf8_text("record_value"))
+    texts = with_costly_column(texts, "is_bare", F.expr(is_bare_event("text")))
+    return (
+        with_json_object(texts, "event", F.expr("if(is_bare, NULL, text)"), any_object)
+        .selectExpr("record_time", f"inline(if(is_bare, array({bare_keys}), {parsed_keys}))")
+        .groupBy("key_level", "key_name", "json_type")
         .agg(
             F.count("*").alias("records"),
             F.min("record_time").alias("first_time"),
             F.max("record_time").alias("last_time"),
         )
-    )
-    return (
-        with_json_object(texts, "event", F.col("text"), any_object)
-        .selectExpr("*", f"inline(array_union({keys_of('event', 'event')}, coalesce({item_keys}, array())))")
-        .groupBy("key_level", "key_name", "json_type")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
         .withColumn("in_schema", in_schema)
     )
 
@@ -129,7 +124,7 @@ def reader_positions(commits: DataFrame) -> DataFrame:
     pair = ["group_name", "partition_id"]
     previous = {"previous": F.struct("commit_id", "next_offset")}
     return (
-        with_preceding(position_blocks(commits, "commit_id"), pair, ["commit_id"], maxima=previous)
+        with_preceding(range_blocks(commits, [*pair, "commit_id"]), pair, ["commit_id"], maxima=previous)
         .groupBy(*pair)
         .agg(
             F.max_by("next_offset", "commit_id").alias("next_offset"),
@@ -186,33 +181,53 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def commit_waits(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per reader and day, how long the first record that each commit newly covered had been waiting.
+    """Per reader and day, how long records had waited when the first commit beyond their offset came.
 
-    That record is the first at or above the reader's furthest earlier position. It is found by an as-of
-    join: commits and records are scanned together from the highest offset down.
+    Every record counts once for each reader that has covered it; reading it again after a rewind does not.
+    The positions of all readers cut a partition into stretches. Records are summed up by stretch, so that
+    they are not copied once per reader, and each stretch then finds its commit.
     """
     pair = ["group_name", "partition_id"]
-    advances = (
-        with_preceding(position_blocks(commits, "commit_id"), pair, ["commit_id"], maxima={"offset": "next_offset"})
-        .where("next_offset > offset")
-        .select(*pair, "offset", "next_offset", "committed_at")
+    in_order = range_blocks(commits, [*pair, "commit_id"])
+    advances = materialize(
+        with_preceding(in_order, pair, ["commit_id"], maxima={"furthest": "next_offset"})
+        .where("furthest IS NULL OR next_offset > furthest")
+        .selectExpr(*pair, "next_offset - 1 AS offset", "struct(commit_id, committed_at) AS stop")
     )
-    stops = records.selectExpr("partition_id", "record_offset AS offset", "record_time").unionByName(
-        materialize(advances), allowMissingColumns=True
+    ends = advances.selectExpr("partition_id", "offset", "offset AS stop")
+    stretches = (
+        _with_next_stop(records.selectExpr("partition_id", "record_offset AS offset", "record_time"), ends, pair[1:])
+        .groupBy("partition_id", F.col("stop").alias("offset"))
+        .agg(
+            F.count("*").alias("records"),
+            F.expr("sum(CAST(unix_millis(record_time) AS decimal(20,0))) AS total_sent_ms"),
+            F.expr("min(unix_millis(record_time)) AS first_sent_ms"),
+        )
+        .join(lookup_table(advances.select(*pair).distinct()), "partition_id")
     )
-    downwards = [F.desc("offset"), F.desc_nulls_last("record_time")]
-    nearest = F.expr("if(record_time IS NULL, NULL, struct(-offset AS nearness, offset, record_time))")
+    committed_ms = "unix_millis(stop.committed_at)"
+    total_wait_ms = f"sum(CAST(records AS decimal(18,0)) * {committed_ms} - total_sent_ms)"
     return (
-        with_preceding(position_blocks(stops, "-offset"), ["partition_id"], downwards, maxima={"record": nearest})
-        .where("record.offset < next_offset")
-        .withColumn("wait_ms", F.expr("unix_millis(committed_at) - unix_millis(record.record_time)"))
-        .groupBy("group_name", utc_date("committed_at").alias("commit_date"))
+        _with_next_stop(materialize(stretches), advances, pair)
+        .groupBy("group_name", utc_date("stop.committed_at").alias("commit_date"))
         .agg(
-            F.count("*").alias("commits"), F.avg("wait_ms").alias("mean_wait_ms"), F.max("wait_ms").alias("max_wait_ms")
+            F.count_distinct("stop.commit_id").alias("commits"),
+            F.sum("records").alias("records"),
+            F.expr(f"double({total_wait_ms}) / sum(records) AS mean_wait_ms"),
+            F.expr(f"max({committed_ms} - first_sent_ms) AS max_wait_ms"),
         )
     )
 
 
+def _with_next_stop(rows: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An as-of join: each row with the ``stop`` at or next above its ``offset``; rows without one are left out."""
+    downwards = [F.desc("offset"), F.desc_nulls_last("stop")]
+    blocks = range_blocks(rows.unionByName(stops, allowMissingColumns=True), [*keys, *downwards])
+    nearest = F.expr("if(stop IS NULL, NULL, struct(-offset AS nearness, stop))")
+    scanned = with_preceding(blocks, keys, downwards, maxima={"nearest": nearest})
+    return scanned.where("stop IS NULL AND nearest IS NOT NULL").select(*rows.columns, "nearest.stop")
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids that are on the topic more than once."""
     return repeated_order_ids(read_table(spark, data_dir, "order_topic"))
