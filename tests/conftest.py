@@ -1,12 +1,10 @@
-import os
-
 import pytest
 
 from ordermill.session import build_session
 from ordermill.sources.topic import FolderTopic
 from ordermill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +33,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop_dir():
     """Half a year of a small shop's tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables()
 
 
 @pytest.fixture(scope="session")

@@ -2,12 +2,14 @@
 
 import json
 import math
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from ordermill.statements import sql_statement
@@ -51,6 +53,13 @@ NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 ABSENT = object()
 
 
+def sample_tables() -> str:
+    """The folder of the generated sample tables. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 def millis(instant: datetime) -> int:
     return (instant - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(milliseconds=1)
 
