@@ -14,10 +14,16 @@ from ordermill.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+_SPLITTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 
 def _allow_splitting(rows: DataFrame) -> None:
-    """By default a hot key stays whole if splitting it would cost a later step another shuffle."""
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    """By default a hot key stays whole if splitting it would cost a later step another shuffle.
+
+    The setting changes no result, and a session that has decided on it is left alone.
+    """
+    if rows.sparkSession.conf.get(_SPLITTING, None) is None:
+        rows.sparkSession.conf.set(_SPLITTING, "true")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import DAY_MILLIS, midnight_millis
 from ordermill.functions.money import total
+from ordermill.functions.ranges import in_ranges, runs_of
 from ordermill.operators.calendar import daily_totals
 from ordermill.operators.events import valid_stored_events
 from ordermill.operators.joins import lookup_table
@@ -26,18 +27,28 @@ def rebuild_dates(archive: DataFrame, dates: Collection[date], warehouse: Wareho
     """Replace these dates of the order fact with what the archive holds for them now.
 
     Only the span of those dates is deduplicated. A later copy never outranks one within it, so the scan
-    skips later rows. Any earlier copy does, so of earlier rows just the order ids are needed.
+    skips later rows. Any valid earlier copy does.
     """
     if not dates:
         return
     start, end = midnight_millis(min(dates)), midnight_millis(max(dates)) + DAY_MILLIS
     in_span = archive.where(F.col("timestamp_ms").between(start, end - 1))
     within = lookup_table(FACT_ORDERS.conform(archive_orders(in_span)))
-    earlier = valid_stored_events(archive).where(F.col("timestamp_ms") < start).select("order_id")
-    outranked = earlier.join(within, "order_id", "left_semi").distinct()
+    outranked = valid_earlier_copies(archive, within, start).distinct()
     warehouse.replace_dates(FACT_ORDERS, within.join(outranked, "order_id", "left_anti"), dates)
 
 
+def valid_earlier_copies(archive: DataFrame, orders: DataFrame, before_ms: int) -> DataFrame:
+    """The ``order_id`` of each valid archive row before that time that is a copy of one of the stored ``orders``.
+
+    Of the whole history only ids and times are scanned. Items are read for the few days that have a copy.
+    """
+    copies = archive.where(F.col("timestamp_ms").between(0, before_ms - 1)).join(orders, "order_id", "left_semi")
+    days = runs_of(day for (day,) in copies.selectExpr(f"timestamp_ms DIV {DAY_MILLIS}").distinct().collect())
+    spans = ((first * DAY_MILLIS, (last + 1) * DAY_MILLIS - 1) for first, last in days)
+    return valid_stored_events(copies.where(in_ranges("timestamp_ms", spans))).select("order_id")
+
+
 def order_versions(archive: DataFrame) -> DataFrame:
     """Each row that ever was its order's leading copy: from ``stored_at`` until ``outranked_at``, if ever.
 

@@ -48,8 +48,10 @@ def load_unread_records(topic: Topic, commits: DataFrame, warehouse: Warehouse,
     stored = staged.changes(version).select("partition_id", "record_offset").unionByName(
         quarantine.changes(version).select("partition_id", "record_offset", "reasons"), allowMissingColumns=True
     )
+    # Listing the partitions can mean a scan of the topic. After the first run, new ones show by their records.
+    known = positions.read().select("partition_id") if version > 1 else topic.partition_ids()
     progress = (
-        stored.unionByName(topic.partition_ids(), allowMissingColumns=True)
+        stored.unionByName(known, allowMissingColumns=True)
         .groupBy("partition_id")
         .agg(
             F.count("record_offset").alias("records_read"),

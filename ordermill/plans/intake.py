@@ -15,8 +15,8 @@ from ordermill.operators.events import (
 from ordermill.operators.orders import TOPIC_PRECEDENCE, deduplicate_orders, normalize_orders
 from ordermill.operators.requests import CREATED, UNREADABLE, answer_requests
 from ordermill.plans.steps import build_facts, checked_once, replace_tables
-from ordermill.session import cached, materialize
-from ordermill.sources.catalog import FACT_ORDERS, QUARANTINED_RECORDS, RECEIPTS
+from ordermill.session import cached
+from ordermill.sources.catalog import FACT_ORDERS, INTAKE_OUTBOX, QUARANTINED_RECORDS, RECEIPTS
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import FolderTopic, Topic, published_records
 from ordermill.sources.warehouse import Warehouse, scratch_warehouse
@@ -25,16 +25,32 @@ from ordermill.sources.warehouse import Warehouse, scratch_warehouse
 def ingest_requests(requests: DataFrame, topic: Topic, warehouse: Warehouse) -> None:
     """Publish an event for each readable request, and store a receipt for every request.
 
-    A rerun skips the requests that have a receipt. Receipts are written last, and ids follow from
-    the request id, so a run that died after publishing finds its events on the topic and does not
-    send them again.
+    A rerun skips the requests that have a receipt. The answers first go into an outbox, with a mark of where
+    the topic ends, and receipts are written last. If a run dies in between, the next one finishes its outbox,
+    and reads the topic only from the mark on to see what has been sent already.
     """
-    receipts = warehouse.versioned(RECEIPTS)
-    unanswered = requests.dropDuplicates(["request_id"]).join(receipts.read(), "request_id", "left_anti")
-    answers = materialize(answer_requests(unanswered))
-    records = key_order_records(answers.where(f"status = {CREATED}"))
-    topic.append(records.join(published_records(topic), "record_key", "left_anti"))
-    receipts.write(answers)
+    receipts, outbox = warehouse.versioned(RECEIPTS), warehouse.versioned(INTAKE_OUTBOX)
+    version = receipts.next_version()
+    if version in outbox.versions():
+        answers = outbox.changes(version)
+        for (mark,) in answers.select("topic_mark").take(1):
+            topic.append(_records_of(answers).join(topic.read_since(mark), "record_key", "left_anti"))
+        receipts.write(answers, version)
+        version += 1
+
+    unanswered = requests.dropDuplicates(["request_id"])
+    if version > 1:
+        first_id, last_id = requests.agg(F.min("request_id"), F.max("request_id")).first()
+        answered = receipts.read(where=F.col("request_id").between(first_id, last_id))
+        unanswered = unanswered.join(answered, "request_id", "left_anti")
+    outbox.write(answer_requests(unanswered).withColumn("topic_mark", F.lit(topic.mark())), version)
+    answers = outbox.changes(version)
+    topic.append(_records_of(answers))
+    receipts.write(answers, version)
+
+
+def _records_of(answers: DataFrame) -> DataFrame:
+    return key_order_records(answers.where(f"status = {CREATED}"))
 
 
 def publish_archive(archive: DataFrame, topic: Topic) -> None:

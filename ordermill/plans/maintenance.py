@@ -13,5 +13,6 @@ def compact_tables(warehouse: Warehouse) -> None:
 
 
 def write_warehouse(warehouse: Warehouse, table: Table, database: Database) -> None:
-    """Upsert a table's rows into the relational warehouse, all or nothing; doing it again adds none."""
-    database.table(table).write(warehouse.read(table))
+    """Make the relational warehouse's copy of a table equal to it, all or nothing, by writing the differences."""
+    target = database.table(table)
+    database.apply([(target, target.differences(warehouse.read(table)))])

@@ -7,8 +7,9 @@ from ordermill.functions.dates import utc_date
 from ordermill.functions.event_rules import typed_reasons
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.events import check_events, split_checked, stored_events
+from ordermill.operators.joins import lookup_table
 from ordermill.operators.violations import violation_shares, with_breach
-from ordermill.session import cached
+from ordermill.session import materialize
 from ordermill.sources.catalog import FAILED_DAY_ALERTS, QUALITY_FINDINGS, QUALITY_REPORT, RULE_ALERTS, RULE_REPORT
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import Topic, stored_topic
@@ -19,9 +20,23 @@ MIN_CLEAN_PERCENT = 90
 _REQUIRED_COLUMNS = ("order_id", "customer_id", "items", "price", "timestamp_ms")
 
 
-def _findings(checked: DataFrame) -> DataFrame:
+def suspect_rows(archive: DataFrame) -> DataFrame:
+    """The few rows that are invalid or share their order id; repeated ids are found on that column alone."""
+    repeated = lookup_table(archive.groupBy("order_id").count().where("count > 1"))
+    rows = stored_events(archive).select(
+        "record_id",
+        "order_id",
+        "stored_at",
+        utc_date("stored_at").alias("stored_date"),
+        typed_reasons().alias("reasons"),
+        F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED_COLUMNS)).alias("has_null"),
+    )
+    return rows.join(repeated, "order_id", "left").where("reasons IS NOT NULL OR count IS NOT NULL")
+
+
+def _findings(suspects: DataFrame) -> DataFrame:
     """The rows that are 'null', otherwise 'invalid', or a 'duplicate' of a valid row stored before."""
-    valid, rejected = split_checked(checked)
+    valid, rejected = split_checked(suspects)
     firsts = first_per_key(valid, ["order_id"], ["stored_at", "record_id"])
     # Matching on the unique record id, not the order id, keeps a much-repeated order spread out.
     duplicates = valid.join(firsts, "record_id", "left_anti").withColumn("finding", F.lit("duplicate"))
@@ -36,30 +51,21 @@ def check_stored_days(
     Duplicates are judged in order of storage, so later rows never change an earlier day. A failed
     day raises its alert only once, however often the check runs.
     """
-    rows = stored_events(archive).select(
-        "record_id",
-        "order_id",
-        "stored_at",
-        utc_date("stored_at").alias("stored_date"),
-        typed_reasons().alias("reasons"),
-        F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED_COLUMNS)).alias("has_null"),
-    )
-    with cached(rows) as checked:
-        findings = warehouse.replace(QUALITY_FINDINGS, _findings(checked))
-        days = (
-            checked.select("stored_date")
-            .unionByName(findings.select("stored_date", "finding"), allowMissingColumns=True)
-            .groupBy("stored_date")
-            .agg(
-                F.expr("count_if(finding IS NULL) AS records"),
-                F.expr("count_if(finding = 'null') AS null_records"),
-                F.expr("count_if(finding = 'invalid') AS other_invalid"),
-                F.expr("count_if(finding = 'duplicate') AS duplicate_records"),
-                F.expr("count_if(finding IS NULL) - count(finding) AS clean_records"),
-            )
-            .withColumn("passed", F.expr(f"clean_records * 100 >= records * {min_clean_percent}"))
+    findings = warehouse.replace(QUALITY_FINDINGS, _findings(materialize(suspect_rows(archive))))
+    days = (
+        archive.select(utc_date("stored_at").alias("stored_date"))
+        .unionByName(findings.select("stored_date", "finding"), allowMissingColumns=True)
+        .groupBy("stored_date")
+        .agg(
+            F.expr("count_if(finding IS NULL) AS records"),
+            F.expr("count_if(finding = 'null') AS null_records"),
+            F.expr("count_if(finding = 'invalid') AS other_invalid"),
+            F.expr("count_if(finding = 'duplicate') AS duplicate_records"),
+            F.expr("count_if(finding IS NULL) - count(finding) AS clean_records"),
         )
-        report = warehouse.replace(QUALITY_REPORT, days)
+        .withColumn("passed", F.expr(f"clean_records * 100 >= records * {min_clean_percent}"))
+    )
+    report = warehouse.replace(QUALITY_REPORT, days)
     failed = report.where("NOT passed").withColumn("raised_at", F.current_timestamp())
     warehouse.versioned(FAILED_DAY_ALERTS).add_missing(failed)
     return report

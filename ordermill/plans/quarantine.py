@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import repair_events, split_checked
+from ordermill.operators.joins import join_per_key
 from ordermill.operators.orders import normalize_orders
 from ordermill.plans.steps import ReconciliationError, checked_once
 from ordermill.session import cached
@@ -38,7 +39,7 @@ def replay_quarantine(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     with cached(repair_events(warehouse.read(QUARANTINED_RECORDS))) as repaired:
         remaining = warehouse.replace(UNRECOVERED_RECORDS, repaired.where("NOT recovered"))
         known_ids = warehouse.read(VALID_EVENTS).select("order_id", F.lit(True).alias("known")).distinct()
-        recovered = normalize_orders(repaired.where("recovered")).join(known_ids, "order_id", "left")
+        recovered = join_per_key(normalize_orders(repaired.where("recovered")), known_ids, ["order_id"], "left")
         return warehouse.replace(RECOVERED_EVENTS, recovered.withColumn("is_new", F.isnull("known"))), remaining
 
 

@@ -27,6 +27,22 @@ def build_session(app_name: str = "ordermill", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` within the block, and the session's own again after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use ``defaults`` for the settings that the session leaves open."""

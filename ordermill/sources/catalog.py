@@ -25,6 +25,7 @@ RECEIPTS = Table(
     "correlation_id string, error string",
     versioned=True,
 )
+INTAKE_OUTBOX = Table("intake_outbox", f"{RECEIPTS.schema}, payload string, topic_mark bigint", versioned=True)
 REQUEST_TRACES = Table(
     "request_traces",
     "correlation_id string, outcome string, accepted boolean, started_at timestamp, order_id string, "
@@ -54,6 +55,28 @@ READER_POSITIONS = Table(
     key=("partition_id",),
     versioned=True,
 )
+KNOWN_ORDERS = Table(
+    "known_orders",
+    f"order_id string, timestamp_ms bigint, {_POSITION}, order_date date, price decimal(18,2)",
+    key=("order_id",),
+    versioned=True,
+)
+ACCUMULATED_REVENUE = Table("accumulated_revenue", _DAILY_REVENUE, key=("order_date",), versioned=True)
+ACCUMULATED_QUARANTINE = Table(
+    "accumulated_quarantine", QUARANTINED_RECORDS.schema, key=("partition_id", "record_offset"), versioned=True
+)
+
+# The topic's backup
+TOPIC_BACKUP = Table(
+    "topic_backup", f"{INPUT_SCHEMAS['order_topic']}, record_date date", date_column="record_date", versioned=True
+)
+BACKUP_MANIFEST = Table(
+    "backup_manifest",
+    "record_date date, partition_id bigint, records bigint, min_offset bigint, max_offset bigint, null_keys bigint, "
+    "null_values bigint, value_bytes bigint, checksum bigint",
+    key=("record_date", "partition_id"),
+    versioned=True,
+)
 
 # Orders and the star schema
 CURATED_ORDERS = Table("curated_orders", f"{_ORDER}, {_ITEMS}", date_column="order_date")
@@ -104,6 +127,8 @@ FAILED_DAY_ALERTS = Table(
     key=("stored_date",),
     versioned=True,
 )
+HELD_ROWS = Table("held_rows", f"{INPUT_SCHEMAS['order_archive']}, stored_date date", date_column="stored_date")
+GATED_ORDERS = Table("gated_orders", f"{_ORDER}, record_id bigint, stored_date date", key=("order_id",))
 RULE_REPORT = Table(
     "rule_report",
     "rule_code string, violating_records bigint, share double, max_share double, breached boolean",
@@ -133,6 +158,10 @@ LIVE_ORDER_ITEMS = _live("live_order_items", _ORDER_LINE, "order_id", "line_no")
 REVENUE_LEDGER = _ledger("revenue_ledger", "order_id string, order_date date, price decimal(18,2)")
 LIVE_DAILY_REVENUE = _live("live_daily_revenue", _DAILY_REVENUE, "order_date")
 
+FEED_LEDGER = _live("feed_ledger", LIVE_ORDERS.schema, "order_id")
+FEED_DAILY_REVENUE = _live("feed_daily_revenue", _DAILY_REVENUE, "order_date")
+FEED_QUARANTINE = _live("feed_quarantine", QUARANTINED_RECORDS.schema)
+
 LATE_ORDERS = _live(
     "late_orders",
     f"order_id string, order_date date, price decimal(18,2), record_time timestamp, {_POSITION}",
@@ -183,11 +212,17 @@ UNCONFIRMED_ORDERS = _live(
     "correlation_id string, order_id string, accepted_at timestamp, final_state string",
     "correlation_id",
 )
-SEEN_RECORDS = _live("seen_records", f"{_POSITION}, record_key binary, sent_us bigint")
+SEEN_RECORDS = _live("seen_records", f"{_POSITION}, record_key binary, sent_us bigint, slot bigint")
+WAITING_SENDS = _live(
+    "waiting_sends",
+    f"instance_id bigint, line_no bigint, order_id string, {_POSITION}, record_key binary, logged_us bigint, "
+    "slot bigint",
+    "instance_id",
+    "line_no",
+)
 DELIVERY_MATCHES = _live(
     "delivery_matches",
-    "instance_id bigint, line_no bigint, order_id string, matched boolean, ack_delay_ms bigint, "
-    f"{_POSITION}, record_key binary, logged_us bigint",
+    "instance_id bigint, line_no bigint, order_id string, matched boolean, ack_delay_ms bigint",
     "instance_id",
     "line_no",
 )

@@ -5,21 +5,28 @@ Both kinds give records with the columns of the ``order_topic`` table, and accep
 """
 
 import json
+import math
 import re
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.ids import key_partition
+from ordermill.functions.ranges import in_ranges, runs_of
 from ordermill.sources import folders
+from ordermill.sources.catalog import TOPIC_BACKUP
 from ordermill.sources.tables import INPUT_SCHEMAS, no_rows, read_input, stream_input, table_path
+from ordermill.sources.warehouse import Warehouse
 
 DEFAULT_NAME = "order-created"
 DEFAULT_PARTITIONS = 3
 KAFKA_SCHEME = "kafka://"
+BACKUP_PREFIX = "backup:"
 
 # The delivery settings with which the intake service publishes.
 PRODUCER_SETTINGS = {
@@ -34,8 +41,8 @@ PRODUCER_SETTINGS = {
 
 _EARLIEST_OFFSET = -2
 _RECORDS_PER_TASK = 250_000
-# Plain comparisons let Parquet skip the files that were read before, but thousands take too long to plan.
-_MAX_PUSHED_PARTITIONS = 200
+_OFFSET_BANDS = 32
+_CLOCK_TOLERANCE_MILLIS = 600_000
 
 
 @dataclass(frozen=True)
@@ -85,6 +92,16 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_records)
         return from_kafka(reader.options(**self.reader_options()).load())
 
+    def mark(self) -> int:
+        """A bookmark before every record that is published from now on: a time, allowing for uneven clocks."""
+        return time.time_ns() // 10**6 - _CLOCK_TOLERANCE_MILLIS
+
+    def read_since(self, mark: int) -> DataFrame:
+        """The records from a ``mark`` on."""
+        options = {name: value for name, value in self.reader_options().items() if name != "startingOffsets"}
+        reader = self.spark.read.format("kafka").options(**options)
+        return from_kafka(reader.options(startingTimestamp=mark, startingOffsetsByTimestampStrategy="latest").load())
+
     def append(self, records: DataFrame, label: str | None = None) -> None:
         """Publish at least once: a broker has no use for ``label``, so readers drop repeated order ids."""
         to_kafka(records).write.format("kafka").options(**self.writer_options()).save()
@@ -117,10 +134,18 @@ class FolderTopic:
         """All records, past and future."""
         return stream_input(self.spark, self.path, "order_topic")
 
+    def mark(self) -> int:
+        """A bookmark before every record that is published from now on: the next offset."""
+        return self._end_offset(self._appends())
+
+    def read_since(self, mark: int) -> DataFrame:
+        """The records from a ``mark`` on."""
+        return published_records(self).where(F.col("record_offset") >= mark)
+
     def append(self, records: DataFrame, label: str | None = None) -> None:
         """Publish the records, unless an append with the same ``label`` has already succeeded."""
         label = label or uuid.uuid4().hex
-        appends = [name for name in folders.entries(self.spark, self.path) if re.match(r"\d{20}-", name)]
+        appends = self._appends()
         if any(name.partition("-")[2] == label for name in appends):
             return
         first_offset = self._end_offset(appends)
@@ -135,6 +160,9 @@ class FolderTopic:
         ).write.parquet(pending)
         folders.rename(self.spark, pending, f"{self.path}/{first_offset:020d}-{label}")
 
+    def _appends(self) -> list[str]:
+        return [name for name in folders.entries(self.spark, self.path) if re.match(r"\d{20}-", name)]
+
     def _end_offset(self, appends: list[str]) -> int:
         """An offset above all that are in use; only the latest append is read to find it."""
         if appends:
@@ -147,13 +175,31 @@ class FolderTopic:
         return max(floor, highest or 0) + 1
 
 
+@dataclass(frozen=True)
+class BackupTopic:
+    """A topic's backup, from which batch jobs can read as from the topic itself."""
+
+    backup: Warehouse
+
+    def partition_ids(self) -> DataFrame:
+        """One row per partition that holds records."""
+        return self.read().select("partition_id").distinct()
+
+    def read(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
+        """The saved records, from ``start_offsets`` on in the partitions that have one."""
+        records = self.backup.read(TOPIC_BACKUP).drop(TOPIC_BACKUP.date_column)
+        return records.where(_unread(start_offsets)) if start_offsets else records
+
+
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(
     spark: SparkSession, location: str, name: str = DEFAULT_NAME, partitions: int = DEFAULT_PARTITIONS
-) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]``, or else in the folder ``location``."""
+) -> Topic | BackupTopic:
+    """The topic at ``kafka://host:port[,host:port]``, saved in ``backup:folder``, or in the folder ``location``."""
+    if location.startswith(BACKUP_PREFIX):
+        return BackupTopic(Warehouse(spark, location.removeprefix(BACKUP_PREFIX)))
     if location.startswith(KAFKA_SCHEME):
         return KafkaTopic(spark, location.removeprefix(KAFKA_SCHEME), name, partitions)
     return FolderTopic(spark, location, name, partitions)
@@ -189,10 +235,16 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def _unread(start_offsets: Mapping[int, int]) -> Column:
-    """The record is at or above its partition's start offset, or in a partition that has none."""
-    if len(start_offsets) > _MAX_PUSHED_PARTITIONS:
-        starts = ", ".join(f"{part:d}L, {start:d}L" for part, start in start_offsets.items())
-        return F.expr(f"(record_offset < map({starts})[partition_id]) IS NOT TRUE")
-    return F.expr(
-        " AND ".join(f"(partition_id != {part:d} OR record_offset >= {at:d})" for part, at in start_offsets.items())
+    """The record is at or above its partition's start offset, or in a partition that has none.
+
+    The exact test is a lookup, which Parquet cannot use. So partitions with similar offsets are also put into
+    a few bands, and each band's lowest offset skips the files that were read before.
+    """
+    by_offset = sorted(start_offsets, key=start_offsets.get)
+    bands = (
+        f"partition_id IN ({', '.join(f'{part:d}L' for part in band)}) AND record_offset >= {start_offsets[band[0]]:d}"
+        for band in batched(by_offset, math.ceil(len(by_offset) / _OFFSET_BANDS))
     )
+    may_be_unread = F.expr(" OR ".join([f"NOT {in_ranges('partition_id', runs_of(start_offsets))}", *bands]))
+    starts = ", ".join(f"{part:d}L, {start:d}L" for part, start in start_offsets.items())
+    return may_be_unread & F.expr(f"(record_offset < map({starts})[partition_id]) IS NOT TRUE")

@@ -4,7 +4,8 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ordermill.sources.tables import no_rows
 class Table:
     """An output table: its name, its columns as DDL, its key if it has one, and how it is stored.
 
-    A table is either replaced as a whole, or partitioned by a ``date_column``, or ``versioned``.
+    A table is either replaced or ``versioned``, and its files may be partitioned by a ``date_column``.
     """
 
     name: str
@@ -47,8 +48,12 @@ class Warehouse:
     root: str
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root.rstrip('/')}/{table.name}"
+        """The folder of the table's current content: for a replaced table, its latest complete generation."""
+        folder = self._folder(table)
+        if table.versioned:
+            return folder
+        generations = (f"{folder}/generation-{number}" for number in reversed(self._generations(table)))
+        return next((path for path in generations if folders.is_complete(self.spark, path)), f"{folder}/generation-0")
 
     def read(self, table: Table) -> DataFrame:
         """The table's current content."""
@@ -57,14 +62,18 @@ class Warehouse:
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return it as stored."""
-        self._write(table, rows, "static")
+        """Make ``rows`` the table's whole content, and return it as stored.
+
+        They go into a new generation, so readers keep the last good one until the write has succeeded.
+        """
+        generation = max(self._generations(table), default=0) + 1
+        _write(table.conform(rows), f"{self._folder(table)}/generation-{generation}", table.date_column)
         return self.read(table)
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Collection[date]) -> None:
         """Make each of ``dates`` hold exactly its share of ``rows``. Other dates' files are not touched."""
         with cached(table.conform(rows).where(F.col(table.date_column).isin(list(dates)))) as chosen:
-            self._write(table, chosen, "dynamic")
+            _write(chosen, self.path(table), table.date_column, overwrite="dynamic")
             filled = {day for (day,) in chosen.select(table.date_column).distinct().collect()}
         # A dynamic overwrite passes over dates that have no rows, and would leave their old ones.
         for day in set(dates) - filled:
@@ -76,16 +85,11 @@ class Warehouse:
         """A table that changes through appends or upserts."""
         return VersionedTable(self.spark, self.path(table), table)
 
-    def _write(self, table: Table, rows: DataFrame, overwrite: str) -> None:
-        rows = table.conform(rows)
-        if table.date_column is None:
-            rows.write.parquet(self.path(table), mode="overwrite")
-            return
-        # Rebalancing gives each date few files and still spreads a huge date over many tasks. Small dates
-        # are spread too, since creating a file takes time however little is in it.
-        writer = rows.hint("rebalance", table.date_column).write.option("partitionOverwriteMode", overwrite)
-        with unless_configured(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}):
-            writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
+    def _folder(self, table: Table) -> str:
+        return f"{self.root.rstrip('/')}/{table.name}"
+
+    def _generations(self, table: Table) -> list[int]:
+        return [number for (number,) in _numbered(folders.entries(self.spark, self._folder(table)), "generation")]
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Numbers of the complete versions, ascending."""
-        return self._numbers("version")
+        return self._complete_versions(folders.entries(self.spark, self.path))
 
     def next_version(self) -> int:
         """The number after the latest complete version."""
@@ -136,22 +140,33 @@ class VersionedTable:
         ``where`` and a semi-join with ``matching`` narrow the stored changes ahead of merging them,
         so each must treat a row and the change that ends it alike.
         """
-        return self._merge(before, where, matching).selectExpr(*self.table.columns)
+        rows = self._merge(self._cover(0, None if before is None else before - 1), where, matching)
+        return rows.where("NOT deleted").selectExpr(*self.table.columns)
 
     def compact(self) -> None:
-        """Store the current content as a snapshot, so that readers can skip all versions up to it.
+        """Merge all versions but the latest, which the rerun of an interrupted job may still replace."""
+        if settled := self.versions()[:-1]:
+            self.merge_versions(0, settled[-1])
+
+    def merge_versions(self, first: int, last: int) -> None:
+        """Store these versions, which must be final, as one snapshot that readers take in their place.
 
-        Rows stay clustered by the time of their last change, so filters on recent rows still skip files.
+        Rows stay sorted by the time of their last change, so filters on recent rows still skip files.
         """
-        versions = self.versions()
-        if versions and self._numbers("snapshot")[-1:] != versions[-1:]:
-            content = self._merge(versions[-1] + 1).repartitionByRange("changed_in", F.hash(*self.table.columns))
-            self._store(content, f"snapshot-{versions[-1]}")
-
-    def _merge(self, before: int | None, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
-        snapshots = self._numbers("snapshot", before)[-1:]
-        later = [number for number in self._numbers("version", before) if not snapshots or number > snapshots[0]]
-        names = [f"snapshot-{number}" for number in snapshots] + [f"version-{number}" for number in later]
+        names = self._cover(first, last)
+        if names and names != [f"snapshot-{first}-{last}"]:
+            rows = self._merge(names).where("true" if first else "NOT deleted")
+            if self.table.date_column is None:
+                rows = rows.repartitionByRange("changed_in", F.hash(*self.table.columns))
+                rows = rows.sortWithinPartitions("changed_in")
+            self._store(rows, f"snapshot-{first}-{last}")
+
+    def unmerged_versions(self) -> list[int]:
+        """The latest versions, back to the first that is not in a snapshot."""
+        unmerged = takewhile(lambda name: name.startswith("version"), self._cover(0, None))
+        return [number for (number,) in _numbered(list(unmerged), "version")]
+
+    def _merge(self, names: list[str], where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
         rows = self._load(names)
         if where is not None:
             rows = rows.where(where)
@@ -159,27 +174,57 @@ class VersionedTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         if self.table.key and len(names) > 1:
             rows = first_per_key(rows, hash_first(*self.table.key), [F.desc("changed_in"), "deleted"])
-        return rows.where("NOT deleted")
-
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        """Numbers of the versions or snapshots, ascending, up to the last one that is complete."""
-        named = (name.partition("-") for name in folders.entries(self.spark, self.path))
-        numbers = sorted(int(number) for prefix, _, number in named if prefix == kind)
-        numbers = [number for number in numbers if before is None or number < before]
-        while numbers and not folders.is_complete(self.spark, f"{self.path}/{kind}-{numbers[-1]}"):
+        return rows
+
+    def _cover(self, first: int, last: int | None) -> list[str]:
+        """The few complete folders that together hold these versions once, latest first."""
+        entries, names, covered_from = folders.entries(self.spark, self.path), [], None
+        snapshots = _numbered(entries, "snapshot")
+        for version in reversed(self._complete_versions(entries, last)):
+            if version >= first and (covered_from is None or version < covered_from):
+                starts = (start for start, end in snapshots if start >= first and end == version)
+                start = next((start for start in starts if self._is_complete(f"snapshot-{start}-{version}")), None)
+                names.append(f"version-{version}" if start is None else f"snapshot-{start}-{version}")
+                covered_from = start
+        return names
+
+    def _complete_versions(self, entries: list[str], last: int | None = None) -> list[int]:
+        numbers = [number for (number,) in _numbered(entries, "version") if last is None or number <= last]
+        while numbers and not self._is_complete(f"version-{numbers[-1]}"):
             numbers.pop()
         return numbers
 
+    def _is_complete(self, name: str) -> bool:
+        return folders.is_complete(self.spark, f"{self.path}/{name}")
+
     def _store(self, rows: DataFrame, name: str) -> None:
-        # Some clusters turn off the marker by which readers know that a folder is complete.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}", mode="overwrite")
+        _write(rows, f"{self.path}/{name}", self.table.date_column, overwrite="static")
 
     def _load(self, names: list[str]) -> DataFrame:
         schema = f"{self.table.schema}, deleted boolean, changed_in bigint"
-        if not names:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        reader, paths = self.spark.read.schema(schema), [f"{self.path}/{name}" for name in names]
+        if paths and self.table.date_column is None:
+            return reader.parquet(*paths)
+        # Spark reads only one partitioned folder at a time.
+        return reduce(DataFrame.unionByName, map(reader.parquet, paths), no_rows(self.spark, schema))
+
+
+def _numbered(names: list[str], kind: str) -> list[tuple[int, ...]]:
+    """The numbers in the folder names of one kind, ascending."""
+    parts = (name.split("-") for name in names)
+    return sorted(tuple(map(int, numbers)) for prefix, *numbers in parts if prefix == kind)
+
+
+def _write(rows: DataFrame, path: str, date_column: str | None, overwrite: str | None = None) -> None:
+    # Rebalancing gives each date few files and still spreads a huge date over many tasks. Small dates
+    # are spread too, since creating a file takes time however little is in it.
+    writer = rows.hint("rebalance", date_column).write.partitionBy(date_column) if date_column else rows.write
+    spreading = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"} if date_column else {}
+    if overwrite:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    with unless_configured(rows.sparkSession, spreading):
+        # Some clusters turn off the marker by which readers know that a folder is complete.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
 def scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:

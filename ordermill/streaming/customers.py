@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import total
+from ordermill.operators.events import valid_events
 from ordermill.operators.joins import broadcast_if_small
-from ordermill.operators.orders import archive_orders
+from ordermill.operators.orders import TOPIC_PRECEDENCE, archive_orders, normalize_orders
 from ordermill.session import checkpoint
+from ordermill.sources import folders
 from ordermill.sources.catalog import CUSTOMER_LEDGER, HISTORY_ORDERS, LIVE_CUSTOMERS
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import VersionedTable, Warehouse
-from ordermill.streaming.changes import leading_orders, record_leaders
+from ordermill.streaming.changes import leading_copies, record_leaders
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 
-def _as_totals(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr(
-        "customer_id", "event_time AS first_seen", "event_time AS last_seen", "1L AS order_count", "price AS revenue"
-    )
+def _as_totals(orders: DataFrame, sign: int = 1) -> DataFrame:
+    times = ("event_time AS first_seen", "event_time AS last_seen")
+    return orders.selectExpr("customer_id", *times, f"{sign}L AS order_count", f"{sign} * price AS revenue")
 
 
 def _combine(partial_totals: DataFrame) -> DataFrame:
@@ -34,41 +35,47 @@ def _combine(partial_totals: DataFrame) -> DataFrame:
 def _update_customers(customers: VersionedTable, ledger: VersionedTable, version: int) -> None:
     """Upsert the customers whom one version of the ledger touches.
 
-    New orders are added to the stored totals. A first or last time cannot be taken back like a sum,
-    so the few customers who lost an order are recounted from their history and the ledger.
+    Orders are added to the stored totals or taken from them. A first or last time cannot be taken back like
+    a sum, so the few customers who lose their very first or last order are recounted from the ledger.
     """
     changes = ledger.changes(version)
-    stored = customers.read(before=version, matching=changes.select("customer_id").distinct())
-    parts = stored.unionByName(_as_totals(changes))
-    losers = changes.where("deleted").select("customer_id").distinct()
-    if version > 1 and not losers.isEmpty():
-        parts = (
-            parts.join(losers, "customer_id", "left_anti")
-            .unionByName(customers.read(before=1, matching=losers))
-            .unionByName(_as_totals(ledger.read(matching=losers)))
-            .unionByName(losers, allowMissingColumns=True)
-        )
+    gained, lost = changes.where("NOT deleted"), changes.where("deleted")
+    parts = _as_totals(gained)
+    if version > 1:
+        touched = broadcast_if_small(changes.select("customer_id").distinct())
+        parts = checkpoint(_combine(parts.union(customers.read(before=version, matching=touched))))
+        at_an_end = lost.join(parts, "customer_id").where("event_time IN (first_seen, last_seen)")
+        recounted = checkpoint(at_an_end.select("customer_id").distinct())
+        parts = parts.union(_as_totals(lost, -1))
+        if not recounted.isEmpty():
+            parts = (
+                parts.join(recounted, "customer_id", "left_anti")
+                .unionByName(_as_totals(ledger.read(matching=broadcast_if_small(recounted))))
+                .unionByName(recounted, allowMissingColumns=True)
+            )
     customers.write(_combine(parts), version, deleted=F.isnull("order_count"))
 
 
 def start_customer_totals(archive: DataFrame, topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Load the archive's customers once, then add the topic's orders that it lacks."""
-    customers = warehouse.versioned(LIVE_CUSTOMERS)
-    if not customers.versions():
-        history = warehouse.replace(HISTORY_ORDERS, archive_orders(archive))
-        customers.write(_combine(_as_totals(history)), 0)
-    leaders = leading_orders(topic.stream(), CUSTOMER_LEDGER)
-    ledger = warehouse.versioned(CUSTOMER_LEDGER)
+    """Load the archive's customers once, then add the topic's orders that it lacks.
+
+    The archive's orders are stored at the first start and enter the stream once, as copies that outrank any
+    on the topic. From then on the state knows their ids, and the history is not read again.
+    """
+    spark = warehouse.spark
+    if not folders.is_complete(spark, warehouse.path(HISTORY_ORDERS)):
+        warehouse.replace(HISTORY_ORDERS, archive_orders(archive))
+    history = spark.readStream.schema(HISTORY_ORDERS.schema).parquet(warehouse.path(HISTORY_ORDERS))
+    live = HISTORY_ORDERS.conform(normalize_orders(valid_events(topic.stream())), *TOPIC_PRECEDENCE)
+    # The history has nulls in place of a topic position, and nulls sort first.
+    leaders = leading_copies(live.unionByName(history, allowMissingColumns=True), ["order_id"], TOPIC_PRECEDENCE)
+    ledger, customers = warehouse.versioned(CUSTOMER_LEDGER), warehouse.versioned(LIVE_CUSTOMERS)
 
     def store(batch: DataFrame, version: int) -> None:
-        batch = checkpoint(batch)
-        # Looking the batch up in the history only scans it, where a direct anti-join would shuffle it.
-        order_ids = broadcast_if_small(batch.select("order_id"))
-        counted_before = warehouse.read(HISTORY_ORDERS).join(order_ids, "order_id", "left_semi")
-        record_leaders(ledger, batch.join(counted_before, "order_id", "left_anti"), version)
+        record_leaders(ledger, batch, version)
         _update_customers(customers, ledger, version)
 
-    return run.start(leaders, store, ledger)
+    return run.start(leaders, store, ledger, customers)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

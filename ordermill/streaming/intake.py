@@ -13,7 +13,6 @@ from ordermill.sources.catalog import LIVE_RECEIPTS
 from ordermill.sources.tables import read_table, stream_input
 from ordermill.sources.topic import FolderTopic, Topic, published_records
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import leading_copies
 from ordermill.streaming.runner import StreamRun, run_with_restart, scratch_run
 
 
@@ -21,7 +20,8 @@ def start_intake(requests: DataFrame, topic: Topic, warehouse: Warehouse, run: S
     """Publish an event for each readable request and store a receipt for every request, each once.
 
     If a micro-batch is repeated, a folder topic recognises it by its label. A broker gets its records
-    again, under the same order ids, and readers drop them as they do any redelivery.
+    again, under the same order ids, and readers drop them as they do any redelivery. State holds the
+    request ids and nothing else.
     """
     receipts = warehouse.versioned(LIVE_RECEIPTS)
     stream_label = hashlib.sha256(run.checkpoint.encode()).hexdigest()[:16]
@@ -31,7 +31,7 @@ def start_intake(requests: DataFrame, topic: Topic, warehouse: Warehouse, run: S
         topic.append(key_order_records(answers.where(f"status = {CREATED}")), f"{stream_label}-{version}")
         receipts.write(answers, version)
 
-    return run.start(leading_copies(requests, ["request_id"]), store, receipts)
+    return run.start(requests.dropDuplicates(["request_id"]), store, receipts)
 
 
 def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live monitoring of the topic's quality and of the service's deliveries."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,14 @@ from ordermill.operators.joins import join_per_key
 from ordermill.operators.logs import LINE_KEY, trace_events
 from ordermill.operators.violations import violation_shares, with_breach
 from ordermill.session import checkpoint
-from ordermill.sources.catalog import DAILY_RULE_ALERTS, DELIVERY_MATCHES, SEEN_RECORDS, SEND_HEALTH, UNCONFIRMED_ORDERS
+from ordermill.sources.catalog import (
+    DAILY_RULE_ALERTS,
+    DELIVERY_MATCHES,
+    SEEN_RECORDS,
+    SEND_HEALTH,
+    UNCONFIRMED_ORDERS,
+    WAITING_SENDS,
+)
 from ordermill.sources.tables import read_table, stream_table
 from ordermill.sources.topic import PRODUCER_SETTINGS, Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
@@ -40,7 +49,8 @@ def start_unconfirmed_alerts(lines: DataFrame, warehouse: Warehouse, run: Stream
 
     An alert is raised in the micro-batch that brings the 201, without waiting for later lines to show
     that time has passed, because a service that has hung writes none. An acknowledgement that turns
-    up afterwards withdraws the alert, or updates it if it was too late.
+    up afterwards withdraws the alert, or updates it if it was too late. ``current_alerts`` tells the
+    alerts that are merely provisional from those on which to act.
     """
     alerts = warehouse.versioned(UNCONFIRMED_ORDERS)
     requests = (
@@ -73,13 +83,22 @@ def start_unconfirmed_alerts(lines: DataFrame, warehouse: Warehouse, run: Stream
     return run.start(requests, store, alerts)
 
 
+def current_alerts(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
+    """The open alerts. One ``is_provisional`` while its request is silent but may still be acknowledged in time."""
+    waited_ms = F.unix_millis(F.lit(now) if now else F.current_timestamp()) - F.unix_millis("accepted_at")
+    is_provisional = (F.col("final_state") == "silent") & (waited_ms <= DELIVERY_TIMEOUT_MILLIS)
+    return warehouse.read(UNCONFIRMED_ORDERS).withColumn("is_provisional", is_provisional)
+
+
 def start_delivery_matching(lines: DataFrame, topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Check that each acknowledged send is on the topic: at its position, under its key, at about its time.
 
     Either side may come first, by any delay. A join of the two streams would have to hold both in its
-    state for ever; instead each is stored, and what is new is matched with the other's rows of that time.
+    state for ever. Instead the records and the few unmatched sends are stored by slots of time, and what is
+    new is matched with the slots around its own.
     """
     results, seen_records = warehouse.versioned(DELIVERY_MATCHES), warehouse.versioned(SEEN_RECORDS)
+    unmatched = warehouse.versioned(WAITING_SENDS)
     place = ["partition_id", "record_offset", "record_key"]
     sends = trace_events(lines, ["sent"]).selectExpr(
         *LINE_KEY, "order_id", *place[:2], "binary(order_id) AS record_key", "unix_micros(logged_at) AS logged_us"
@@ -87,29 +106,28 @@ def start_delivery_matching(lines: DataFrame, topic: Topic, warehouse: Warehouse
     records = topic.stream().selectExpr(*place, "unix_micros(record_time) AS sent_us")
 
     def store(news: DataFrame, version: int) -> None:
-        news = checkpoint(news)
+        news = checkpoint(news.withColumn("slot", F.expr(f"coalesce(sent_us, logged_us) DIV {CLOCK_TOLERANCE_MICROS}")))
         new_records = news.where("sent_us IS NOT NULL")
         seen_records.write(new_records, version)
-        waiting = results.read(before=version, where=_around("logged_us", new_records, "sent_us"))
-        new_sends = news.where("logged_us IS NOT NULL").select(*sends.columns)
-        to_match = new_sends.union(waiting.where("NOT matched").select(*sends.columns))
-        candidates = seen_records.read(where=_around("sent_us", to_match, "logged_us"))
+        waiting = unmatched.read(before=version, where=_in_slots_around(new_records))
+        to_match = WAITING_SENDS.conform(news.where("logged_us IS NOT NULL")).union(waiting)
+        candidates = seen_records.read(where=_in_slots_around(to_match)).drop("slot")
         outcomes = join_per_key(to_match.distinct(), candidates, place, "left").selectExpr(
             "*",
             f"(abs(logged_us - sent_us) <= {CLOCK_TOLERANCE_MICROS}) IS TRUE AS matched",
             "if(matched, floor(logged_us / 1000.0) - floor(sent_us / 1000.0), NULL) AS ack_delay_ms",
         )
+        outcomes = checkpoint(outcomes)
+        unmatched.swap(waiting, outcomes.where("NOT matched"), version)
         results.write(outcomes, version)
 
-    return run.start(sends.unionByName(records, allowMissingColumns=True), store, seen_records)
+    return run.start(sends.unionByName(records, allowMissingColumns=True), store, seen_records, unmatched, results)
 
 
-def _around(column: str, rows: DataFrame, their_time: str) -> Column:
-    """``column`` is within the clock tolerance of the span of ``rows``; Parquet skips the files that are not."""
-    first, last = rows.agg(F.min(their_time), F.max(their_time)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(column).between(first - CLOCK_TOLERANCE_MICROS, last + CLOCK_TOLERANCE_MICROS)
+def _in_slots_around(rows: DataFrame) -> Column:
+    """The ``slot`` is one of those of ``rows`` or next to one; Parquet skips the files that have none of them."""
+    slots = {slot + step for (slot,) in rows.select("slot").distinct().collect() for step in (-1, 0, 1)}
+    return F.col("slot").isin(sorted(slots))
 
 
 def current_matches(warehouse: Warehouse) -> DataFrame:

@@ -5,52 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import total
-from ordermill.operators.events import EVENT_COLUMNS, check_events, split_checked, valid_events
-from ordermill.operators.orders import TOPIC_PRECEDENCE, explode_order_items, normalize_orders
-from ordermill.session import checkpoint
+from ordermill.operators.events import valid_events
+from ordermill.operators.orders import explode_order_items, normalize_orders
 from ordermill.sources.catalog import DISTINCT_ORDERS, LIVE_ORDER_ITEMS, LIVE_ORDERS, LIVE_QUARANTINE
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import FolderTopic, Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import leading_copies, record_leaders
+from ordermill.streaming.changes import record_leaders, records_and_verdicts, split_verdicts
 from ordermill.streaming.runner import StreamRun, run_with_restart, scratch_run
 
 
 def start_deduplication(topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Append the first valid copy of each order, and drop its repeats however much later they come."""
+    """Append the first valid copy of each order, and drop its repeats however much later they come.
+
+    State holds the order ids and nothing else.
+    """
     output = warehouse.versioned(DISTINCT_ORDERS)
     orders = DISTINCT_ORDERS.conform(normalize_orders(valid_events(topic.stream())))
-    return run.start(leading_copies(orders, ["order_id"]), output.write, output)
+    return run.start(orders.dropDuplicates(["order_id"]), output.write, output)
 
 
 def start_fact_upserts(topic: Topic, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep the order and item facts current, and quarantine each bad record once.
 
-    A copy with an earlier event time replaces the stored order and all its items. Bad records pass
-    through the same stream, each under a key of its own, so the topic is read and parsed only once.
+    A copy with an earlier event time replaces the stored order and all its items.
     """
     ledger = warehouse.versioned(LIVE_ORDERS)
     items, quarantine = warehouse.versioned(LIVE_ORDER_ITEMS), warehouse.versioned(LIVE_QUARANTINE)
-    checked = check_events(topic.stream()).selectExpr(
-        "if(reasons IS NULL, order_id, concat(partition_id, ':', record_offset)) AS identity",
-        "partition_id",
-        "record_offset",
-        *(f"if(reasons IS NULL, {name}, NULL) AS {name}" for name in EVENT_COLUMNS),
-        *(
-            f"if(reasons IS NULL, NULL, {name}) AS {name}"
-            for name in ("topic", "record_key", "record_value", "record_time")
-        ),
-        "reasons",
-    )
 
-    def store(leaders: DataFrame, version: int) -> None:
-        leaders = checkpoint(leaders)
-        valid, rejected = split_checked(leaders)
+    def store(batch: DataFrame, version: int) -> None:
+        leaders, rejected = split_verdicts(batch)
         quarantine.write(rejected, version)
-        changes = record_leaders(ledger, normalize_orders(valid), version)
-        items.write(explode_order_items(changes), version, deleted=F.col("deleted"))
+        items.write(explode_order_items(record_leaders(ledger, leaders, version)), version, deleted=F.col("deleted"))
 
-    return run.start(leading_copies(checked, ["identity"], TOPIC_PRECEDENCE), store, quarantine)
+    return run.start(records_and_verdicts(topic.stream()), store, quarantine, ledger, items)
 
 
 def stream_deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def start_resubmission_flags(topic: Topic, warehouse: Warehouse, run: StreamRun)
         record_leaders(ledger, batch, version)
         _update_flags(flags, ledger, version)
 
-    return run.start(leaders, store, ledger)
+    return run.start(leaders, store, ledger, flags)
 
 
 def current_flags(warehouse: Warehouse) -> DataFrame:

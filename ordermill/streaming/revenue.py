@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.dates import DAY_SECONDS
+from ordermill.plans.steps import update_totals
 from ordermill.sources.catalog import CLOSED_DAYS, CLOSING_LEDGER, LATE_ORDERS, LIVE_DAILY_REVENUE, REVENUE_LEDGER
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import leading_orders, record_leaders, update_totals
+from ordermill.streaming.changes import leading_orders, record_leaders
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 CLOSING_DELAY_SECONDS = 600
@@ -23,7 +24,7 @@ def start_daily_revenue(topic: Topic, warehouse: Warehouse, run: StreamRun) -> S
     def store(batch: DataFrame, version: int) -> None:
         update_totals(daily, record_leaders(ledger, batch, version), version, {"order_count": "1", "revenue": "price"})
 
-    return run.start(leaders, store, ledger)
+    return run.start(leaders, store, ledger, daily)
 
 
 def start_day_closing(
@@ -51,7 +52,7 @@ def start_day_closing(
         update_totals(days, changes, version, measures)
         late_orders.write(changes.where("is_late"), version, deleted=F.col("deleted"))
 
-    return run.start(leaders, store, ledger)
+    return run.start(leaders, store, ledger, days, late_orders)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Starting streaming jobs, and running them over stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import scratch_folder, unless_configured
+from ordermill.session import configured, scratch_folder, unless_configured
 from ordermill.sources import folders
 from ordermill.sources.warehouse import VersionedTable, Warehouse
 
@@ -19,45 +19,69 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a job keeps its checkpoint, and how often it looks for input, as in '1 minute'.
 
-    Without an ``interval`` the job works off the input that is there and stops.
+    Without an ``interval`` the job works off the input that is there and stops. ``state_partitions`` is fixed
+    for the life of the checkpoint. It defaults to the session's shuffle partitions, and only in a local
+    session that sets none to the number of cores.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
+    merge_every: int = 16
 
     def start(
-        self, changes: DataFrame, store: Callable[[DataFrame, int], None], output: VersionedTable
+        self, changes: DataFrame, store: Callable[[DataFrame, int], None], *outputs: VersionedTable
     ) -> StreamingQuery:
         """Hand each micro-batch of ``changes`` to ``store``, with the table version that it must write.
 
         Spark repeats an interrupted micro-batch with the same rows and number, so writing versions by
         that number stores everything exactly once. Version 0 is left for initial content. A new
-        checkpoint would count from the start again, and is refused if ``output`` is further on.
+        checkpoint would count from the start again, and is refused if the ``outputs`` are further on.
 
         Every use of a micro-batch runs its state update again, and caching does not prevent that within
         a self-join. A ``store`` that needs the rows more than once must ``checkpoint`` them first.
         """
         spark = changes.sparkSession
-        if output.next_version() > 1 and not folders.exists(spark, f"{self.checkpoint}/offsets"):
-            raise RuntimeError(f"{output.path} was not written from the checkpoint {self.checkpoint}")
+        if outputs[0].next_version() > 1 and not folders.exists(spark, f"{self.checkpoint}/offsets"):
+            raise RuntimeError(f"{outputs[0].path} was not written from the checkpoint {self.checkpoint}")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._merge_versions(outputs, batch_id)
+            store(batch, batch_id + 1)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             changes.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
+            .foreachBatch(handle)
         )
-        # Nothing merges state partitions at run time, so there is one per core instead of Spark's 200.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with unless_configured(spark, STATE_DEFAULTS | partitions):
+        defaults = dict(STATE_DEFAULTS)
+        if spark.sparkContext.master.startswith("local"):
+            defaults[_PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+        chosen = {_PARTITIONS_SETTING: str(self.state_partitions)} if self.state_partitions else {}
+        with configured(spark, chosen), unless_configured(spark, defaults):
             return writer.start()
 
+    def _merge_versions(self, outputs: Sequence[VersionedTable], last: int) -> None:
+        """Merge the versions up to ``last``, which are final by now, in blocks of growing size.
+
+        Like the digits of a counter, ``merge_every`` blocks of one size make one of the next. Both the
+        folders that a read opens and the times that a row is rewritten grow only with the logarithm of ``last``.
+        """
+        span = 1
+        while last and last % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        for output in outputs if span > 1 else ():
+            output.merge_versions(last - span + 1, last)
+
 
 def scratch_run(spark: SparkSession, purpose: str) -> tuple[Warehouse, StreamRun]:
     """A new warehouse and checkpoint in the shared scratch folder."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.dedup import top_per_key
+from ordermill.plans.steps import update_totals
 from ordermill.sources.catalog import TRENDING_LEDGER, TRENDING_PRODUCTS, WINDOW_UNITS
 from ordermill.sources.topic import Topic, stored_topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.changes import leading_orders, record_leaders, update_totals
+from ordermill.streaming.changes import record_leaders, records_and_verdicts, split_verdicts
 from ordermill.streaming.runner import StreamRun, scratch_run
 
 
@@ -16,13 +17,13 @@ def start_trending_products(
     topic: Topic, warehouse: Warehouse, run: StreamRun, top: int = 5, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
     """Keep each product's units per sliding window, and rank anew the windows that a micro-batch touches."""
-    leaders = leading_orders(topic.stream(), TRENDING_LEDGER)
     ledger = warehouse.versioned(TRENDING_LEDGER)
     units, ranking = warehouse.versioned(WINDOW_UNITS), warehouse.versioned(TRENDING_PRODUCTS)
 
     def store(batch: DataFrame, version: int) -> None:
+        leaders, _ = split_verdicts(batch)
         changes = (
-            record_leaders(ledger, batch, version)
+            record_leaders(ledger, leaders, version)
             .withColumn("window", F.window("event_time", length, slide))
             .withColumn("window_ms", F.unix_millis("window.start"))
         )
@@ -37,7 +38,7 @@ def start_trending_products(
         outdated = ranking.read(before=version, where=F.unix_millis("window_start").isin(windows))
         ranking.swap(outdated, ranks, version)
 
-    return run.start(leaders, store, ledger)
+    return run.start(records_and_verdicts(topic.stream()), store, ledger, units, ranking)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from ordermill.plans.date_loads import rebuild_dates, run_loads
 from ordermill.plans.files import curate_files
 from ordermill.plans.incremental import load_unread_records
+from ordermill.plans.maintenance import compact_tables
 from ordermill.plans.quality_gates import check_stored_days, check_topic_rules
 from ordermill.plans.quarantine import replay_quarantine, split_topic
 from ordermill.plans.revenue import load_daily_revenue
@@ -87,7 +88,7 @@ def test_both_file_formats_give_the_same_typed_events(spark, tmp_path):
         scan_order_files(spark, data_dir, "csv")
 
 
-def test_interrupted_topic_load_is_redone_without_loss_or_repeats(spark, tmp_path, warehouse):
+def test_interrupted_topic_load_is_redone_after_a_compaction_without_loss_or_repeats(spark, tmp_path, warehouse):
     commits = [
         {
             "commit_id": number,
@@ -109,6 +110,7 @@ def test_interrupted_topic_load_is_redone_without_loss_or_repeats(spark, tmp_pat
 
     with crash_on_write(catalog.READER_POSITIONS), pytest.raises(SimulatedCrash):
         load()
+    compact_tables(warehouse)
     add_rows(data_dir, "order_topic", [record(5, event())])
     assert load() == [(0, 2, 3, 6), (1, 7, 1, 8)]
     assert load() == [(0, 6, 0, 6), (1, 8, 0, 8)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.incremental import load_history, merge_topic_orders
 from ordermill.plans.maintenance import write_warehouse
-from ordermill.sources.catalog import DAILY_REVENUE, MERGED_ORDERS
+from ordermill.sources.catalog import DAILY_REVENUE, FACT_ORDER_ITEMS, FACT_ORDERS, MERGED_ORDERS
 from ordermill.sources.relational import Database, RelationalTable
 from ordermill.sources.tables import INPUT_SCHEMAS, no_rows, read_table
 from ordermill.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, stored_topic, to_kafka
@@ -93,19 +93,53 @@ def test_exporting_twice_adds_no_rows(spark, warehouse, database):
     ]
 
 
+def test_export_carries_deletions_and_keeps_ids_apart_that_differ_in_trailing_spaces(spark, warehouse, database):
+    table = Table("visits", "customer_id string, visits int", key=("customer_id",))
+    for rows in ([("C", 1), ("C ", 2), ("", 3), ("x" * 5_000, 4)], [("C ", 5), (" ", 6)]):
+        warehouse.replace(table, spark.createDataFrame(rows, table.schema))
+        write_warehouse(warehouse, table, database)
+        assert values_of(database.table(table).read(), "customer_id", "visits") == sorted(rows)
+
+
+def test_postgresql_gets_unlimited_text_and_natural_keys(spark):
+    items = RelationalTable(Database(spark, "jdbc:postgresql://db.invalid/shop"), FACT_ORDER_ITEMS)
+    definition = items.definition({"order_id": FACT_ORDERS})
+    assert '"customer_id" TEXT' in definition and "VARCHAR" not in definition
+    assert definition.endswith('PRIMARY KEY ("order_id", "line_no"), FOREIGN KEY ("order_id") REFERENCES fact_orders)')
+
+
+def test_failed_replacement_leaves_the_last_good_table(spark, warehouse):
+    table = Table("counts", "sku int, units int")
+    warehouse.replace(table, stock(spark, (1, 10)))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace(table, spark.range(9).selectExpr("id AS sku", "if(id = 8, raise_error('lost'), 0) AS units"))
+    assert values_of(warehouse.read(table), "units") == [10]
+    assert values_of(warehouse.replace(table, stock(spark, (2, 20))), "units") == [20]
+
+
+def test_merged_range_of_versions_keeps_its_deletions(spark, warehouse):
+    table = warehouse.versioned(STOCK)
+    for rows in ([(1, 10), (2, 20)], [(1, 0)], [(3, 30)]):
+        table.write(stock(spark, *rows), deleted=F.col("units") == 0)
+    table.merge_versions(2, 3)
+    assert values_of(table.read(), "units") == [20, 30]
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"version-1", "snapshot-2-3"}
+
+
 def test_versions_can_be_rewritten_read_as_of_and_compacted(spark, warehouse):
     table = warehouse.versioned(STOCK)
     table.write(stock(spark, (1, 10), (2, 20), (3, 30)), 1)
     table.write(stock(spark, (9, 90)), 2)
     table.swap(stock(spark, (1, 10), (2, 20)), stock(spark, (2, 21)), 2)
+    table.write(stock(spark, (8, 80)))
     table.compact()
-    table.write(stock(spark, (3, 0), (4, 40)), deleted=F.col("units") == 0)
+    table.write(stock(spark, (3, 0), (4, 40)), 3, deleted=F.col("units") == 0)
 
     assert table.versions() == [1, 2, 3]
     assert values_of(table.read(before=2), "units") == [10, 20, 30]
     assert values_of(table.read(before=3), "units") == [21, 30]
     assert values_of(table.read(), "units") == [21, 40]
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-2", "version-3"}
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-0-2", "version-3"}
 
 
 def test_versions_count_on_a_cluster_that_writes_no_success_markers(spark, warehouse):

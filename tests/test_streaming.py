@@ -15,7 +15,7 @@ from ordermill.sources.tables import read_table
 from ordermill.sources.topic import stored_topic
 from ordermill.sources.warehouse import Table
 from ordermill.streaming.customers import start_customer_totals
-from ordermill.streaming.monitoring import current_health, current_matches
+from ordermill.streaming.monitoring import current_alerts, current_health, current_matches
 from ordermill.streaming.orders import orders_with_item_totals, stream_deduplicate_orders
 from ordermill.streaming.resubmissions import current_flags
 from ordermill.streaming.revenue import start_daily_revenue
@@ -182,6 +182,9 @@ def test_unconfirmed_alerts_are_raised_then_updated_or_withdrawn(warehouse, tmp_
     drill = Drill(warehouse, tmp_path, "stream-unconfirmed", ["intake_logs"])
     drill.deliver(intake_logs=[created(1, "a"), created(2, "b")])
     assert alerts() == [("a", "silent"), ("b", "silent")]
+    for seconds, is_provisional in [(120, True), (121, False)]:
+        open_alerts = current_alerts(warehouse, NOON + timedelta(seconds=seconds))
+        assert values_of(open_alerts, "is_provisional") == [is_provisional] * 2
     drill.deliver(intake_logs=[sent(3, "a", timedelta(seconds=120)), sent(4, "b", timedelta(seconds=120.000001))])
     assert alerts() == [("b", "sent_late")]
 
@@ -251,7 +254,8 @@ def test_state_is_updated_once_per_batch_however_often_the_batch_is_used(spark,
         add_rows(data_dir, "order_topic", [record(offset, value)])
         query = start_customer_totals(archive, topic, warehouse, StreamRun(str(tmp_path / "checkpoint")))
         query.awaitTermination()
-        assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+        # The first batch also brings the one order of the history.
+        assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [2 - offset]
 
 
 def test_new_checkpoint_is_refused_for_a_table_that_is_further_on(spark, warehouse, tmp_path):
