@@ -5,19 +5,22 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.plans.accumulation import add_retained_records
 from ordermill.plans.date_loads import rebuild_dates, run_loads
 from ordermill.plans.files import curate_files
+from ordermill.plans.gated_load import load_passed_batches
 from ordermill.plans.incremental import load_history, load_unread_records, merge_topic_orders
 from ordermill.plans.intake import ingest_requests, publish_archive, run_order_chain
 from ordermill.plans.maintenance import compact_tables, write_warehouse
 from ordermill.plans.quality_gates import check_stored_days, check_topic_rules
 from ordermill.plans.quarantine import replay_quarantine, split_topic
+from ordermill.plans.relational_sync import sync_star_schema
 from ordermill.plans.revenue import load_daily_revenue
 from ordermill.plans.star_schema import build_star_schema
 from ordermill.plans.steps import LoadCounts
@@ -31,9 +34,11 @@ from ordermill.sources.tables import read_input, stream_input
 from ordermill.sources.topic import DEFAULT_NAME, DEFAULT_PARTITIONS, open_topic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import monitoring
+from ordermill.streaming.backup import merge_backup_files, start_topic_backup
 from ordermill.streaming.customers import start_customer_totals
 from ordermill.streaming.intake import start_intake
 from ordermill.streaming.orders import start_deduplication, start_fact_upserts
+from ordermill.streaming.relational import start_relational_feed
 from ordermill.streaming.resubmissions import start_resubmission_flags
 from ordermill.streaming.revenue import start_daily_revenue, start_day_closing
 from ordermill.streaming.runner import StreamRun
@@ -45,23 +50,29 @@ JOBS = {
     "order-chain": run_order_chain,
     "curate": curate_files,
     "daily-revenue": load_daily_revenue,
+    "accumulate-revenue": add_retained_records,
     "quarantine": split_topic,
     "replay-quarantine": replay_quarantine,
     "resume-load": load_unread_records,
     "load-history": load_history,
     "merge": merge_topic_orders,
     "build-warehouse": build_star_schema,
+    "sync-warehouse": sync_star_schema,
     "rebuild-dates": rebuild_dates,
     "run-loads": run_loads,
     "check-days": check_stored_days,
+    "gated-load": load_passed_batches,
     "check-rules": check_topic_rules,
     "trace": load_request_traces,
     "sales-report": warehouse_sales,
     "export": write_warehouse,
     "compact": compact_tables,
+    "merge-backup": merge_backup_files,
+    "stream-backup": start_topic_backup,
     "stream-intake": start_intake,
     "stream-deduplicate": start_deduplication,
     "stream-facts": start_fact_upserts,
+    "stream-database": start_relational_feed,
     "stream-revenue": start_daily_revenue,
     "stream-day-closing": start_day_closing,
     "stream-customers": start_customer_totals,
@@ -73,6 +84,9 @@ JOBS = {
     "stream-send-health": monitoring.start_send_health,
 }
 
+# These commands end with a failure status if their result has such a row, so that a scheduler stops.
+_FAILED_DAY = {"check-days": "NOT passed", "gated-load": "status = 'held'"}
+
 # Job parameters that take an input table; streaming jobs get those of the second kind as streams.
 _STORED_INPUTS = {
     "archive": "order_archive",
@@ -84,6 +98,16 @@ _ARRIVING_INPUTS = {"requests": "order_requests", "lines": "intake_logs"}
 _INPUTS = _STORED_INPUTS | _ARRIVING_INPUTS
 
 
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """The parameters that become options; keyword-only ones are for callers in Python."""
+    return [one for one in inspect.signature(job).parameters.values() if one.kind is not one.KEYWORD_ONLY]
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Declare the options from which ``_argument`` makes one of a job's arguments."""
     flag = f"--{parameter.name.replace('_', '-')}"
@@ -91,10 +115,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case name if name in _INPUTS:
             command.add_argument(flag, required=True, help=f"Parquet with the columns of {_INPUTS[name]}")
         case "topic":
-            command.add_argument(flag, required=True, help="kafka://host:port, or a folder standing in for the topic")
+            command.add_argument(flag, required=True, help="kafka://host:port, backup:FOLDER or a topic folder")
             command.add_argument("--topic-name", default=DEFAULT_NAME)
             command.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
-        case "warehouse" | "input_folder":
+        case "warehouse" | "backup" | "input_folder":
             command.add_argument(flag, required=True, metavar="FOLDER")
         case "database" | "target":
             also = ", or a warehouse folder" if parameter.name == "target" else ""
@@ -104,6 +128,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(flag, required=True, choices=[name for name, table in TABLES.items() if table.key])
         case "dates":
             command.add_argument(flag, required=True, nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+        case "stored_before":
+            command.add_argument(flag, type=_instant, metavar="TIME", help="ISO 8601, by default in UTC")
         case "by":
             command.add_argument(flag, required=True, nargs="+", choices=ATTRIBUTES)
         case "top":
@@ -113,6 +139,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(
                 "--interval", help="such as '1 minute'; without it the job stops when it has caught up"
             )
+            command.add_argument("--state-partitions", type=int, help="fixed at the first start from a checkpoint")
         case _:
             default = parameter.default
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
@@ -124,7 +151,7 @@ def _add_output(command: argparse.ArgumentParser) -> None:
 
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
     if name == "run":
-        return StreamRun(options.checkpoint, options.interval)
+        return StreamRun(options.checkpoint, options.interval, options.state_partitions)
     value = getattr(options, name)
     match name:
         case _ if name in _INPUTS:
@@ -132,7 +159,7 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
             return read(spark, value, _INPUTS[name])
         case "topic":
             return open_topic(spark, value, options.topic_name, options.partitions)
-        case "warehouse":
+        case "warehouse" | "backup":
             return Warehouse(spark, value)
         case "table":
             return TABLES[value]
@@ -160,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job).replace("``", ""))
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in _parameters(job):
             _add_options(command, parameter)
         if inspect.signature(job).return_annotation is DataFrame:
             _add_output(command)
@@ -185,7 +212,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = all_queries()[options.name](spark, options.data)
     else:
         job = JOBS[options.command]
-        result = job(**{name: _argument(spark, name, options) for name in inspect.signature(job).parameters})
+        result = job(**{one.name: _argument(spark, one.name, options) for one in _parameters(job)})
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -195,3 +222,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
     elif isinstance(result, LoadCounts):
         print(json.dumps(asdict(result)))
+
+    if options.command in _FAILED_DAY and (failed := result.where(_FAILED_DAY[options.command]).count()):
+        raise SystemExit(f"days that failed the quality check: {failed}")
