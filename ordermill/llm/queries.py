@@ -65,16 +65,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_into_pieces(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into sequences of 1,024 tokens, and list each piece with its place and checksum."""
+    """Pack ``docs`` into sequences of 1,024 tokens, and list each piece with its place, checksum and ``ids``."""
     sequences = pack_documents(docs, vocabulary_path("byte_bpe_50k.json"), end_id=0, sequence_length=1024)
     return document_pieces(sequences).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_into_pieces(read_corpus(spark, data_dir))
+    return pack_into_pieces(read_corpus(spark, data_dir)).drop("ids")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

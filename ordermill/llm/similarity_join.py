@@ -61,6 +61,14 @@ class ShingleJoin:
         unlabelled = self._prefixes.withColumn("label", F.lit(None).cast("bigint"))
         return self._verify(self._open_pairs(unlabelled))
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``, how many other rows it links with; as costly as ``links``."""
+        copies = store(self.members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        arcs = self.links().selectExpr("stack(2, one, other, other, one) AS (set_id, partner)")
+        partners = arcs.join(copies.toDF("partner", "copies"), "partner").select("set_id", "copies")
+        totals = partners.union(copies).groupBy("set_id").agg((F.sum("copies") - 1).alias("n_links"))
+        return join_per_key(self.members, totals, ["set_id"]).select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """``members`` with the ``component_id``, the least ``doc_id`` that links lead to; a null id comes last.
 

@@ -75,11 +75,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = join_per_key(revisits, originals, ["refers_to", "payload_digest"], "left").withColumn(
         "problem", F.expr("if(payload_bytes IS NULL, 'unresolved_revisit', problem)")
     )
-    return (
-        captures.where("record_type IS DISTINCT FROM 'revisit'")
-        .unionByName(revisits, allowMissingColumns=True)
-        .withColumn("refers_to", F.col("original_id"))
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "n_segments", "problem")
+    others = captures.where("record_type IS DISTINCT FROM 'revisit'")
+    resolved = others.unionByName(revisits, allowMissingColumns=True).withColumn("refers_to", F.col("original_id"))
+    return resolved.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "n_segments", "problem"
     )
 
 

@@ -1,6 +1,5 @@
 """Small corpora for the tests. All their texts are made up."""
 
-import os
 import random
 import string
 from collections import Counter
@@ -12,6 +11,7 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.tokenizing import vocabulary_path
 from ordermill.statements import sql_statement
+from tests.support import sample_tables
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -50,12 +50,8 @@ def documents(spark, rows, partitions: int = 3):
     return table.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
 
 
-def corpus_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-
-
 def stored(name: str, *columns: str) -> list[tuple]:
-    table = pq.read_table(f"{corpus_dir()}/{name}.parquet", columns=list(columns))
+    table = pq.read_table(f"{sample_tables()}/{name}.parquet", columns=list(columns))
     return list(zip(*table.to_pydict().values()))
 
 

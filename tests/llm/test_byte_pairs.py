@@ -13,7 +13,8 @@ from ordermill.llm.byte_pairs import decode_documents, edit_documents, encode_do
 from ordermill.llm.prefix_bpe import SPLIT_PATTERN, PrefixTable, Vocabulary
 from ordermill.llm.queries import byte_pair_round_trip
 from ordermill.llm.tokenizing import vocabulary_path
-from tests.llm.corpora import ODD_ROWS, bag, corpus_dir, documents, prose, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored
+from tests.support import sample_tables
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TEXTS = st.text("aehnt .-0é日", max_size=60) | st.text(max_size=20)
@@ -107,4 +108,4 @@ def test_query_digests_what_the_library_encodes(spark):
         return doc_id, len(ids), *(hashlib.sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), text))
 
     rows = stored("documents", "doc_id", "text")
-    assert bag(byte_pair_round_trip(spark, corpus_dir())) == bag(expected(*row) for row in rows)
+    assert bag(byte_pair_round_trip(spark, sample_tables())) == bag(expected(*row) for row in rows)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ordermill.llm.language import identify_languages, learn_dictionaries
 from ordermill.llm.queries import predicted_languages, toxicity_scores
 from ordermill.llm.toxicity import learn_toxicity, score_toxicity
-from tests.llm.corpora import ODD_ROWS, bag, corpus_dir, documents, prose, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored
+from tests.support import sample_tables
 
 ALPHABETS = {"aa": "aeln", "oo": "oukt"}
 
@@ -56,8 +57,8 @@ def test_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionaries)
 
 def test_every_odd_row_gets_a_language_and_a_toxicity(spark, dictionaries, model):
     docs, one_language = documents(spark, ODD_ROWS), {"aa": dictionaries["aa"][:3]}
-    results = identify_languages(docs, dictionaries), identify_languages(docs, one_language), score_toxicity(docs, model)
-    for result in results:
+    languages = [identify_languages(docs, known) for known in (dictionaries, one_language)]
+    for result in (*languages, score_toxicity(docs, model)):
         assert bag(result.where("score BETWEEN 0 AND 1").select("doc_id")) == bag(row[:1] for row in ODD_ROWS)
 
 
@@ -86,7 +87,7 @@ def test_new_forms_of_a_stem_are_toxic_but_not_the_other_words_of_a_much_copied_
 
 def test_held_out_documents_are_classified_well_without_their_own_labels(spark, tmp_path):
     for name, column, wrong in [("documents", "lang", "xx"), ("labels", "toxic", 1)]:
-        table = pq.read_table(f"{corpus_dir()}/{name}.parquet")
+        table = pq.read_table(f"{sample_tables()}/{name}.parquet")
         rows = [row | {column: wrong} if is_held_out(row["doc_id"]) else row for row in table.to_pylist()]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / f"{name}.parquet")
 

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 
 from ordermill.llm.digest_index import DigestIndex, drop_exact_duplicates
 from ordermill.llm.queries import exact_duplicates
-from tests.llm.corpora import ODD_ROWS, bag, corpus_dir, documents, stated, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, stated, stored
+from tests.support import sample_tables
 
 
 def decide(index, docs):
@@ -15,7 +16,7 @@ def decide(index, docs):
 
 def test_query_equals_its_statement(spark):
     expected = stated("exact_duplicates", stored("documents", "doc_id", "text"))
-    assert bag(exact_duplicates(spark, corpus_dir())) == expected
+    assert bag(exact_duplicates(spark, sample_tables())) == expected
 
 
 def test_odd_rows_equal_the_statement(spark, tmp_path):

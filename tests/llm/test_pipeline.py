@@ -21,7 +21,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert kept == [[11, 20, 21, 22, 22, 23, 24], [11, 21, 22, 23, 24], [11, 21, 22, 24], [11, 21, 22, 24]]
 
     texts = dict(rows) | {24: leaky.replace("madeUpForTheTest", "[SECRET]")}
-    assert_pieces_cover(corpus_pipeline.STAGES[-1][1](spark, docs, "unused"), [(key, texts[key]) for key in kept[-1]])
+    pieces = store(corpus_pipeline.STAGES[-1][1](spark, docs, "unused"))
+    assert pieces.where("crc32(ids) != ids_crc32").isEmpty()
+    assert_pieces_cover(pieces.drop("ids"), [(key, texts[key]) for key in kept[-1]])
 
 
 def test_empty_table_passes_through(spark, tmp_path):

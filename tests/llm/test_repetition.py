@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from ordermill.llm.queries import repetition_quality
 from ordermill.llm.repetition import drop_repetitive, judge_repetition
 from ordermill.llm.suffix_arrays import common_prefixes, maximal_repeats, suffix_array
-from tests.llm.corpora import ODD_ROWS, bag, corpus_dir, documents, prose, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored
+from tests.support import sample_tables
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "covered_fraction")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,7 +61,7 @@ def test_odd_rows_are_measured_like_brute_force(spark):
 
 
 def test_query_measures_like_brute_force_and_keeps_clean_documents(spark):
-    judged = repetition_quality(spark, corpus_dir()).collect()
+    judged = repetition_quality(spark, sample_tables()).collect()
     expected = bag(measured(*row) for row in stored("documents", "doc_id", "text"))
     assert bag([row[name] for name in ("doc_id", *MEASURES)] for row in judged) == expected
     quality = dict(stored("labels", "doc_id", "quality"))

@@ -1,6 +1,7 @@
 """The grouped prefix join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,7 +9,8 @@ import pytest
 
 from ordermill.llm.queries import near_duplicate_components
 from ordermill.llm.similarity_join import ShingleJoin, drop_near_duplicates
-from tests.llm.corpora import ODD_ROWS, bag, corpus_dir, documents, prose, stated, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stated, stored
+from tests.support import sample_tables
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -28,7 +30,7 @@ def all_components(rows, width: int, threshold: float):
     for a, b in all_links(sets, threshold):
         for member in (joined := groups[a] | groups[b]):
             groups[member] = joined
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return bag((doc_id, len(found), first) for (doc_id, _), found, first in zip(rows, sets, least))
 
 
@@ -49,12 +51,15 @@ def families(seed: int) -> list[tuple[int, str]]:
 def test_links_and_components_are_complete_and_exact(spark, width, threshold):
     rows = families(width)
     join = ShingleJoin(documents(spark, rows), width, threshold)
-    assert bag(join.components().select("doc_id", "n_shingles", "component_id")) == all_components(rows, width, threshold)
+    components = join.components().select("doc_id", "n_shingles", "component_id")
+    assert bag(components) == all_components(rows, width, threshold)
 
     set_ids = dict(join.members.select("doc_id", "set_id").collect())
     links = all_links([shingles(text, width) for _, text in rows], threshold)
     pairs = {tuple(sorted(set_ids[rows[end][0]] for end in link)) for link in links}
     assert bag(join.links().select("one", "other")) == bag(pair for pair in pairs if pair[0] != pair[1])
+    ends = Counter(end for link in links for end in link)
+    assert bag(join.link_counts()) == bag((doc_id, ends[number]) for number, (doc_id, _) in enumerate(rows))
 
 
 @pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (60, "ONE"), (61, "É"), (62, "é"), (63, prose(1, 39_000))]])
@@ -74,7 +79,12 @@ def test_one_document_of_a_chain_stays_even_at_exactly_the_threshold(spark):
 
 def test_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     words, compared, verify = prose(1, 200).split(), [], ShingleJoin._verify
-    monkeypatch.setattr(ShingleJoin, "_verify", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+
+    def count_and_verify(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(ShingleJoin, "_verify", count_and_verify)
     edited = ([*words[: number % 200], f"edit{number}", *words[number % 200 + 1 :]] for number in range(3_000))
     rows = list(enumerate(map(" ".join, edited)))
     rows += [(3_000 + number, f"{prose(2, 80)} {prose(number + 3, 40)}") for number in range(1_000)]
@@ -85,4 +95,4 @@ def test_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkeypa
 
 def test_query_equals_its_statement(spark):
     expected = stated("near_duplicate_components", stored("documents", "doc_id", "text"))
-    assert bag(near_duplicate_components(spark, corpus_dir())) == expected
+    assert bag(near_duplicate_components(spark, sample_tables())) == expected

@@ -19,7 +19,8 @@ from ordermill.llm.queries import packed_pieces, token_file_contents
 from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokenizing import ChunkEncoder, load_tokenizer, vocabulary_path
 from tests.faults import settings as session_settings
-from tests.llm.corpora import ODD_ROWS, bag, corpus_dir, documents, library_ids, prose, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, library_ids, prose, stored
+from tests.support import sample_tables
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -105,7 +106,7 @@ def test_empty_table_gives_no_shard_and_no_sequence(spark, tmp_path):
 def test_token_file_query_reports_what_the_library_encodes(spark):
     expected = closed_documents(WORD_BPE, sorted(stored("documents", "doc_id", "text")), 2)
     starts = accumulate((len(ids) // 4 for _, ids in expected), initial=0)
-    assert bag(token_file_contents(spark, corpus_dir())) == bag(
+    assert bag(token_file_contents(spark, sample_tables())) == bag(
         (doc_id, start, len(ids) // 4, zlib.crc32(ids)) for (doc_id, ids), start in zip(expected, starts)
     )
 
@@ -140,4 +141,4 @@ def assert_pieces_cover(pieces, rows):
 
 
 def test_packing_query_covers_every_document(spark):
-    assert_pieces_cover(packed_pieces(spark, corpus_dir()), stored("documents", "doc_id", "text"))
+    assert_pieces_cover(packed_pieces(spark, sample_tables()), stored("documents", "doc_id", "text"))

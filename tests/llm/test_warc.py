@@ -12,7 +12,8 @@ from ordermill.llm.tasks import new_file
 from ordermill.llm.warc_format import format_record, http_payload, parse_records
 from ordermill.llm.warc_reader import read_archives, resolve_revisits
 from ordermill.llm.warc_writer import ArchiveLayout, write_archives
-from tests.llm.corpora import bag, corpus_dir, prose, stored
+from tests.llm.corpora import bag, prose, stored
+from tests.support import sample_tables
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 MESSAGE = CHUNKED + b"4;note=x\r\nab\r\n\r\nA\r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"
@@ -105,4 +106,4 @@ def test_empty_table_and_a_lost_task_leave_nothing_to_read(spark, tmp_path):
 
 def test_query_reports_every_page(spark):
     expected = inventory(stored("pages", "page_id", "url", "html"))
-    assert bag(archived_pages(spark, corpus_dir()).select(*INVENTORY)) == bag(expected)
+    assert bag(archived_pages(spark, sample_tables()).select(*INVENTORY)) == bag(expected)
