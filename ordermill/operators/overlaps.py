@@ -77,7 +77,9 @@ def shared_baskets(baskets: DataFrame, min_shared: int, wide: int = WIDE_BASKET)
     return _add_set_aside(materialize(_count(pairs)), set_aside, wide_members).where(f"shared >= {min_shared}")
 
 
-def similar_pairs(members: DataFrame, min_similarity: float, min_baskets: int = 1, wide: int = WIDE_BASKET) -> DataFrame:
+def similar_pairs(
+    members: DataFrame, min_similarity: float, min_baskets: int = 1, wide: int = WIDE_BASKET
+) -> DataFrame:
     """All pairs whose baskets have that Jaccard ``similarity``, from stored, distinct ``(basket_id, product_id)`` rows.
 
     A product with n baskets must share ``min_similarity`` times n of them with any partner, so it sets aside
@@ -94,12 +96,14 @@ def similar_pairs(members: DataFrame, min_similarity: float, min_baskets: int =
 
     # From here on a product goes by a number that starts with its count of baskets.
     counts = members.groupBy(F.col("product_id").alias("name")).count().where(F.col("count") >= min_baskets)
-    codes = lookup_table(with_rank(counts, ["name"], "serial").selectExpr("name", "shiftleft(count, 32) + serial AS code"))
+    numbered = with_rank(counts, ["name"], "serial")
+    codes = lookup_table(numbered.selectExpr("name", "shiftleft(count, 32) + serial AS code"))
     coded = members.join(codes, members.product_id == codes["name"]).selectExpr("basket_id", "code AS product_id")
     coded = materialize(join_per_key(coded, coded.groupBy("basket_id").agg(F.count("*").alias("width")), ["basket_id"]))
     blocks = range_blocks(coded, ["product_id", *_widest_first()])
     placed = materialize(with_preceding(blocks, ["product_id"], _widest_first(), sums={"wider": F.lit(1)}))
-    set_aside, prefixes = placed.where(f"wider < {spare('product_id')}"), placed.where(f"wider >= {spare('product_id')}")
+    is_spare = F.expr(f"wider < {spare('product_id')}")
+    set_aside, prefixes = placed.where(is_spare), placed.where(~is_spare)
 
     sizes = f"({size('product_a')} + {size('product_b')})"
     pairs = _tiled_pairs(prefixes, wide).where(f"{size('product_a')} * {whole} >= {size('product_b')} * {part}")

@@ -25,7 +25,8 @@ def load_passed_batches(
     """
     verdicts = check_stored_days(archive, warehouse, min_clean_percent)
     rows = archive.withColumn("stored_date", utc_date("stored_at"))
-    is_held = F.col("stored_date").isin([day for (day,) in verdicts.where("NOT passed").select("stored_date").collect()])
+    failed_days = verdicts.where("NOT passed").select("stored_date").collect()
+    is_held = F.col("stored_date").isin([day for (day,) in failed_days])
     stored = replace_tables(
         warehouse,
         {

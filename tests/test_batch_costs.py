@@ -20,7 +20,19 @@ from ordermill.sources.warehouse import VersionedTable, Warehouse
 from ordermill.streaming.revenue import start_daily_revenue
 from ordermill.streaming.runner import StreamRun
 from tests.faults import SimulatedCrash, crash_on_write
-from tests.support import NOON, add_rows, archived, captured, event, item, log_line, millis, record, values_of, write_tables
+from tests.support import (
+    NOON,
+    add_rows,
+    archived,
+    captured,
+    event,
+    item,
+    log_line,
+    millis,
+    record,
+    values_of,
+    write_tables,
+)
 from tests.test_streaming import Drill, day_before
 
 DAY = timedelta(days=1)
@@ -88,8 +100,9 @@ def test_very_late_line_reads_only_the_records_of_its_own_time(warehouse, tmp_pa
     drill = Drill(warehouse, tmp_path, "stream-delivery-match", ["intake_logs", "order_topic"])
     drill.deliver(order_topic=orders(1, 10))
     drill.deliver(order_topic=orders(100, 1_000, at=NOON + DAY))
+    now = NOON + 2 * DAY
     with watching(VersionedTable, "read") as scanned:
-        drill.deliver(order_topic=orders(50, 1, at=NOON + 2 * DAY), intake_logs=[sent(1, NOON), sent(50, NOON + 2 * DAY)])
+        drill.deliver(order_topic=orders(50, 1, at=now), intake_logs=[sent(1, NOON), sent(50, now)])
     assert sum(scanned) == 11
     assert values_of(warehouse.read(catalog.DELIVERY_MATCHES), "matched") == [True, True]
 

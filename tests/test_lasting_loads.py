@@ -108,7 +108,8 @@ def test_micro_batch_changes_all_three_relational_tables_or_none(warehouse, tmp_
 
 def test_backup_is_exact_through_a_crash_and_an_interrupted_merge_and_can_be_replayed(spark, warehouse, tmp_path):
     # The second value is made-up binary junk.
-    records = [record(1, event()), record(2, b"\xff\x00"), record(5, None), record(6, b""), record(7, "x", at=NOON + DAY)]
+    records = [record(1, event()), record(2, b"\xff\x00"), record(5, None), record(6, b"")]
+    records.append(record(7, "x", at=NOON + DAY))
     drill = Drill(warehouse, tmp_path, "stream-backup", ["order_topic"])
     drill.arguments[1] = "--backup"
     backup, folder = BackupTopic(warehouse), Path(warehouse.path(catalog.TOPIC_BACKUP))
