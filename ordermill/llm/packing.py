@@ -42,16 +42,16 @@ def pack_documents(
     totals = tokens.groupBy("block").agg(F.sum("n_tokens").alias("n_tokens"))
     offsets = broadcast_if_small(store(with_start(totals, "block").select("block", "start")))
     placed = tokens.join(offsets, "block").selectExpr("doc_id", "start + block_start AS position", "ids")
-
-    def windows(full: bool) -> DataFrame:
-        cut = partial(_cut_partition, dtype=dtype, length=sequence_length, full=full)
-        return map_partitions(placed, cut, _WINDOW_SCHEMA)
+    # Which windows come out in fragments depends on how the table is read, so it is read only once.
+    cut = partial(_cut_partition, dtype=dtype, length=sequence_length)
+    windows = store(map_partitions(placed, cut, _WINDOW_SCHEMA))
+    is_full = F.col("n_tokens") == sequence_length
 
     in_order = F.expr("array_sort(collect_list(struct(boundaries[0].offset, ids, boundaries))) AS parts")
     joined = F.expr("aggregate(parts, X'', (ids, part) -> concat(ids, part.ids))")
     padded = F.rpad(joined, sequence_length * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    edges = windows(full=False).groupBy("sequence_id").agg(F.sum("n_tokens").alias("n_tokens"), in_order)
-    return windows(full=True).union(edges.select("sequence_id", "n_tokens", padded, F.flatten("parts.boundaries")))
+    edges = windows.where(~is_full).groupBy("sequence_id").agg(F.sum("n_tokens").alias("n_tokens"), in_order)
+    return windows.where(is_full).union(edges.select("sequence_id", "n_tokens", padded, F.flatten("parts.boundaries")))
 
 
 def document_pieces(sequences: DataFrame) -> DataFrame:
@@ -60,16 +60,15 @@ def document_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.expr(f"substring(ids, offset * {ID_BYTES} + 1, length * {ID_BYTES})"))
 
 
-def _cut_partition(batches: Batches, dtype: str, length: int, full: bool) -> Batches:
-    """Either the full windows or the fragments in each run of adjacent documents."""
+def _cut_partition(batches: Batches, dtype: str, length: int) -> Batches:
+    """The windows in each run of adjacent documents; the first and the last may be fragments."""
     for part in slices(batches, "ids"):
         ids, bounds = unpack(part["ids"], dtype)
         positions = part["position"].to_numpy()
         breaks = np.flatnonzero(np.diff(positions - bounds[:-1])) + 1
         for first, end in pairwise([0, *breaks, len(part)]):
             doc_bounds = bounds[first : end + 1] - bounds[first] + positions[first]
-            windows = _cut_run(part["doc_id"][first:end], doc_bounds, ids[bounds[first] : bounds[end]], length)
-            yield windows.filter((windows["n_tokens"].to_numpy() == length) == full)
+            yield _cut_run(part["doc_id"][first:end], doc_bounds, ids[bounds[first] : bounds[end]], length)
 
 
 def _cut_run(doc_ids: pa.Array, doc_bounds: np.ndarray, ids: np.ndarray, length: int) -> pa.RecordBatch:
