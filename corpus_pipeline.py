@@ -5,6 +5,8 @@ that they were given. Null and empty texts go in the first stage, a repeated row
 on, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm.digest_index import DigestIndex, drop_exact_duplicates
@@ -14,7 +16,7 @@ from ordermill.llm.repetition import drop_repetitive
 from ordermill.llm.secret_scan import redact_secrets
 from ordermill.llm.similarity_join import drop_near_duplicates
 from ordermill.llm.tasks import store
-from ordermill.session import scratch_folder
+from ordermill.session import build_session, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens, and return a row for each piece of a document."""
+    """Pack the documents into sequences of 1,024 tokens, and return each piece with its place and its ids."""
     return pack_into_pieces(docs)
 
 
@@ -57,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
