@@ -39,6 +39,7 @@ def start_topic_backup(topic: Topic, backup: Warehouse, run: StreamRun) -> Strea
     """Append every raw record to files partitioned by its day of sending, and keep the manifest current.
 
     Nothing is parsed and there is no state. The manifest is measured on the files as written.
+    Merging them is left to ``merge_backup_files``, so that each record is rewritten only once.
     """
     records, manifest = backup.versioned(TOPIC_BACKUP), backup.versioned(BACKUP_MANIFEST)
 
@@ -48,7 +49,7 @@ def start_topic_backup(topic: Topic, backup: Warehouse, run: StreamRun) -> Strea
         earlier = manifest.read(before=version, matching=added.select(*BACKUP_MANIFEST.key))
         manifest.write(_add_up(earlier.unionByName(added)), version)
 
-    return run.start(topic.stream(), store, records, manifest)
+    return run.start(topic.stream(), store, manifest)
 
 
 def merge_backup_files(backup: Warehouse) -> None:
