@@ -75,9 +75,9 @@ class _Codec:
         data = b"".join(tokens)
         start = len(data) if start is None else min(max(start, 0), len(data))
         end = len(data) if end is None else min(max(end, start), len(data))
-        # A cut stays one as long as its own byte and the next are untouched.
+        # A cut stays one as long as its own byte and both neighbours are untouched.
         cuts = np.flatnonzero(chunk_starts(np.frombuffer(data, np.uint8)))
-        low, high = cuts[cuts + 2 <= start].max(initial=0), cuts[cuts >= end].min(initial=len(data))
+        low, high = cuts[cuts + 2 <= start].max(initial=0), cuts[cuts > end].min(initial=len(data))
         (middle,) = self._vocabulary.encode([data[low:start].decode() + replacement + data[end:high].decode()])
         first, after = np.searchsorted(bounds_of([len(token) for token in tokens]), [low, high])
         return ids[:first] + middle + ids[after:]

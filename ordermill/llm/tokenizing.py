@@ -5,8 +5,10 @@ each worker encodes a chunk once and gathers the ids of all further occurrences.
 """
 
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +25,16 @@ from ordermill.llm.tasks import Batches, map_partitions, slices, store
 IDS_TYPE = pa.list_(pa.int32())
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-_CACHE_BYTES = 48 * 2**20
-_CHUNKS_PER_CALL = 4096
+_CACHE_BYTES = 64 * 2**20
+_CACHE_PARTS = 256
+# The results of this many chunks still fit the processor's cache.
+_CHUNKS_PER_CALL = 128
+_KNOWN_SCHEMA = pa.schema({"chunk": pa.string(), "ids": IDS_TYPE})
 _IS_WHITE = byte_class(WHITE_SPACE)
 # Control characters, and the first bytes of all white space beyond ASCII in UTF-8.
 _MAY_BE_WHITE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-_PROBE = "It's  a test,\n\n\tin 2024: naïve words.\nThe  end of the (last) line. \r\nDone\n"
+_IS_LETTER, _IS_PUNCTUATION = byte_class(string.ascii_letters.encode()), byte_class(string.punctuation.encode())
+_PROBE = "It's  a test,\n\n\tin 2024: naïve words.\nThe  (last) line. \r\n" + "word".join(string.punctuation)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -44,10 +50,15 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 def chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the last byte of each run of white space, where the usual split patterns always start a piece."""
+    """Marks places where the usual split patterns always start a piece, judged by the bytes on either side.
+
+    These are the last byte of a run of white space, and punctuation after a letter.
+    """
     starts = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero(data[:-1] <= 0x20)
     starts[blanks] = _IS_WHITE[data[blanks]] & ~_MAY_BE_WHITE[data[blanks + 1]]
+    before_marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+    starts[before_marks + 1] = _IS_LETTER[data[before_marks]]
     return starts
 
 
@@ -56,7 +67,7 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
-        self._forget()
+        self._known = _KNOWN_SCHEMA.empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = unpack(texts)
@@ -69,31 +80,33 @@ class ChunkEncoder:
         ids = self._look_up(chunks.dictionary).take(chunks.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], IDS_TYPE)
-
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
         # The hash table is built over the smaller side, the distinct chunks of this slice.
-        wanted = pc.index_in(self._chunks, chunks)
+        wanted = pc.index_in(self._known["chunk"], chunks)
+        found = self._known["ids"].filter(wanted.is_valid())
         slots = np.full(len(chunks), -1)
-        slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        slots[wanted.drop_null().to_numpy()] = np.arange(len(found))
         unknown = np.flatnonzero(slots < 0)
         unknown = unknown[pc.sort_indices(chunks.take(unknown)).to_numpy()]
-        slots[unknown] = len(self._chunks) + np.arange(len(unknown))
-        fresh = chunks.take(unknown)
-        calls = (fresh.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(fresh), _CHUNKS_PER_CALL))
-        encoded = [pa.array(self._encode(call.to_pylist()), IDS_TYPE) for call in calls]
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, fresh]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(slots)
+        slots[unknown] = len(found) + np.arange(len(unknown))
+        return pa.concat_arrays([*found.chunks, self._learn(chunks.take(unknown))]).take(slots)
+
+    def _learn(self, chunks: pa.Array) -> pa.ListArray:
+        calls = batched(chunks.to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL)
+        encoded = (pa.array(self._encode(list(call)), IDS_TYPE) for call in calls)
+        ids = pa.chunked_array(encoded, IDS_TYPE).combine_chunks()
+        learned = pa.table([chunks, ids], schema=_KNOWN_SCHEMA)
+        self._known = pa.concat_tables([self._known, learned]) if self._known.nbytes < _CACHE_BYTES else learned
+        if self._known["ids"].num_chunks > _CACHE_PARTS:
+            self._known = self._known.combine_chunks()
+        return ids
 
 
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """An encoder for a ``tokenizers`` definition that adds no special tokens and reads their names as text.
 
-    A tokenizer whose tokens turn out to span chunks is given whole texts instead.
+    A tokenizer whose tokens could span chunks is given whole texts instead.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
@@ -104,12 +117,24 @@ def load_tokenizer(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    by_chunks = ChunkEncoder(encode)
-    if tokenizer.pre_tokenizer is not None and by_chunks(pa.array([_PROBE])).to_pylist() == encode([_PROBE]):
-        return by_chunks
+    has_phrases = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+    if not has_phrases and _splits_at_chunks(tokenizer):
+        return ChunkEncoder(encode)
     return lambda texts: pa.array(encode(texts.to_pylist()), IDS_TYPE)
 
 
+def _splits_at_chunks(tokenizer: Tokenizer) -> bool:
+    """Whether a text with every kind of cut falls into the same pieces as its chunks do one by one."""
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    data = np.frombuffer(_PROBE.encode(), np.uint8)
+    chunks = (chunk.tobytes().decode() for chunk in np.split(data, np.flatnonzero(chunk_starts(data))))
+    return tokenizer.pre_tokenizer is not None and [one for chunk in chunks for one in pieces(chunk)] == pieces(_PROBE)
+
+
 def store_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, str]:
     """Encode every row once, closed by ``end_id``, into a table in the shared folder.
 

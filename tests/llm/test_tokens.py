@@ -67,7 +67,7 @@ def test_chunks_are_encoded_once_until_the_memory_is_full(monkeypatch):
     assert encode(pa.array(["a bb bb", "a"])).to_pylist() == [[1, 3, 3], [1]]
     assert encode(pa.array(["c bb"])).to_pylist() == [[1, 3]] and asked == [" bb", "a", "c"]
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 0)
-    assert encode(pa.array(["a"])).to_pylist() == [[1]] and asked[3:] == ["a"]
+    assert [encode(pa.array([text])).to_pylist() for text in "da"] == [[[1]]] * 2 and asked[3:] == ["d", "a"]
 
 
 def test_shards_hold_every_odd_row_in_order(spark, tmp_path):
