@@ -18,7 +18,7 @@ from ordermill.llm.packing import document_pieces, pack_documents
 from ordermill.llm.queries import packed_pieces, token_file_contents
 from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokenizing import ChunkEncoder, load_tokenizer, vocabulary_path
-from tests.faults import settings as session_settings
+from ordermill.session import configured
 from tests.llm.corpora import ODD_ROWS, bag, documents, library_ids, prose, stored
 from tests.support import sample_tables
 
@@ -113,7 +113,7 @@ def test_token_file_query_reports_what_the_library_encodes(spark):
 
 @pytest.mark.parametrize(("length", "batch_rows"), [(7, 10_000), (1_024, 2)])
 def test_sequences_are_full_and_hold_every_odd_row_once(spark, length, batch_rows):
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         packed = pack_documents(documents(spark, ODD_ROWS), vocabulary_path(BYTE_BPE), 0, length, pad_id=9)
         sequences, pieces = sorted(packed.collect()), document_pieces(packed).collect()
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
