@@ -23,18 +23,3 @@ def crash_on_write(table: Table, after_writing: bool = False):
 
     with patch.object(VersionedTable, "write", write_or_crash):
         yield
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -10,10 +10,9 @@ from ordermill.operators.events import valid_events
 from ordermill.operators.joins import join_per_key, lookup_table
 from ordermill.operators.orders import topic_orders
 from ordermill.reports.star import dim_date
-from ordermill.session import CHECKPOINT_SETTING, materialize, shared_folder
+from ordermill.session import CHECKPOINT_SETTING, configured, materialize, shared_folder
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import stored_topic
-from tests.faults import settings
 
 LIKE_A_LARGE_JOIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,7 +57,7 @@ def test_hot_key_is_split_when_the_per_key_side_is_too_large_to_broadcast(spark,
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value"
     )
     per_key = rows.groupBy("key").count()
-    with settings(spark, LIKE_A_LARGE_JOIN):
+    with configured(spark, LIKE_A_LARGE_JOIN):
         joined = rows.join(lookup_table(per_key), "key") if stored else join_per_key(rows, per_key, ["key"])
         regrouped = joined.groupBy("key").agg(F.max("value"), F.sum("count"))
         regrouped.collect()
@@ -66,8 +65,8 @@ def test_hot_key_is_split_when_the_per_key_side_is_too_large_to_broadcast(spark,
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
             assert all(str(tmp_path) in name for name in materialize(spark.range(3)).inputFiles())
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.incremental import load_history, merge_topic_orders
 from ordermill.plans.maintenance import write_warehouse
+from ordermill.session import configured
 from ordermill.sources.catalog import DAILY_REVENUE, FACT_ORDER_ITEMS, FACT_ORDERS, MERGED_ORDERS
 from ordermill.sources.relational import Database, RelationalTable
 from ordermill.sources.tables import INPUT_SCHEMAS, no_rows, read_table
 from ordermill.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, stored_topic, to_kafka
 from ordermill.sources.warehouse import Table
-from tests.faults import settings
 from tests.support import assert_same_rows, record, rows_of, stated_rows, values_of, write_tables
 
 STOCK = Table("stock", "sku int, units int", key=("sku",), versioned=True)
@@ -143,7 +143,7 @@ def test_versions_can_be_rewritten_read_as_of_and_compacted(spark, warehouse):
 
 
 def test_versions_count_on_a_cluster_that_writes_no_success_markers(spark, warehouse):
-    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         warehouse.versioned(STOCK).write(stock(spark, (1, 10)))
     assert values_of(warehouse.read(STOCK), "units") == [10]
 
