@@ -32,6 +32,9 @@ _STEP_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_SIZE),
+    # Text and token ids need entropy coding to shrink, which Snappy lacks.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 _shipped = weakref.WeakSet()
