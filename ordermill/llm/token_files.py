@@ -41,6 +41,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole text, append ``end_id``, write shards into the new ``folder`` and return the manifest.
 
+    Shards hold about ``tokens_per_shard`` tokens, or fewer if the session asks for more shuffle partitions.
     A null or empty text is ``end_id`` alone. Rows without a ``doc_id`` come first, rows that share one
     are all written, ordered by a hash of their ids, and an empty table gives no shard.
     """
@@ -48,7 +49,8 @@ def write_token_files(
     folder = new_folder(spark, folder)
     tokens, dtype = store_tokens(docs, tokenizer_path, end_id)
     ranked_ids, total = _rank_ids(tokens, dtype)
-    shards = max(math.ceil(total / tokens_per_shard), spark.sparkContext.defaultParallelism)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    shards = max(math.ceil(total / tokens_per_shard), tasks)
 
     # The hash spreads a doc_id that very many rows share.
     order = ["doc_id", F.xxhash64("ids")]
