@@ -45,8 +45,9 @@ def text_hash() -> Column:
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents that ``kept`` names by ``doc_id`` and ``text_hash``, with all columns; a repeated row once."""
     key = f"key_{uuid.uuid4().hex}"
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash()))
-    wanted = kept.select(F.struct("doc_id", "text_hash").alias(key))
+    # A struct would be cast for the join, and the texts would then be shuffled again to drop the repeats.
+    keyed = docs.withColumn(key, F.concat_ws(":", text_hash(), F.col("doc_id").cast("bigint")))
+    wanted = kept.select(F.concat_ws(":", "text_hash", "doc_id").alias(key))
     return keyed.join(wanted, key, "left_semi").dropDuplicates([key]).drop(key)
 
 

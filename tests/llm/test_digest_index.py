@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from ordermill.llm.digest_index import DigestIndex, drop_exact_duplicates
+from ordermill.llm.documents import keep_rows
 from ordermill.llm.queries import exact_duplicates
+from ordermill.session import configured
 from tests.llm.corpora import ODD_ROWS, bag, documents, stated, stored
 from tests.support import sample_tables
 
@@ -57,3 +59,11 @@ def test_index_is_sorted_and_is_merged_without_being_shuffled(spark, tmp_path, c
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_dropping_documents_shuffles_their_texts_once(spark, capsys):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = spark.createDataFrame([(1, 2)], "doc_id bigint, text_hash bigint")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keep_rows(docs, kept).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
