@@ -5,6 +5,9 @@ word list, work in any script and recognise a stem under new endings. An express
 each class only if the labels prove that some part of it leans toxic. All others, and so all rare ones, use the
 counts of both classes together, as do the continuation counts that they pass down to the backoff levels.
 Sampling noise thereby cancels out of the likelihood ratio instead of drowning the few words that matter.
+
+The models keep every n-gram, in a table. They differ only at the top order, so a byte after a context in which
+they agree has a log ratio of exactly 0. Scoring therefore reads only the other contexts and those they back off to.
 """
 
 import math
@@ -23,7 +26,7 @@ from ordermill.llm.arrays import Words, bounds_of, byte_class, pack, split_words
 from ordermill.llm.documents import id_and_text
 from ordermill.llm.shingles import shingle_sets
 from ordermill.llm.tasks import map_slices, store
-from ordermill.operators.joins import broadcast_if_small, join_per_key
+from ordermill.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_per_key
 
 ORDER = 7
 DISCOUNT = 0.75
@@ -36,6 +39,9 @@ _VOTE = 2**16
 _STANDARD_ERRORS = 1.5
 # Even a leaning expression keeps this much of its shared count, which bounds what one word can prove.
 _SHARED_PART = 0.1
+# In a level, an n-gram takes three 64-bit numbers, and so does its context if no other n-gram has it.
+_ENTRY_BYTES = 48
+_LEAST_BACKOFF = 1e-15
 
 
 class Level(NamedTuple):
@@ -48,12 +54,16 @@ class Level(NamedTuple):
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The ``levels`` from single bytes upwards, and the mean log ratio of ordinary and of toxic training texts."""
+class LocalModel:
+    """Both models in one process's memory, as ``levels`` from single bytes upwards."""
 
     levels: tuple[Level, ...]
-    ordinary_mean: float = 0.0
-    toxic_mean: float = 0.0
+
+    @classmethod
+    def collect(cls, ngrams: DataFrame) -> "LocalModel":
+        """Load a table of n-grams, which must hold each of its contexts whole."""
+        entries = ngrams.toArrow().sort_by("gram")
+        return cls(tuple(_level(entries.filter(pc.field("n") == order)) for order in range(1, ORDER + 1)))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The ordinary and the toxic probability of each n-gram's last byte after its other bytes."""
@@ -78,14 +88,28 @@ class ToxicityModel:
         return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """All ``ngrams`` of both models, and the mean log ratio of ordinary and of toxic training texts.
+
+    ``deciding`` are the n-grams on which any ratio depends, and ``local`` is their copy if they fit a broadcast.
+    """
+
+    ngrams: DataFrame
+    deciding: DataFrame
+    local: LocalModel | None
+    ordinary_mean: float = 0.0
+    toxic_mean: float = 0.0
+
+
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, min_lean: float = 8.0, max_ngrams: int = 500_000
+    docs: DataFrame, labels: DataFrame, min_lean: float = 8.0, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> ToxicityModel:
     """Fit both models on the whole texts of all documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
     A word counts once for each document that has it. An n-gram leans toxic if the lower confidence bound
-    of its rate in toxic documents is ``min_lean`` times that in ordinary ones. Counts cover all labelled texts;
-    ``max_ngrams`` bounds only the finished model, whose rarest n-grams hand their probability to the backoff.
+    of its rate in toxic documents is ``min_lean`` times that in ordinary ones. No n-gram is too rare to be kept.
+    If those that decide the ratios measure over ``max_broadcast_bytes``, joins give the same scores without a copy.
 
     Of conflicting labels 1 counts, and null labels and ids are ignored. Unless both classes have text, the
     two models are equal and nothing is toxic.
@@ -95,8 +119,10 @@ def learn_toxicity(
     votes = broadcast_if_small(_votes(texts.join(broadcast_if_small(marks), "doc_id")))
     labelled = texts.join(votes, "doc_id")
     counts = store(_class_counts(store(_spelled_words(labelled)), min_lean))
-    entries = _most_frequent(store(_kneser_ney(counts)), max_ngrams)
-    model = ToxicityModel(tuple(_level(entries.filter(pc.field("n") == order)) for order in range(1, ORDER + 1)))
+    ngrams = store(_kneser_ney(counts))
+    deciding = store(_deciding(ngrams))
+    fits = deciding.count() * _ENTRY_BYTES <= max_broadcast_bytes
+    model = ToxicityModel(ngrams, deciding, LocalModel.collect(deciding) if fits else None)
 
     ratios = score_toxicity(labelled, model).join(votes, "doc_id").where("log_ratio IS NOT NULL")
     means = dict(ratios.groupBy("toxic").agg(F.round(F.avg("log_ratio"), 6)).collect())
@@ -107,19 +133,79 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_strength: float =
     """Each row's ``doc_id``, the ``log_ratio`` of its whole text, and a ``score`` from 0 to 1.
 
     The score rises with the ratio. It passes 0.5 at ``min_strength`` of the way from the mean ordinary text to
-    the mean toxic one. A text that is null or has no word has no ratio and scores 0. Nothing is shuffled.
+    the mean toxic one. A text that is null or has no word has no ratio and scores 0.
+    Nothing is shuffled if the model fits a broadcast; otherwise the texts' words are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    ratios = map_slices(
-        id_and_text(docs),
-        lambda part: {"doc_id": part["doc_id"], "log_ratio": shared.value.log_ratios(part["text"])},
-        "doc_id bigint, log_ratio double",
-    )
+    texts = id_and_text(docs)
+    ratios = _broadcast_ratios(texts, model.local) if model.local else _joined_ratios(texts, model.deciding)
     strength = (F.col("log_ratio") - model.ordinary_mean) / max(model.toxic_mean - model.ordinary_mean, 1e-3)
     log_odds = 4 * (strength / min_strength - 1)
     return ratios.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
 
 
+def _broadcast_ratios(texts: DataFrame, model: LocalModel) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    return map_slices(
+        texts,
+        lambda part: {"doc_id": part["doc_id"], "log_ratio": shared.value.log_ratios(part["text"])},
+        "doc_id bigint, log_ratio double",
+    )
+
+
+def _joined_ratios(texts: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Each row's ``log_ratio`` under a model of any size, also if rows share an id or have none."""
+
+    def split(part: pa.RecordBatch) -> dict:
+        words = _words(part["text"])
+        lengths = np.bincount(words.owners, minlength=len(part))
+        listed = pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), words.vocabulary.take(words.ids))
+        return {"doc_id": part["doc_id"], "n_words": lengths, "words": listed}
+
+    rows = map_slices(texts, split, "doc_id bigint, n_words bigint, words array<string>")
+    rows = store(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    uses = rows.select("row_id", F.explode("words").alias("word"))
+    per_word = broadcast_if_small(store(_word_ratios(store(uses.select("word").distinct()), deciding)))
+    sums = store(uses.join(per_word, "word").groupBy("row_id").agg(F.sum("log_ratio").alias("total")))
+    return rows.join(sums, "row_id", "left").selectExpr("doc_id", "try_divide(nvl(total, 0), n_words) AS log_ratio")
+
+
+def _word_ratios(words: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The ``log_ratio`` of each of the distinct ``words`` for which it can be other than 0."""
+
+    def spell(part: pa.RecordBatch) -> dict:
+        return {"word_id": part["word_id"], "grams": _spell(part["word"])}
+
+    # Its n-grams carry a word's number, because carrying the word would cost the square of its length.
+    words = store(words.withColumn("word_id", F.monotonically_increasing_id()))
+    spelled = map_slices(words, spell, "word_id bigint, grams array<bigint>", sized_by="word")
+    context = F.expr("gram DIV 256").alias("context")
+    left_over = (F.greatest(1 - F.sum(name), F.lit(_LEAST_BACKOFF)).alias(name) for name in _CLASSES)
+    backoffs = store(deciding.groupBy("n", context).agg(*left_over))
+    parts = spelled.select("word_id", F.explode("grams").alias("gram")).select("*", context)
+    parts = store(parts.join(backoffs.where(F.col("n") == ORDER), "context", "left_semi"))
+    per_gram = store(_gram_ratios(parts.select("gram").distinct(), deciding, backoffs))
+    sums = parts.join(per_gram, "gram").groupBy("word_id").agg(F.sum("log_ratio").alias("log_ratio"))
+    return words.join(sums, "word_id").drop("word_id")
+
+
+def _gram_ratios(grams: DataFrame, ngrams: DataFrame, backoffs: DataFrame) -> DataFrame:
+    """Each n-gram's ``log_ratio``, by the steps of ``LocalModel.probabilities`` with joins for the look-ups."""
+
+    def level(table: DataFrame, order: int, key: str, name: str) -> DataFrame:
+        return table.where(F.col("n") == order).select(F.expr(key), F.struct(*_CLASSES).alias(name))
+
+    found = grams.withColumns(dict.fromkeys(_CLASSES, F.lit(1 / 256)))
+    mixed = [f"{name} * nvl(backoff.{name}, 1) + nvl(discounted.{name}, 0) AS {name}" for name in _CLASSES]
+    for order in range(1, ORDER + 1):
+        found = (
+            found.selectExpr("*", f"gram % {256**order} AS suffix", f"gram % {256**order} DIV 256 AS context")
+            .join(level(backoffs, order, "context", "backoff"), "context", "left")
+            .join(level(ngrams, order, "gram AS suffix", "discounted"), "suffix", "left")
+            .selectExpr("gram", *mixed)
+        )
+    return found.selectExpr("gram", "ln(toxic / ordinary) AS log_ratio")
+
+
 def _votes(labelled: DataFrame) -> DataFrame:
     """Each labelled document's ``vote``. Copies and most near copies have the same min-hash, and share one."""
 
@@ -171,7 +257,7 @@ def _spelled_words(labelled: DataFrame) -> DataFrame:
 
 
 def _class_counts(words: DataFrame, min_lean: float) -> DataFrame:
-    """Each n-gram's count in both models, and its ``support`` in all texts.
+    """Each n-gram's count in both models.
 
     A word gives both models its shared count. If it has a leaning n-gram, it gives each the count of its own
     class instead, scaled to the size of both.
@@ -191,7 +277,7 @@ def _class_counts(words: DataFrame, min_lean: float) -> DataFrame:
             own = F.col(name) * (sum(totals) / totals[name]) + _SHARED_PART * F.col("support")
             counts[name] = F.when(F.col("leans"), F.ceil(own)).otherwise(F.col("support"))
     grams = words.withColumns(counts).withColumn("gram", F.explode("grams")).groupBy("gram")
-    return grams.agg(*((F.sum(name) / _VOTE).alias(name) for name in (*_CLASSES, "support")))
+    return grams.agg(*((F.sum(name) / _VOTE).alias(name) for name in _CLASSES))
 
 
 def _kneser_ney(counts: DataFrame) -> DataFrame:
@@ -202,24 +288,20 @@ def _kneser_ney(counts: DataFrame) -> DataFrame:
     ]
     levels = []
     for order in range(ORDER, 0, -1):
-        levels.append(counts.selectExpr(f"{order} AS n", "gram", "support", *discounted))
+        levels.append(counts.selectExpr(f"{order} AS n", "gram", *discounted))
         # Below the top, an n-gram counts once for each byte that it has been seen to continue, in either class.
         counts = counts.groupBy((F.col("gram") % 256 ** (order - 1)).alias("gram")).agg(
-            *(F.count("*").alias(name) for name in _CLASSES), F.sum("support").alias("support")
+            *(F.count("*").alias(name) for name in _CLASSES)
         )
     return reduce(DataFrame.union, levels)
 
 
-def _most_frequent(entries: DataFrame, limit: int) -> pa.Table:
-    """The entries from the lowest count cutoff, in steps of a quarter doubling, that leaves at most ``limit``."""
-    entries = entries.withColumn("step", F.floor(4 * F.log2(F.col("support") + 1.5)))
-    cutoff, room = -1, limit
-    for step, count in sorted(entries.groupBy("step").count().collect(), reverse=True):
-        room -= count
-        if room < 0:
-            cutoff = step
-            break
-    return entries.where(F.col("step") > cutoff).select("n", "gram", *_CLASSES).toArrow().sort_by("gram")
+def _deciding(ngrams: DataFrame) -> DataFrame:
+    """All n-grams of the contexts in which the models differ, and of every shorter context that these end in."""
+    endings = (f"struct({order} AS n, gram DIV 256 % {256 ** (order - 1)} AS context)" for order in range(1, ORDER + 1))
+    contexts = ngrams.where("ordinary != toxic").selectExpr(f"inline(array({', '.join(endings)}))").distinct()
+    placed = ngrams.selectExpr("*", "gram DIV 256 AS context")
+    return placed.join(broadcast_if_small(store(contexts)), ["n", "context"], "left_semi").drop("context")
 
 
 def _level(entries: pa.Table) -> Level:
@@ -227,7 +309,7 @@ def _level(entries: pa.Table) -> Level:
     grams = entries["gram"].to_numpy()
     discounted = np.column_stack([entries[name].to_numpy() for name in _CLASSES])
     contexts, firsts = np.unique(grams // 256, return_index=True)
-    return Level(grams, discounted, contexts, np.maximum(1 - np.add.reduceat(discounted, firsts), 1e-15))
+    return Level(grams, discounted, contexts, np.maximum(1 - np.add.reduceat(discounted, firsts), _LEAST_BACKOFF))
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:

@@ -1,6 +1,9 @@
 """Language identification and toxicity, on held-out documents and on odd rows."""
 
+import random
 import zlib
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.language import identify_languages, learn_dictionaries
 from ordermill.llm.queries import predicted_languages, toxicity_scores
-from ordermill.llm.toxicity import learn_toxicity, score_toxicity
+from ordermill.llm.toxicity import LocalModel, learn_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored
 from tests.support import sample_tables
 
@@ -33,12 +36,17 @@ def dictionaries(spark):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def training(spark):
     # Words with the stem "grobnar" are the made-up insults of this test. One toxic text has many copies.
     texts = [prose(number, 60, "aelnst") + f" grobnar{prose(number, 1)}" * (number % 8 == 0) for number in range(160)]
     texts += [texts[0]] * 60
     marks = [(number, int("grobnar" in text)) for number, text in enumerate(texts)] + [(0, 0), (1, None), (None, 1)]
-    return learn_toxicity(documents(spark, list(enumerate(texts))), labels(spark, marks), max_ngrams=6_000)
+    return documents(spark, list(enumerate(texts))), labels(spark, marks)
+
+
+@pytest.fixture(scope="module")
+def model(training):
+    return learn_toxicity(*training)
 
 
 def test_dictionaries_are_bounded_even_and_in_order_of_frequency(dictionaries):
@@ -68,14 +76,29 @@ def test_without_training_data_nothing_is_determined_or_toxic(spark, rows):
     unlabelled = known.withColumn("lang", F.lit(None))
     assert bag(identify_languages(docs, learn_dictionaries(unlabelled)).select("language")) == bag([("und",)] * 2)
     untrained = learn_toxicity(known, labels(spark, [(1, 1), (2, 0)]))
-    assert score_toxicity(docs, untrained).where("score < 0.5").count() == 2
+    for either in (untrained, replace(untrained, local=None)):
+        assert score_toxicity(docs, either).where("score < 0.5").count() == 2
+
 
+def test_both_models_are_probability_distributions(model):
+    for local in (LocalModel.collect(model.ngrams), model.local):
+        for context in (b"   gro", b"grobna", b"  aeln", b"      ", b"\xff?????"):
+            grams = int.from_bytes(context) * 256 + np.arange(256)
+            assert local.probabilities(grams).sum(axis=0) == pytest.approx([1, 1])
 
-def test_both_pruned_models_are_probability_distributions(model):
-    assert sum(len(level.grams) for level in model.levels) <= 6_000
-    for context in (b"   gro", b"grobna", b"  aeln", b"      ", b"\xff?????"):
-        grams = int.from_bytes(context) * 256 + np.arange(256)
-        assert model.probabilities(grams).sum(axis=0) == pytest.approx([1, 1])
+
+def test_broadcast_and_joins_both_give_the_ratios_of_the_whole_models(spark, training, model):
+    joined = learn_toxicity(*training, max_broadcast_bytes=0)
+    assert model.local and not joined.local
+    assert (joined.ordinary_mean, joined.toxic_mean) == pytest.approx((model.ordinary_mean, model.toxic_mean))
+
+    rows = [*ODD_ROWS, *((number % 9, prose(number, 200, "grobnael")) for number in range(20))]
+    rows += [(None, "Grobnarish, ungrobnar grobnar grobnar!")] * 2
+    ratios = LocalModel.collect(model.ngrams).log_ratios(pa.array([text or "" for _, text in rows])).to_pylist()
+    expected = bag((doc_id, ratio and round(ratio, 10)) for (doc_id, _), ratio in zip(rows, ratios))
+    for either in (model, joined):
+        scored = score_toxicity(documents(spark, rows), either).collect()
+        assert bag((doc_id, ratio and round(ratio, 10)) for doc_id, ratio, _ in scored) == expected
 
 
 def test_new_forms_of_a_stem_are_toxic_but_not_the_other_words_of_a_much_copied_text(spark, model):
@@ -85,6 +108,22 @@ def test_new_forms_of_a_stem_are_toxic_but_not_the_other_words_of_a_much_copied_
     assert [row.score >= 0.5 for row in scores] == [True, False, False, False, False]
 
 
+def test_a_rare_proven_word_is_caught_among_a_million_more_frequent_ngrams(spark):
+    # Both insults are made up. "grobnar" is in six texts, and every other word in about eleven or more.
+    chance, words = random.Random(1), prose(1, 100_000).split()
+    texts = [" ".join(text) for _ in range(11) for text in batched(chance.sample(words, len(words)), 100)]
+    insults = [""] * 10_000 + ["zulvick"] * 994 + ["grobnar"] * 6
+    texts = [f"{text} {insult}" for text, insult in zip(texts, insults)]
+    marks = [(number, int(insult != "")) for number, insult in enumerate(insults)]
+    large = learn_toxicity(documents(spark, list(enumerate(texts))), labels(spark, marks))
+
+    # The text is long enough that the first bytes of the insult, which frequent words share, do not give it away.
+    fresh = " ".join(chance.sample(words, 500))
+    scores = sorted(score_toxicity(documents(spark, [(0, f"{fresh} grobnar"), (1, fresh)]), large).collect())
+    assert [row.score >= 0.5 for row in scores] == [True, False]
+    assert large.ngrams.count() > 1_000_000
+
+
 def test_held_out_documents_are_classified_well_without_their_own_labels(spark, tmp_path):
     for name, column, wrong in [("documents", "lang", "xx"), ("labels", "toxic", 1)]:
         table = pq.read_table(f"{sample_tables()}/{name}.parquet")
