@@ -21,6 +21,8 @@ ORDER_KEY = ("order_hash", "order_id")
 
 ROUNDED_ITEMS_TYPE = f"array<struct<product_id: string, quantity: bigint, unit_price: {AMOUNT}>>"
 
+_UNITS = "aggregate(items.quantity, 0L, (units, quantity) -> units + quantity)"
+
 
 def with_date_and_cents(events: DataFrame) -> DataFrame:
     """Round the ``price`` of valid events to cents, and add ``event_time`` and its UTC ``order_date``."""
@@ -40,7 +42,7 @@ def normalize_orders(events: DataFrame) -> DataFrame:
         {
             "items": F.expr(f"try_cast(items AS {ROUNDED_ITEMS_TYPE})"),
             "item_count": F.array_size("items"),
-            "units": F.expr("aggregate(items.quantity, 0L, (units, quantity) -> units + quantity)"),
+            "units": F.expr(_UNITS),
             "product_ids": F.array_distinct("items.product_id"),
             "quantities": F.expr("arrays_zip(items.product_id, items.quantity)"),
         }
@@ -73,12 +75,18 @@ def explode_order_items(orders: DataFrame) -> DataFrame:
 def order_products(orders: DataFrame, *order_columns: str) -> DataFrame:
     """One row per order and product, with its ``units`` and ``revenue`` over all its lines.
 
-    This needs no shuffle, and counting its rows counts distinct orders.
+    Counting its rows counts distinct orders. Each order's list is sorted and cut where the product changes,
+    so this needs no shuffle and holds one order at a time, where a grouping would hold all lines of a task.
     """
+    keys = (*ORDER_KEY, *order_columns)
+    changes = "place -> get(items, place).product_id IS DISTINCT FROM get(items, place - 1).product_id"
+    lines = "(start, run) -> slice(items, start + 1, coalesce(get(starts, run + 1), size(items)) - start)"
     return (
-        explode_order_items(orders)
-        .groupBy(*ORDER_KEY, "product_id", *order_columns)
-        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+        orders.selectExpr(*keys, "sort_array(items) AS items")
+        .selectExpr("*", f"filter(transform(items, (item, place) -> place), {changes}) AS starts")
+        .selectExpr(*keys, f"explode(transform(starts, {lines})) AS items")
+        .withColumns({"product_id": F.expr("items[0].product_id"), "units": F.expr(_UNITS), "revenue": item_total()})
+        .select(*ORDER_KEY, "product_id", *order_columns, "units", "revenue")
     )
 
 

@@ -1,6 +1,7 @@
 """The properties of physical plans on which running at scale depends."""
 
 import re
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.events import valid_events
 from ordermill.operators.joins import join_per_key, lookup_table
-from ordermill.operators.orders import topic_orders
+from ordermill.operators.orders import order_products, topic_orders
 from ordermill.reports.star import dim_date
 from ordermill.session import CHECKPOINT_SETTING, configured, materialize, shared_folder
+from ordermill.sources.datasets import read_orders
 from ordermill.sources.tables import read_table
 from ordermill.sources.topic import stored_topic
+from tests.support import archived, item, values_of, write_tables
 
 LIKE_A_LARGE_JOIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,6 +49,23 @@ def test_payloads_are_parsed_once_whatever_filters_follow(spark, shop_dir, capsy
     assert plan_of(topic_orders(records), capsys).count("Exchange") == 1
 
 
+def test_lines_of_a_product_are_added_up_within_their_order_without_grouping(spark, tmp_path, capsys):
+    scattered = [item(), item(product_id="P1 "), item(quantity=3, unit_price=1.005), item(product_id="p1"), item()]
+    wide = [item(product_id=f"W{number % 10_000}") for number in range(30_000)]
+    rows = [archived(1, items=scattered), archived(2, order_id="ORD-2"), archived(3, order_id="ORD-3", items=wide)]
+    products = order_products(read_orders(spark, write_tables(tmp_path, order_archive=rows)), "customer_id")
+
+    assert values_of(products, "order_id", "product_id", "customer_id", "units", "revenue") == [
+        ("ORD-1", "P1", "C1", 7, Decimal("45.03")),
+        ("ORD-1", "P1 ", "C1", 2, 21),
+        ("ORD-1", "p1", "C1", 2, 21),
+        ("ORD-2", "P1", "C1", 2, 21),
+        *sorted(("ORD-3", f"W{number}", "C1", 6, 63) for number in range(10_000)),
+    ]
+    plan = plan_of(products, capsys)
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1 and plan.count("sort_array") == 1
+
+
 def test_start_offsets_reach_the_scan(spark, shop_dir, capsys):
     details = plan_of(stored_topic(spark, shop_dir).read({0: 42}), capsys, "formatted")
     assert "GreaterThanOrEqual(record_offset,42)" in re.search("PushedFilters: .*", details)[0]
