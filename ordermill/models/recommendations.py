@@ -1,6 +1,7 @@
 """Products that a customer has not bought yet and is likely to want."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,44 @@ from ordermill.sources.datasets import read_orders
 
 MIN_RULE_ORDERS = 3
 MIN_CONFIDENCE = 0.05
+CANDIDATES_PER_TASK = 1_000_000
 
 # Imagined orders without the partner, which keep a rarely sold product from looking certain.
 _CONFIDENCE_PRIOR = 10
 
+# A product's buyers are dealt into strips of bounded size, so that a best seller does not fill one task.
+_STRIP = ["place", "strip"]
+
 
 def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Association rules: how often an order with the product in ``place`` also holds that in ``partner_place``."""
+    """Association rules: how often an order with the product in ``place`` also holds that in ``partner_place``.
+
+    A rule comes once for each ``strip`` of its product's buyers.
+    """
     return (
         shared_baskets(baskets, MIN_RULE_ORDERS)
         .selectExpr("stack(2, product_a, product_b, product_b, product_a) AS (product_id, partner)", "shared")
         .join(popularity, "product_id")
         .join(popularity.selectExpr("product_id AS partner", "place AS partner_place"), "partner")
-        .selectExpr("place", "partner_place", f"shared / (baskets + {_CONFIDENCE_PRIOR}) AS confidence")
+        .selectExpr("place", "strips", "partner_place", f"shared / (baskets + {_CONFIDENCE_PRIOR}) AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .selectExpr("place", "explode(sequence(0L, strips - 1)) AS strip", "partner_place", "confidence")
     )
 
 
+def _sum(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _spread(rows: DataFrame, candidates: int, *keys: str) -> DataFrame:
+    """Deal out rows that will give that many ``candidates`` over enough tasks for each to add up a bounded share.
+
+    Spark would size the tasks by the bytes that they read, which are few before the rows are expanded.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(candidates / CANDIDATES_PER_TASK)), *keys)
+
+
 def recommendations(orders: DataFrame, count: int = 10) -> DataFrame:
     """Each customer's ``count`` best unbought products, or all of them if there are fewer.
 
@@ -43,29 +65,36 @@ def recommendations(orders: DataFrame, count: int = 10) -> DataFrame:
     """
     baskets = order_baskets(orders, "customer_id")
     popularity = lookup_table(with_rank(basket_counts(baskets), [F.desc("baskets"), "product_id"], "place"))
-    all_purchases = popularity.agg(F.sum("baskets")).first()[0] or 1
+    popularity = popularity.withColumn("strips", F.ceil(F.col("baskets") / BLOCK_WIDTH))
+    all_purchases = _sum(popularity, "baskets") or 1
     # From here on a product goes by its place in the popularity ranking, which is cheaper to shuffle.
     purchases = materialize(
         baskets.selectExpr("customer_id", "explode(product_ids) AS product_id")
         .join(popularity, "product_id")
-        .groupBy("customer_id", "place")
+        .withColumn("strip", F.pmod(F.xxhash64("customer_id"), "strips"))
+        .groupBy("customer_id", *_STRIP)
         .agg(F.count("*").alias("times"))
     )
     customers = lookup_table(
         purchases.groupBy("customer_id").agg(F.sum("times").alias("all_times"), (F.count("*") + count).alias("depth"))
     )
 
+    rules = lookup_table(_rules(baskets, popularity))
+    all_implied = _sum(purchases.groupBy(_STRIP).count().join(rules, _STRIP), "count")
+    all_popular = _sum(customers, "depth")
+
     implied = (
-        purchases.join(customers, "customer_id")
-        .join(lookup_table(_rules(baskets, popularity)), "place")
+        _spread(purchases.join(customers, "customer_id"), max(all_implied, all_purchases), *_STRIP)
+        .join(rules, _STRIP)
         .selectExpr("customer_id", "partner_place AS place", "confidence * times / all_times AS affinity")
     )
-    popular = customers.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_WIDTH}L)) AS first_place").selectExpr(
+    blocks = customers.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_WIDTH}L)) AS first_place")
+    popular = _spread(blocks, all_popular, "customer_id", "first_place").selectExpr(
         "customer_id", f"explode(sequence(first_place, least(depth, first_place + {BLOCK_WIDTH - 1}))) AS place"
     )
     unbought = (
         implied.unionByName(popular, allowMissingColumns=True)
-        .unionByName(purchases, allowMissingColumns=True)
+        .unionByName(_spread(purchases, all_purchases, *_STRIP), allowMissingColumns=True)
         .groupBy("customer_id", "place")
         .agg(F.sum("affinity").alias("affinity"), F.max("times").alias("times"))
         .where("times IS NULL")
