@@ -9,7 +9,7 @@ from ordermill.functions.ids import hash_first
 from ordermill.operators.joins import lookup_table
 from ordermill.operators.ordered import nearest_rank, ranked_values
 from ordermill.operators.orders import explode_order_items
-from ordermill.session import materialize
+from ordermill.session import checkpoint_lists, materialize
 from ordermill.sources.datasets import read_orders
 
 OUTLIER_FACTOR = 3
@@ -19,6 +19,8 @@ HEAVY_SHARE = 0.002
 
 # The sketch overestimates a count by at most 3.5 / counters of all lines.
 _SKETCH_COUNTERS = 10_000
+# A set holds no null, so a missing date is collected as a day number ahead of all others.
+_UNDATED = -(2**31)
 
 
 def daily_prices(lines: DataFrame) -> DataFrame:
@@ -84,26 +86,32 @@ def outlying_prices(
 
 
 def reorder_gaps(orders: DataFrame) -> DataFrame:
-    """Per product: its buyers, those who came back for it, and the days between their purchases."""
-    purchases = orders.selectExpr("customer_id", "explode(product_ids) AS product_id", "order_date").distinct()
-    history = Window.partitionBy(*hash_first("customer_id", "product_id")).orderBy("order_date")
-    gaps = purchases.select(
-        "product_id",
-        F.row_number().over(history).alias("purchase_no"),
-        F.datediff("order_date", F.lag("order_date").over(history)).alias("gap_days"),
+    """Per product: its buyers, those who came back for it, and the days between their purchases.
+
+    One shuffle both drops a day's repeats and brings a buyer's days together. Each task sends one set of days
+    for a product and buyer, which the calendar bounds however many orders they have.
+    """
+    histories = (
+        orders.selectExpr("customer_id", "explode(product_ids) AS product_id", "order_date")
+        .groupBy("product_id", "customer_id")
+        .agg(F.expr(f"sort_array(collect_set(coalesce(unix_date(order_date), {_UNDATED}))) AS days"))
+    )
+    gaps = histories.selectExpr("*", "posexplode(days) AS (position, day)").selectExpr(
+        "product_id", "position + 1 AS purchase_no", f"day - nullif(get(days, position - 1), {_UNDATED}) AS gap_days"
     )
     histogram = gaps.groupBy("product_id", "gap_days").agg(
         F.count("*").alias("purchases"), F.expr("count_if(purchase_no = 2) AS second_purchases")
     )
     # The median keeps one counter per distinct gap, and the calendar bounds those.
     reorders = "sum(if(gap_days IS NULL, 0, purchases))"
-    return histogram.groupBy("product_id").agg(
+    products = histogram.groupBy("product_id").agg(
         F.expr(f"sum(purchases) - {reorders} AS buyers"),
         F.sum("second_purchases").alias("repeat_buyers"),
         F.expr(f"{reorders} AS reorders"),
         F.expr(f"try_divide(sum(gap_days * purchases), {reorders}) AS mean_gap_days"),
         F.expr("percentile(gap_days, 0.5, purchases) AS median_gap_days"),
     )
+    return checkpoint_lists(products)
 
 
 def heavy_products(orders: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:

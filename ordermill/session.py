@@ -1,6 +1,7 @@
 """Session defaults, and intermediate results that outlive the executor that made them."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OBJECT_HASH_SETTING = "spark.sql.execution.useObjectHashAggregateExec"
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Calls that overlap would take each other's settings for the session's own.
+_collecting_lists = threading.Lock()
+
 
 def build_session(app_name: str = "ordermill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
@@ -84,6 +90,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_lists(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` with less memory per task, for a plan that collects a short list for each of very many keys.
+
+    It groups by sorting at once, where Spark would give up on hashing and then sort every row with a copy of its key.
+    And as lists take more memory than their shuffled size suggests, small partitions are merged only half as far.
+    """
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _collecting_lists:
+        task_size = as_bytes(spark.conf.get(_TASK_SIZE_SETTING))
+        with configured(spark, {_OBJECT_HASH_SETTING: "false", _TASK_SIZE_SETTING: str((task_size + 1) // 2)}):
+            return checkpoint(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them back as Parquet from the shared folder.
 
