@@ -9,7 +9,7 @@ from ordermill.operators.dedup import top_per_key
 from ordermill.operators.joins import lookup_table
 from ordermill.operators.ordered import nearest_rank, range_blocks, ranked_values, with_preceding, with_rank
 from ordermill.operators.orders import order_products
-from ordermill.session import materialize
+from ordermill.session import checkpoint, materialize
 from ordermill.sources.datasets import read_orders
 
 GRAINS = ("day", "week", "month", "quarter", "year")
@@ -38,7 +38,8 @@ def customer_sales(orders: DataFrame) -> DataFrame:
 
 def product_sales(orders: DataFrame) -> DataFrame:
     """Orders, buyers, units and line revenue of every product, with its ABC class."""
-    totals = (
+    # Cutting ranges reads its input twice, which would add up every product's partial totals twice.
+    totals = checkpoint(
         order_products(orders, "customer_id")
         .groupBy("product_id")
         .agg(

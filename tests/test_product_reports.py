@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 from ordermill.reports.products import product_reorder_intervals, reorder_gaps
+from ordermill.reports.sales import product_sales, sales_by_product
+from ordermill.sources.datasets import read_orders
 from tests.support import NOON, archived, item, millis, write_tables
 from tests.test_batch_costs import DAY
 
@@ -79,3 +81,26 @@ def test_null_ids_form_groups_and_an_undated_purchase_starts_no_gap(spark):
         ("P2", 2, 1, 1, 7, 7),
         ("P3", 1, 0, 0, None, None),
     }
+
+
+def test_product_sales_read_each_shuffle_once(spark, awkward_dir):
+    _, plans = run_report(product_sales, read_orders(spark, awkward_dir))
+    written = [shuffled_rows(plan, "shuffleRecordsWritten") for plan in plans]
+    assert all(written) and [shuffled_rows(plan, "recordsRead") for plan in plans] == written
+
+
+def test_product_sales_ignore_copies_and_invalid_orders_but_not_empty_ids(spark, tmp_path):
+    rows = [
+        archived(1, items=[item(), item(product_id=""), item()]),
+        archived(2, customer_id="C2"),
+        archived(3, order_id="ORD-3", customer_id="", items=[item(), item(product_id="P0", unit_price=0.004)]),
+        archived(4, order_id="ORD-4", customer_id=None),
+        archived(5, order_id="ORD-5", items=[item(), item(product_id=None)]),
+        archived(6, order_id="ORD-6", items=[]),
+        archived(7, order_id=None),
+    ]
+    assert set(map(tuple, sales_by_product(spark, write_tables(tmp_path, order_archive=rows)).collect())) == {
+        ("P1", 2, 2, 6, 63, 0.75, "A"),
+        ("", 1, 1, 2, 21, 1, "A"),
+        ("P0", 1, 1, 2, 0, 1, "C"),
+    }
